@@ -1,0 +1,77 @@
+"""Connected components of a graph of any size and diameter."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsframe.operators.joins import skew_join
+from newsframe.settings import TILE_ROWS
+from newsframe.sources.scratch import materialize
+
+# An edge is small, so a task can hold this many of them for each row of a tile.
+_EDGES_PER_TILE_ROW = 8
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` of the edges (`a`, `b`) with its `component`, named after some member.
+
+    Each step merges every node into its neighbour with the lowest hash, which shrinks the graph by
+    a constant share (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Once the remaining edges fit one task, that task finishes them.
+    """
+    few = _EDGES_PER_TILE_ROW * TILE_ROWS.get(edges.sparkSession)
+    edges = materialize(edges.select("a", "b"))
+    merges = []
+    while edges.count() > few:
+        merge = materialize(_merge_into_neighbours(edges, step=len(merges)))
+        edges = materialize(_contract(edges, merge))
+        merges.append(merge)
+
+    labels = edges.repartition(1).mapInArrow(_label_few, edges.toDF("node", "component").schema)
+    for merge in reversed(merges):
+        labels = skew_join(merge, labels.toDF("into", "component"), ["into"], "node").select(
+            "node", F.coalesce("component", "into").alias("component")
+        )
+    return labels
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given each element's root, join the sets of the pairs and return the new roots."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots = higher
+    return roots
+
+
+def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    lower = F.least(
+        *[F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("node")) for end in "ab"]
+    )
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
+        .groupBy("node")
+        .agg(F.min("lower")["node"].alias("into"))
+    )
+
+
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    half = skew_join(edges, merge.toDF("a", "new_a"), ["a"], spread_by="b")
+    both = skew_join(half, merge.toDF("b", "new_b"), ["b"], spread_by="a")
+    return (
+        both.where(F.col("new_a") != F.col("new_b"))
+        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        .distinct()
+    )
+
+
+def _label_few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in edges]).dictionary_encode()
+        nodes = ends.dictionary
+        roots = unite(np.arange(len(nodes)), *np.split(ends.indices.to_numpy(), 2))
+        yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})

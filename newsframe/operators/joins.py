@@ -1,0 +1,113 @@
+"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from newsframe.settings import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
+from newsframe.sources.scratch import materialize
+
+# A key outside the thousand most frequent holds at most a thousandth of the rows.
+_MOST_HOT_KEYS = 1000
+
+# Memory that one 64-bit key takes in a broadcast hash table.
+_BYTES_PER_HASH = 32
+
+
+def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
+    """Measure whether the rows, at `row_bytes` each, stay within the broadcast limit."""
+    size = rows.agg(F.sum(row_bytes.cast("long"))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
+
+
+def same_key(key: Sequence[str], left: str, right: str) -> Column:
+    """Whether the tables aliased `left` and `right` agree on the key, null matching null."""
+    return reduce(and_, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in key))
+
+
+def skew_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join `rows`, in which a key may be very frequent, to a `table` with few rows per key.
+
+    A first pass over the key alone finds the frequent values. Their rows are salted by the column
+    `spread_by`, which should tell them apart, and only their partners are copied. Without
+    frequent values this is a plain `left` or `inner` join.
+    """
+    spark = rows.sparkSession
+    limit = HOT_KEY_ROWS.get(spark)
+    digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    counts = rows.groupBy(digest.alias("digest")).count()
+    hot = counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    if not hot:
+        return rows.join(table, list(on), how)
+
+    most_ways = 4 * task_count(spark)
+    ways_by_digest = F.map_from_arrays(
+        F.array(*[F.lit(value).cast("long") for value, _ in hot]),
+        F.array(*[F.lit(min(math.ceil(count / limit), most_ways)) for _, count in hot]),
+    )
+    ways = F.coalesce(F.try_element_at(ways_by_digest, digest), F.lit(1))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), ways).cast("int"))
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copied, [*on, "salt"], how).drop("salt")
+
+
+def narrow_to(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Drop, without a shuffle, stored rows that cannot share a `column` value with the batch.
+
+    The batch's range of values is pushed down to the scan. If their hashes fit a broadcast, they
+    remove nearly all other rows as well.
+    """
+    value = F.col(column)
+    count, low, high = batch.agg(F.count("*"), F.min(value), F.max(value)).first()
+    stored = stored.where(value.between(low, high) | value.isNull())
+    if count * _BYTES_PER_HASH > BROADCAST_BYTES.get(batch.sparkSession):
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(value).alias("wanted")).distinct())
+    return stored.join(hashes, F.xxhash64(value) == F.col("wanted"), "left_semi")
+
+
+def pick_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], last: bool = False
+) -> DataFrame:
+    """The first row of each key by `order`, or the last, with the number of the key's `copies`.
+
+    Ties fall to the other columns, so the choice never depends on partitioning. Every task picks
+    its own candidate before the shuffle, so a frequent key costs one row per task.
+    """
+    others = [name for name in rows.columns if name not in (*key, *order)]
+    pick = F.max if last else F.min
+    return (
+        rows.groupBy(*key)
+        .agg(pick(F.struct(*order, *others)).alias("picked"), F.count("*").alias("copies"))
+        .select(*key, "picked.*", "copies")
+    )
+
+
+def in_segments(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the rows, sorted by `order`, into numbered stretches of similar size: `segment`.
+
+    A window over a key of any size then becomes a window over (key, segment), plus a carry
+    between one summary row per segment.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("segment", F.spark_partition_id()))
+
+
+def fold_into(
+    stored: DataFrame, partial: DataFrame, key: Sequence[str], totals: Sequence[Column]
+) -> DataFrame:
+    """The changes that add `partial` aggregates to the `stored` ones, for a table's `merge`.
+
+    `totals` combine rows of one key. Keys that `partial` lacks give no change.
+    """
+    touched = stored.alias("old").join(partial.alias("new"), same_key(key, "old", "new"), "semi")
+    both = partial.withColumn("stored", F.lit(False)).unionByName(
+        touched.withColumn("stored", F.lit(True))
+    )
+    action = F.when(F.bool_or("stored"), "updated").otherwise("inserted")
+    return both.groupBy(*key).agg(*totals, action.alias("action"))

@@ -1,0 +1,95 @@
+"""Bring two tables together block by block, in pieces that fit a task."""
+
+import math
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from newsframe.settings import TILE_ROWS
+
+# Block numbers lie below this, which bounds the table of block sizes that is broadcast.
+MOST_BLOCKS = 2**18
+
+# Up to this many wanted blocks are also listed in a filter, so that scans can skip the others.
+_MOST_LISTED_BLOCKS = 1000
+
+_GRID = pa.schema([("block", pa.int32()), ("slices", pa.int32()), ("shards", pa.int32())])
+
+
+def meet_in_tiles(
+    probes: DataFrame,
+    members: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    *,
+    probe_id: str,
+    member_id: str,
+    probe_weight: Column | None = None,
+    first_shard_only: bool = False,
+) -> DataFrame:
+    """Apply `compare` to the probes and members that have the same `block` number.
+
+    A large block's probes are cut into slices and its members into shards, by their ids, and each
+    slice meets each shard as a tile of its own. So a crowded block spreads over many tasks, and
+    every probe still meets every member of its block exactly once. A probe that gives much output
+    can count as several through `probe_weight`. With `first_shard_only`, a probe meets one tile.
+    """
+    spark = probes.sparkSession
+    tile_rows = TILE_ROWS.get(spark)
+    weight = F.lit(1) if probe_weight is None else probe_weight
+    sizes = (
+        probes.select("block", weight.alias("probes"), F.lit(0).alias("members"))
+        .union(members.select("block", F.lit(0), F.lit(1)))
+        .groupBy("block")
+        .agg(F.sum("probes").alias("probes"), F.sum("members").alias("members"))
+        .collect()
+    )
+    cuts = [
+        {
+            "block": block,
+            "slices": math.ceil(probing / tile_rows),
+            "shards": max(math.ceil(held / tile_rows), 1),
+        }
+        for block, probing, held in sizes
+        if probing
+    ]
+    if len(cuts) < min(len(sizes), _MOST_LISTED_BLOCKS):
+        members = members.where(F.col("block").isin([cut["block"] for cut in cuts]))
+    grid = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(cuts, _GRID)))
+
+    shards_met = F.lit(1) if first_shard_only else F.col("shards")
+    probe_tiles = (
+        probes.join(grid, "block")
+        .withColumn("slice", _one_of(F.col("slices"), probe_id))
+        .withColumn("shard", _each_of(shards_met))
+    )
+    member_tiles = (
+        members.join(grid, "block")
+        .withColumn("shard", _one_of(F.col("shards"), member_id))
+        .where(F.col("shard") < shards_met)
+        .withColumn("slice", _each_of(F.col("slices")))
+    )
+    nothing = to_arrow_schema(schema).empty_table()
+
+    def compare_tile(some_probes: pa.Table, some_members: pa.Table) -> pa.Table:
+        return compare(some_probes, some_members) if len(some_probes) else nothing
+
+    return _by_tile(probe_tiles).cogroup(_by_tile(member_tiles)).applyInArrow(compare_tile, schema)
+
+
+def _one_of(parts: Column, row_id: str) -> Column:
+    return F.pmod(F.xxhash64("block", row_id), parts).cast("int")
+
+
+def _each_of(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
+def _by_tile(rows: DataFrame) -> GroupedData:
+    # Fresh aliases keep the two sides apart when both come from one table.
+    columns = [F.col(name).alias(name) for name in rows.columns if name not in ("slices", "shards")]
+    return rows.select(columns).groupBy("block", "slice", "shard")

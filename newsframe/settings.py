@@ -1,0 +1,35 @@
+"""Size limits that choose between execution strategies, read from the Spark session.
+
+They decide how work is split. None of them changes the result of an exact operator.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Setting:
+    """An integer in the session's configuration, with its default."""
+
+    key: str
+    default: int
+
+    def get(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# The most data that is ever gathered and broadcast. Larger sides are shuffled.
+BROADCAST_BYTES = Setting("spark.newsframe.broadcastBytes", 64 * 2**20)
+
+# Rows of either side that a task compares at once. Lower it for very wide embeddings.
+TILE_ROWS = Setting("spark.newsframe.tileRows", 32_768)
+
+# A join key with more rows than this is spread over several tasks.
+HOT_KEY_ROWS = Setting("spark.newsframe.hotKeyRows", 50_000)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that keeps the cluster busy."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

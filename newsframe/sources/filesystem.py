@@ -1,0 +1,60 @@
+"""Paths on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path resolved with the session's Hadoop configuration: local, HDFS or object storage."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._system.makeQualified(self._path).toString()
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; a file's own name; nothing if the path is missing."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, text: str = "") -> None:
+        """Write a new file. An existing one is an error and stays as it is."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def make_temporary_folder(self, name: str) -> SharedPath:
+        """Create a folder in this one that is removed when the application ends."""
+        folder = self / name
+        if folder.exists():
+            raise FileExistsError(str(folder))
+        self._system.mkdirs(folder._path)
+        self._system.deleteOnExit(folder._path)
+        return folder

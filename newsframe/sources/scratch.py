@@ -1,0 +1,54 @@
+"""Intermediate results that outlive the loss of an executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from newsframe.sources.filesystem import SharedPath
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    root = SharedPath(spark, _shared_root(spark))
+    return str(root.make_temporary_folder(f"newsframe-{uuid.uuid4().hex}"))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and read them back from the shared scratch space.
+
+    This cuts their lineage, freezes values that depend on partitioning, lets later steps read
+    single columns and gives the planner their true size.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows cached while the block runs. Spark recomputes what an executor takes along."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="newsframe-"))
+    return context.getCheckpointDir()

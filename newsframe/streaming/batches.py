@@ -1,0 +1,41 @@
+"""Running a function on each micro-batch so that its effect counts once."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from newsframe.sources.table import Table
+
+
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], object],
+    checkpoint: str,
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start calling `handle(batch, label)`. A batch that is replayed has the same label again."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # The query's id is kept in its checkpoint, so a new checkpoint never reuses a label.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{query_id}-{batch_id}")
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(run)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def first_deliveries(batch: DataFrame, ledger: Table, label: str) -> DataFrame:
+    """The batch's distinct rows whose `seq` came in no earlier batch, entered in the `ledger`.
+
+    A replayed batch gets the same rows again, although the ledger has them by then.
+    """
+    rows = batch.select(ledger.schema.names).distinct()
+    return ledger.append(rows.join(ledger.read_for(batch, "seq"), "seq", "left_anti"), label)

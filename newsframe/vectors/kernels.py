@@ -1,0 +1,165 @@
+"""What one task does with a block of queries and a block of entries."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from newsframe.vectors.arrays import (
+    COSINE_DECIMALS,
+    places_in_runs,
+    row_chunks,
+    to_matrix,
+    unit_rows,
+)
+
+# Probe rows, member rows and their cosines.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# Beyond this share of candidates, a whole product is cheaper than one pair at a time.
+_DENSE_SHARE = 1 / 32
+
+
+class Vectors:
+    """Unit vectors in doubles, with a copy in floats for a quick first comparison."""
+
+    def __init__(self, exact: np.ndarray, rough: np.ndarray):
+        self.exact = exact
+        self.rough = rough
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> Vectors:
+        exact = unit_rows(to_matrix(rows["embedding"]))
+        return cls(exact, exact.astype(np.float32))
+
+    def __len__(self) -> int:
+        return len(self.exact)
+
+    def __getitem__(self, rows: slice | np.ndarray) -> Vectors:
+        return Vectors(self.exact[rows], self.rough[rows])
+
+
+def close_pairs(
+    probes: Vectors, members: Vectors, floor: float | np.ndarray, k: int | None = None
+) -> Iterator[Pairs]:
+    """The pairs whose rounded cosine reaches the probe's `floor`, a few whole probes at a time.
+
+    With `k`, most pairs outside a probe's k best are left out too. Floats rule out nearly all
+    pairs, with a margin for their worst error; the cosines of the others are taken in doubles.
+    """
+    floors = np.broadcast_to(floor, len(probes))
+    margin = (members.rough.shape[1] + 8) * np.finfo(np.float32).eps
+    for chunk in row_chunks(len(probes), len(members)):
+        scores = probes.rough[chunk] @ members.rough.T
+        bars = floors[chunk].astype(np.float32)
+        if k is not None and k < len(members):
+            bars = np.maximum(bars, _at_most_kth_best(scores, k))
+        rows, columns = np.divmod(np.flatnonzero(scores >= bars[:, None] - margin), len(members))
+        if len(rows) > _DENSE_SHARE * scores.size:
+            cosines = (probes.exact[chunk] @ members.exact.T)[rows, columns]
+        else:
+            cosines = np.einsum("ij,ij->i", probes.exact[chunk][rows], members.exact[columns])
+        rows += chunk.start
+        reached = cosines.round(COSINE_DECIMALS) >= floors[rows]
+        yield rows[reached], columns[reached], cosines[reached]
+
+
+class Shortlists:
+    """Each query's `k` nearest admitted entries among the blocks that it has been shown.
+
+    Queries have `embedding`, `k`, `first_day` and `last_day`, and may have a known `floor` for
+    their k-th cosine. Entries have `embedding`, `day`, `url` and any columns to carry along.
+    """
+
+    def __init__(self, queries: pa.Table):
+        self._queries = queries
+        self._vectors = Vectors.of(queries)
+        self._k = queries["k"].to_numpy()
+        self._days = np.column_stack([queries["first_day"], queries["last_day"]])
+        self._best: pa.Table | None = None
+        self.floors = np.full(len(queries), -np.inf)
+        if "floor" in queries.column_names:
+            self.floors[:] = queries["floor"].to_numpy()
+
+    def show(self, entries: pa.Table) -> Shortlists:
+        """Let a block of entries compete for the lists."""
+        nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        pairs = self._contenders(entries) if len(entries) else []
+        queries, rows, cosines = map(np.concatenate, zip(nothing, *pairs))
+        found = entries.drop_columns(["embedding", "day"]).take(rows)
+        found = found.append_column("query", [queries]).append_column("cosine", [cosines])
+        if self._best is not None:
+            found = pa.concat_tables([self._best, found])
+
+        queries, cosines = found["query"].to_numpy(), found["cosine"].to_numpy()
+        ranks = _ranks(queries, cosines, pc.rank(found["url"]).to_numpy())
+        last = ranks == self._k[queries]
+        self.floors[queries[last]] = cosines[last].round(COSINE_DECIMALS)
+        self._best = found.filter(ranks <= self._k[queries])
+        return self
+
+    def hits(self) -> pa.Table:
+        """The listed entries, each with its `cosine` and its query's `search` and `k`."""
+        asked = self._queries.select(["search", "k"]).take(self._best["query"])
+        hits = self._best.drop_columns("query")
+        return hits.append_column("search", asked["search"]).append_column("k", asked["k"])
+
+    def _contenders(self, entries: pa.Table) -> Iterator[Pairs]:
+        vectors, days = Vectors.of(entries), entries["day"].to_numpy()
+        url_ranks = pc.rank(entries["url"]).to_numpy()
+        by_day, earlier_copies = _sort_by_day(vectors.rough, days, url_ranks)
+
+        # Queries with a similar k and the same admitted entries share their matrix products.
+        for _, alike in _groups(np.ceil(np.log2(self._k))[:, None]):
+            k = int(self._k[alike].max())
+            eligible = by_day[earlier_copies < k]
+            members = vectors[eligible]
+            starts = np.searchsorted(days[eligible], self._days[alike, 0], "left")
+            stops = np.searchsorted(days[eligible], self._days[alike, 1], "right")
+            for (start, stop), places in _groups(np.column_stack([starts, stops])):
+                if start >= stop:
+                    continue
+                asking = alike[places]
+                probes, floors = self._vectors[asking], self.floors[asking]
+                for probe, member, cosines in close_pairs(probes, members[start:stop], floors, k):
+                    queries, rows = asking[probe], eligible[start + member]
+                    kept = _ranks(queries, cosines, url_ranks[rows]) <= self._k[queries]
+                    yield queries[kept], rows[kept], cosines[kept]
+
+
+def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """A close lower bound of each row's k-th highest score, from the maxima of column groups."""
+    groups = max(128, 8 * k)
+    depth = scores.shape[1] // groups
+    if depth > 1:
+        scores = scores[:, : depth * groups].reshape(len(scores), depth, groups).max(axis=1)
+    return np.partition(scores, -k, axis=1)[:, -k]
+
+
+def _sort_by_day(
+    vectors: np.ndarray, days: np.ndarray, url_ranks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in day order, and for each the number of that day's copies with smaller urls."""
+    signatures = (vectors * np.arange(1, vectors.shape[1] + 1, dtype=np.float32)).sum(axis=1)
+    order = np.lexsort((url_ranks, signatures, days))
+    vectors, days = vectors[order], days[order]
+    differs = (vectors[1:] != vectors[:-1]).any(axis=1) | (days[1:] != days[:-1])
+    return order, places_in_runs(np.r_[True, differs])
+
+
+def _ranks(queries: np.ndarray, cosines: np.ndarray, url_ranks: np.ndarray) -> np.ndarray:
+    """Each pair's rank, from 1, for its query: by rounded cosine, then by url."""
+    order = np.lexsort((url_ranks, -cosines.round(COSINE_DECIMALS), queries))
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = places_in_runs(np.diff(queries[order], prepend=-1) != 0) + 1
+    return ranks
+
+
+def _groups(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each distinct row of `keys` with the places where it occurs."""
+    order = np.lexsort(keys.T)
+    changes = np.flatnonzero(np.diff(keys[order], axis=0).any(axis=1)) + 1
+    return ((keys[places[0]], places) for places in np.split(order, changes))
