@@ -30,6 +30,10 @@ _ATTRIBUTES = r"""(?:[^/>"']++|"[^"]*+"|'[^']*+')*+"""
 _CONTENT = r"(?:[^<]++|(?><!\[CDATA\[.*?\]\]>)|(?><!--.*?-->)|<(?!/\1\s*+>))*+"
 _ONE_FEED = rf"{_PROLOG}<(rss|feed){_ATTRIBUTES}(?:/>|>{_CONTENT}</\1\s*+>)(?:{_FILLER})*+\z"
 
+# `from_xml` would also take <Title> for <title>. Such names are doubled, except within CDATA.
+_NAMES = "channel|item|entry|title|link|pubDate|published|description|summary"
+_MISCASED = rf"(?s)(<!\[CDATA\[.*?\]\]>)|(</?)(?!{_NAMES})((?i:{_NAMES}))"
+
 
 def parse_feeds(payloads: DataFrame, limit: int = ENTRIES_PER_POLL) -> DataFrame:
     """Replace each payload's `body` by `records`, `lost_entries` and `problem`.
@@ -63,7 +67,8 @@ def parse_feeds(payloads: DataFrame, limit: int = ENTRIES_PER_POLL) -> DataFrame
 
 
 def _parse_root(name: str, schema: StructType) -> Column:
-    return F.when(F.col("root") == name, F.from_xml("body", schema, _XML_OPTIONS))
+    body = F.regexp_replace("body", _MISCASED, "$1$2$3$3")
+    return F.when(F.col("root") == name, F.from_xml(body, schema, _XML_OPTIONS))
 
 
 def _rss_record(item: Column) -> Column:

@@ -31,7 +31,7 @@ def parse_json_bodies(rows: DataFrame, schema: DataType) -> DataFrame:
     seal = F.octet_length(body).cast("string")
     text = F.concat(F.lit('{"content":'), _quote_numbers(body), F.lit(',"seal":'), seal, F.lit("}"))
     envelope = F.from_json(text, record(content=schema, seal=TEXT, malformed=TEXT), _OPTIONS)
-    whole = F.col("envelope.malformed").isNull() & F.col("envelope.seal").eqNullSafe(seal)
+    whole = F.col("envelope.malformed").isNull() & (F.col("envelope.seal") == seal)
     problem = F.when(whole, None).when(is_blank(body), "empty").otherwise("malformed")
     return (
         rows.withColumn("envelope", envelope)

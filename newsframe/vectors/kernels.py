@@ -110,7 +110,7 @@ class Shortlists:
     def _contenders(self, entries: pa.Table) -> Iterator[Pairs]:
         vectors, days = Vectors.of(entries), entries["day"].to_numpy()
         url_ranks = pc.rank(entries["url"]).to_numpy()
-        by_day, earlier_copies = _sort_by_day(vectors.rough, days, url_ranks)
+        by_day, earlier_copies = _sort_by_day(vectors.exact, days, url_ranks)
 
         # Queries with a similar k and the same admitted entries share their matrix products.
         for _, alike in _groups(np.ceil(np.log2(self._k))[:, None]):
@@ -143,7 +143,7 @@ def _sort_by_day(
     vectors: np.ndarray, days: np.ndarray, url_ranks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows in day order, and for each the number of that day's copies with smaller urls."""
-    signatures = (vectors * np.arange(1, vectors.shape[1] + 1, dtype=np.float32)).sum(axis=1)
+    signatures = np.einsum("ij,j->i", vectors, np.linspace(1, 2, vectors.shape[1]))
     order = np.lexsort((url_ranks, signatures, days))
     vectors, days = vectors[order], days[order]
     differs = (vectors[1:] != vectors[:-1]).any(axis=1) | (days[1:] != days[:-1])

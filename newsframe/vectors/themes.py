@@ -63,9 +63,9 @@ def assign_themes(collection: DataFrame, themes: Themes) -> DataFrame:
 
     @F.arrow_udf("cell int, cosine double, cell_size long")
     def theme_of(embeddings: pa.Array) -> pa.Array:
-        vectors = unit_rows(to_matrix(embeddings))
+        vectors = to_matrix(embeddings)
         cells = nearest_centres(vectors, themes.seeds).astype(np.int32)
-        cosines = np.einsum("ij,ij->i", vectors, unit_rows(themes.centres)[cells])
+        cosines = np.einsum("ij,ij->i", unit_rows(vectors), unit_rows(themes.centres)[cells])
         columns = [cells, cosines, themes.sizes[cells]]
         return pa.StructArray.from_arrays(columns, ["cell", "cosine", "cell_size"])
 
@@ -78,12 +78,12 @@ def _tally(vectors: DataFrame, seeds: np.ndarray, earlier_seeds: np.ndarray) ->
 
     def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = unit_rows(to_matrix(batch["embedding"]))
+            matrix = to_matrix(batch["embedding"])
             homes, earlier = nearest_centres(matrix, seeds), nearest_centres(matrix, earlier_seeds)
             rows = []
             for cell in np.unique(homes):
                 members = matrix[homes == cell]
-                fits = members @ seeds[cell]
+                fits = unit_rows(members) @ seeds[cell]
                 rows.append(
                     {
                         "cell": cell,

@@ -39,7 +39,7 @@ def configure(spark):
             spark.conf.set(key, str(value))
 
     yield set_options
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

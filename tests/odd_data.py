@@ -15,11 +15,11 @@ WORDS = (
     "|naik|turun|tidak menguat|lesu|pulih|📉|股市|{context}|$1"
 ).split("|")
 ASKING = (
-    "tren|berita terbaru|bandingkan|vs|apa itu|kenaikan|minggu ini|JELASKAN| |\t|?"
+    "tren|berita terbaru|bandingkan|vs|apa itu|kenaikan|minggu ini|JELASKAN|\u00a0|\t|?"
 ).split("|")
-URLS = [None, "", " ", "U1", "ü", "￮", "😀", *[f"u{number}" for number in range(60)]]
+URLS = [None, "", " ", "U1", "ü", "\uffee", "😀", *[f"u{number}" for number in range(60)]]
 SOURCES = [None, "", "kontan", "Kontan", "bisnis", "s" * 100]
-ODD_TITLES = [None, "", "IHSG turun", "IHSG, IHSG!", " " * 11, "😀" * 10, "BI rate\nnaik lagi"]
+ODD_TITLES = [None, "", "IHSG turun", "IHSG, IHSG!", " " * 11, "😀" * 10, "BI\u00a0rate\nnaik lagi"]
 WRITTEN_DATES = [
     None,
     "",

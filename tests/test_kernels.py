@@ -1,0 +1,62 @@
+"""What a task computes equals brute force, for any vectors, ties and cuts into blocks."""
+
+import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from newsframe.vectors.arrays import to_vectors, unit_rows
+from newsframe.vectors.kernels import Shortlists, Vectors, close_pairs
+from tests import brute_force
+
+examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
+seeds = st.integers(0, 2**32)
+
+
+def clumped(random, count: int, noise: float) -> np.ndarray:
+    """Vectors around a few directions; without noise, copies of them."""
+    directions = np.random.default_rng(0).normal(size=(4, 5))
+    return directions[random.integers(4, size=count)] + noise * random.normal(size=(count, 5))
+
+
+@examples
+@given(seeds, st.integers(1, 700), st.integers(1, 4), st.sampled_from([0, 1e-8, 1e-6, 1]))
+def test_shortlists_hold_the_nearest_admitted_entries(seed, size, blocks, noise):
+    random = np.random.default_rng(seed)
+    vectors, days = clumped(random, size, noise), random.integers(4, size=size)
+    entries = pa.table(
+        {"url": [f"{n:04}" for n in range(size)], "embedding": to_vectors(vectors), "day": days}
+    )
+    queries = pa.table(
+        {
+            "search": np.arange(12),
+            "embedding": to_vectors(clumped(random, 12, 0.5)),
+            "k": random.choice([1, 3, 4, 5, 20, 2**31 - 1], 12).astype(np.int32),
+            "first_day": random.integers(-1, 3, size=12),
+            "last_day": random.integers(1, 6, size=12),
+        }
+    )
+    lists = Shortlists(queries)
+    for block in np.array_split(random.permutation(size), blocks):
+        lists.show(entries.take(block))
+
+    expected = set()
+    for query in queries.to_pylist():
+        cosines = unit_rows(vectors) @ unit_rows(np.array([query["embedding"]]))[0]
+        cosines[(days < query["first_day"]) | (days > query["last_day"])] = -np.inf
+        expected |= {(query["search"], n) for n in brute_force.best_places(cosines, query["k"])}
+    found = [(hit["search"], int(hit["url"])) for hit in lists.hits().to_pylist()]
+    assert sorted(found) == sorted(expected)
+
+
+@examples
+@given(seeds, st.sampled_from([0.8, 0.95]))
+def test_a_threshold_holds_to_nine_decimals(seed, threshold):
+    random = np.random.default_rng(seed)
+    offsets = random.choice([-1e-3, -1e-8, -6e-10, -4e-10, 0, 1e-8], 50)
+    cosines = threshold + offsets
+    basis = np.linalg.qr(random.normal(size=(64, 2)))[0].T
+    members = np.column_stack([cosines, np.sqrt(1 - cosines**2)]) @ basis
+    sides = [Vectors.of(pa.table({"embedding": to_vectors(side)})) for side in (basis[:1], members)]
+    ((_, found, _),) = close_pairs(*sides, threshold)
+    assert list(found) == list(np.flatnonzero(offsets > -5e-10))
