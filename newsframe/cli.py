@@ -5,6 +5,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +18,7 @@ from newsframe.questions.hosted import chat_generator
 from newsframe.session import build_session
 from newsframe.sources.article_files import read_articles_json_lines
 from newsframe.sources.database import Database
+from newsframe.sources.stores import article_table, vector_collection
 from newsframe.vectors.encoders import Encoder, TokenEncoder
 from newsframe.vectors.neural import onnx_encoder
 
@@ -26,7 +28,7 @@ Command = Callable[[SparkSession, Arguments], dict]
 # Every option that a command can have, as keyword arguments of `add_argument`.
 OPTIONS = {
     "input": {"required": True, "help": "the file or folder to read"},
-    "output": {"required": True, "help": "a new folder for the result, as Parquet"},
+    "output": {"required": True, "help": "a new folder for the result"},
     "raw-folder": {"required": True, "help": "the folder in which raw records land"},
     "articles": {"required": True, "help": "the location of the article table"},
     "trends": {"required": True, "help": "the location of the daily trends"},
@@ -50,6 +52,10 @@ OPTIONS = {
         "metavar": ("NAME", "URL", "KEY_VARIABLE"),
         "help": "a hosted model and the environment variable with its key; repeat for failover",
     },
+    "search-index": {"required": True, "help": "the location of the approximate index"},
+    "labels": {"required": True, "help": "a Parquet table of the questions' intents"},
+    "hold-out-from": {"required": True, "type": date.fromisoformat, "help": "the first test day"},
+    "intent-model": {"help": "a trained model to use before the keyword rules"},
     "jdbc-url": {"required": True, "help": "the address of the database"},
     "password-variable": {"help": "the environment variable with the database password"},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
@@ -110,7 +116,8 @@ def refresh_trends(spark: SparkSession, args: Arguments) -> dict:
 def refresh_warehouse(spark: SparkSession, args: Arguments) -> dict:
     """Load raw records into a relational database and rebuild the trends there."""
     login = {"password": os.environ[args.password_variable]} if args.password_variable else {}
-    records, database = _read(spark, args, schemas.RAW_ARTICLES), Database(spark, args.jdbc_url, login)
+    database = Database(spark, args.jdbc_url, login)
+    records = _read(spark, args, schemas.RAW_ARTICLES)
     return warehouse.refresh_warehouse(records, database, args.entities).figures
 
 
@@ -134,6 +141,21 @@ def rebuild_collection(spark: SparkSession, args: Arguments) -> dict:
     return indexing.rebuild_collection(spark, args.articles, args.collection, encoder).figures
 
 
+@command("collection", "search-index")
+def build_search_index(spark: SparkSession, args: Arguments) -> dict:
+    """Create or extend an approximate index, which `ask` and `search` accept as a collection."""
+    return indexing.build_search_index(spark, args.collection, args.search_index).figures
+
+
+@command("articles", "collection")
+def compact(spark: SparkSession, args: Arguments) -> dict:
+    """Rewrite both large stores in few files, and list the folders that they no longer need."""
+    tables = [article_table(spark, args.articles), vector_collection(spark, args.collection)]
+    for table in tables:
+        table.compact()
+    return {"superseded": [folder for table in tables for folder in table.superseded()]}
+
+
 @command("raw-folder", "checkpoint", "articles", "trends", "collection", "encoder", "entities")
 def daily_refresh(spark: SparkSession, args: Arguments) -> dict:
     """Load newly landed raw records, then update the trends and the vector collection."""
@@ -149,11 +171,21 @@ def daily_refresh(spark: SparkSession, args: Arguments) -> dict:
     )
 
 
-@command("input", "trends", "collection", "encoder", "model", "entities", "output")
+@command("input", "labels", "hold-out-from", "output")
+def train_intents(spark: SparkSession, args: Arguments) -> dict:
+    """Train an intent model on a table of questions, and test it on the later ones."""
+    questions = _read(spark, args, schemas.QUESTIONS)
+    labels = spark.read.schema(schemas.INTENT_LABELS).parquet(args.labels)
+    return answers.train_intent_model(questions, labels, args.output, args.hold_out_from).figures
+
+
+@command("input", "trends", "collection", "encoder", "intent-model", "model", "entities", "output")
 def ask(spark: SparkSession, args: Arguments) -> dict:
     """Answer a table of questions."""
     generators = [chat_generator(name, url, name, os.getenv(key)) for name, url, key in args.model]
     questions, encoder = _read(spark, args, schemas.QUESTIONS), _encoder(spark, args)
+    if args.intent_model:
+        questions = answers.classify_questions(questions, args.intent_model)
     answered = answers.answer_questions(
         questions, args.trends, args.collection, encoder, generators, entities=args.entities
     )

@@ -41,11 +41,11 @@ def per_entity(entities: Sequence[str], **values: Callable[[str], Column]) -> Co
     return F.inline(F.array(*rows))
 
 
-def entities_in(text: Column | str, entities: Sequence[str]) -> Column:
-    """The entities that the text mentions, spelled and ordered as listed."""
+def entities_in(text: str, entities: Sequence[str]) -> Column:
+    """The entities that a text column mentions, spelled and ordered as listed."""
     return F.array_compact(F.array(*[F.when(holds(text, name), name) for name in entities]))
 
 
-def first_entity_in(text: Column | str, entities: Sequence[str]) -> Column:
-    """The first listed entity that the text mentions, or null."""
+def first_entity_in(text: str, entities: Sequence[str]) -> Column:
+    """The first listed entity that a text column mentions, or null."""
     return F.coalesce(*[F.when(holds(text, name), name) for name in entities])

@@ -1,6 +1,7 @@
 """Tokens, keys and templates."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -23,9 +24,17 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def holds(text: Column | str, phrase: str) -> Column:
-    """Whether the phrase is a substring of the text, ignoring case. A null text holds nothing."""
-    return F.coalesce(F.lower(text).contains(phrase.lower()), F.lit(False))
+def count_held(column: str, phrases: Iterable[str]) -> Column:
+    """How many of the phrases are substrings of a text column, ignoring case; 0 for null."""
+    # One SQL expression is built far faster than a column per phrase. Hex needs no escaping.
+    literals = [f"string(X'{phrase.lower().encode().hex()}')" for phrase in phrases]
+    tests = [f"int(contains(lower({quoted(column)}), {text}) <=> true)" for text in literals]
+    return F.expr(" + ".join(tests) or "0")
+
+
+def holds(column: str, phrase: str) -> Column:
+    """Whether the phrase is a substring of a text column, ignoring case; false for null."""
+    return count_held(column, [phrase]) > 0
 
 
 def join_key(text: Column | str) -> Column:

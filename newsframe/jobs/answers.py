@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from newsframe.functions.dates import utc_day
 from newsframe.functions.wording import QUESTION_FIRST_PROMPT
@@ -16,9 +15,18 @@ from newsframe.questions.contexts import search_context
 from newsframe.questions.generation import Generator, ask
 from newsframe.sources.stores import trends_table, vector_collection
 from newsframe.vectors.encoders import Encoder
+from newsframe.vectors.index import IndexSearcher, VectorIndex
 from newsframe.vectors.search import Searcher
 
 
+def open_searcher(spark: SparkSession, location: str, encoder: Encoder) -> Searcher:
+    """Exact search of the collection at `location`, or approximate search if an index is there."""
+    index = VectorIndex(spark, location)
+    if index.entries.commits():
+        return IndexSearcher(index, encoder)
+    return Searcher(vector_collection(spark, location).read(), encoder)
+
+
 def answer_questions(
     questions: DataFrame,
     trends: str,
@@ -28,16 +36,16 @@ def answer_questions(
     template: str = QUESTION_FIRST_PROMPT,
     entities: Sequence[str] = TRACKED_ENTITIES,
 ) -> DataFrame:
-    """`ask` over the stored daily trends and the stored collection."""
+    """`ask` over the stored daily trends and the stored collection, or an index of it."""
     spark = questions.sparkSession
     daily = trends_table(spark, trends, entities).read()
-    searcher = Searcher(vector_collection(spark, collection).read(), encoder)
+    searcher = open_searcher(spark, collection, encoder)
     return ask(questions, daily, searcher, generators, template, entities)
 
 
 def answer_search_requests(requests: DataFrame, collection: str, encoder: Encoder) -> DataFrame:
-    """Each search request with its hits in the stored collection as one block of text."""
-    searcher = Searcher(vector_collection(requests.sparkSession, collection).read(), encoder)
+    """Each search request with its hits in the stored collection, or an index of it, as text."""
+    searcher = open_searcher(requests.sparkSession, collection, encoder)
     return search_context(requests, searcher).select("request_id", "query_text", "results")
 
 
@@ -50,24 +58,27 @@ def answer_trend_requests(
     return trend_context(distinct, daily, entities).drop("requested_at")
 
 
+def store_intent_model(questions: DataFrame, labels: DataFrame, location: str) -> bool:
+    """Store at the new `location` a model of the labelled questions; false if there are none."""
+    model = intent_model.fit_intent_model(intent_model.labelled_questions(questions, labels))
+    if model is not None:
+        model.save(location)
+    return model is not None
+
+
 def train_intent_model(
-    questions: DataFrame, labels: DataFrame, location: str, hold_out_from: date | None = None
+    questions: DataFrame, labels: DataFrame, location: str, hold_out_from: date
 ) -> Report:
-    """Store at the new `location` a model of the questions asked before `hold_out_from`, or all.
+    """Store a model of the questions asked before `hold_out_from`, and test it on the others.
 
-    The rows are the later questions as the stored model predicts them, and `accuracy` is measured
-    on those of them that have labels. Without examples no model is stored.
+    The rows are the later questions as the model predicts them once it is loaded again. Its
+    `accuracy` is measured on those of them that have labels.
     """
-    held_out = utc_day("asked_at") >= hold_out_from if hold_out_from else F.lit(False)
-    examples = intent_model.labelled_questions(questions, labels)
-    model = intent_model.fit_intent_model(examples.where(~held_out))
-    if model is not None:
-        model.save(location)
-    if model is not None and hold_out_from:
-        model = intent_model.load_intent_model(location)
-    predicted = intent_model.predict_intent(questions.where(held_out), model)
-    accuracy = intent_model.model_accuracy(examples.where(held_out), model)
-    return finished("intent model", predicted, accuracy=accuracy)
+    is_later = utc_day("asked_at") >= hold_out_from
+    store_intent_model(questions.where(~is_later), labels, location)
+    model, later = intent_model.load_intent_model(location), questions.where(is_later)
+    accuracy = intent_model.model_accuracy(intent_model.labelled_questions(later, labels), model)
+    return finished("intent model", intent_model.predict_intent(later, model), accuracy=accuracy)
 
 
 def classify_questions(questions: DataFrame, model_location: str) -> DataFrame:

@@ -18,7 +18,8 @@ def collect_feed_articles(
     payloads: DataFrame, raw_folder: str, rejects: str | None = None, limit: int = ENTRIES_PER_POLL
 ) -> Report:
     """Write the first `limit` entries of each feed payload. Bad ones are listed at `rejects`."""
-    return _collect(from_origin(parse_feeds(payloads, limit), "feed", "payload_id"), raw_folder, rejects)
+    parsed = from_origin(parse_feeds(payloads, limit), "feed", "payload_id")
+    return _collect(parsed, raw_folder, rejects)
 
 
 def collect_api_articles(replies: DataFrame, raw_folder: str, rejects: str | None = None) -> Report:

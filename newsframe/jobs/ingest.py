@@ -15,13 +15,20 @@ from newsframe.sources.scratch import cached, materialize
 from newsframe.sources.stores import article_table
 
 
-def ingest_articles(records: DataFrame, articles: str) -> Report:
+def ingest_articles(records: DataFrame, articles: str, fail_on_stored: bool = False) -> Report:
     """Append to the table at `articles` the first record of each new url, if it is acceptable.
 
-    The table itself is the memory of what has been loaded, so loading a batch again adds nothing.
-    The figures are `cleaning.load_counts` and the number of rows `appended`.
+    The table itself is the memory of what has been loaded, so loading a batch again adds nothing;
+    with `fail_on_stored`, such a batch is refused instead. The figures are `cleaning.load_counts`
+    and the number of rows `appended`.
     """
-    return _load(conform_articles(records), articles, ["seq"])
+    records = conform_articles(records)
+    if fail_on_stored:
+        stored = article_table(records.sparkSession, articles).read_for(records, "url")
+        outcomes = cleaning.assess_records(records, stored)
+        if clash := outcomes.where(F.col("outcome") == "already_stored").first():
+            raise ValueError(f"the article {clash.url!r} is already stored")
+    return _load(records, articles, ["seq"])
 
 
 def read_article_files(spark: SparkSession, folder: str, rejects: str | None = None) -> Report:
@@ -56,18 +63,20 @@ def upsert_articles(records: DataFrame, articles: str) -> Report:
     """Insert new urls, and give stored ones their latest title and summary, in one commit."""
     table = article_table(records.sparkSession, articles)
     latest = materialize(cleaning.latest_records(conform_articles(records)))
-    changes = table.merge(cleaning.article_changes(latest, table.read(), table.read_for(latest, "url")))
+    known = table.read_for(latest, "url")
+    changes = table.merge(cleaning.article_changes(latest, table.read(), known))
     return finished("upsert", changes, **dict(changes.groupBy("action").count().collect()))
 
 
 def _load(records: DataFrame, articles: str, order: Sequence[str], **figures: int) -> Report:
     table = article_table(records.sparkSession, articles)
-    batch = records.select(*order, *ARTICLE_FIELDS)
+    numbered = records if "seq" in records.columns else records.withColumn("seq", F.lit(None))
+    batch = numbered.select(*dict.fromkeys([*order, "seq"]), *ARTICLE_FIELDS)
     counts = Observation()
-    judged = cleaning.judge_records(batch, table.read_for(batch, "url"), order).observe(
+    assessed = cleaning.assess_records(batch, table.read_for(batch, "url"), order).observe(
         counts,
         *cleaning.load_counts(rejected=cleaning.defect().isNotNull()),
         F.count_if(F.col("outcome") == "new").alias("appended"),
     )
-    new = cleaning.project_fact_articles(cleaning.new_articles(judged), table.read())
+    new = cleaning.project_fact_articles(cleaning.new_articles(assessed), table.read())
     return finished("ingest", table.append(new), **counts.get, **figures)

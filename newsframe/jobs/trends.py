@@ -53,8 +53,9 @@ def merge_load_into_trends(
         raise ValueError("a load needs an id, or a rerun would count it twice")
     table = trends_table(load.sparkSession, trends, entities)
     with cached(daily_entity_trends(load, entities)) as added:
-        changes = table.merge(fold_into(table.read(), added, table.key, trend_totals(entities)), load_id)
-    return finished("trends", changes, days_written=changes.count())
+        changes = fold_into(table.read(), added, table.key, trend_totals(entities))
+        stored = table.merge(changes, load_id)
+    return finished("trends", stored, days_written=stored.count())
 
 
 def update_trends(

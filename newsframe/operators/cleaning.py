@@ -42,11 +42,17 @@ def filter_title_quality(records: DataFrame) -> DataFrame:
     return records.where(defect().isNull())
 
 
-def normalize_published_date(records: DataFrame) -> DataFrame:
-    """Add `published_date` and its `date_form`; both are null if `published_at` is unreadable."""
+def normalize_published_date(records: DataFrame, forms: Sequence[str] | None = None) -> DataFrame:
+    """Add `published_date` and its `date_form`; both are null if `published_at` is unreadable.
+
+    `forms` narrows what counts as readable to some of `iso`, `feed` and `compact`.
+    """
     written = F.col("published_at")
-    return records.withColumn("published_date", published_day(written)).withColumn(
-        "date_form", F.when(F.col("published_date").isNotNull(), date_form(written))
+    day, form = published_day(written), date_form(written)
+    if forms is not None:
+        day = F.when(form.isin(*forms), day)
+    return records.withColumn("published_date", day).withColumn(
+        "date_form", F.when(F.col("published_date").isNotNull(), form)
     )
 
 
@@ -72,7 +78,7 @@ def split_url_conflicts(first_copies: DataFrame, stored: DataFrame) -> DataFrame
     )
 
 
-def judge_records(
+def assess_records(
     records: DataFrame, stored: DataFrame, order: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """The first record of each url with its `outcome`: a defect, `already_stored` or `new`."""
@@ -80,10 +86,10 @@ def judge_records(
     return marked.withColumn("outcome", _outcome(defect()))
 
 
-def new_articles(judged: DataFrame) -> DataFrame:
-    """The records that `judge_records` found new, as articles."""
-    new = judged.where(F.col("outcome") == "new")
-    return normalize_published_date(new).select(*ARTICLE_COLUMNS)
+def new_articles(assessed: DataFrame) -> DataFrame:
+    """The records that `assess_records` found new, as articles."""
+    new = assessed.where(F.col("outcome") == "new")
+    return normalize_published_date(new).select(*ARTICLE_COLUMNS, "seq")
 
 
 def project_fact_articles(articles: DataFrame, stored: DataFrame) -> DataFrame:
@@ -144,7 +150,7 @@ def latest_records(records: DataFrame) -> DataFrame:
     """The latest acceptable record of each non-empty url, as an article."""
     usable = filter_title_quality(records.where(has_url()))
     latest = pick_per_key(usable, ["url"], ["fetched_at", "seq"], last=True)
-    return normalize_published_date(latest).select(*ARTICLE_COLUMNS)
+    return normalize_published_date(latest).select(*ARTICLE_COLUMNS, "seq")
 
 
 def article_changes(latest: DataFrame, stored: DataFrame, known: DataFrame) -> DataFrame:

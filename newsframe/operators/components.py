@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.operators.joins import skew_join
@@ -49,9 +49,10 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    lower = F.least(
-        *[F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("node")) for end in "ab"]
-    )
+    def with_lot(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("node"))
+
+    lower = F.least(with_lot("a"), with_lot("b"))
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
         .groupBy("node")

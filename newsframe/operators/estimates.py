@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.functions.dates import SECONDS_PER_DAY, published_day, utc_day, week_start
@@ -84,26 +84,23 @@ def approx_headline_terms(
     words = F.col("words")
     following = F.slice(words, 2, F.size(words))
     pairs = F.transform(following, lambda word, place: F.concat_ws(" ", words[place], word))
-    # Every title also holds the empty term, whose count is therefore the number of titles.
-    terms = F.array_distinct(F.concat(F.array(F.lit("")), words, pairs))
-    titles = (
-        articles.dropna(subset=["title", "published_date"])
-        .withColumn("words", tokens("title"))
-        .select(F.trunc("published_date", "month").alias("month_start"), terms.alias("terms"))
+    titles = articles.dropna(subset=["title", "published_date"]).select(
+        F.trunc("published_date", "month").alias("month_start"), tokens("title").alias("words")
     )
 
     def count_common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _common_terms(batch, error).to_batches()
 
-    counts = (
-        titles.mapInArrow(count_common_terms, "month_start date, term string, titles long")
+    # One row per month, so the calendar bounds this broadcast.
+    months = F.broadcast(titles.groupBy("month_start").agg(F.count("*").alias("month_titles")))
+    return (
+        titles.select("month_start", F.array_union(words, pairs).alias("terms"))
+        .mapInArrow(count_common_terms, "month_start date, term string, titles long")
         .groupBy("month_start", "term")
         .agg(F.sum("titles").alias("titles"))
-    )
-    month_titles = F.max("titles").over(Window.partitionBy("month_start"))
-    return counts.withColumn("month_titles", month_titles).where(
-        (F.col("term") != "") & (F.col("titles") >= (support - error) * F.col("month_titles"))
+        .join(months, "month_start")
+        .where(F.col("titles") >= (support - error) * F.col("month_titles"))
     )
 
 

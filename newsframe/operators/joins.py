@@ -14,6 +14,12 @@ from newsframe.sources.scratch import materialize
 # A key outside the thousand most frequent holds at most a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 
+# Keys are counted in a sample in which one just frequent enough occurs about this often.
+_SAMPLED_PER_HOT_KEY = 100
+
+# Input of at most this many bytes per row of a hot key is too small to be worth checking for one.
+_BYTES_PER_STORED_ROW = 64
+
 # Memory that one 64-bit key takes in a broadcast hash table.
 _BYTES_PER_HASH = 32
 
@@ -24,6 +30,13 @@ def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
     return (size or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from, as far as Spark knows it without a job."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+    return sum(int(str(size)) for size in sizes)
+
+
 def same_key(key: Sequence[str], left: str, right: str) -> Column:
     """Whether the tables aliased `left` and `right` agree on the key, null matching null."""
     return reduce(and_, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in key))
@@ -34,23 +47,15 @@ def skew_join(
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` with few rows per key.
 
-    A first pass over the key alone finds the frequent values. Their rows are salted by the column
-    `spread_by`, which should tell them apart, and only their partners are copied. Without
-    frequent values this is a plain `left` or `inner` join.
+    Rows with a frequent key are salted by the column `spread_by`, which should tell them apart, and
+    only their partners are copied. Without frequent keys this is a plain `left` or `inner` join.
     """
-    spark = rows.sparkSession
-    limit = HOT_KEY_ROWS.get(spark)
     digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
-    counts = rows.groupBy(digest.alias("digest")).count()
-    hot = counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    hot = _hot_keys(rows.select(digest.alias("digest")))
     if not hot:
         return rows.join(table, list(on), how)
 
-    most_ways = 4 * task_count(spark)
-    ways_by_digest = F.map_from_arrays(
-        F.array(*[F.lit(value).cast("long") for value, _ in hot]),
-        F.array(*[F.lit(min(math.ceil(count / limit), most_ways)) for _, count in hot]),
-    )
+    ways_by_digest = F.expr(f"map({', '.join(f'{key}L, {ways}' for key, ways in hot.items())})")
     ways = F.coalesce(F.try_element_at(ways_by_digest, digest), F.lit(1))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), ways).cast("int"))
     copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -95,7 +100,8 @@ def in_segments(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     A window over a key of any size then becomes a window over (key, segment), plus a carry
     between one summary row per segment.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("segment", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    return materialize(in_ranges.withColumn("segment", F.spark_partition_id()))
 
 
 def fold_into(
@@ -111,3 +117,16 @@ def fold_into(
     )
     action = F.when(F.bool_or("stored"), "updated").otherwise("inserted")
     return both.groupBy(*key).agg(*totals, action.alias("action"))
+
+
+def _hot_keys(digests: DataFrame) -> dict[int, int]:
+    """The frequent values of `digest`, each with the number of tasks that it deserves."""
+    spark = digests.sparkSession
+    limit = HOT_KEY_ROWS.get(spark)
+    if source_bytes(digests) <= limit * _BYTES_PER_STORED_ROW:
+        return {}
+    share = min(_SAMPLED_PER_HOT_KEY / limit, 1.0)
+    counts = digests.sample(share, seed=1).groupBy("digest").count()
+    hot = counts.where(F.col("count") > share * limit).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    most_ways = 4 * task_count(spark)
+    return {digest: min(math.ceil(count / share / limit), most_ways) for digest, count in hot}

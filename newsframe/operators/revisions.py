@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsframe.operators.cleaning import has_url
-from newsframe.operators.joins import in_segments
+from newsframe.operators.joins import in_segments, skew_join
+from newsframe.sources.scratch import materialize
 
 
 def headline_revisions(records: DataFrame) -> DataFrame:
@@ -14,8 +15,13 @@ def headline_revisions(records: DataFrame) -> DataFrame:
     `seq`. A live page may be seen more often than one task can sort, so runs are found within
     segments and then stitched together across them.
     """
+    titled = records.where(has_url() & F.col("title").isNotNull())
+    # Most urls keep one title. Setting them aside first spares sorting their sightings.
+    digest = F.xxhash64("title")
+    varies = titled.groupBy("url").agg((F.min(digest) < F.max(digest)).alias("revised"))
+    revised = materialize(varies.where("revised").select("url"))
     sightings = (
-        records.where(has_url() & F.col("title").isNotNull())
+        skew_join(titled, revised, ["url"], spread_by="seq", how="inner")
         .select("url", "fetched_at", "seq", "title")
         .distinct()
     )

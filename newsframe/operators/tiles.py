@@ -59,26 +59,27 @@ def meet_in_tiles(
     ]
     if len(cuts) < min(len(sizes), _MOST_LISTED_BLOCKS):
         members = members.where(F.col("block").isin([cut["block"] for cut in cuts]))
-    grid = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(cuts, _GRID)))
 
-    shards_met = F.lit(1) if first_shard_only else F.col("shards")
-    probe_tiles = (
-        probes.join(grid, "block")
-        .withColumn("slice", _one_of(F.col("slices"), probe_id))
-        .withColumn("shard", _each_of(shards_met))
-    )
-    member_tiles = (
-        members.join(grid, "block")
-        .withColumn("shard", _one_of(F.col("shards"), member_id))
-        .where(F.col("shard") < shards_met)
-        .withColumn("slice", _each_of(F.col("slices")))
-    )
+    if any(max(cut["slices"], cut["shards"]) > 1 for cut in cuts):
+        grid = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(cuts, _GRID)))
+        shards_met = F.lit(1) if first_shard_only else F.col("shards")
+        probes = (
+            probes.join(grid, "block")
+            .withColumn("slice", _one_of(F.col("slices"), probe_id))
+            .withColumn("shard", _each_of(shards_met))
+        )
+        members = (
+            members.join(grid, "block")
+            .withColumn("shard", _one_of(F.col("shards"), member_id))
+            .where(F.col("shard") < shards_met)
+            .withColumn("slice", _each_of(F.col("slices")))
+        )
     nothing = to_arrow_schema(schema).empty_table()
 
     def compare_tile(some_probes: pa.Table, some_members: pa.Table) -> pa.Table:
         return compare(some_probes, some_members) if len(some_probes) else nothing
 
-    return _by_tile(probe_tiles).cogroup(_by_tile(member_tiles)).applyInArrow(compare_tile, schema)
+    return _by_tile(probes).cogroup(_by_tile(members)).applyInArrow(compare_tile, schema)
 
 
 def _one_of(parts: Column, row_id: str) -> Column:
@@ -92,4 +93,5 @@ def _each_of(parts: Column) -> Column:
 def _by_tile(rows: DataFrame) -> GroupedData:
     # Fresh aliases keep the two sides apart when both come from one table.
     columns = [F.col(name).alias(name) for name in rows.columns if name not in ("slices", "shards")]
-    return rows.select(columns).groupBy("block", "slice", "shard")
+    tile = [name for name in ("block", "slice", "shard") if name in rows.columns]
+    return rows.select(columns).groupBy(tile)

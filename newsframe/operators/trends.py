@@ -12,7 +12,7 @@ from newsframe.functions.entities import (
     mention_columns,
     per_entity,
 )
-from newsframe.functions.text import holds, named
+from newsframe.functions.text import count_held, quoted
 from newsframe.functions.wording import trend_text
 from newsframe.lexicons import TRACKED_ENTITIES
 from newsframe.operators.joins import skew_join
@@ -28,14 +28,14 @@ def flag_entity_mentions(
     articles: DataFrame, entities: Sequence[str] = TRACKED_ENTITIES
 ) -> DataFrame:
     """Add a 0/1 column per entity: whether the title holds its name, ignoring case."""
-    flags = [holds("title", entity).cast("int") for entity in entities]
+    flags = [count_held("title", [entity]) for entity in entities]
     return articles.withColumns(dict(zip(mention_columns(entities), flags)))
 
 
 def trend_totals(entities: Sequence[str] = TRACKED_ENTITIES) -> list[Column]:
     """Aggregates that add up rows of daily trends."""
     counts = ["total_articles", *mention_columns(entities)]
-    return [F.coalesce(F.sum(named(count)), F.lit(0)).alias(count) for count in counts]
+    return [F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in map(quoted, counts)]
 
 
 def daily_entity_trends(
@@ -88,6 +88,7 @@ def source_entity_share(
     """Per source and entity: mentions as a share of the source's output and of the entity's.
 
     `focus` is the first share and `voice` the second; sources with equal mentions share a `rank`.
+    Articles are counted first, so the windows see one row per outlet, however much it publishes.
     """
     entity = Window.partitionBy("entity")
     counts = _mentions_by("source", articles, entities).select(
@@ -170,7 +171,7 @@ def _mentions_by(column: str, articles: DataFrame, entities: Sequence[str]) -> D
 
 
 def _mentions(entity: str) -> Column:
-    return named(mention_column(entity))
+    return F.col(quoted(mention_column(entity)))
 
 
 def _ranking(entities: Sequence[str]) -> Column:

@@ -26,7 +26,7 @@ def watchlist_mentions(
     rows: DataFrame, watchlist: DataFrame, text: str = "title", row_id: str = "id"
 ) -> DataFrame:
     """Each row once for every entity that its text mentions, with that `entity_id`."""
-    matched = match_names(rows, text, watchlist, name="entity", name_id="entity_id", row_id=row_id)
+    matched = _match_watchlist(rows, watchlist, text, row_id)
     return matched.withColumn("entity_id", F.explode("matches")).drop("matches")
 
 
@@ -47,8 +47,7 @@ def watchlist_daily_mentions(articles: DataFrame, watchlist: DataFrame) -> DataF
         .groupBy("entity_id", "published_date")
         .agg(F.count("*").alias("mentions"), F.count_distinct("source").alias("sources"))
     )
-    # One row per day, so the calendar bounds this broadcast.
-    days = F.broadcast(articles.groupBy(F.col("published_date").alias("day")).count())
+    days = articles.groupBy(F.col("published_date").alias("day")).count()
     return (
         counts.join(days, F.col("published_date").eqNullSafe(F.col("day")))
         .join(watchlist, "entity_id")
@@ -83,8 +82,7 @@ def entity_co_mentions(articles: DataFrame, watchlist: DataFrame) -> DataFrame:
     A pair in which one name holds the other says nothing and is left out. Titles are first counted
     by the set of entities they name, so pairs are formed once per set and never across articles.
     """
-    titles = articles.select("id", "title")
-    matched = match_names(titles, "title", watchlist, name="entity", name_id="entity_id", row_id="id")
+    matched = _match_watchlist(articles.select("id", "title"), watchlist, "title", "id")
     casts = materialize(matched.groupBy(F.sort_array("matches").alias("ids")).count())
     total = casts.agg(F.sum("count")).scalar()
 
@@ -158,3 +156,7 @@ def untracked_entity_demand(
         .agg(F.count("*").alias("articles"))
     )
     return demand.join(coverage, "term", "left").fillna({"articles": 0})
+
+
+def _match_watchlist(rows: DataFrame, watchlist: DataFrame, text: str, row_id: str) -> DataFrame:
+    return match_names(rows, text, watchlist, name="entity", name_id="entity_id", row_id=row_id)

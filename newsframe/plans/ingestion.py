@@ -98,9 +98,8 @@ def headline_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article table after loading all raw records. Appended rows have no `stored_id`."""
     work = Workspace(spark, data_dir)
-    appended = ingest.ingest_articles(work.read("raw_articles"), work.articles.location).rows
-    is_new = F.col("id") >= appended.agg(F.min("id")).scalar()
-    stored_id = F.when(is_new, None).otherwise(F.col("id"))
+    ingest.ingest_articles(work.read("raw_articles"), work.articles.location)
+    stored_id = F.when(F.col("seq").isNull(), F.col("id"))
     return work.articles.read().select(stored_id.alias("stored_id"), *cleaning.ARTICLE_COLUMNS)
 
 
@@ -180,6 +179,7 @@ def refresh_warehouse_database(
             return materialize(refresh_warehouse_database(spark, data_dir, temporary))
 
     data = Dataset(spark, data_dir)
+    warehouse.create_warehouse(database)
     warehouse.copy_articles(data.read("fact_articles"), database)
     trends = warehouse.refresh_warehouse(data.read("raw_articles"), database).rows
     length = F.length(or_empty("title")) + F.length(or_empty("summary"))

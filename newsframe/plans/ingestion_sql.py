@@ -37,9 +37,8 @@ NORMALIZE_PUBLISHED_DATE = f"""
 SELECT DISTINCT seq, published_date, date_form FROM ({dated("FROM raw_articles")})
 """
 
-DEDUP_BY_URL = f"""
-SELECT * {first_per_url("SELECT *, count(*) OVER (PARTITION BY url) AS copies FROM raw_articles", "seq")}
-"""
+_WITH_COPIES = "SELECT *, count(*) OVER (PARTITION BY url) AS copies FROM raw_articles"
+DEDUP_BY_URL = f"SELECT * {first_per_url(_WITH_COPIES, 'seq')}"
 
 CLEAN_ARTICLES = cleaned("FROM raw_articles")
 

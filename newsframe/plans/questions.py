@@ -52,7 +52,7 @@ def classify_intent_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's intent by a model of all labels where it is confident, else by the rules."""
     work = Workspace(spark, data_dir)
     model = work.location("model")
-    answers.train_intent_model(work.read("questions"), work.read("intent_labels"), model)
+    answers.store_intent_model(work.read("questions"), work.read("intent_labels"), model)
     return answers.classify_questions(work.read("questions"), model).select(
         "question_id", "rule_intent", "model_label", "model_score", "intent", "method"
     )
@@ -86,6 +86,14 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.select("question_id", "intent", "context", "answer", "context_length")
 
 
+def answer_questions_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`answer_questions` through an approximate index, for when both sides are large."""
+    work = Workspace(spark, data_dir)
+    stores = work.current_trends.location, work.index.location
+    answered = answers.answer_questions(work.read("questions"), *stores, work.encoder)
+    return answered.select("question_id", "intent", "context", "answer", "context_length")
+
+
 def build_prompts(
     spark: SparkSession, data_dir: str, template: str = QUESTION_FIRST_PROMPT
 ) -> DataFrame:

@@ -45,11 +45,11 @@ def search_as_of_question(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_then_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's five nearest articles after indexing the raw records, and which are new."""
     work = Workspace(spark, data_dir)
-    earlier = work.collection.read()
+    earlier = work.collection.read().withColumn("is_new", F.lit(False))
     added, _ = indexing.index_articles(
         work.read("raw_articles"), work.collection.location, work.encoder
     )
-    grown = earlier.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
+    grown = earlier.union(added.withColumn("is_new", F.lit(True)))
     hits = search.Searcher(grown, work.encoder).hits(
         work.read("search_requests"), search.Search("request_id", "query_text"), ["title", "is_new"]
     )

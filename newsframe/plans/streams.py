@@ -1,10 +1,7 @@
 """Queries that run a streaming job over the dataset's tables until it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from newsframe.functions.text import join_key
-from newsframe.operators.cleaning import filter_title_quality
 from newsframe.plans.workspace import Workspace
 from newsframe.streaming import articles, mentions, search
 from newsframe.vectors.alerts import SavedSearches
@@ -26,16 +23,8 @@ def stream_ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     articles.stream_ingest_articles(
         work.stream("raw_articles"), before.location, work.location("checkpoint")
     ).awaitTermination()
-    winners = (
-        filter_title_quality(work.read("raw_articles"))
-        .groupBy(join_key("url").alias("url_key"))
-        .agg(F.min("seq").alias("seq"))
-    )
-    return (
-        work.articles.appended_since(before.version)
-        .join(winners, join_key("url") == F.col("url_key"))
-        .select("url", "seq", "source", "title", "summary", "published_date", "language")
-    )
+    added = work.articles.appended_since(before.version)
+    return added.select("url", "seq", "source", "title", "summary", "published_date", "language")
 
 
 def stream_source_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from newsframe.sources.scratch import scratch_folder
 from newsframe.sources.stores import article_table, trends_table, vector_collection
 from newsframe.sources.table import Table
 from newsframe.vectors.encoders import TokenEncoder
+from newsframe.vectors.index import VectorIndex
 from newsframe.vectors.search import Searcher
 
 
@@ -30,6 +31,13 @@ class Workspace(Dataset):
         table = vector_collection(self.spark, self.location("collection"))
         return table.adopt(self.path("article_vectors"))
 
+    @cached_property
+    def index(self) -> VectorIndex:
+        """A stored index of the dataset's collection."""
+        index = VectorIndex(self.spark, self.location("index"))
+        index.add(self.read("article_vectors"))
+        return index
+
     @cached_property
     def trends(self) -> Table:
         """A daily trends table that starts empty."""

@@ -48,9 +48,11 @@ def generate_answers(
         errors = []
         for name, reply in configured:
             try:
-                return {"answer": _as_text(reply(prompt, max_tokens)), "answered_by": name, "errors": errors}
+                answer = _as_text(reply(prompt, max_tokens))
             except Exception as error:
                 errors.append(f"{name}: {error!r}")
+            else:
+                return {"answer": answer, "answered_by": name, "errors": errors}
         return {"errors": errors}
 
     @F.arrow_udf(_REPLY)

@@ -47,7 +47,11 @@ def fit_intent_model(examples: DataFrame) -> LogisticRegressionModel | None:
         "features", label.alias("label", metadata=classes), "examples"
     )
     regression = LogisticRegression(
-        family="multinomial", weightCol="examples", regParam=0.003, standardization=False, maxIter=20
+        family="multinomial",
+        weightCol="examples",
+        regParam=0.003,
+        standardization=False,
+        maxIter=20,
     )
     return regression.fit(training)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsframe.functions.entities import first_entity_in
-from newsframe.functions.text import holds
+from newsframe.functions.text import count_held
 from newsframe.lexicons import DEFAULT_INTENT, INTENT_KEYWORDS, QUESTION_ENTITIES
 
 Keywords = Mapping[str, Sequence[str]]
@@ -17,10 +17,7 @@ _LAST_WORD = r"(?U)(?<!\S)(\S++)\s*+\z"
 
 def score_intents(questions: DataFrame, keywords: Keywords = INTENT_KEYWORDS) -> DataFrame:
     """Add a column per intent: how many of its keywords the `question` holds, ignoring case."""
-    scores = {
-        intent: sum((holds("question", word).cast("int") for word in words), F.lit(0))
-        for intent, words in keywords.items()
-    }
+    scores = {intent: count_held("question", words) for intent, words in keywords.items()}
     return questions.withColumns(scores)
 
 

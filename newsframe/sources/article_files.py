@@ -1,15 +1,23 @@
 """JSON files of articles to raw article records."""
 
+import uuid
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from newsframe.schemas import ARTICLE_FIELDS, RAW_ARTICLES, TEXT, record
 from newsframe.settings import task_count
+from newsframe.sources.filesystem import SharedPath
 from newsframe.sources.strict_json import parse_json_bodies
 
 FILE_SCHEMA = ArrayType(record(**dict.fromkeys(ARTICLE_FIELDS, TEXT)))
 
+_FILE_ID = r"/file_id=(-?\d+)(?:\.json|/[^/]+)$"
+
 
 def parse_article_files(files: DataFrame) -> DataFrame:
     """Replace each file's `body`, one JSON array of objects, by `records` and `problem`.
@@ -28,12 +36,13 @@ def parse_article_files(files: DataFrame) -> DataFrame:
 def read_articles_json(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file at or below `folder`: its `path`, `file_id`, `records` and `problem`.
 
-    `file_id` comes from a parent folder named `file_id=<number>` and is null without one.
+    `file_id` is null unless the file or its folder is named `file_id=<number>`. Spark passes over
+    files of zero bytes, so they give no row.
     """
     path = F.col("_metadata.file_path")
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
         path.alias("path"),
-        F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]+$", 1).try_cast("long").alias("file_id"),
+        F.regexp_extract(path, _FILE_ID, 1).try_cast("long").alias("file_id"),
         F.col("value").alias("body"),
     )
     return parse_article_files(files)
@@ -49,5 +58,26 @@ def read_articles_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_article_files(files: DataFrame, folder: str) -> None:
     """Unpack an archive table of (`file_id`, `body`) into a new folder, one file per body."""
-    bodies = files.select("file_id", "body").repartition(task_count(files.sparkSession), "file_id")
-    bodies.write.partitionBy("file_id").text(folder)
+    spark = files.sparkSession
+    target = SharedPath(spark, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    bodies = files.select("file_id", "body")
+    if not str(target).startswith("file:"):
+        bodies.repartition(task_count(spark), "file_id").write.partitionBy("file_id").text(folder)
+        return
+
+    # Spark's writer spends a folder and several renames on each file. On a mounted file system
+    # tasks can write them directly; one that runs twice puts the same files in place again.
+    mount = Path(str(target).removeprefix("file:"))
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = mount / f"_{uuid.uuid4().hex}"
+        for batch in batches:
+            for file in batch.to_pylist():
+                unfinished.write_bytes(f"{file['body'] or ''}\n".encode())
+                unfinished.rename(mount / f"file_id={file['file_id']}.json")
+            yield batch.select(["file_id"])
+
+    mount.mkdir(parents=True)
+    bodies.mapInArrow(write_files, "file_id long").count()

@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from newsframe import schemas
+from newsframe.functions.text import quoted
 from newsframe.sources.filesystem import SharedPath
 
 
@@ -42,7 +42,17 @@ def read_stream(
     return reader.parquet(path)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with exactly the schema's columns and types. A missing column is null."""
+    present = set(rows.columns)
+
+    def column(field: StructField) -> str:
+        value = quoted(field.name) if field.name in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+
+    return rows.selectExpr(*map(column, schema))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it vanish."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(columns).limit(0)
+    return conform(spark.range(1).drop("id"), schema).limit(0)

@@ -27,12 +27,13 @@ _DOCTYPE = r"(?><!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>)"
 _PROLOG = rf"(?s)\A\x{{FEFF}}?(?:{_FILLER}|{_DOCTYPE})*+"
 _ROOT_NAME = _PROLOG + r"<([^\s/>!?]++)"
 _ATTRIBUTES = r"""(?:[^/>"']++|"[^"]*+"|'[^']*+')*+"""
-_CONTENT = r"(?:[^<]++|(?><!\[CDATA\[.*?\]\]>)|(?><!--.*?-->)|<(?!/\1\s*+>))*+"
+_CDATA_REST = r"(?:[^\]]++|\](?!\]>))*+\]\]>"
+_CONTENT = rf"(?:[^<]++|<!\[CDATA\[{_CDATA_REST}|(?><!--.*?-->)|<(?!/\1\s*+>))*+"
 _ONE_FEED = rf"{_PROLOG}<(rss|feed){_ATTRIBUTES}(?:/>|>{_CONTENT}</\1\s*+>)(?:{_FILLER})*+\z"
 
 # `from_xml` would also take <Title> for <title>. Such names are doubled, except within CDATA.
 _NAMES = "channel|item|entry|title|link|pubDate|published|description|summary"
-_MISCASED = rf"(?s)(<!\[CDATA\[.*?\]\]>)|(</?)(?!{_NAMES})((?i:{_NAMES}))"
+_MISCASED = rf"<(?:(!\[CDATA\[{_CDATA_REST})|(/?+)(?!{_NAMES})((?i:{_NAMES})))"
 
 
 def parse_feeds(payloads: DataFrame, limit: int = ENTRIES_PER_POLL) -> DataFrame:
@@ -67,7 +68,7 @@ def parse_feeds(payloads: DataFrame, limit: int = ENTRIES_PER_POLL) -> DataFrame
 
 
 def _parse_root(name: str, schema: StructType) -> Column:
-    body = F.regexp_replace("body", _MISCASED, "$1$2$3$3")
+    body = F.regexp_replace("body", _MISCASED, "<$1$2$3$3")
     return F.when(F.col("root") == name, F.from_xml(body, schema, _XML_OPTIONS))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,10 +33,6 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -50,11 +48,15 @@ class SharedPath:
         finally:
             stream.close()
 
-    def make_temporary_folder(self, name: str) -> SharedPath:
-        """Create a folder in this one that is removed when the application ends."""
-        folder = self / name
-        if folder.exists():
-            raise FileExistsError(str(folder))
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(SharedPath):
+    """A new folder inside `parent`. It goes when the application ends, or sooner by `remove`."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/newsframe-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.schemas import ARTICLE_FIELDS, RAW_ARTICLES
+from newsframe.sources.dataset import conform
 
 # Feeds and the search service are asked for Indonesian coverage only.
 DEFAULT_LANGUAGE = "id"
@@ -39,15 +40,7 @@ def explode_records(parsed: DataFrame, *keep: str) -> DataFrame:
 
 def conform_articles(records: DataFrame) -> DataFrame:
     """Any table of records in the raw article schema. Missing columns are null, others go."""
-    present = set(records.columns)
-    return records.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in RAW_ARTICLES
-        ]
-    )
+    return conform(records, RAW_ARTICLES)
 
 
 def land_records(records: DataFrame, raw_folder: str) -> DataFrame:

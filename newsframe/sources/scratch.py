@@ -1,21 +1,36 @@
 """Intermediate results that outlive the loss of an executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsframe.sources.filesystem import SharedPath
+from newsframe.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    root = SharedPath(spark, _shared_root(spark))
-    return str(root.make_temporary_folder(f"newsframe-{uuid.uuid4().hex}"))
+    """A new, empty folder under `spark.checkpoint.dir`.
+
+    It lasts until the end of the enclosing `scratch_scope`, or else of the application.
+    """
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders that the block makes, so a long-running job does not grow."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -12,8 +12,12 @@ from newsframe.sources.table import Table
 
 
 def article_table(spark: SparkSession, location: str) -> Table:
-    """The articles. Files are sorted by date and source, so that filters on them skip data."""
-    return Table(spark, location, FACT_ARTICLES, key=("id",), sort_by=("published_date", "source"))
+    """The articles, each with the `seq` of the raw record it came from, where that is known.
+
+    Files are sorted by date and source, so that filters on them skip data.
+    """
+    schema = StructType([*FACT_ARTICLES, *record(seq=LONG)])
+    return Table(spark, location, schema, key=("id",), sort_by=("published_date", "source"))
 
 
 def trends_schema(entities: Sequence[str] = TRACKED_ENTITIES) -> StructType:

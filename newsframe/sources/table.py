@@ -21,19 +21,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsframe.functions.text import named
-from newsframe.operators.joins import narrow_to, same_key
+from newsframe.functions.text import quoted
+from newsframe.operators.joins import narrow_to, same_key, source_bytes
 from newsframe.schemas import TEXT, record
 from newsframe.settings import BROADCAST_BYTES
-from newsframe.sources.dataset import no_rows
+from newsframe.sources.dataset import conform, no_rows
 from newsframe.sources.filesystem import SharedPath
 
+# Every merge makes reading a little dearer, so after this many the table is compacted.
+MOST_MERGES = 50
+
 # A table this many times the broadcast limit is worth narrowing before it is shuffled.
 _LARGE_TABLE_FACTOR = 16
 
 
 class Commit(NamedTuple):
-    """One finished write: `adopt`, `replace`, `append` or `merge`."""
+    """One finished write: `adopt`, `replace`, `compact`, `append` or `merge`."""
 
     write: str
     kind: str
@@ -66,28 +69,20 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the result."""
         live = self._live_commits()
-        if not any(commit.kind == "merge" for commit in live):
+        merges = [commit for commit in live if commit.kind == "merge"]
+        if not merges:
             return self._scan(self._live_paths(live), self.schema)
 
-        own = [self._path(commit) for commit in live if commit.kind != "adopt"]
-        adopted = [self._path(commit) for commit in live if commit.kind == "adopt"]
-        written = (
-            self.spark.read.schema(self._schema_with("action", "write"))
-            .option("basePath", f"{self.location}/data")
-            .parquet(*own)
-        )
-        rows = written.unionByName(
-            self._scan(adopted, self.schema).withColumn("write", F.lit("")),
-            allowMissingColumns=True,
-        )
         edits = (
-            written.where(F.col("action").isin("updated", "deleted"))
+            self._scan_by_write(merges)
+            .where(F.col("action").isin("updated", "deleted"))
             .groupBy(*self.key)
             .agg(F.max("write").alias("edited_in"))
         )
         outdated = same_key(self.key, "row", "edit") & (F.col("write") < F.col("edited_in"))
         return (
-            rows.where(~F.col("action").eqNullSafe("deleted"))
+            self._scan_by_write(live)
+            .where(~F.col("action").eqNullSafe("deleted"))
             .alias("row")
             .join(edits.alias("edit"), outdated, "left_anti")
             .drop("action", "write")
@@ -98,15 +93,14 @@ class Table:
 
         Joining a small batch to this, not to `read()`, spares the shuffle of a large table.
         """
-        paths = self._live_paths(self._live_commits())
-        size = sum(SharedPath(self.spark, path).size() for path in paths)
-        if size <= _LARGE_TABLE_FACTOR * BROADCAST_BYTES.get(self.spark):
-            return self.read()
-        return narrow_to(self.read(), batch, column)
+        rows = self.read()
+        if source_bytes(rows) <= _LARGE_TABLE_FACTOR * BROADCAST_BYTES.get(self.spark):
+            return rows
+        return narrow_to(rows, batch, column)
 
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows added after `version`, or None if the table has changed in other ways too."""
-        later = [commit for commit in self.commits() if commit.version > version]
+        later = [commit for commit in self.commits()[version:] if commit.kind != "compact"]
         if any(commit.kind != "append" for commit in later):
             return None
         return self._scan([self._path(commit) for commit in later], self.schema)
@@ -134,13 +128,17 @@ class Table:
         Each change is a row with an `action`: `inserted` adds it, `updated` puts it in place of
         any rows with its key, and `deleted` removes those.
         """
-        return self._write(changes, "merge", label, self._schema_with("action"))
+        stored = self._write(changes, "merge", label, self._schema_with("action"))
+        if sum(commit.kind == "merge" for commit in self._live_commits()) >= MOST_MERGES:
+            self.compact()
+        return stored
 
     def compact(self) -> None:
         """Rewrite many small writes and merges as one, each file holding a range of `sort_by`."""
         order = [*self.sort_by, *self.key]
         rows = self.read()
-        self.replace(rows.repartitionByRange(*order) if order else rows.hint("rebalance"))
+        rows = rows.repartitionByRange(*order) if order else rows.hint("rebalance")
+        self._write(rows, "compact", "", self.schema)
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to remove."""
@@ -158,7 +156,7 @@ class Table:
         commit = next((done for done in commits if label and done.label == label), None)
         if commit is None:
             commit = self._next_commit(commits, kind, label)
-            rows = rows.select([named(field.name).cast(field.dataType) for field in schema])
+            rows = conform(rows.select(*map(quoted, schema.names)), schema)
             if self.sort_by:
                 rows = rows.sortWithinPartitions(*self.sort_by)
             rows.write.parquet(self._folder(commit))
@@ -204,10 +202,19 @@ class Table:
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*map(named, schema.names))
+        return self.spark.read.schema(schema).parquet(*paths).to(schema)
+
+    def _scan_by_write(self, commits: list[Commit]) -> DataFrame:
+        """The commits' rows with their `action`, if any, and a `write` that sorts by age."""
+        own = [self._path(commit) for commit in commits if commit.kind != "adopt"]
+        adopted = [self._path(commit) for commit in commits if commit.kind == "adopt"]
+        reader = self.spark.read.schema(self._schema_with("action", "write"))
+        written = reader.option("basePath", f"{self.location}/data").parquet(*own)
+        earliest = self._scan(adopted, self.schema).withColumn("write", F.lit(""))
+        return written.unionByName(earliest, allowMissingColumns=True)
 
 
 def _first_live(commits: list[Commit]) -> int:
     """The place of the last write that set the whole table."""
-    whole = [place for place, commit in enumerate(commits) if commit.kind in ("adopt", "replace")]
-    return max(whole, default=0)
+    whole = ("adopt", "replace", "compact")
+    return max((place for place, commit in enumerate(commits) if commit.kind in whole), default=0)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from newsframe.sources.scratch import scratch_scope
 from newsframe.sources.table import Table
 
 
@@ -20,7 +21,8 @@ def for_each_batch(
     def run(batch: DataFrame, batch_id: int) -> None:
         # The query's id is kept in its checkpoint, so a new checkpoint never reuses a label.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        with scratch_scope():
+            handle(batch, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

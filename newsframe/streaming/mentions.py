@@ -108,16 +108,11 @@ def stream_stale_answers(
         mentions = Table(spark, ledger, _TRACKED_MENTIONS, sort_by=("fetched_at",))
         with cached(batch):
             new_mentions = first_deliveries(batch.dropna(subset="seq"), mentions, label)
-            followed = F.col("asked_at").between(*_period(new_mentions, "fetched_at", before=horizon))
-            arrived = batch.select("question_id", "entity", "asked_at").dropna().distinct()
-            new = arrived.join(table.read_for(arrived, "question_id"), "question_id", "left_anti")
-            known = table.read().where(followed).select(*new.columns, F.col("fresh_records").alias("was"))
-            due = known.unionByName(new, allowMissingColumns=True)
-
+            due = _questions_to_count(batch, new_mentions, table, horizon)
             relevant = F.col("fetched_at").between(*_period(due, "asked_at", after=horizon))
             counted = fresh_coverage(due, mentions.read().where(relevant), horizon)
-            changed = counted.where(~F.col("was").eqNullSafe(F.col("fresh_records")))
-            action = F.when(F.col("was").isNull(), "inserted").otherwise("updated")
+            changed = counted.where(~F.col("stored_count").eqNullSafe(F.col("fresh_records")))
+            action = F.when(F.col("stored_count").isNull(), "inserted").otherwise("updated")
             table.merge(changed.withColumn("action", action), label)
 
     asked = questions.select(
@@ -130,6 +125,18 @@ def stream_stale_answers(
     return for_each_batch(both, recount, checkpoint, every)
 
 
+def _questions_to_count(
+    batch: DataFrame, new_mentions: DataFrame, table: Table, horizon: timedelta
+) -> DataFrame:
+    """The batch's new questions, and those that a new mention may follow, with `stored_count`."""
+    columns = ["question_id", "entity", "asked_at"]
+    arrived = batch.select(columns).dropna().distinct()
+    new = arrived.join(table.read_for(arrived, "question_id"), "question_id", "left_anti")
+    followed = F.col("asked_at").between(*_period(new_mentions, "fetched_at", before=horizon))
+    known = table.read().where(followed).withColumnRenamed("fresh_records", "stored_count")
+    return known.select(*columns, "stored_count").unionByName(new, allowMissingColumns=True)
+
+
 def _period(
     rows: DataFrame, instant: str, before: timedelta = timedelta(), after: timedelta = timedelta()
 ) -> tuple[Column, Column]:

@@ -37,7 +37,11 @@ def alert_table(spark: SparkSession, location: str) -> Table:
 
 
 def stream_index_articles(
-    articles: DataFrame, collection: str, encoder: Encoder, checkpoint: str, every: str | None = None
+    articles: DataFrame,
+    collection: str,
+    encoder: Encoder,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Embed arriving articles whose url the collection lacks, so they can be found at once."""
 
@@ -57,7 +61,7 @@ def stream_answer_questions(
     generators: Sequence[Generator] = (),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add each arriving question's answer to the `answer_table`, from the stores as they are then."""
+    """Add each arriving question's answer to the `answer_table`, from the stores of that time."""
 
     def answer(batch: DataFrame, label: str) -> None:
         table = answer_table(batch.sparkSession, answers)
@@ -68,7 +72,11 @@ def stream_answer_questions(
 
 
 def stream_search_alerts(
-    articles: DataFrame, searches: SavedSearches, alerts: str, checkpoint: str, every: str | None = None
+    articles: DataFrame,
+    searches: SavedSearches,
+    alerts: str,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Add to the `alert_table` each arriving article that is relevant to a saved search."""
 

@@ -13,10 +13,10 @@ from newsframe.operators.tiles import meet_in_tiles
 from newsframe.schemas import DOUBLE, LONG, record
 from newsframe.settings import TILE_ROWS
 from newsframe.sources.scratch import materialize
-from newsframe.vectors.arrays import COSINE_DECIMALS
+from newsframe.vectors.arrays import COSINE_DECIMALS, in_blocks
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.encoders import Encoder
-from newsframe.vectors.kernels import Vectors, close_pairs
+from newsframe.vectors.pairs import Probes, Vectors
 from newsframe.vectors.passages import passage
 from newsframe.vectors.search import embed_queries
 
@@ -62,10 +62,11 @@ class SavedSearches:
 
     def _by_broadcast(self, vectors: DataFrame) -> DataFrame:
         shared, least_cosine = self._shared, self._least_cosine
+        tile_rows = TILE_ROWS.get(vectors.sparkSession)
 
         def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _match(pa.table(batch), shared.value, least_cosine).to_batches()
+            for articles in in_blocks(batches, tile_rows):
+                yield from _match(articles, shared.value, least_cosine).to_batches()
 
         return vectors.mapInArrow(match_batches, ALERTS)
 
@@ -96,10 +97,14 @@ def _match(articles: pa.Table, searches: pa.Table, least_cosine: float) -> pa.Ta
     best = np.full(len(articles), -np.inf)
     if len(searches):
         ids, requests = searches["request_id"].to_numpy(), searches["requests"].to_numpy()
-        pairs = close_pairs(Vectors.of(articles), Vectors.of(searches), least_cosine)
-        for rows, matched, cosines in pairs:
-            cosines = cosines.round(COSINE_DECIMALS)
+        vectors, members = Vectors.of(articles), Vectors.of(searches)
+        for rows, matched, rough in Probes(vectors).at_least(members, least_cosine):
             np.add.at(counts, rows, requests[matched])
+            # Floats give a floor for the best cosine; only the pairs that reach it need doubles.
+            np.maximum.at(best, rows, rough.astype(np.float64) - members.margin)
+            leading = rough >= best[rows]
+            rows, matched = rows[leading], matched[leading]
+            cosines = vectors.cosines(rows, members, matched).round(COSINE_DECIMALS)
             np.maximum.at(best, rows, cosines)
             is_best = cosines == best[rows]
             np.minimum.at(best_ids, rows[is_best], ids[matched[is_best]])

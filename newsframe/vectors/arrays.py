@@ -45,6 +45,31 @@ def row_chunks(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each vector, the row of the unit centre with the highest cosine."""
+    chunks = row_chunks(len(vectors), len(centres))
+    return np.concatenate([(vectors[chunk] @ centres.T).argmax(axis=1) for chunk in chunks])
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A task's batches, gathered into tables of about `rows` rows."""
+    block = []
+    for batch in batches:
+        block.append(batch)
+        if sum(map(len, block)) >= rows:
+            yield pa.Table.from_batches(block)
+            block = []
+    if block:
+        yield pa.Table.from_batches(block)
+
+
+def groups_of(*keys: np.ndarray) -> list[np.ndarray]:
+    """For each distinct combination of the keys, the places where it occurs."""
+    order = np.lexsort(keys)
+    changes = np.any([key[order[1:]] != key[order[:-1]] for key in keys], axis=0)
+    return np.split(order, np.flatnonzero(changes) + 1)
+
+
 def places_in_runs(starts_run: np.ndarray) -> np.ndarray:
     """Each element's place, from 0, in its run of elements; True marks the start of a run."""
     places = np.arange(len(starts_run))

@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsframe.vectors.arrays import row_chunks, to_matrix, unit_rows
+from newsframe.sources.scratch import cached
+from newsframe.vectors.arrays import nearest_centres, row_chunks, to_matrix, unit_rows
 
 # The centres are broadcast, so their number is bounded whatever the size of the data.
 MOST_CELLS = 2**16
@@ -41,9 +42,10 @@ class Cells:
             found = [row["embedding"] for row in vectors.take(1)]
         else:
             sample = vectors.sample(min(count * rows_per_cell / rows, 1.0), _SEED).distinct()
-            features = sample.select(array_to_vector(F.col("embedding")).alias("features"))
             means = KMeans(k=count, initMode="random", maxIter=steps, seed=_SEED)
-            found = means.fit(features).clusterCenters()
+            features = array_to_vector(F.col("embedding")).alias("features")
+            with cached(sample.select(features)) as points:
+                found = means.fit(points).clusterCenters()
         return cls(spark, unit_rows(np.array(found)) if found else np.zeros((0, 0)))
 
     def __len__(self) -> int:
@@ -83,12 +85,6 @@ class Cells:
         return cells_within_reach.asNondeterministic()(embedding, floor, reach.cast("double"))
 
 
-def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each vector, the row of the unit centre with the highest cosine."""
-    chunks = row_chunks(len(vectors), len(centres))
-    return np.concatenate([(vectors[chunk] @ centres.T).argmax(axis=1) for chunk in chunks])
-
-
 def _cells_within(vectors: np.ndarray, distances: np.ndarray, centres: np.ndarray) -> pa.Array:
     counts, cells = [[0]], []
     for chunk in row_chunks(len(vectors), len(centres)):

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from newsframe.functions.text import or_empty, text_digest, tokens
 from newsframe.operators.joins import skew_join
 from newsframe.settings import BROADCAST_BYTES
-from newsframe.vectors.arrays import row_chunks, to_matrix, to_vectors, unit_rows
+from newsframe.vectors.arrays import groups_of, to_matrix, to_vectors, unit_rows
 
 # Texts that a model is given at once.
 MODEL_BATCH_SIZE = 32
 
+# Bounds the memory that summing takes, however long a text is.
+_TOKENS_AT_ONCE = 2**17
+
 # A loaded model: texts in, one row of numbers per text out.
 Model = Callable[[list[str]], np.ndarray]
 
@@ -129,7 +132,11 @@ def _sum_token_vectors(
     token_rows = found.drop_null().to_numpy()
     text_rows = pc.list_parent_indices(texts).filter(found.is_valid()).to_numpy()
     sums = np.zeros((len(texts), weights.shape[1]))
-    for chunk in row_chunks(len(token_rows), weights.shape[1]):
-        owners, starts = np.unique(text_rows[chunk], return_index=True)
-        sums[owners] += np.add.reduceat(weights[token_rows[chunk]], starts)
+    for first in range(0, len(token_rows), _TOKENS_AT_ONCE):
+        some = text_rows[first : first + _TOKENS_AT_ONCE]
+        owners, starts, lengths = np.unique(some, return_index=True, return_counts=True)
+        # Texts of one length form a box of numbers, which is summed far faster than ragged rows.
+        for alike in groups_of(lengths):
+            places = first + starts[alike, None] + np.arange(lengths[alike[0]])
+            sums[owners[alike]] += weights.take(token_rows[places], axis=0).sum(axis=1)
     return sums, np.bincount(text_rows, minlength=len(texts))

@@ -7,24 +7,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from newsframe.schemas import DOUBLE, INT, TEXT, VECTOR, record
+from newsframe.functions.wording import SNIPPET_LENGTH
+from newsframe.schemas import ARTICLE_VECTORS, DOUBLE, INT, record
 from newsframe.sources.scratch import materialize
 from newsframe.sources.table import Table
 from newsframe.vectors.arrays import to_matrix
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.encoders import Encoder
 from newsframe.vectors.nearest import nearest, nearest_in_cells, with_floors
-from newsframe.vectors.search import Search, Searcher, as_entries, with_fields
+from newsframe.vectors.search import Search, Searcher, with_fields
 
 # How far a search looks beyond its home cell; see `Cells.within_reach`.
 DEFAULT_REACH = 0.4
 
 CENTRES = record(cell=INT, centre=ArrayType(DOUBLE))
-ENTRIES = record(
-    cell=INT, url=TEXT, embedding=VECTOR, day=INT, title=TEXT, source=TEXT, date=TEXT, snippet=TEXT
-)
+ENTRIES = StructType([*record(cell=INT), *ARTICLE_VECTORS])
 
 
 def store_centres(spark: SparkSession, location: str, centres: np.ndarray) -> None:
@@ -49,6 +48,7 @@ class VectorIndex:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
+        self.location = location
         self.entries = Table(spark, f"{location}/entries", ENTRIES, ("url",), sort_by=("cell",))
         self._centres = f"{location}/centres"
 
@@ -61,7 +61,9 @@ class VectorIndex:
         The first vectors decide the cells. Later ones join those and leave earlier entries as they
         are; once the index has grown many times over, build a new one to get finer cells.
         """
-        offered = as_entries(collection)
+        # Hits show a document's snippet only, so the index keeps no more of it.
+        snippet = F.substring("document", 1, SNIPPET_LENGTH)
+        offered = collection.dropna(subset="embedding").withColumn("document", snippet)
         cells = self.cells()
         if not cells:
             size = offered.count()
@@ -79,8 +81,7 @@ class IndexSearcher(Searcher):
     """
 
     def __init__(self, index: VectorIndex, encoder: Encoder, reach: float = DEFAULT_REACH):
-        self.entries = index.entries.read()
-        self.encoder = encoder
+        super().__init__(index.entries.read(), encoder)
         self.cells = index.cells()
         self.reach = reach
 

@@ -19,9 +19,9 @@ from newsframe.operators.tiles import meet_in_tiles
 from newsframe.schemas import DOUBLE, INT, record
 from newsframe.settings import TILE_ROWS, task_count
 from newsframe.sources.scratch import materialize
-from newsframe.vectors.arrays import COSINE_DECIMALS
+from newsframe.vectors.arrays import COSINE_DECIMALS, in_blocks
 from newsframe.vectors.cells import Cells
-from newsframe.vectors.kernels import Shortlists
+from newsframe.vectors.shortlists import Shortlists
 
 # The day number of undated entries, and one after all days. Together they admit everything.
 NO_DAY = -(2**31)
@@ -100,13 +100,13 @@ def with_floors(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFra
 
 def _scan(queries: DataFrame, entries: DataFrame) -> DataFrame:
     spark = entries.sparkSession
-    shared = spark.sparkContext.broadcast(queries.toArrow())
+    shared, tile_rows = spark.sparkContext.broadcast(queries.toArrow()), TILE_ROWS.get(spark)
 
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = None
-        for batch in batches:
+        for block in in_blocks(batches, tile_rows):
             if len(shared.value):
-                lists = (lists or Shortlists(shared.value)).show(pa.table(batch))
+                lists = (lists or Shortlists(shared.value)).show(block)
         if lists:
             yield from lists.hits().to_batches()
 

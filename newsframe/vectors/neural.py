@@ -7,7 +7,9 @@ import numpy as np
 from newsframe.vectors.encoders import MODEL_BATCH_SIZE, Model, ModelEncoder
 
 
-def onnx_encoder(folder: str, window: int = 512, batch_size: int = MODEL_BATCH_SIZE) -> ModelEncoder:
+def onnx_encoder(
+    folder: str, window: int = 512, batch_size: int = MODEL_BATCH_SIZE
+) -> ModelEncoder:
     """The encoder of `model.onnx` and `tokenizer.json` in a folder that every machine has.
 
     A text's vector is the mean of its tokens' final states. A text of more than `window` tokens

@@ -100,7 +100,8 @@ def as_entries(collection: DataFrame) -> DataFrame:
 
 def with_fields(entries: DataFrame, fields: Sequence[str]) -> DataFrame:
     """What a search needs of the entries, and the `fields` that its hits are to carry."""
-    return entries.withColumn("vector", F.col("embedding")).select("url", "embedding", "day", *fields)
+    offered = entries.withColumn("vector", F.col("embedding"))
+    return offered.select("url", "embedding", "day", *fields)
 
 
 def as_lists(hits: DataFrame) -> DataFrame:

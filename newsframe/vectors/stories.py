@@ -17,7 +17,7 @@ from newsframe.settings import TILE_ROWS
 from newsframe.sources.scratch import materialize
 from newsframe.vectors.arrays import fingerprint
 from newsframe.vectors.cells import Cells
-from newsframe.vectors.kernels import Vectors, close_pairs
+from newsframe.vectors.pairs import Probes, Vectors
 
 # Two articles at least this similar tell the same story.
 LINK_COSINE = 0.95
@@ -80,9 +80,9 @@ def _links(nodes: DataFrame, least_cosine: float) -> DataFrame:
         vectors, days = Vectors.of(both), both["day"].to_numpy()
         roots = np.arange(len(both))
         is_probe = roots < len(probes)
-        for day in np.unique(days[~is_probe]):
+        for day in np.unique(days[is_probe]):
             left, right = (np.flatnonzero((days == day) & side) for side in (is_probe, ~is_probe))
-            for rows, columns, _ in close_pairs(vectors[left], vectors[right], least_cosine):
+            for rows, columns, _ in Probes(vectors[left]).at_least(vectors[right], least_cosine):
                 roots = unite(roots, left[rows], right[columns])
         edges = pa.table({"a": both["node"], "b": both["node"].take(roots)})
         return edges.filter(pc.not_equal(edges["a"], edges["b"]))

@@ -5,6 +5,7 @@ trains all entities at once, and its result has a fixed size whatever the collec
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -68,7 +69,7 @@ def tag_implicit_mentions(collection: DataFrame, model: MentionModel) -> DataFra
     def probability(entity: str) -> Column:
         return 1 / (1 + F.exp(-F.col("log_odds")[model.entities.index(entity)]))
 
-    tags = per_entity(model.entities, named=lambda name: holds("title", name), probability=probability)
+    tags = per_entity(model.entities, named=partial(holds, "title"), probability=probability)
     scored = collection.dropna(subset="embedding").withColumn("log_odds", log_odds("embedding"))
     return scored.select("url", tags).drop("priority")
 

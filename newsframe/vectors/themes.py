@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from newsframe.vectors.arrays import to_matrix, unit_rows
-from newsframe.vectors.cells import Cells, nearest_centres
+from newsframe.vectors.arrays import nearest_centres, to_matrix, unit_rows
+from newsframe.vectors.cells import Cells
 
 log = logging.getLogger(__name__)
 

@@ -44,8 +44,9 @@ def feed_entries(body: str | None) -> list[dict] | None:
             for item in root.findall("channel/item")
         ]
     elif root.tag == f"{space}feed":
+        tags = ("title", "summary", "published")
         found = [
-            [link(entry), *[entry.findtext(space + tag) for tag in ("title", "summary", "published")]]
+            [link(entry), *[entry.findtext(space + tag) for tag in tags]]
             for entry in root.findall(f"{space}entry")
         ]
     else:

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from newsframe import settings
 from newsframe.session import build_session
 from tests.odd_data import odd_tables
-from tests.support import write_dataset
+from tests.support import LOWEST_LIMITS, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -48,21 +47,12 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Limits so low that a few hundred rows take the paths that are meant for billions."""
-    configure(
-        {
-            settings.BROADCAST_BYTES.key: 600,
-            settings.TILE_ROWS.key: 16,
-            settings.HOT_KEY_ROWS.key: 4,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(LOWEST_LIMITS)
 
 
 @pytest.fixture(params=["small", "large"])
 def either_scale(request):
-    """Run a test with the default limits, and again with those of `as_if_large`."""
+    """Run a test with the default limits, and again with the lowest."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
 

@@ -56,6 +56,12 @@ def odd_tables() -> dict[str, list[dict]]:
     def instant(start="2024-01-24", days=4):
         return at(start) + timedelta(minutes=30 * pick.randrange(48 * days))
 
+    def asked_at():
+        return instant(often("2024-02-04", ["2024-01-24"]))
+
+    def feed_name():
+        return often("kontan", SOURCES[1:])
+
     def day():
         usual = date(2024, 1, 28) - timedelta(pick.randrange(20))
         return pick.choice([None, date(1970, 1, 1), date(2031, 5, 5), *[usual] * 20])
@@ -98,7 +104,8 @@ def odd_tables() -> dict[str, list[dict]]:
     ]
     vectors = {}
     for row in reversed(facts[:150] + [{**article(), "published_date": day()} for _ in range(40)]):
-        document = f"passage: {row['title'] or ''}. {row['summary'] or pick.choice(['', '', 'lama'])}"
+        summary = row["summary"] or pick.choice(["", "", "lama"])
+        document = f"passage: {row['title'] or ''}. {summary}"
         vectors[row["url"] or "stray"] = {
             "url": row["url"] or "stray",
             "embedding": brute_force.encode(document, weights).tolist(),
@@ -126,7 +133,7 @@ def odd_tables() -> dict[str, list[dict]]:
     ]
     return {
         "feed_payloads": [
-            {"payload_id": n, "source": often("kontan", SOURCES[1:]), "fetched_at": when, "body": body}
+            {"payload_id": n, "source": feed_name(), "fetched_at": when, "body": body}
             for n, (when, body) in bodies(_feed, [None, "", "<html><body>503</body></html>"])
         ],
         "api_responses": [
@@ -146,8 +153,7 @@ def odd_tables() -> dict[str, list[dict]]:
             for n, name in enumerate([*WORDS[:13], "ihsg", "Bank", "", "a.b", "(tiada)", "📉"])
         ],
         "questions": [
-            {"question_id": n, "question": text(), "asked_at": instant(often("2024-02-04", ["2024-01-24"]))}
-            for n in range(60)
+            {"question_id": n, "question": text(), "asked_at": asked_at()} for n in range(60)
         ],
         "intent_labels": labels + labels[:5],
         "search_requests": [
@@ -172,10 +178,10 @@ def _feed(records: list[dict]) -> str:
         return "".join(f"<{tag}>{escape(value)}</{tag}>" for tag, value in present.items())
 
     if len(records) % 2:
-        tags = {"title": "title", "link": "url", "pubDate": "published_at", "description": "summary"}
+        tags = dict(title="title", link="url", pubDate="published_at", description="summary")
         items = "".join(f"<item>{elements(record, **tags)}</item>" for record in records)
         return f'<rss version="2.0"><channel>{items}</channel></rss>'
-    tags = {"title": "title", "published": "published_at", "summary": "summary"}
+    tags = dict(title="title", published="published_at", summary="summary")
     entries = "".join(
         f'<entry>{elements(record, **tags)}<link href="{record["url"] or ""}"/></entry>'
         for record in records

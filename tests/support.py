@@ -9,7 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from newsframe import schemas
+from newsframe import schemas, settings
+
+# Limits so low that a few hundred rows take the paths that are meant for billions.
+LOWEST_LIMITS = {
+    settings.BROADCAST_BYTES.key: "600",
+    settings.TILE_ROWS.key: "16",
+    settings.HOT_KEY_ROWS.key: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def at(text: str) -> datetime:

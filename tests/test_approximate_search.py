@@ -6,9 +6,9 @@ from datetime import date
 import numpy as np
 import pytest
 
-from newsframe.plans import similarity
+from newsframe.plans import questions, similarity
 from newsframe.plans.workspace import Workspace
-from newsframe.vectors.index import IndexSearcher, VectorIndex
+from newsframe.vectors.index import IndexSearcher
 from newsframe.vectors.search import Search, semantic_search_since
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of, tuples
@@ -83,12 +83,18 @@ def test_related_articles(spark, dataset):
     assert np.mean(good) >= 0.95
 
 
+def test_answers_from_an_index_are_nearly_all_the_exact_ones(spark, data_root):
+    sample = str(data_root / "sf0.01")
+    exact = tuples(questions.answer_questions(spark, sample))
+    approximate = tuples(questions.answer_questions_from_index(spark, sample))
+    assert [row[:2] for row in approximate] == [row[:2] for row in exact]
+    assert len(set(approximate) & set(exact)) >= 0.95 * len(exact)
+
+
 @pytest.fixture(scope="module")
 def indexed(spark, data_root):
     work = Workspace(spark, str(data_root / "sf0.01"))
-    index = VectorIndex(spark, work.location("index"))
-    index.add(work.read("article_vectors"))
-    return work, index
+    return work, work.index
 
 
 def test_adding_the_same_vectors_again_changes_nothing(indexed):

@@ -33,7 +33,10 @@ def test_from_payloads_to_answers(run):
 
     # The address is made up for the test. Its key is not set, so it is never called.
     model = "--model small https://models.example/chat NEWSFRAME_UNSET_KEY"
-    asked = run(f"ask --input DATA/questions.parquet {trends} {vectors} {model} --output HERE/a")
+    questions, labels = "--input DATA/questions.parquet", "--labels DATA/intent_labels.parquet"
+    trained = run(f"train-intents {questions} {labels} --hold-out-from 2024-02-05 --output HERE/m")
+    assert 0 <= trained["accuracy"] <= 1
+    asked = run(f"ask {questions} {trends} {vectors} --intent-model HERE/m {model} --output HERE/a")
     searched = run(f"search --input DATA/search_requests.parquet {vectors} --output HERE/s")
     looked_up = run(f"look-up-trends --input DATA/trend_requests.parquet {trends} --output HERE/t")
     assert [asked, searched, looked_up] == [{"rows": 60}, {"rows": 50}, {"rows": 90}]
@@ -50,6 +53,10 @@ def test_maintaining_the_stores(spark, run):
     rebuilt = run(f"rebuild-collection {articles} {vectors}")
     assert rebuilt["total"] == indexed["total"] - synced["deleted"]
 
+    assert run(f"compact {articles} --collection HERE/news")["superseded"]
+    built = run("build-search-index --collection HERE/news --search-index HERE/index")
+    assert built["added"] == rebuilt["total"]
+
     with in_process_database(spark) as database:
         assert run(f"refresh-warehouse {raw} --jdbc-url {database.url}")["days_written"] > 0
 

@@ -25,7 +25,8 @@ TEXTS = [
 
 def assert_sums_token_vectors(spark, encoder):
     rows = [{"question_id": number, "question": text} for number, text in enumerate(TEXTS)]
-    encoded = encoder.encode(frame(spark, rows, schemas.QUESTIONS), F.col("question"), "question_id")
+    questions = frame(spark, rows, schemas.QUESTIONS)
+    encoded = encoder.encode(questions, F.col("question"), "question_id")
     weights = {token: np.array(vector) for token, vector in WEIGHTS.items()}
     vectors = [brute_force.encode(text or "", weights) for text in TEXTS]
     expected = [
@@ -47,7 +48,7 @@ def test_a_model_gets_batches_of_its_size_and_rows_keep_their_vectors(spark):
     def load():
         return lambda texts: np.array([[1, len(text), len(texts)] for text in texts])
 
-    texts = spark.range(70, numPartitions=1).withColumn("length", (F.col("id") * 11 % 70).cast("int"))
+    texts = spark.range(70, numPartitions=1).withColumn("length", F.expr("int(id * 11 % 70)"))
     encoded = ModelEncoder(load, width=3).encode(texts, F.repeat(F.lit("x"), "length"), "id")
     rows = rows_of(encoded)
     vectors = np.array([row["embedding"] for row in rows])
@@ -61,7 +62,8 @@ def message(*fields: tuple[int, int | str | bytes]) -> bytes:
     """A protocol buffer message from (field number, value) pairs."""
 
     def varint(number):
-        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+        high, low = divmod(number, 128)
+        return bytes([low | 128]) + varint(high) if high else bytes([low])
 
     def encode(number, value):
         if isinstance(value, int):

@@ -38,8 +38,9 @@ def test_sketches_of_two_loads_count_shared_urls_once(spark, tmp_path):
             F.lit(at("2024-02-07")).alias("fetched_at"),
         )
 
-    for load_id, urls in [("a", (0, 150_000)), ("b", (100_000, 200_000)), ("b", (100_000, 200_000))]:
-        add_url_sketches(load(*urls), load_id, str(tmp_path))
+    loads = {"first": load(0, 150_000), "second": load(100_000, 200_000)}
+    for load_id in ("first", "second", "second"):
+        add_url_sketches(loads[load_id], load_id, str(tmp_path))
     sketches = url_sketch_table(spark, str(tmp_path)).read()
     assert [len(row["sketch"]) < 17_000 for row in rows_of(sketches)] == [True]
     for row in rows_of(distinct_urls_by_period(sketches)):

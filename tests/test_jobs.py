@@ -88,6 +88,14 @@ def test_a_load_and_its_trends(spark, work, records):
     }
 
 
+def test_a_strict_load_refuses_stored_urls(spark, work, records):
+    articles = work.location("fresh")
+    ingest.ingest_articles(records.where("url = 'u1'"), articles, fail_on_stored=True)
+    with pytest.raises(ValueError, match="'u1' is already stored"):
+        ingest.ingest_articles(records, articles, fail_on_stored=True)
+    assert tuples(article_table(spark, articles).read(), "url", "seq") == [("u1", 0)]
+
+
 def test_an_empty_load_reports_zeros(work, records):
     figures = ingest.ingest_articles(records.limit(0), work.articles.location).figures
     assert figures["initial_count"] == figures["final_count"] == figures["appended"] == 0

@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from newsframe.vectors.arrays import to_vectors, unit_rows
-from newsframe.vectors.kernels import Shortlists, Vectors, close_pairs
+from newsframe.vectors.pairs import Probes, Vectors
+from newsframe.vectors.shortlists import Shortlists
 from tests import brute_force
 
 examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -58,5 +59,5 @@ def test_a_threshold_holds_to_nine_decimals(seed, threshold):
     basis = np.linalg.qr(random.normal(size=(64, 2)))[0].T
     members = np.column_stack([cosines, np.sqrt(1 - cosines**2)]) @ basis
     sides = [Vectors.of(pa.table({"embedding": to_vectors(side)})) for side in (basis[:1], members)]
-    ((_, found, _),) = close_pairs(*sides, threshold)
-    assert list(found) == list(np.flatnonzero(offsets > -5e-10))
+    ((_, found, _),) = Probes(sides[0]).at_least(sides[1], threshold)
+    assert sorted(found) == list(np.flatnonzero(offsets > -5e-10))

@@ -34,7 +34,7 @@ def test_intent_model_agrees_with_later_labels(spark, large_sample, tmp_path):
     later = [row for row in read_rows(large_sample, "questions") if row["asked_at"].date() >= split]
     assert set(predicted) == {row["question_id"] for row in later}
     assert all(0.25 <= row["model_score"] <= 1 for row in predicted.values())
-    verdicts = {(row["question"], row["model_label"], row["model_score"]) for row in predicted.values()}
+    verdicts = set(tuples(trained.rows, "question", "model_label", "model_score"))
     assert len(verdicts) == len({row["question"] for row in later})
 
     examples = {tuple(row.values()) for row in read_rows(large_sample, "intent_labels")}
@@ -176,8 +176,8 @@ def test_later_articles_do_not_shape_the_mention_model(spark, odd_dataset, tmp_p
 
 def test_forecast_beats_the_flat_baseline(spark, large_sample):
     daily = Counter()
-    for entity_id, day, mentions in zip(*run_sql(large_sample, DAILY_MENTIONS).to_pydict().values()):
-        daily[entity_id, day] = mentions
+    for row in run_sql(large_sample, DAILY_MENTIONS).to_pylist():
+        daily[row["entity_id"], row["published_date"]] = row["mentions"]
     result = tuples(watchlist.forecast_entity_mentions(spark, large_sample))
     start = date(2024, 1, 22)
     assert [row[:2] for row in result] == [
@@ -190,8 +190,9 @@ def test_forecast_beats_the_flat_baseline(spark, large_sample):
         assert baseline == sum(daily[entity_id, start - timedelta(n + 1)] for n in range(28)) / 28
 
     actual, baseline, forecast = np.array([row[2:] for row in result]).reshape(-1, 7, 3).T
-    assert ((forecast - actual) ** 2).sum() <= ((baseline - actual) ** 2).sum()
-    assert ((forecast - actual).sum(axis=1) ** 2).sum() < ((baseline - actual).sum(axis=1) ** 2).sum()
+    errors, flat_errors = forecast - actual, baseline - actual
+    assert (errors**2).sum() <= (flat_errors**2).sum()
+    assert (errors.sum(axis=1) ** 2).sum() < (flat_errors.sum(axis=1) ** 2).sum()
 
 
 def test_forecast_ignores_the_days_it_forecasts(spark, odd_dataset, tmp_path):
@@ -201,8 +202,9 @@ def test_forecast_ignores_the_days_it_forecasts(spark, odd_dataset, tmp_path):
         if row["published_date"] and row["published_date"] < date(2024, 1, 22)
     ]
     watched = read_rows(odd_dataset, "watchlist")
+    past_only = write_dataset(tmp_path, fact_articles=earlier, watchlist=watched)
     with_future, without = (
         tuples(watchlist.forecast_entity_mentions(spark, dataset).drop("actual"))
-        for dataset in (odd_dataset, write_dataset(tmp_path, fact_articles=earlier, watchlist=watched))
+        for dataset in (odd_dataset, past_only)
     )
     assert with_future == without

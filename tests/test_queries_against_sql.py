@@ -1,12 +1,17 @@
-"""Every query that has a statement in DuckDB SQL gives that statement's columns and rows."""
+"""Every query that has a statement in DuckDB SQL gives that statement's columns and rows.
 
+That holds on the sample tables, on odd ones, on those under the lowest size limits, and on empty
+ones, where the queries without a statement give no rows.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from newsframe.plans.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import LOWEST_LIMITS, assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
 
@@ -16,15 +21,40 @@ def statement(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
-def test_query_matches_its_statement(spark, dataset, name):
-    assert_matches_sql(QUERIES[name](spark, dataset), dataset, statement(name))
+CASES = [
+    *[(data, name) for data in ("sample", "odd", "large") for name in QUERIES if statement(name)],
+    *[("empty", name) for name in QUERIES],
+]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dataset, name):
-    result = QUERIES[name](spark, empty_dataset)
+def compare(spark, dataset: str, name: str) -> None:
+    result = QUERIES[name](spark, dataset)
     if statement(name):
-        assert_matches_sql(result, empty_dataset, statement(name))
+        assert_matches_sql(result, dataset, statement(name))
     else:
         assert result.collect() == []
+    assert "Cartesian" not in physical_plan(result) and "NestedLoop" not in physical_plan(result)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_dataset, empty_dataset):
+    """The selected cases, started side by side, since one small query leaves most cores idle."""
+    as_if_large = spark.newSession()
+    for key, value in LOWEST_LIMITS.items():
+        as_if_large.conf.set(key, value)
+    inputs = {
+        "sample": (spark, str(data_root / "sf0.01")),
+        "odd": (spark, odd_dataset),
+        "large": (as_if_large, odd_dataset),
+        "empty": (spark, empty_dataset),
+    }
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["data"], test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {(data, name): pool.submit(compare, *inputs[data], name) for data, name in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data, name", CASES)
+def test_query_matches_its_statement(comparisons, data, name):
+    comparisons[data, name].result()

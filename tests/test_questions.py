@@ -63,13 +63,11 @@ def test_values_in_a_template_are_never_expanded(spark):
 
 @pytest.fixture
 def stores(spark):
-    days = [
-        {"published_date": day, "mentions_ihsg": mentions}
-        for day, mentions in [(None, 9), (date(2023, 12, 31), 9), (date(2024, 1, 1), 2), (date.max, 1)]
-    ]
+    mentions = {None: 9, date(2023, 12, 31): 9, date(2024, 1, 1): 2, date.max: 1}
+    days = [{"published_date": day, "mentions_ihsg": count} for day, count in mentions.items()]
     entries = [
-        {"url": url, "embedding": vector, "title": url.upper(), "source": "s", "published_date": "d"}
-        for url, vector in [("b", [0.6, 0.8]), ("a", [0.6, -0.8]), ("c", [0, 1]), ("d", [-1, 0])]
+        {"url": url, "embedding": unit, "title": url.upper(), "source": "s", "published_date": "d"}
+        for url, unit in [("b", [0.6, 0.8]), ("a", [0.6, -0.8]), ("c", [0, 1]), ("d", [-1, 0])]
     ]
     weights = frame(spark, [{"token": "emas", "embedding": [2, 0]}], schemas.TOKEN_VECTORS)
     searcher = Searcher(frame(spark, entries, schemas.ARTICLE_VECTORS), TokenEncoder(weights))

@@ -13,7 +13,7 @@ from newsframe.operators.components import connected_components
 from newsframe.operators.joins import in_segments, skew_join
 from newsframe.operators.tiles import meet_in_tiles
 from newsframe.plans.catalog import all_queries
-from newsframe.sources.scratch import materialize, scratch_folder
+from newsframe.sources.scratch import materialize, scratch_folder, scratch_scope
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.stories import story_threads
 from tests.support import frame, physical_plan, rows_of, tuples
@@ -32,7 +32,7 @@ def largest_group(rows, *columns) -> int:
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_hot_join_key_is_spread_over_tasks(spark, lopsided, as_if_large, how):
-    table = spark.range(0, 3000, 2).select(F.col("id").cast("int").alias("key"), F.lit(1).alias("x"))
+    table = spark.range(0, 3000, 2).selectExpr("int(id) AS key", "1 AS value")
     joined = skew_join(lopsided, table, ["key"], "id", how)
     assert tuples(joined) == tuples(lopsided.join(table, "key", how))
     placed = materialize(joined.withColumn("task", F.spark_partition_id()))
@@ -119,7 +119,12 @@ def test_plans_stay_in_the_jvm_and_read_what_they_need(spark, odd_dataset, name,
 def test_scratch_space_lies_in_the_checkpoint_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": tmp_path})
-    assert all(str(tmp_path) in name for name in materialize(spark.range(3)).inputFiles())
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        materialize(spark.range(3))
+        assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.iterdir())) == 1
+    assert lasting.count() == 3
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():

@@ -197,3 +197,5 @@ def test_published_dates(spark, configure, ansi):
     records = frame(spark, [{"published_at": text} for text in expected], schemas.RAW_ARTICLES)
     dated = tuples(normalize_published_date(records), "published_at", "published_date", "date_form")
     assert {text: (day, form) for text, day, form in dated} == expected
+    iso_only = normalize_published_date(records, forms=["iso"]).dropna(subset="published_date")
+    assert set(tuples(iso_only, "date_form")) == {("iso",)}

@@ -128,10 +128,9 @@ def test_ingest_articles(replay, either_scale):
 
     replay.run(start, "raw_articles", order="seq")
     added = table.appended_since(1).select(
-        "url", "source", "title", "summary", "published_date", "language"
+        "url", "seq", "source", "title", "summary", "published_date", "language"
     )
-    expected = f"SELECT * EXCLUDE (seq) FROM ({streams_sql.STREAM_INGEST_ARTICLES})"
-    assert_matches_sql(added, replay.dataset, expected)
+    assert_matches_sql(added, replay.dataset, streams_sql.STREAM_INGEST_ARTICLES)
     assert table.read().select("id").distinct().count() == table.read().count()
 
 
@@ -177,7 +176,7 @@ def test_a_late_record_joins_two_bursts(spark, replay):
 
     def bursts_after(**instants):
         records = [
-            {"seq": ord(name), "title": "ojk", "fetched_at": when} for name, when in instants.items()
+            {"seq": ord(key), "title": "ojk", "fetched_at": when} for key, when in instants.items()
         ]
         replay.land("raw_articles", records)
         mentions.stream_entity_bursts(
@@ -236,7 +235,8 @@ def test_search_alerts(spark, replay):
     saved = SavedSearches(replay.work.read("search_requests"), replay.work.encoder)
 
     def start(checkpoint):
-        return search.stream_search_alerts(replay.stream("fact_articles"), saved, alerts, checkpoint)
+        arriving = replay.stream("fact_articles")
+        return search.stream_search_alerts(arriving, saved, alerts, checkpoint)
 
     replay.run(start, "fact_articles")
     result = search.alert_table(spark, alerts).read()

@@ -55,6 +55,15 @@ def test_merges_apply_in_order_and_match_null_keys(table, rows):
     assert [Path(folder).is_dir() for folder in table.superseded()] == [True] * 4
 
 
+def test_many_merges_compact_the_table(table, rows, monkeypatch):
+    monkeypatch.setattr("newsframe.sources.table.MOST_MERGES", 3)
+    for value in range(4):
+        table.merge(rows(("a", value, "updated")), label=f"batch {value}")
+    table.merge(rows(("a", 0, "updated")), label="batch 0")
+    assert [commit.kind for commit in table.commits()] == ["merge"] * 3 + ["compact", "merge"]
+    assert tuples(table.read()) == [("a", 3)]
+
+
 def test_a_label_is_written_once(table, rows):
     label = "load 1/2: a.b"
     table.append(rows(("a", 1)), label)
@@ -97,6 +106,7 @@ def test_plain_files_are_read_in_place_and_changed_only_by_adoption(spark, table
 def test_appended_since_gives_up_after_other_changes(table, rows):
     table.append(rows(("a", 1)))
     table.append(rows(("b", 2)))
+    table.compact()
     assert tuples(table.appended_since(1)) == [("b", 2)]
     assert tuples(table.appended_since(2)) == []
     table.merge(rows(("a", 5, "updated")))
