@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -17,6 +19,9 @@ MOST_CELLS = 2**16
 
 _SEED = 7
 
+# Distances that are worth a task of their own in one step of k-means.
+_DISTANCES_PER_TASK = 500_000
+
 # Covers the rounding of cosines and the error of doubles.
 _TOLERANCE = 2e-9
 
@@ -44,7 +49,8 @@ class Cells:
             sample = vectors.sample(min(count * rows_per_cell / rows, 1.0), _SEED).distinct()
             means = KMeans(k=count, initMode="random", maxIter=steps, seed=_SEED)
             features = array_to_vector(F.col("embedding")).alias("features")
-            with cached(sample.select(features)) as points:
+            tasks = math.ceil(count * count * rows_per_cell / _DISTANCES_PER_TASK)
+            with cached(sample.select(features).coalesce(tasks)) as points:
                 found = means.fit(points).clusterCenters()
         return cls(spark, unit_rows(np.array(found)) if found else np.zeros((0, 0)))
 
