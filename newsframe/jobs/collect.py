@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.jobs.report import Report, finished, report_unreadable
+from newsframe.scale.scratch import cached
 from newsframe.sources.api_replies import parse_api_replies
 from newsframe.sources.combine import from_origin
 from newsframe.sources.feeds import ENTRIES_PER_POLL, parse_feeds
 from newsframe.sources.records import explode_records, land_records
-from newsframe.sources.scratch import cached
 
 # The records of one body that get a `seq`.
 _POSITIONS = 2**20

@@ -13,7 +13,7 @@ from newsframe.jobs.trends import update_trends
 from newsframe.lexicons import TRACKED_ENTITIES
 from newsframe.schemas import RAW_ARTICLES
 from newsframe.sources.dataset import read_stream
-from newsframe.streaming.batches import for_each_batch
+from newsframe.sources.micro_batches import for_each_batch
 from newsframe.vectors.encoders import Encoder
 
 log = logging.getLogger(__name__)

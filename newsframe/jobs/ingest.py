@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from newsframe.jobs.report import Report, finished, report_unreadable
 from newsframe.operators import cleaning
+from newsframe.scale.scratch import cached, materialize
 from newsframe.schemas import ARTICLE_FIELDS
 from newsframe.sources.article_files import read_articles_json
 from newsframe.sources.combine import parse_live_sources
 from newsframe.sources.records import conform_articles, explode_records
-from newsframe.sources.scratch import cached, materialize
 from newsframe.sources.stores import article_table
 
 

@@ -9,7 +9,6 @@ from newsframe.jobs.progress import backlog
 from newsframe.jobs.report import Report, finished
 from newsframe.lexicons import TRACKED_ENTITIES
 from newsframe.operators.estimates import daily_url_sketches, sketch_totals
-from newsframe.operators.joins import fold_into
 from newsframe.operators.trends import (
     analytics_summary,
     daily_entity_trends,
@@ -17,8 +16,9 @@ from newsframe.operators.trends import (
     trend_totals,
 )
 from newsframe.operators.watchlist import watchlist_daily_mentions
+from newsframe.scale.joins import fold_into
+from newsframe.scale.scratch import cached
 from newsframe.schemas import BYTES, DATE, DOUBLE, LONG, TEXT, record
-from newsframe.sources.scratch import cached
 from newsframe.sources.stores import article_table, trends_table
 from newsframe.sources.table import Table
 

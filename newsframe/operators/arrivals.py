@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsframe.operators.joins import in_segments
+from newsframe.scale.joins import in_segments
 
 _MICROSECOND = timedelta(microseconds=1)
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from newsframe.functions.dates import date_form, published_day, utc_day
 from newsframe.functions.text import join_key
-from newsframe.operators.joins import pick_per_key, skew_join
-from newsframe.settings import task_count
+from newsframe.scale.joins import pick_per_key, skew_join
+from newsframe.scale.settings import task_count
 
 # Length limits of a stored article, in code points, untrimmed.
 SHORT_TITLE = 10

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsframe.functions.dates import SECONDS_PER_DAY, published_day, utc_day, week_start
 from newsframe.functions.text import tokens
 from newsframe.operators.cleaning import has_url
-from newsframe.operators.joins import pick_per_key
+from newsframe.scale.joins import pick_per_key
 
 # A sketch of 2**14 registers takes at most 16 KiB and has a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from newsframe.functions.text import text_digest
-from newsframe.operators.joins import skew_join
-from newsframe.operators.tiles import MOST_BLOCKS, meet_in_tiles
+from newsframe.scale.joins import skew_join
+from newsframe.scale.settings import BROADCAST_BYTES
+from newsframe.scale.tiles import MOST_BLOCKS, meet_in_tiles
 from newsframe.schemas import BYTES, record
-from newsframe.settings import BROADCAST_BYTES
 
 # Memory that an automaton takes for one character of a name.
 _BYTES_PER_CHARACTER = 48

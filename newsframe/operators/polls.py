@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsframe.functions.dates import utc_day
 from newsframe.operators.cleaning import has_url
-from newsframe.sources.scratch import materialize
+from newsframe.scale.scratch import materialize
 
 _COUNTS = ("polls", "failed", "entries", "lost_entries", "new_urls")
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsframe.operators.cleaning import has_url
-from newsframe.operators.joins import in_segments, skew_join
-from newsframe.sources.scratch import materialize
+from newsframe.scale.joins import in_segments, skew_join
+from newsframe.scale.scratch import materialize
 
 
 def headline_revisions(records: DataFrame) -> DataFrame:

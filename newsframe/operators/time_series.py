@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsframe.functions.dates import week_start
-from newsframe.sources.scratch import materialize
+from newsframe.scale.scratch import materialize
 
 WEEK = 7
 

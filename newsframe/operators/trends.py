@@ -15,7 +15,7 @@ from newsframe.functions.entities import (
 from newsframe.functions.text import count_held, quoted
 from newsframe.functions.wording import trend_text
 from newsframe.lexicons import TRACKED_ENTITIES
-from newsframe.operators.joins import skew_join
+from newsframe.scale.joins import skew_join
 
 # A lookup covers this many days unless it says otherwise.
 DEFAULT_DAYS = 7

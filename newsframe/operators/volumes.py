@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsframe.functions.dates import utc_day
-from newsframe.sources.scratch import materialize
+from newsframe.scale.scratch import materialize
 
 WEEK = 7
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from newsframe.functions.dates import utc_day
 from newsframe.lexicons import TRACKED_ENTITIES
-from newsframe.operators.joins import skew_join
 from newsframe.operators.name_matching import match_names
 from newsframe.operators.trends import DEFAULT_DAYS
+from newsframe.scale.joins import skew_join
+from newsframe.scale.scratch import materialize
 from newsframe.sources.records import DEFAULT_LANGUAGE
-from newsframe.sources.scratch import materialize
 
 # Articles that are listed for one keyword.
 ARTICLES_PER_KEYWORD = 250

@@ -29,11 +29,8 @@ def reconcile_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after merging in the article table, with what happened to each row."""
     work = Workspace(spark, data_dir)
-    changes = indexing.sync_index(
-        spark, work.path("fact_articles"), work.collection.location, work.encoder
-    ).rows
-    synced = work.collection.read().join(changes.select("url", "action"), "url", "left")
-    return synced.fillna({"action": "kept"})
+    indexing.sync_index(spark, work.path("fact_articles"), work.collection.location, work.encoder)
+    return work.collection.read_with_actions()
 
 
 def rebuild_collection(spark: SparkSession, data_dir: str) -> DataFrame:

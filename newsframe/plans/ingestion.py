@@ -10,9 +10,10 @@ from newsframe.functions.text import or_empty
 from newsframe.jobs import collect, daily, ingest, warehouse
 from newsframe.jobs.trends import update_trends
 from newsframe.operators import cleaning, polls, revisions
-from newsframe.operators.joins import skew_join
 from newsframe.operators.trends import with_daily_figures
 from newsframe.plans.workspace import Workspace
+from newsframe.scale.joins import skew_join
+from newsframe.scale.scratch import materialize
 from newsframe.schemas import ARTICLE_FIELDS, RAW_ARTICLES
 from newsframe.sources import combine
 from newsframe.sources.article_files import land_article_files
@@ -20,7 +21,6 @@ from newsframe.sources.database import Database, in_process_database
 from newsframe.sources.dataset import Dataset
 from newsframe.sources.feeds import parse_feeds
 from newsframe.sources.records import explode_records, land_records
-from newsframe.sources.scratch import materialize
 
 
 def collect_feed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,14 +116,9 @@ def ingest_article_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_edited_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article table after merging in all raw records, with what happened to each row."""
     work = Workspace(spark, data_dir)
-    changes = ingest.upsert_articles(work.read("raw_articles"), work.articles.location).rows
-    stored_id = F.when(F.col("action") != "inserted", F.col("id"))
-    return (
-        work.articles.read()
-        .join(changes.select("id", "action"), "id", "left")
-        .fillna({"action": "kept"})
-        .select(stored_id.alias("stored_id"), *cleaning.ARTICLE_COLUMNS, "action")
-    )
+    ingest.upsert_articles(work.read("raw_articles"), work.articles.location)
+    stored_id = F.when(F.col("action") != "inserted", F.col("id")).alias("stored_id")
+    return work.articles.read_with_actions().select(stored_id, *cleaning.ARTICLE_COLUMNS, "action")
 
 
 def feeds_to_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from functools import cached_property
 
 from newsframe.operators.trends import daily_entity_trends
+from newsframe.scale.scratch import scratch_folder
 from newsframe.sources.dataset import Dataset
-from newsframe.sources.scratch import scratch_folder
 from newsframe.sources.stores import article_table, trends_table, vector_collection
 from newsframe.sources.table import Table
 from newsframe.vectors.encoders import TokenEncoder

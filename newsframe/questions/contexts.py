@@ -10,7 +10,7 @@ from newsframe.functions.text import fill_template
 from newsframe.lexicons import INTENTS, QUESTION_ENTITIES, TRACKED_ENTITIES
 from newsframe.operators.trends import DEFAULT_DAYS, trend_context
 from newsframe.questions.intents import classify_intent, extract_question_entity
-from newsframe.sources.scratch import materialize
+from newsframe.scale.scratch import materialize
 from newsframe.vectors.search import DEFAULT_HITS, Search, Searcher, request_search
 
 # Headlines in a topic summary, and hits in a comparison.

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsframe.operators.joins import skew_join
-from newsframe.settings import TILE_ROWS
-from newsframe.sources.scratch import materialize
+from newsframe.scale.joins import skew_join
+from newsframe.scale.scratch import materialize
+from newsframe.scale.settings import TILE_ROWS
 
 # An edge is small, so a task can hold this many of them for each row of a tile.
 _EDGES_PER_TILE_ROW = 8

@@ -8,8 +8,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsframe.settings import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
-from newsframe.sources.scratch import materialize
+from newsframe.scale.scratch import materialize
+from newsframe.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
+from newsframe.scale.sizes import source_bytes
 
 # A key outside the thousand most frequent holds at most a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
@@ -24,19 +25,6 @@ _BYTES_PER_STORED_ROW = 64
 _BYTES_PER_HASH = 32
 
 
-def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
-    """Measure whether the rows, at `row_bytes` each, stay within the broadcast limit."""
-    size = rows.agg(F.sum(row_bytes.cast("long"))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
-
-
-def source_bytes(rows: DataFrame) -> int:
-    """The size of all that the rows are computed from, as far as Spark knows it without a job."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
-    return sum(int(str(size)) for size in sizes)
-
-
 def same_key(key: Sequence[str], left: str, right: str) -> Column:
     """Whether the tables aliased `left` and `right` agree on the key, null matching null."""
     return reduce(and_, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in key))

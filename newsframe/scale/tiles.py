@@ -1,7 +1,7 @@
 """Bring two tables together block by block, in pieces that fit a task."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from newsframe.settings import TILE_ROWS
+from newsframe.scale.settings import TILE_ROWS
 
 # Block numbers lie below this, which bounds the table of block sizes that is broadcast.
 MOST_BLOCKS = 2**18
 
-# Up to this many wanted blocks are also listed in a filter, so that scans can skip the others.
-_MOST_LISTED_BLOCKS = 1000
+_MOST_LISTED_BLOCKS = 4096
 
 _GRID = pa.schema([("block", pa.int32()), ("slices", pa.int32()), ("shards", pa.int32())])
 
@@ -57,8 +56,8 @@ def meet_in_tiles(
         for block, probing, held in sizes
         if probing
     ]
-    if len(cuts) < min(len(sizes), _MOST_LISTED_BLOCKS):
-        members = members.where(F.col("block").isin([cut["block"] for cut in cuts]))
+    if len(cuts) < len(sizes):
+        members = only_blocks(members, "block", [cut["block"] for cut in cuts])
 
     if any(max(cut["slices"], cut["shards"]) > 1 for cut in cuts):
         grid = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(cuts, _GRID)))
@@ -82,6 +81,13 @@ def meet_in_tiles(
     return _by_tile(probes).cogroup(_by_tile(members)).applyInArrow(compare_tile, schema)
 
 
+def only_blocks(rows: DataFrame, column: str, blocks: Sequence[int]) -> DataFrame:
+    """Let the scan skip all but these blocks. A long list is not worth it, and filters nothing."""
+    if len(blocks) > _MOST_LISTED_BLOCKS:
+        return rows
+    return rows.where(f"{column} IN ({', '.join(map(str, blocks))})" if blocks else "false")
+
+
 def _one_of(parts: Column, row_id: str) -> Column:
     return F.pmod(F.xxhash64("block", row_id), parts).cast("int")
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from newsframe.scale.filesystem import SharedPath
+from newsframe.scale.settings import task_count
 from newsframe.schemas import ARTICLE_FIELDS, RAW_ARTICLES, TEXT, record
-from newsframe.settings import task_count
-from newsframe.sources.filesystem import SharedPath
 from newsframe.sources.strict_json import parse_json_bodies
 
 FILE_SCHEMA = ArrayType(record(**dict.fromkeys(ARTICLE_FIELDS, TEXT)))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.functions.dates import utc_day
+from newsframe.scale.scratch import materialize
 from newsframe.schemas import ARTICLE_FIELDS
 from newsframe.sources.api_replies import parse_api_replies
 from newsframe.sources.article_files import parse_article_files
 from newsframe.sources.feeds import parse_feeds
 from newsframe.sources.records import explode_records
-from newsframe.sources.scratch import materialize
 
 
 def from_origin(parsed: DataFrame, origin: str, id_column: str) -> DataFrame:

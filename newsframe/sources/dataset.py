@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 
 from newsframe import schemas
 from newsframe.functions.text import quoted
-from newsframe.sources.filesystem import SharedPath
+from newsframe.scale.filesystem import SharedPath
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from newsframe.functions.text import or_empty
+from newsframe.scale.sizes import spread_costly_rows
 from newsframe.schemas import TEXT, record
 from newsframe.sources.records import DEFAULT_LANGUAGE, article_record, is_blank
 
@@ -44,8 +45,11 @@ def parse_feeds(payloads: DataFrame, limit: int = ENTRIES_PER_POLL) -> DataFrame
     or not a feed has that `problem` and no records, even if it begins with whole entries.
     """
     body, root = F.col("body"), F.col("root")
-    parsed = payloads.withColumn("root", F.regexp_extract(body, _ROOT_NAME, 1)).withColumns(
-        {"rss": _parse_root("rss", RSS_SCHEMA), "atom": _parse_root("feed", ATOM_SCHEMA)}
+    parsed = (
+        spread_costly_rows(payloads)
+        .withColumn("root", F.regexp_extract(body, _ROOT_NAME, 1))
+        .withColumn("rss", _parse_root("rss", RSS_SCHEMA))
+        .withColumn("atom", _parse_root("feed", ATOM_SCHEMA))
     )
     malformed = F.coalesce("rss._malformed", "atom._malformed").isNotNull()
     problem = (

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from newsframe.sources.scratch import scratch_scope
+from newsframe.scale.scratch import scratch_scope
 from newsframe.sources.table import Table
 
 

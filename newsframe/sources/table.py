@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsframe.functions.text import quoted
-from newsframe.operators.joins import narrow_to, same_key, source_bytes
+from newsframe.scale.filesystem import SharedPath
+from newsframe.scale.joins import narrow_to, same_key
+from newsframe.scale.settings import BROADCAST_BYTES
+from newsframe.scale.sizes import source_bytes
 from newsframe.schemas import TEXT, record
-from newsframe.settings import BROADCAST_BYTES
 from newsframe.sources.dataset import conform, no_rows
-from newsframe.sources.filesystem import SharedPath
 
 # Every merge makes reading a little dearer, so after this many the table is compacted.
 MOST_MERGES = 50
@@ -68,11 +69,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the result."""
+        return self.read_with_actions().drop("action")
+
+    def read_with_actions(self) -> DataFrame:
+        """The rows, each with the `action` of the latest write if that was a merge, else `kept`."""
         live = self._live_commits()
         merges = [commit for commit in live if commit.kind == "merge"]
         if not merges:
-            return self._scan(self._live_paths(live), self.schema)
+            rows = self._scan(self._live_paths(live), self.schema)
+            return rows.withColumn("action", F.lit("kept"))
 
+        latest_action = F.when(F.col("write") == live[-1].write, F.col("action"))
         edits = (
             self._scan_by_write(merges)
             .where(F.col("action").isin("updated", "deleted"))
@@ -85,7 +92,8 @@ class Table:
             .where(~F.col("action").eqNullSafe("deleted"))
             .alias("row")
             .join(edits.alias("edit"), outdated, "left_anti")
-            .drop("action", "write")
+            .withColumn("action", F.coalesce(latest_action, F.lit("kept")))
+            .drop("write")
         )
 
     def read_for(self, batch: DataFrame, column: str) -> DataFrame:
@@ -128,10 +136,9 @@ class Table:
         Each change is a row with an `action`: `inserted` adds it, `updated` puts it in place of
         any rows with its key, and `deleted` removes those.
         """
-        stored = self._write(changes, "merge", label, self._schema_with("action"))
         if sum(commit.kind == "merge" for commit in self._live_commits()) >= MOST_MERGES:
             self.compact()
-        return stored
+        return self._write(changes, "merge", label, self._schema_with("action"))
 
     def compact(self) -> None:
         """Rewrite many small writes and merges as one, each file holding a range of `sort_by`."""

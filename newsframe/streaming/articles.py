@@ -7,15 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from newsframe.jobs.ingest import ingest_articles
 from newsframe.jobs.report import report_unreadable
 from newsframe.operators.cleaning import bad_title, filter_title_quality
-from newsframe.operators.joins import fold_into
 from newsframe.operators.polls import register_totals, url_sightings
 from newsframe.operators.volumes import sliding_source_volume
+from newsframe.scale.joins import fold_into
+from newsframe.scale.scratch import cached
 from newsframe.schemas import DATE, FLAG, INSTANT, LONG, TEXT, record
 from newsframe.sources.combine import from_origin
 from newsframe.sources.feeds import parse_feeds
-from newsframe.sources.scratch import cached
+from newsframe.sources.micro_batches import first_deliveries, for_each_batch
 from newsframe.sources.table import Table
-from newsframe.streaming.batches import first_deliveries, for_each_batch
 
 FEED_REGISTER = record(
     source=TEXT,

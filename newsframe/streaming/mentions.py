@@ -12,11 +12,11 @@ from newsframe.lexicons import QUESTION_ENTITIES, TRACKED_ENTITIES
 from newsframe.operators.arrivals import burst_changes, fresh_coverage, mention_spans
 from newsframe.operators.trends import daily_entity_trends
 from newsframe.operators.watchlist import watchlist_mentions
+from newsframe.scale.scratch import cached
 from newsframe.schemas import INSTANT, LONG, TEXT, record
-from newsframe.sources.scratch import cached
+from newsframe.sources.micro_batches import first_deliveries, for_each_batch
 from newsframe.sources.stores import trends_table
 from newsframe.sources.table import Table
-from newsframe.streaming.batches import first_deliveries, for_each_batch
 
 # A longer silence than this ends a burst.
 QUIET_GAP = timedelta(hours=1)

@@ -10,9 +10,9 @@ from newsframe.jobs.answers import answer_questions
 from newsframe.jobs.indexing import append_vectors
 from newsframe.questions.generation import Generator
 from newsframe.schemas import INT, LONG, TEXT, record
+from newsframe.sources.micro_batches import for_each_batch
 from newsframe.sources.stores import vector_collection
 from newsframe.sources.table import Table
-from newsframe.streaming.batches import for_each_batch
 from newsframe.vectors.alerts import ALERTS, SavedSearches
 from newsframe.vectors.encoders import Encoder
 

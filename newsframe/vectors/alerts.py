@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsframe.operators.joins import fits_broadcast
-from newsframe.operators.tiles import meet_in_tiles
+from newsframe.scale.scratch import materialize
+from newsframe.scale.settings import TILE_ROWS
+from newsframe.scale.sizes import fits_broadcast, spread_costly_rows
+from newsframe.scale.tiles import meet_in_tiles
 from newsframe.schemas import DOUBLE, LONG, record
-from newsframe.settings import TILE_ROWS
-from newsframe.sources.scratch import materialize
 from newsframe.vectors.arrays import COSINE_DECIMALS, in_blocks
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.encoders import Encoder
@@ -56,7 +56,7 @@ class SavedSearches:
 
         The best has the highest rounded cosine; the lowest `request_id` wins a tie.
         """
-        texts = articles.select("id", "title", "summary")
+        texts = spread_costly_rows(articles.select("id", "title", "summary"))
         vectors = self._encoder.encode(texts, passage(), "id").select("id", "embedding").dropna()
         return self._by_cell(vectors) if self._shared is None else self._by_broadcast(vectors)
 
@@ -72,7 +72,7 @@ class SavedSearches:
 
     def _by_cell(self, vectors: DataFrame) -> DataFrame:
         least_cosine = self._least_cosine
-        visits = self._cells.within_reach("embedding", F.lit(least_cosine), reach=F.lit(1))
+        visits = self._cells.within_reach("embedding", F.lit(least_cosine))
         routed = materialize(vectors.withColumn("visits", visits))
         per_tile = meet_in_tiles(
             routed.select("id", "embedding", F.explode("visits").alias("block")),

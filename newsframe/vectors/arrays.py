@@ -67,7 +67,7 @@ def groups_of(*keys: np.ndarray) -> list[np.ndarray]:
     """For each distinct combination of the keys, the places where it occurs."""
     order = np.lexsort(keys)
     changes = np.any([key[order[1:]] != key[order[:-1]] for key in keys], axis=0)
-    return np.split(order, np.flatnonzero(changes) + 1)
+    return np.split(order, np.flatnonzero(changes) + 1) if len(order) else []
 
 
 def places_in_runs(starts_run: np.ndarray) -> np.ndarray:

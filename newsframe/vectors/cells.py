@@ -11,12 +11,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsframe.sources.scratch import cached
+from newsframe.scale.scratch import cached
 from newsframe.vectors.arrays import nearest_centres, row_chunks, to_matrix, unit_rows
 
 # The centres are broadcast, so their number is bounded whatever the size of the data.
 MOST_CELLS = 2**16
 
+# The reach that misses nothing.
+EXACT = math.inf
+
+# Reach is measured in distances from a centre to its third-nearest other centre.
+_NEAR_NEIGHBOUR = 3
+
 _SEED = 7
 
 # Distances that are worth a task of their own in one step of k-means.
@@ -69,13 +75,15 @@ class Cells:
 
         return home_cell.asNondeterministic()(embedding)
 
-    def within_reach(self, embedding: Column | str, floor: Column, reach: Column) -> Column:
+    def within_reach(self, embedding: str, floor: Column, reach: Column | float = EXACT) -> Column:
         """The cells to look in for vectors whose cosine to this one is at least `floor`.
 
         Another cell lies beyond the plane halfway between its centre and the home centre. If the
         vector is at distance d from that plane, nothing beyond has a cosine above sqrt(1 - d^2).
-        A `reach` of 1 lists every cell that this does not rule out, and so misses nothing. A lower
-        one lists the cells within that share of the distance; 0 lists the home cell alone.
+        `EXACT` lists every cell that this does not rule out, and so misses nothing.
+
+        A finite `reach` computes d as if no centre were further from home than `reach` times its
+        near neighbours are. That drops the cells least likely to matter; 0 keeps home alone.
         """
         if len(self) < 2:
             return F.array(F.lit(0))
@@ -83,21 +91,28 @@ class Cells:
 
         @F.arrow_udf("array<int>")
         def cells_within_reach(vectors: pa.Array, floors: pa.Array, reaches: pa.Array) -> pa.Array:
-            lowest = floors.to_numpy() - _TOLERANCE
-            sines = np.sqrt(1 - np.clip(lowest, 0, 1) ** 2)
-            distances = np.where(lowest > 0, sines * reaches.to_numpy(), 2)
-            return _cells_within(unit_rows(to_matrix(vectors)), distances, shared.value)
+            units = unit_rows(to_matrix(vectors))
+            return _cells_within(units, floors.to_numpy(), reaches.to_numpy(), shared.value)
 
-        return cells_within_reach.asNondeterministic()(embedding, floor, reach.cast("double"))
+        reaches = F.lit(reach).cast("double")
+        return cells_within_reach.asNondeterministic()(embedding, floor, reaches)
 
 
-def _cells_within(vectors: np.ndarray, distances: np.ndarray, centres: np.ndarray) -> pa.Array:
+def _cells_within(
+    vectors: np.ndarray, floors: np.ndarray, reaches: np.ndarray, centres: np.ndarray
+) -> pa.Array:
+    lowest = floors[:, None] - _TOLERANCE
+    radii = np.sqrt(1 - np.clip(lowest, 0, 1) ** 2)
+    neighbour = min(_NEAR_NEIGHBOUR, len(centres) - 1)
     counts, cells = [[0]], []
     for chunk in row_chunks(len(vectors), len(centres)):
         cosines = vectors[chunk] @ centres.T
         lead = cosines.max(axis=1, keepdims=True) - cosines
         apart = np.sqrt(2 + _TOLERANCE - 2 * centres[cosines.argmax(axis=1)] @ centres.T)
-        reached = lead <= distances[chunk, None] * apart + _TOLERANCE
+        furthest = reaches[chunk, None] * np.partition(apart, neighbour, axis=1)[:, [neighbour]]
+        reached = lead <= radii[chunk] * np.minimum(apart, furthest) + _TOLERANCE
+        # A floor of 0 or less rules nothing out.
+        reached |= lowest[chunk] <= 0
         counts.append(reached.sum(axis=1))
         cells.append(np.nonzero(reached)[1].astype(np.int32))
     ends = np.concatenate(counts).cumsum().astype(np.int32)

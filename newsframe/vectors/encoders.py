@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.functions.text import or_empty, text_digest, tokens
-from newsframe.operators.joins import skew_join
-from newsframe.settings import BROADCAST_BYTES
+from newsframe.scale.joins import skew_join
+from newsframe.scale.settings import BROADCAST_BYTES
 from newsframe.vectors.arrays import groups_of, to_matrix, to_vectors, unit_rows
 
 # Texts that a model is given at once.

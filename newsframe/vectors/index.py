@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from newsframe.functions.wording import SNIPPET_LENGTH
+from newsframe.scale.scratch import materialize
 from newsframe.schemas import ARTICLE_VECTORS, DOUBLE, INT, record
-from newsframe.sources.scratch import materialize
 from newsframe.sources.table import Table
 from newsframe.vectors.arrays import to_matrix
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.encoders import Encoder
-from newsframe.vectors.nearest import nearest, nearest_in_cells, with_floors
+from newsframe.vectors.nearest import nearest, nearest_in_index, with_floors
 from newsframe.vectors.search import Search, Searcher, with_fields
 
 # How far a search looks beyond its home cell; see `Cells.within_reach`.
-DEFAULT_REACH = 0.4
+DEFAULT_REACH = 0.5
 
 CENTRES = record(cell=INT, centre=ArrayType(DOUBLE))
 ENTRIES = StructType([*record(cell=INT), *ARTICLE_VECTORS])
@@ -75,7 +75,7 @@ class VectorIndex:
 
 
 class IndexSearcher(Searcher):
-    """A `Searcher` that answers from an index. A higher `reach` buys recall with work; 1 is exact.
+    """A `Searcher` that answers from an index. A higher `reach` buys recall with work.
 
     Cosines are always true, and lists are always filled, whatever days a search admits.
     """
@@ -87,7 +87,7 @@ class IndexSearcher(Searcher):
 
     def nearest(self, queries: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         reaching = queries.withColumn("reach", _reach_of_query(F.lit(self.reach))).drop("askers")
-        return nearest_in_cells(reaching, with_fields(self.entries, [*fields, "cell"]), self.cells)
+        return nearest_in_index(reaching, with_fields(self.entries, [*fields, "cell"]), self.cells)
 
     def recall_report(self, rows: DataFrame, search: Search, reaches: Sequence[float]) -> DataFrame:
         """One row per reach: the share of the exact hits that it finds, and the work it takes.
@@ -134,4 +134,4 @@ class IndexSearcher(Searcher):
 
 def _reach_of_query(reach: Column) -> Column:
     """A search that many rows ask for looks further: a miss would repeat, and the work does not."""
-    return F.least(reach * F.sqrt("askers"), F.lit(1.0))
+    return reach * F.sqrt("askers")

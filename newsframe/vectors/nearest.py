@@ -9,18 +9,20 @@ by rounded cosine and then by url.
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsframe.operators.joins import fits_broadcast
-from newsframe.operators.tiles import meet_in_tiles
+from newsframe.scale.scratch import materialize
+from newsframe.scale.settings import TILE_ROWS, task_count
+from newsframe.scale.sizes import fits_broadcast
+from newsframe.scale.tiles import meet_in_tiles, only_blocks
 from newsframe.schemas import DOUBLE, INT, record
-from newsframe.settings import TILE_ROWS, task_count
-from newsframe.sources.scratch import materialize
-from newsframe.vectors.arrays import COSINE_DECIMALS, in_blocks
-from newsframe.vectors.cells import Cells
+from newsframe.vectors.arrays import COSINE_DECIMALS, groups_of, in_blocks
+from newsframe.vectors.cells import EXACT, Cells
 from newsframe.vectors.shortlists import Shortlists
 
 # The day number of undated entries, and one after all days. Together they admit everything.
@@ -41,38 +43,29 @@ def nearest(queries: DataFrame, entries: DataFrame, width: int) -> DataFrame:
     shortlists are shuffled. For more, the entries are split into cells, and each query goes to
     the cells that can hold one of its hits.
     """
-    if fits_broadcast(queries, 8 * width + _BYTES_PER_HIT * F.col("k").cast("long")):
+    if fits_broadcast(queries, _query_bytes(F.lit(width))):
         return _ranked(_scan(queries.dropna(subset="embedding"), entries))
     size = entries.count()
     cells = Cells.train(entries, size, math.ceil(size / TILE_ROWS.get(entries.sparkSession)))
     placed = materialize(entries.withColumn("cell", cells.home("embedding")))
-    return nearest_in_cells(queries.withColumn("reach", F.lit(1.0)), placed, cells)
+    return nearest_in_cells(queries.withColumn("reach", F.lit(EXACT)), placed, cells)
 
 
 def nearest_in_cells(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFrame:
     """The hits among entries that have a `cell`, looking as far as each query's `reach`.
 
-    A reach of 1 is exact; see `Cells.within_reach`. At any reach, a query gets all `k` hits if
-    it admits that many entries, because one that finds too few at home looks everywhere.
+    See `Cells.within_reach`. At any reach, a query gets all `k` hits if it admits that many
+    entries, because one that finds too few at home looks everywhere. Both sides may be large.
     """
-    visits = cells.within_reach("embedding", F.col("floor"), F.col("reach"))
-    routed = materialize(with_floors(queries, entries, cells).withColumn("visits", visits))
-    members = entries.withColumnRenamed("cell", "block")
-    carried = [name for name in entries.columns if name != "cell"]
+    return _ranked(_visit_in_tiles(_routed(queries, entries, cells), entries))
 
-    def compare(probes: pa.Table, tile: pa.Table) -> pa.Table:
-        return Shortlists(probes).show(tile.select(carried)).hits()
 
-    candidates = meet_in_tiles(
-        routed.withColumn("block", F.explode("visits")).drop("visits", "reach"),
-        members,
-        compare,
-        _candidate_schema(queries, entries.select(carried)),
-        probe_id="search",
-        member_id="url",
-        probe_weight=_room_needed(queries),
-    )
-    return _ranked(candidates)
+def nearest_in_index(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFrame:
+    """`nearest_in_cells` for entries that are stored by cell, and stay there if the queries fit."""
+    routed = _routed(queries, entries, cells)
+    if fits_broadcast(routed, _query_bytes(F.size("embedding")) + 4 * F.size("visits")):
+        return _ranked(_visit_in_place(routed, entries))
+    return _ranked(_visit_in_tiles(routed, entries))
 
 
 def with_floors(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFrame:
@@ -116,6 +109,54 @@ def _scan(queries: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def _routed(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFrame:
+    visits = cells.within_reach("embedding", F.col("floor"), F.col("reach"))
+    with_visits = with_floors(queries, entries, cells).withColumn("visits", visits)
+    return materialize(with_visits.drop("reach"))
+
+
+def _visit_in_place(routed: DataFrame, entries: DataFrame) -> DataFrame:
+    spark, queries = entries.sparkSession, routed.toArrow()
+    visitor = pc.list_parent_indices(queries["visits"]).to_numpy().astype(np.int32)
+    visited = pc.list_flatten(queries["visits"]).to_numpy()
+    visitors = {int(visited[places[0]]): visitor[places] for places in groups_of(visited)}
+    queries = queries.drop_columns("visits").combine_chunks()
+    shared, tile_rows = spark.sparkContext.broadcast((queries, visitors)), TILE_ROWS.get(spark)
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_queries, by_cell = shared.value
+        for block in in_blocks(batches, tile_rows):
+            homes, members = block["cell"].to_numpy(), block.drop_columns("cell").combine_chunks()
+            for rows in groups_of(homes):
+                if (asking := by_cell.get(homes[rows[0]])) is not None:
+                    lists = Shortlists(all_queries.take(asking)).show(members.take(rows))
+                    yield from lists.hits().to_batches()
+
+    wanted = only_blocks(entries, "cell", list(visitors))
+    return wanted.mapInArrow(shortlist, _candidate_schema(routed, entries))
+
+
+def _visit_in_tiles(routed: DataFrame, entries: DataFrame) -> DataFrame:
+    carried = entries.drop("cell").columns
+
+    def shortlist(probes: pa.Table, tile: pa.Table) -> pa.Table:
+        return Shortlists(probes).show(tile.select(carried)).hits()
+
+    return meet_in_tiles(
+        routed.withColumn("block", F.explode("visits")).drop("visits"),
+        entries.withColumnRenamed("cell", "block"),
+        shortlist,
+        _candidate_schema(routed, entries),
+        probe_id="search",
+        member_id="url",
+        probe_weight=_room_needed(routed),
+    )
+
+
+def _query_bytes(width: Column) -> Column:
+    return 8 * width + _BYTES_PER_HIT * F.col("k").cast("long")
+
+
 def _room_needed(queries: DataFrame) -> Column:
     most_hits = F.least("k", F.lit(TILE_ROWS.get(queries.sparkSession)))
     return F.ceil(most_hits / _HITS_PER_PROBE)
@@ -123,7 +164,7 @@ def _room_needed(queries: DataFrame) -> Column:
 
 def _candidate_schema(queries: DataFrame, entries: DataFrame) -> StructType:
     added = record(cosine=DOUBLE, search=queries.schema["search"].dataType, k=INT)
-    return StructType([*entries.drop("embedding", "day").schema, *added]).toNullable()
+    return StructType([*entries.drop("embedding", "day", "cell").schema, *added]).toNullable()
 
 
 def _ranked(candidates: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsframe.operators.joins import skew_join
-from newsframe.sources.scratch import materialize
+from newsframe.scale.joins import skew_join
+from newsframe.scale.scratch import materialize
 from newsframe.vectors.arrays import fingerprint
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.index import cell_count
@@ -12,14 +12,14 @@ from newsframe.vectors.nearest import NO_DAY, nearest_in_cells
 from newsframe.vectors.search import as_lists
 
 # Articles lie among their neighbours, so they need less reach than questions do.
-RELATED_REACH = 0.35
+RELATED_REACH = 0.4
 
 
 def related_articles(collection: DataFrame, k: int = 5, reach: float = RELATED_REACH) -> DataFrame:
     """For each `url`, the `k` nearest `related_url` with `rank` and true `cosine`.
 
-    The choice is approximate unless `reach` is 1. Copies of an embedding search once, and only the
-    first k + 1 of them can be on any list, so a widely copied article costs no more than another.
+    The choice is approximate at any finite `reach`. Copies of an embedding search once, and only
+    the first k + 1 can be on any list, so a widely copied article costs no more than another.
     """
     vectors = collection.dropna(subset="embedding").select(
         "url", "embedding", fingerprint("embedding").alias("search")

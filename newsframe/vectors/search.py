@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newsframe.functions.dates import exact_day, utc_day
 from newsframe.functions.text import fill_template, or_empty, text_digest
 from newsframe.functions.wording import QUERY, SNIPPET_LENGTH, relevance_score
-from newsframe.operators.joins import skew_join
+from newsframe.scale.joins import skew_join
 from newsframe.vectors.encoders import Encoder
 from newsframe.vectors.nearest import LAST_DAY, NO_DAY, nearest
 

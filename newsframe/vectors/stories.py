@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.functions.dates import exact_day
-from newsframe.operators.components import connected_components, unite
-from newsframe.operators.joins import skew_join
-from newsframe.operators.tiles import MOST_BLOCKS, meet_in_tiles
+from newsframe.scale.components import connected_components, unite
+from newsframe.scale.joins import skew_join
+from newsframe.scale.scratch import materialize
+from newsframe.scale.settings import TILE_ROWS
+from newsframe.scale.tiles import MOST_BLOCKS, meet_in_tiles
 from newsframe.schemas import BYTES, record
-from newsframe.settings import TILE_ROWS
-from newsframe.sources.scratch import materialize
 from newsframe.vectors.arrays import fingerprint
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.pairs import Probes, Vectors
@@ -65,7 +65,7 @@ def _links(nodes: DataFrame, least_cosine: float) -> DataFrame:
     size, busiest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     count = math.ceil(busiest * _CELLS_PER_TILE / TILE_ROWS.get(nodes.sparkSession))
     cells = Cells.train(nodes, size, count)
-    visits = cells.within_reach("embedding", F.lit(least_cosine), reach=F.lit(1))
+    visits = cells.within_reach("embedding", F.lit(least_cosine))
     placed = materialize(
         nodes.dropDuplicates(["node"]).withColumns(
             {"cell": cells.home("embedding"), "visits": visits}

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from newsframe import schemas, settings
+from newsframe import schemas
+from newsframe.scale import settings
 
 # Limits so low that a few hundred rows take the paths that are meant for billions.
 LOWEST_LIMITS = {

@@ -8,6 +8,7 @@ import pytest
 
 from newsframe.plans import questions, similarity
 from newsframe.plans.workspace import Workspace
+from newsframe.vectors.cells import EXACT
 from newsframe.vectors.index import IndexSearcher
 from newsframe.vectors.search import Search, semantic_search_since
 from tests import brute_force
@@ -108,15 +109,15 @@ def test_adding_the_same_vectors_again_changes_nothing(indexed):
 def test_full_reach_is_exact(indexed):
     work, index = indexed
     requests = work.read("search_requests")
-    from_index = semantic_search_since(requests, IndexSearcher(index, work.encoder, reach=1))
+    from_index = semantic_search_since(requests, IndexSearcher(index, work.encoder, EXACT))
     assert_same_rows(rows_of(from_index), rows_of(semantic_search_since(requests, work.searcher)))
 
 
 def test_recall_report_agrees_with_real_searches(indexed):
     work, index = indexed
     requests, search = work.read("search_requests"), Search("request_id", "query_text")
-    searcher = IndexSearcher(index, work.encoder, reach=0.1)
-    home, near, full = rows_of(searcher.recall_report(requests, search, [0, 0.1, 1]).sort("reach"))
+    searcher, reaches = IndexSearcher(index, work.encoder, reach=0.1), [0, 0.1, EXACT]
+    home, near, full = rows_of(searcher.recall_report(requests, search, reaches).sort("reach"))
 
     exact = set(tuples(work.searcher.hits(requests, search), "request_id", "url"))
     found = set(tuples(searcher.hits(requests, search), "request_id", "url"))

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsframe import schemas
-from newsframe.operators.components import connected_components
-from newsframe.operators.joins import in_segments, skew_join
-from newsframe.operators.tiles import meet_in_tiles
 from newsframe.plans.catalog import all_queries
-from newsframe.sources.scratch import materialize, scratch_folder, scratch_scope
+from newsframe.scale.components import connected_components
+from newsframe.scale.joins import in_segments, skew_join
+from newsframe.scale.scratch import materialize, scratch_folder, scratch_scope
+from newsframe.scale.tiles import meet_in_tiles
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.stories import story_threads
 from tests.support import frame, physical_plan, rows_of, tuples
@@ -62,7 +62,7 @@ def test_cells_within_full_reach_hold_every_close_vector(spark):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = spark.createDataFrame(pa.table({"id": np.arange(600), "embedding": vectors.tolist()}))
     cells = Cells.train(rows, 600, 30)
-    visits = cells.within_reach("embedding", F.lit(0.95), F.lit(1))
+    visits = cells.within_reach("embedding", F.lit(0.95))
     placed = tuples(rows.select("id", cells.home("embedding"), visits))
     for one, other in np.argwhere(vectors @ vectors.T >= 0.95):
         assert placed[other][1] in placed[one][2]
