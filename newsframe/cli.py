@@ -143,7 +143,7 @@ def rebuild_collection(spark: SparkSession, args: Arguments) -> dict:
 
 @command("collection", "search-index")
 def build_search_index(spark: SparkSession, args: Arguments) -> dict:
-    """Create or extend an approximate index, which `ask` and `search` accept as a collection."""
+    """Create or update an approximate index, which `ask` and `search` accept as a collection."""
     return indexing.build_search_index(spark, args.collection, args.search_index).figures
 
 

@@ -46,8 +46,8 @@ def join_key(text: Column | str) -> Column:
 
 
 def text_digest(text: Column | str) -> Column:
-    """32 bytes that stand for a text of any length in shuffles and joins."""
-    return F.unhex(F.sha2(text, 256))
+    """32 bytes that stand for a text of any length in shuffles and joins; none for null."""
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
 
 
 def fill_template(template: str, **slots: Column) -> Column:

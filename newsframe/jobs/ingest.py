@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from newsframe.jobs.report import Report, finished, report_unreadable
+from newsframe.jobs.report import Report, finished, merged, report_unreadable
 from newsframe.operators import cleaning
 from newsframe.scale.scratch import cached, materialize
 from newsframe.schemas import ARTICLE_FIELDS
@@ -65,7 +65,7 @@ def upsert_articles(records: DataFrame, articles: str) -> Report:
     latest = materialize(cleaning.latest_records(conform_articles(records)))
     known = table.read_for(latest, "url")
     changes = table.merge(cleaning.article_changes(latest, table.read(), known))
-    return finished("upsert", changes, **dict(changes.groupBy("action").count().collect()))
+    return merged("upsert", changes)
 
 
 def _load(records: DataFrame, articles: str, order: Sequence[str], **figures: int) -> Report:

@@ -27,6 +27,11 @@ def finished(job: str, rows: DataFrame, **figures: Any) -> Report:
     return Report(rows, figures)
 
 
+def merged(job: str, changes: DataFrame) -> Report:
+    """`finished` for a job that merged changes. The figures count them by `action`."""
+    return finished(job, changes, **dict(changes.groupBy("action").count().collect()))
+
+
 def report_unreadable(parsed: DataFrame, location: str | None, label: str = "") -> int:
     """Count and log the parsed bodies that have a problem, and list them at `location` if given."""
     unreadable = parsed.where(F.col("problem").isNotNull())

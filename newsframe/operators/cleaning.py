@@ -137,13 +137,12 @@ def ingestion_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
     """For every distinct `seq`, the `kept_seq` of its url and what a load would do with it."""
     first_copies = dedup_by_url(records.select("seq", "url", defect().alias("defect")))
     kept = split_url_conflicts(first_copies, stored).select(
-        "url_key", F.col("seq").alias("kept_seq"), _outcome(F.col("defect")).alias("outcome")
+        "url_key", "url", F.col("seq").alias("kept_seq"), _outcome(F.col("defect")).alias("outcome")
     )
-    sightings = records.select("seq", "url").distinct().withColumn("url_key", join_key("url"))
+    sightings = records.select("seq", join_key("url").alias("url_key"))
+    joined = skew_join(sightings.distinct(), kept, ["url_key"], "seq", keys_like=sightings)
     outcome = F.when(F.col("seq") == F.col("kept_seq"), F.col("outcome")).otherwise("duplicate")
-    return skew_join(sightings, kept, ["url_key"], spread_by="seq").select(
-        "seq", "url", "kept_seq", outcome.alias("outcome")
-    )
+    return joined.select("seq", "url", "kept_seq", outcome.alias("outcome"))
 
 
 def latest_records(records: DataFrame) -> DataFrame:

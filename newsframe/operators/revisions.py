@@ -51,9 +51,8 @@ def _runs_within_segments(sightings: DataFrame) -> DataFrame:
 
 
 def _seams(runs: DataFrame) -> DataFrame:
-    """Per segment of a revised url: the versions before its first run, and when it ends."""
-    url = Window.partitionBy("url")
-    in_order = url.orderBy("segment")
+    """Per segment of a url: the versions before its first run, and when it ends."""
+    in_order = Window.partitionBy("url").orderBy("segment")
     continued = F.col("first_title").eqNullSafe(F.lag("last_title").over(in_order))
     return (
         runs.groupBy("url", "segment")
@@ -69,7 +68,5 @@ def _seams(runs: DataFrame) -> DataFrame:
             "segment",
             (F.sum("begun").over(in_order) - F.col("runs")).alias("earlier_versions"),
             F.lead("start").over(in_order).alias("next_segment_at"),
-            F.sum("begun").over(url).alias("versions"),
         )
-        .where(F.col("versions") > 1)
     )

@@ -16,6 +16,7 @@ from newsframe.functions.text import count_held, quoted
 from newsframe.functions.wording import trend_text
 from newsframe.lexicons import TRACKED_ENTITIES
 from newsframe.scale.joins import skew_join
+from newsframe.scale.scratch import materialize
 
 # A lookup covers this many days unless it says otherwise.
 DEFAULT_DAYS = 7
@@ -127,7 +128,8 @@ def entity_trend(
         }
     )
     tracked = F.col("counter").isNotNull()
-    totals = _totals_from(lookups.where(tracked).select("counter", "day"), trends, entities)
+    starts = lookups.where(tracked).select("counter", "day")
+    totals = materialize(_totals_from(starts, trends, entities))
     total = F.coalesce("total", F.lit(0))
     direction = F.when(~tracked, 0).when(total > rising_above, 1).otherwise(-1)
     return (

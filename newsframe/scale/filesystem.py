@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +13,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -29,9 +30,13 @@ class SharedPath:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; a file's own name; nothing if the path is missing."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        listing = self._system.listStatus(self._path) if self.exists() else []
+        if len(listing) < 2:
+            return [entry.getPath().getName() for entry in listing]
+        # The paths come as one text, "{a,b}": fetching them one by one is slow for a long listing.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        joined = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{joined[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -48,6 +53,9 @@ class SharedPath:
         finally:
             stream.close()
 
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, name)
+
 
 class TemporaryFolder(SharedPath):
     """A new folder inside `parent`. It goes when the application ends, or sooner by `remove`."""

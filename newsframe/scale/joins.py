@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newsframe.scale.scratch import materialize
 from newsframe.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
-from newsframe.scale.sizes import source_bytes
+from newsframe.scale.sizes import is_broadcast_by_spark, source_bytes
 
 # A key outside the thousand most frequent holds at most a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
@@ -31,15 +31,22 @@ def same_key(key: Sequence[str], left: str, right: str) -> Column:
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` with few rows per key.
 
     Rows with a frequent key are salted by the column `spread_by`, which should tell them apart, and
     only their partners are copied. Without frequent keys this is a plain `left` or `inner` join.
+    They are looked for in a pass over `rows`, or over `keys_like` if that is cheaper to compute.
     """
     digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
-    hot = _hot_keys(rows.select(digest.alias("digest")))
+    sampled = rows if keys_like is None else keys_like
+    hot = _hot_keys(sampled.select(digest.alias("digest")), table)
     if not hot:
         return rows.join(table, list(on), how)
 
@@ -107,11 +114,11 @@ def fold_into(
     return both.groupBy(*key).agg(*totals, action.alias("action"))
 
 
-def _hot_keys(digests: DataFrame) -> dict[int, int]:
-    """The frequent values of `digest`, each with the number of tasks that it deserves."""
+def _hot_keys(digests: DataFrame, table: DataFrame) -> dict[int, int]:
+    """The frequent values of `digest`, each with the tasks that joining it to `table` needs."""
     spark = digests.sparkSession
     limit = HOT_KEY_ROWS.get(spark)
-    if source_bytes(digests) <= limit * _BYTES_PER_STORED_ROW:
+    if source_bytes(digests) <= limit * _BYTES_PER_STORED_ROW or is_broadcast_by_spark(table):
         return {}
     share = min(_SAMPLED_PER_HOT_KEY / limit, 1.0)
     counts = digests.sample(share, seed=1).groupBy("digest").count()

@@ -1,5 +1,6 @@
 """Decisions that depend on how much data there is."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,13 @@ def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
 def source_bytes(rows: DataFrame) -> int:
     """The size of all that the rows are computed from, as far as Spark knows it without a job."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
-    return sum(int(str(size)) for size in sizes)
+    return sum(_estimated_bytes(sources.apply(place)) for place in range(sources.size()))
+
+
+def is_broadcast_by_spark(rows: DataFrame) -> bool:
+    """Whether Spark knows the rows to be within its own limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def spread_costly_rows(rows: DataFrame) -> DataFrame:
@@ -32,3 +38,7 @@ def spread_costly_rows(rows: DataFrame) -> DataFrame:
     size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(size // _COSTLY_BYTES_PER_TASK, cores)
     return rows.repartition(tasks) if tasks > 2 * (1 + size // _SMALLEST_SPLIT) else rows
+
+
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -107,9 +107,10 @@ class Table:
         return narrow_to(rows, batch, column)
 
     def appended_since(self, version: int) -> DataFrame | None:
-        """The rows added after `version`, or None if the table has changed in other ways too."""
+        """The rows added after `version`; None if those were compacted, or other rows changed."""
         later = [commit for commit in self.commits()[version:] if commit.kind != "compact"]
-        if any(commit.kind != "append" for commit in later):
+        appends = {commit for commit in self._live_commits() if commit.kind == "append"}
+        if not appends.issuperset(later):
             return None
         return self._scan([self._path(commit) for commit in later], self.schema)
 
@@ -148,9 +149,12 @@ class Table:
         self._write(rows, "compact", "", self.schema)
 
     def superseded(self) -> list[str]:
-        """The folders that no new reader needs, for a retention policy to remove."""
-        commits = self.commits()
-        return [self._folder(commit) for commit in commits[: _first_live(commits)]]
+        """The folders of outdated and of failed writes, for a retention policy to remove."""
+        live = {f"write={commit.write}" for commit in self._live_commits()}
+        latest = max(live, default="")
+        folders = SharedPath(self.spark, f"{self.location}/data").names()
+        unused = [name for name in folders if name < latest and name not in live]
+        return [f"{self.location}/data/{name}" for name in unused]
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
@@ -163,7 +167,9 @@ class Table:
         commit = next((done for done in commits if label and done.label == label), None)
         if commit is None:
             commit = self._next_commit(commits, kind, label)
-            rows = conform(rows.select(*map(quoted, schema.names)), schema)
+            if missing := set(schema.names) - set(rows.columns):
+                raise ValueError(f"rows for {self.location} lack the columns {sorted(missing)}")
+            rows = conform(rows, schema)
             if self.sort_by:
                 rows = rows.sortWithinPartitions(*self.sort_by)
             rows.write.parquet(self._folder(commit))
@@ -209,7 +215,7 @@ class Table:
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths).to(schema)
+        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
 
     def _scan_by_write(self, commits: list[Commit]) -> DataFrame:
         """The commits' rows with their `action`, if any, and a `write` that sorts by age."""

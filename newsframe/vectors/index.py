@@ -13,7 +13,7 @@ from newsframe.functions.wording import SNIPPET_LENGTH
 from newsframe.scale.scratch import materialize
 from newsframe.schemas import ARTICLE_VECTORS, DOUBLE, INT, record
 from newsframe.sources.table import Table
-from newsframe.vectors.arrays import to_matrix
+from newsframe.vectors.arrays import fingerprint, to_matrix
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.encoders import Encoder
 from newsframe.vectors.nearest import nearest, nearest_in_index, with_floors
@@ -44,7 +44,11 @@ def cell_count(vectors: int) -> int:
 
 
 class VectorIndex:
-    """The index at `location`: a table of centres and a table of entries, sorted by cell."""
+    """The index at `location`: a table of centres and a table of entries, sorted by cell.
+
+    The first vectors decide the cells. Later ones join those and leave earlier entries as they
+    are; once the index has grown many times over, build a new one to get finer cells.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -56,22 +60,33 @@ class VectorIndex:
         return Cells(self.spark, load_centres(self.spark, self._centres))
 
     def add(self, collection: DataFrame) -> DataFrame:
-        """Add the collection's rows whose url the index lacks, and return their entries.
+        """Add the collection's rows whose url the index lacks, and return their entries."""
+        offered = _as_indexed(collection)
+        new = offered.join(self.entries.read_for(offered, "url"), "url", "left_anti")
+        return self.entries.append(self._placed(new))
+
+    def sync(self, collection: DataFrame) -> DataFrame:
+        """Make the index hold just the collection's rows, and return the changes."""
+        offered, content = _as_indexed(collection), fingerprint(*ARTICLE_VECTORS.names)
+        held, wanted = F.col("held"), F.col("wanted")
+        action = F.when(held.isNull(), "inserted").when(wanted.isNull(), "deleted")
+        drift = materialize(
+            offered.select("url", content.alias("wanted"))
+            .join(self.entries.read().select("url", content.alias("held")), "url", "full")
+            .where(~held.eqNullSafe(wanted))
+            .select("url", action.otherwise("updated").alias("action"))
+        )
+        changed, gone = self._placed(offered.join(drift, "url")), drift.where("action = 'deleted'")
+        return self.entries.merge(changed.unionByName(gone, allowMissingColumns=True))
 
-        The first vectors decide the cells. Later ones join those and leave earlier entries as they
-        are; once the index has grown many times over, build a new one to get finer cells.
-        """
-        # Hits show a document's snippet only, so the index keeps no more of it.
-        snippet = F.substring("document", 1, SNIPPET_LENGTH)
-        offered = collection.dropna(subset="embedding").withColumn("document", snippet)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `cell`, gathered by it."""
         cells = self.cells()
         if not cells:
-            size = offered.count()
-            cells = Cells.train(offered, size, cell_count(size))
+            size = rows.count()
+            cells = Cells.train(rows, size, cell_count(size))
             store_centres(self.spark, self._centres, cells.centres)
-        new = offered.join(self.entries.read_for(offered, "url"), "url", "left_anti")
-        placed = new.withColumn("cell", cells.home("embedding"))
-        return self.entries.append(placed.hint("rebalance", "cell"))
+        return rows.withColumn("cell", cells.home("embedding")).hint("rebalance", "cell")
 
 
 class IndexSearcher(Searcher):
@@ -132,6 +147,12 @@ class IndexSearcher(Searcher):
         return with_fields(self.entries.withColumnRenamed("cell", "home"), ["home"])
 
 
+def _as_indexed(collection: DataFrame) -> DataFrame:
+    """The rows that can be hits. A hit shows a snippet only, so no more of a document is kept."""
+    snippet = F.substring("document", 1, SNIPPET_LENGTH)
+    return collection.dropna(subset="embedding").withColumn("document", snippet)
+
+
 def _reach_of_query(reach: Column) -> Column:
     """A search that many rows ask for looks further: a miss would repeat, and the work does not."""
     return reach * F.sqrt("askers")

@@ -6,11 +6,12 @@ from datetime import date
 import numpy as np
 import pytest
 
+from newsframe.jobs.indexing import build_search_index, sync_index
 from newsframe.plans import questions, similarity
 from newsframe.plans.workspace import Workspace
 from newsframe.vectors.cells import EXACT
 from newsframe.vectors.index import IndexSearcher
-from newsframe.vectors.search import Search, semantic_search_since
+from newsframe.vectors.search import Search, Searcher, semantic_search_since
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of, tuples
 
@@ -106,6 +107,19 @@ def test_adding_the_same_vectors_again_changes_nothing(indexed):
     assert np.array_equal(index.cells().centres, centres)
 
 
+def test_an_index_follows_edits_and_deletions(spark, odd_dataset):
+    work = Workspace(spark, odd_dataset)
+    index, requests = work.index, work.read("search_requests")
+    synced = sync_index(spark, work.articles.location, work.collection.location, work.encoder)
+    for expected in (synced.figures, {}):
+        report = build_search_index(spark, work.collection.location, index.location)
+        assert report.figures == expected
+    assert_same_rows(
+        rows_of(semantic_search_since(requests, IndexSearcher(index, work.encoder, EXACT))),
+        rows_of(semantic_search_since(requests, Searcher(work.collection.read(), work.encoder))),
+    )
+
+
 def test_full_reach_is_exact(indexed):
     work, index = indexed
     requests = work.read("search_requests")

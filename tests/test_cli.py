@@ -55,11 +55,19 @@ def test_maintaining_the_stores(spark, run):
 
     assert run(f"compact {articles} --collection HERE/news")["superseded"]
     built = run("build-search-index --collection HERE/news --search-index HERE/index")
-    assert built["added"] == rebuilt["total"]
+    assert built == {"inserted": rebuilt["total"]}
 
     with in_process_database(spark) as database:
         assert run(f"refresh-warehouse {raw} --jdbc-url {database.url}")["days_written"] > 0
 
 
+@pytest.mark.parametrize("kind, layout", [("json", "[{},{}]"), ("json-lines", "{}\n{}")])
+def test_loading_json(run, tmp_path, kind, layout):
+    record = json.dumps({"title": "Judul yang cukup panjang", "url": "u1"})
+    (tmp_path / "a.json").write_text(layout.format(record, record))
+    figures = run(f"load --input HERE/a.json --format {kind} --articles HERE/articles")
+    assert (figures["initial_count"], figures["appended"]) == (2, 1)
+
+
 def test_a_ready_made_query(run):
     assert run("query --name rank_entities --input DATA --output HERE/ranks") == {"rows": 6}

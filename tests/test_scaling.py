@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsframe import schemas
+from newsframe.plans import ingestion_sql
 from newsframe.plans.catalog import all_queries
 from newsframe.scale.components import connected_components
 from newsframe.scale.joins import in_segments, skew_join
@@ -16,7 +17,7 @@ from newsframe.scale.scratch import materialize, scratch_folder, scratch_scope
 from newsframe.scale.tiles import meet_in_tiles
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.stories import story_threads
-from tests.support import frame, physical_plan, rows_of, tuples
+from tests.support import assert_matches_sql, frame, physical_plan, rows_of, tuples
 
 
 @pytest.fixture
@@ -127,6 +128,16 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark, configure, tmp_path)
     assert lasting.count() == 3
 
 
+def test_stores_and_files_work_on_another_file_system(spark, configure, odd_dataset, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./run", tmp_path.as_uri())
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({"spark.checkpoint.dir": "viewfs://lake/run"})
+    for name in ("read_article_files", "upsert_edited_articles"):
+        result = all_queries()[name](spark, odd_dataset)
+        assert any(path.startswith("viewfs:") for path in result.inputFiles())
+        assert_matches_sql(result, odd_dataset, getattr(ingestion_sql, name.upper()))
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = MagicMock()
     cluster.conf.get.return_value = None

@@ -79,6 +79,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     assert tuples(table.read()) == [("a", 1)]
     table.append(rows(("b", 2)), "x")
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
+    table.append(rows(("c", 3)))
+    assert len(table.superseded()) == 1
 
 
 def test_a_writer_that_was_overtaken_fails(table, rows):
@@ -106,11 +108,12 @@ def test_plain_files_are_read_in_place_and_changed_only_by_adoption(spark, table
 def test_appended_since_gives_up_after_other_changes(table, rows):
     table.append(rows(("a", 1)))
     table.append(rows(("b", 2)))
-    table.compact()
     assert tuples(table.appended_since(1)) == [("b", 2)]
+    table.compact()
+    assert table.appended_since(1) is None
     assert tuples(table.appended_since(2)) == []
     table.merge(rows(("a", 5, "updated")))
-    assert table.appended_since(1) is None
+    assert table.appended_since(2) is None
 
 
 def test_a_large_table_is_narrowed_to_a_batch_without_a_shuffle(spark, table, rows, as_if_large):
