@@ -20,6 +20,9 @@ BASELINE_DAYS = 28
 # Days from which the weekly rhythm of all coverage is taken.
 RHYTHM_DAYS = 84
 
+# A dozen weeks give a noisy rhythm, so only this share of it goes into a forecast.
+RHYTHM_WEIGHT = 0.7
+
 
 def weekly_entity_momentum(daily: DataFrame) -> DataFrame:
     """Each entity's mentions per week beside the week before, wherever either has any."""
@@ -114,4 +117,4 @@ def _weekday_factors(daily: DataFrame) -> list[float]:
     if not medians:
         return [1.0] * WEEK
     mean = sum(medians.values()) / WEEK
-    return [medians.get(weekday, 0.0) / mean for weekday in range(WEEK)]
+    return [1 + RHYTHM_WEIGHT * (medians.get(day, 0.0) / mean - 1) for day in range(WEEK)]

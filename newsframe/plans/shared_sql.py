@@ -103,19 +103,21 @@ def daily_trends(articles: str, *figures: str) -> str:
 def encoded(texts: str) -> str:
     """Each distinct `text` that has a `vector`, with its number of `known_tokens`."""
     return f"""
-    SELECT text, known_tokens, list_transform(total, lambda x: x / nullif(size, 0)) AS vector
-    FROM (
-        SELECT text, max(uses)::INT AS known_tokens, list(part ORDER BY place) AS total,
+    WITH numbered AS MATERIALIZED (
+        SELECT text, row_number() OVER () AS number FROM (SELECT DISTINCT text FROM ({texts}))
+    ), weights AS (
+        SELECT number, unnest(embedding) AS weight, generate_subscripts(embedding, 1) AS place
+        FROM (SELECT number, unnest({tokens("text")}) AS token FROM numbered)
+        JOIN token_vectors USING (token)
+    ), sums AS (
+        SELECT number, max(uses)::INT AS known_tokens, list(part ORDER BY place) AS total,
             sqrt(sum(part * part)) AS size
-        FROM (
-            SELECT text, place, sum(weight::DOUBLE) AS part, count(*) AS uses
-            FROM (
-                SELECT text, unnest(embedding) AS weight, generate_subscripts(embedding, 1) AS place
-                FROM (SELECT text, unnest({tokens("text")}) AS token
-                      FROM (SELECT DISTINCT text FROM ({texts})))
-                JOIN token_vectors USING (token))
-            GROUP BY text, place)
-        GROUP BY text)
+        FROM (SELECT number, place, sum(weight::DOUBLE) AS part, count(*) AS uses
+              FROM weights GROUP BY number, place)
+        GROUP BY number
+    )
+    SELECT text, known_tokens, list_transform(total, lambda x: x / size) AS vector
+    FROM numbered JOIN sums USING (number) WHERE size > 0
     """
 
 
@@ -147,15 +149,21 @@ def hits(
 ) -> str:
     """Each row with its `k` nearest admitted entries, by comparing it with every entry."""
     return f"""
-    SELECT * EXCLUDE (vector), published_date AS date, left(document, 200) AS snippet,
-        round_even(cosine, 3) + 0.0 AS relevance_score,
-        row_number() OVER (PARTITION BY {row_id} ORDER BY round(cosine, 9) DESC, url)::INT AS rank
-    FROM (
-        SELECT *, list_cosine_similarity(vector, embedding::DOUBLE[]) AS cosine
-        FROM ({with_query_vectors(rows, text)})
-        JOIN (SELECT *, {exact_day("published_date")} AS day FROM ({collection})
-              WHERE embedding IS NOT NULL) ON {admits})
-    QUALIFY rank <= {k}
+    WITH searches AS MATERIALIZED ({with_query_vectors(rows, text)}), entries AS MATERIALIZED (
+        SELECT *, {exact_day("published_date")} AS day, embedding::DOUBLE[] AS stored,
+            row_number() OVER (ORDER BY url) AS place
+        FROM ({collection}) WHERE embedding IS NOT NULL
+    ), ranked AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY {row_id} ORDER BY round(cosine, 9) DESC, place)::INT AS rank
+        FROM (
+            SELECT {row_id}, {k} AS wanted, place, list_cosine_similarity(vector, stored) AS cosine
+            FROM searches JOIN entries ON {admits})
+        QUALIFY rank <= wanted
+    )
+    SELECT *, published_date AS date, left(document, 200) AS snippet,
+        round_even(cosine, 3) + 0.0 AS relevance_score
+    FROM ranked JOIN searches USING ({row_id}) JOIN entries USING (place)
     """
 
 

@@ -20,9 +20,7 @@ def clumped(random, count: int, noise: float) -> np.ndarray:
     return directions[random.integers(4, size=count)] + noise * random.normal(size=(count, 5))
 
 
-@examples
-@given(seeds, st.integers(1, 700), st.integers(1, 4), st.sampled_from([0, 1e-8, 1e-6, 1]))
-def test_shortlists_hold_the_nearest_admitted_entries(seed, size, blocks, noise):
+def assert_shortlists_are_exact(seed, size, blocks, noise, searches):
     random = np.random.default_rng(seed)
     vectors, days = clumped(random, size, noise), random.integers(4, size=size)
     entries = pa.table(
@@ -30,11 +28,11 @@ def test_shortlists_hold_the_nearest_admitted_entries(seed, size, blocks, noise)
     )
     queries = pa.table(
         {
-            "search": np.arange(12),
-            "embedding": to_vectors(clumped(random, 12, 0.5)),
-            "k": random.choice([1, 3, 4, 5, 20, 2**31 - 1], 12).astype(np.int32),
-            "first_day": random.integers(-1, 3, size=12),
-            "last_day": random.integers(1, 6, size=12),
+            "search": np.arange(searches),
+            "embedding": to_vectors(clumped(random, searches, 0.5)),
+            "k": random.choice([1, 3, 4, 5, 20, 2**31 - 1], searches).astype(np.int32),
+            "first_day": random.integers(-1, 3, size=searches),
+            "last_day": random.integers(1, 6, size=searches),
         }
     )
     lists = Shortlists(queries)
@@ -50,6 +48,16 @@ def test_shortlists_hold_the_nearest_admitted_entries(seed, size, blocks, noise)
     assert sorted(found) == sorted(expected)
 
 
+@examples
+@given(seeds, st.integers(1, 700), st.integers(1, 4), st.sampled_from([0, 1e-8, 1e-6, 1]))
+def test_shortlists_hold_the_nearest_admitted_entries(seed, size, blocks, noise):
+    assert_shortlists_are_exact(seed, size, blocks, noise, searches=12)
+
+
+def test_many_pivots_lose_no_entry():
+    assert_shortlists_are_exact(seed=1, size=1500, blocks=2, noise=0.3, searches=5000)
+
+
 @examples
 @given(seeds, st.sampled_from([0.8, 0.95]))
 def test_a_threshold_holds_to_nine_decimals(seed, threshold):
