@@ -54,7 +54,7 @@ def load_landed_files(spark: SparkSession, raw_folder: str, checkpoint: str, art
     def load(batch: DataFrame, label: str) -> None:
         figures.update(ingest_articles(batch, articles).figures)
 
-    landed = read_stream(spark, raw_folder, RAW_ARTICLES)
+    landed = read_stream(spark, raw_folder, RAW_ARTICLES, at_once=True)
     for_each_batch(landed, load, checkpoint).awaitTermination()
     return dict(figures)
 

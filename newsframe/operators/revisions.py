@@ -20,11 +20,8 @@ def headline_revisions(records: DataFrame) -> DataFrame:
     digest = F.xxhash64("title")
     varies = titled.groupBy("url").agg((F.min(digest) < F.max(digest)).alias("revised"))
     revised = materialize(varies.where("revised").select("url"))
-    sightings = (
-        skew_join(titled, revised, ["url"], spread_by="seq", how="inner")
-        .select("url", "fetched_at", "seq", "title")
-        .distinct()
-    )
+    distinct = titled.select("url", "fetched_at", "seq", "title").distinct()
+    sightings = skew_join(distinct, revised, ["url"], "seq", how="inner", keys_like=titled)
     runs = _runs_within_segments(in_segments(sightings, ["url", "fetched_at", "seq"]))
     version = (F.col("earlier_versions") + F.col("run")).cast("int")
     return (

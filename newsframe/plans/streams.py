@@ -21,7 +21,7 @@ def stream_ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     before = work.articles.snapshot()
     articles.stream_ingest_articles(
-        work.stream("raw_articles"), before.location, work.location("checkpoint")
+        work.stream("raw_articles", at_once=True), before.location, work.location("checkpoint")
     ).awaitTermination()
     added = work.articles.appended_since(before.version)
     return added.select("url", "seq", "source", "title", "summary", "published_date", "language")
@@ -69,8 +69,9 @@ def stream_index_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that streaming the stored articles adds to the collection."""
     work = Workspace(spark, data_dir)
     before = work.collection.snapshot()
+    arriving = work.stream("fact_articles", at_once=True)
     search.stream_index_articles(
-        work.stream("fact_articles"), before.location, work.encoder, work.location("checkpoint")
+        arriving, before.location, work.encoder, work.location("checkpoint")
     ).awaitTermination()
     return work.collection.appended_since(before.version)
 

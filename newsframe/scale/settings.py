@@ -28,6 +28,9 @@ TILE_ROWS = Setting("spark.newsframe.tileRows", 32_768)
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.newsframe.hotKeyRows", 50_000)
 
+# A stream takes in at most this much per batch, so that a long backlog is committed in steps.
+BATCH_BYTES = Setting("spark.newsframe.batchBytes", 256 * 2**30)
+
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that keeps the cluster busy."""

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType
 from newsframe import schemas
 from newsframe.functions.text import quoted
 from newsframe.scale.filesystem import SharedPath
+from newsframe.scale.settings import BATCH_BYTES
 
 
 @dataclass(frozen=True)
@@ -23,19 +24,23 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.DATASET[name]).parquet(self.path(name))
 
-    def stream(self, name: str) -> DataFrame:
-        return read_stream(self.spark, self.path(name), schemas.DATASET[name])
+    def stream(self, name: str, at_once: bool = False) -> DataFrame:
+        return read_stream(self.spark, self.path(name), schemas.DATASET[name], at_once)
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, at_once: bool = False
 ) -> DataFrame:
-    """Follow the Parquet files at or below `path`, oldest first."""
+    """Follow the Parquet files at or below `path`, oldest first, in batches of bounded size.
+
+    With `at_once`, a batch takes all files that have arrived. That suits a job whose result
+    depends on the order of rows, when the files' age does not tell that order.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default Spark ignores a file that is a week older than the newest one.
     reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not at_once:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.get(spark))
     if SharedPath(spark, path).is_file():
         # A file stream accepts folders and patterns only, so match the file with a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from newsframe import schemas
 from newsframe.plans import streams, streams_sql
 from newsframe.plans.workspace import Workspace
+from newsframe.scale.settings import BATCH_BYTES
 from newsframe.sources.dataset import read_stream
 from newsframe.sources.table import Table
 from newsframe.streaming import articles, mentions, search
@@ -243,6 +244,17 @@ def test_search_alerts(spark, replay):
     assert_matches_sql(result, replay.dataset, streams_sql.STREAM_SEARCH_ALERTS)
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(replay, configure):
+    configure({BATCH_BYTES.key: 1})
+    for part in range(3):
+        replay.land_part(part, ["fact_articles"], order=None)
+    trends, arriving = replay.work.trends, replay.stream("fact_articles")
+    query = mentions.stream_daily_trends(arriving, trends.location, replay.location("state"))
+    query.awaitTermination()
+    assert len(trends.commits()) == 3
+    assert_matches_sql(trends.read(), replay.dataset, streams_sql.STREAM_DAILY_TRENDS)
+
+
 def test_a_job_with_an_interval_keeps_running(replay):
     trends = replay.work.trends
     replay.land("fact_articles", [{"id": 1, "title": "IHSG"}])
