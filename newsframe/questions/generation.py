@@ -1,7 +1,8 @@
 """Answers from language models, with failover, so that no failure loses a question."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,44 +24,38 @@ _ARROW_REPLY = pa.struct(
 
 
 class Generator(NamedTuple):
-    """A named model. `reply(prompt, max_tokens)` gives its text; None means "not configured"."""
+    """A named model. `reply(prompt, max_tokens)` gives its text; None means "not configured".
+
+    Each task has up to `calls_per_task` calls to it in flight.
+    """
 
     name: str
     reply: Callable[[str, int], str] | None
+    calls_per_task: int = 1
 
 
 def generate_answers(
     prompts: DataFrame,
     generators: Sequence[Generator],
     max_tokens: int = MAX_OUTPUT_TOKENS,
-    calls_per_task: int = 1,
 ) -> DataFrame:
     """Add `answer`, `answered_by` and `errors` to rows with a `prompt` and a `context`.
 
     Each prompt goes to the configured generators in order until one replies. `errors` lists the
-    failures before that. If none replies, the answer quotes the context and is by `fallback`. Each
-    task has up to `calls_per_task` calls in flight. Store the result before using it twice, since
-    every action calls the models again.
+    failures before that. If none replies, the answer quotes the context and is by `fallback`. Store
+    the result before using it twice, since every action calls the models again.
     """
     configured = [generator for generator in generators if generator.reply is not None]
 
-    def first_reply(prompt: str) -> dict:
-        errors = []
-        for name, reply in configured:
-            try:
-                answer = _as_text(reply(prompt, max_tokens))
-            except Exception as error:
-                errors.append(f"{name}: {error!r}")
-            else:
-                return {"answer": answer, "answered_by": name, "errors": errors}
-        return {"errors": errors}
-
     @F.arrow_udf(_REPLY)
-    def replies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with ThreadPoolExecutor(calls_per_task) as pool:
-            apply = pool.map if calls_per_task > 1 else map
-            for batch in batches:
-                yield pa.array(apply(first_reply, batch.to_pylist()), _ARROW_REPLY)
+    def replies(batch: pa.Array) -> pa.Array:
+        outcomes = [{"prompt": prompt, "errors": []} for prompt in batch.to_pylist()]
+        for generator in configured:
+            unanswered = [outcome for outcome in outcomes if "answer" not in outcome]
+            with ThreadPoolExecutor(generator.calls_per_task) as pool:
+                apply = pool.map if generator.calls_per_task > 1 else map
+                list(apply(partial(_try_generator, generator, max_tokens), unanswered))
+        return pa.array(outcomes, _ARROW_REPLY)
 
     reply = replies.asNondeterministic()("prompt") if configured else F.lit(None).cast(_REPLY)
     return prompts.withColumn("reply", reply).select(
@@ -78,12 +73,10 @@ def ask(
     generators: Sequence[Generator] = (),
     template: str = QUESTION_FIRST_PROMPT,
     entities: Sequence[str] = TRACKED_ENTITIES,
-    calls_per_task: int = 1,
 ) -> DataFrame:
     """Answer (`question_id`, `question`, `asked_at`): route, fill the prompt and generate."""
     prompts = build_prompts(route_questions(questions, trends, searcher, entities), template)
-    answers = generate_answers(prompts, generators, calls_per_task=calls_per_task)
-    return answers.withColumn("context_length", F.length("context"))
+    return generate_answers(prompts, generators).withColumn("context_length", F.length("context"))
 
 
 def dry_run_generator(name: str, tag: str, longest_prompt: int) -> Generator:
@@ -100,8 +93,13 @@ def dry_run_generator(name: str, tag: str, longest_prompt: int) -> Generator:
     return Generator(name, reply)
 
 
-def _as_text(reply: object) -> str:
-    """The reply, if it is text that can be stored; anything else is the generator's failure."""
-    if not isinstance(reply, str):
-        raise TypeError(f"the reply is {type(reply).__name__}, not text")
-    return reply.encode().decode()
+def _try_generator(generator: Generator, max_tokens: int, outcome: dict) -> None:
+    """Enter in `outcome` the generator's answer to its prompt, or else the error."""
+    try:
+        reply = generator.reply(outcome["prompt"], max_tokens)
+        if not isinstance(reply, str):
+            raise TypeError(f"the reply is {type(reply).__name__}, not text")
+        # Encoding here makes text that cannot be stored a failure of this one call.
+        outcome.update(answer=reply.encode(), answered_by=generator.name)
+    except Exception as error:
+        outcome["errors"].append(f"{generator.name}: {error!r}")

@@ -7,7 +7,12 @@ from newsframe.questions.generation import Generator
 
 
 def chat_generator(
-    name: str, url: str, model: str, api_key: str | None, timeout: float = 60
+    name: str,
+    url: str,
+    model: str,
+    api_key: str | None,
+    timeout: float = 60,
+    calls_per_task: int = 4,
 ) -> Generator:
     """The `model` behind a chat-completions endpoint. Without a key it is not configured.
 
@@ -22,4 +27,4 @@ def chat_generator(
         with urllib.request.urlopen(request, timeout=timeout) as response:
             return json.load(response)["choices"][0]["message"]["content"]
 
-    return Generator(name, reply if api_key else None)
+    return Generator(name, reply if api_key else None, calls_per_task)

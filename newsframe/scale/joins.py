@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsframe.functions.text import quoted
 from newsframe.scale.scratch import materialize
 from newsframe.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
 from newsframe.scale.sizes import is_broadcast_by_spark, source_bytes
@@ -21,8 +22,9 @@ _SAMPLED_PER_HOT_KEY = 100
 # Input of at most this many bytes per row of a hot key is too small to be worth checking for one.
 _BYTES_PER_STORED_ROW = 64
 
-# Memory that one 64-bit key takes in a broadcast hash table.
-_BYTES_PER_HASH = 32
+# Memory that one word of a Bloom filter takes in a broadcast, and the values it can usefully hold.
+_BYTES_PER_WORD = 32
+_VALUES_PER_WORD = 16
 
 
 def same_key(key: Sequence[str], left: str, right: str) -> Column:
@@ -60,16 +62,24 @@ def skew_join(
 def narrow_to(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """Drop, without a shuffle, stored rows that cannot share a `column` value with the batch.
 
-    The batch's range of values is pushed down to the scan. If their hashes fit a broadcast, they
-    remove nearly all other rows as well.
+    The batch's range of values is pushed down to the scan. A Bloom filter of the values then
+    removes most other rows. The broadcast limit fixes its size; a batch that would flood it goes
+    without.
     """
     value = F.col(column)
     count, low, high = batch.agg(F.count("*"), F.min(value), F.max(value)).first()
     stored = stored.where(value.between(low, high) | value.isNull())
-    if count * _BYTES_PER_HASH > BROADCAST_BYTES.get(batch.sparkSession):
+    words = max(BROADCAST_BYTES.get(batch.sparkSession) // _BYTES_PER_WORD, 1)
+    if count > words * _VALUES_PER_WORD:
         return stored
-    hashes = F.broadcast(batch.select(F.xxhash64(value).alias("wanted")).distinct())
-    return stored.join(hashes, F.xxhash64(value) == F.col("wanted"), "left_semi")
+
+    # A value's hash picks one 64-bit word of the filter and three bits in it.
+    digest = f"xxhash64({quoted(column)})"
+    word = F.expr(f"pmod({digest} >> 18, {words})")
+    bits = F.expr(" | ".join(f"(1L << int(({digest} >> {at}) & 63))" for at in (0, 6, 12)))
+    bloom = batch.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    maybe_in_batch = (word == F.col("word")) & (bits.bitwiseAND(F.col("set_bits")) == bits)
+    return stored.join(F.broadcast(bloom), maybe_in_batch, "left_semi")
 
 
 def pick_per_key(

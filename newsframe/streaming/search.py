@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from newsframe.jobs.answers import answer_questions
 from newsframe.jobs.indexing import append_vectors
+from newsframe.lexicons import TRACKED_ENTITIES
 from newsframe.questions.generation import Generator
 from newsframe.schemas import INT, LONG, TEXT, record
 from newsframe.sources.micro_batches import for_each_batch
@@ -59,6 +60,7 @@ def stream_answer_questions(
     encoder: Encoder,
     checkpoint: str,
     generators: Sequence[Generator] = (),
+    entities: Sequence[str] = TRACKED_ENTITIES,
     every: str | None = None,
 ) -> StreamingQuery:
     """Add each arriving question's answer to the `answer_table`, from the stores of that time."""
@@ -66,7 +68,10 @@ def stream_answer_questions(
     def answer(batch: DataFrame, label: str) -> None:
         table = answer_table(batch.sparkSession, answers)
         unanswered = batch.join(table.read_for(batch, "question_id"), "question_id", "left_anti")
-        table.append(answer_questions(unanswered, trends, collection, encoder, generators), label)
+        answered = answer_questions(
+            unanswered, trends, collection, encoder, generators, entities=entities
+        )
+        table.append(answered, label)
 
     return for_each_batch(questions, answer, checkpoint, every)
 

@@ -114,8 +114,9 @@ def test_a_later_generator_is_called_only_after_a_failure(spark, tmp_path, calls
         F.explode(F.lit(["fine", "silent", "hard", "hopeless"])).alias("prompt"),
         F.lit("😀" * 301).alias("context"),
     )
-    generators = [Generator("unset", None), Generator("one", first), Generator("two", second)]
-    answers = generate_answers(prompts, generators, calls_per_task=calls_per_task)
+    replies = {"unset": None, "one": first, "two": second}
+    generators = [Generator(name, reply, calls_per_task) for name, reply in replies.items()]
+    answers = generate_answers(prompts, generators)
     assert tuples(answers, "prompt", "answer", "answered_by", "errors") == [
         ("fine", "512 tokens", "one", []),
         ("hard", "solved", "two", ["one: KeyError('hard')"]),
