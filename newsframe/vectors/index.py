@@ -80,7 +80,7 @@ class VectorIndex:
         return self.entries.merge(changed.unionByName(gone, allowMissingColumns=True))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        """The rows with their `cell`, gathered by it."""
+        """The rows with their `cell`, gathered by it. Rebalancing splits a crowded cell."""
         cells = self.cells()
         if not cells:
             size = rows.count()
