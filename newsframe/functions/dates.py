@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+WEEK = 7
 
 # The three ways in which publishers write a date. There is no year 0000.
 _ISO = r"^ *((?!0000)\d{4}-\d{2}-\d{2})(?:[T ]|\z)"

@@ -20,6 +20,10 @@ ARTICLE_COLUMNS = ("url", "source", "title", "summary", "published_date", "langu
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 2**33
 
+# Positive ids fall into 2**15 ranges of 2**48, each far more than any load needs.
+_ID_RANGES = 2**15
+_ID_RANGE_BITS = 48
+
 
 def bad_title() -> Column:
     """Whether `title` is missing or too short."""
@@ -93,12 +97,12 @@ def new_articles(assessed: DataFrame) -> DataFrame:
 
 
 def project_fact_articles(articles: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give new articles a load time and ids above all stored ones.
+    """Give new articles a load time and ids that no stored one has.
 
     With n tasks, each numbers its rows in steps of n from its own start, so ids stay small and
     unique without a shuffle. They are fixed only once they are written.
     """
-    first = (stored.agg(F.max("id")).first()[0] or 0) + 1
+    first = _first_free_id(stored)
     tasks = task_count(articles.sparkSession)
     place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
     return articles.coalesce(tasks).withColumns(
@@ -172,6 +176,18 @@ def article_changes(latest: DataFrame, stored: DataFrame, known: DataFrame) -> D
     return inserted.unionByName(updated)
 
 
+def _first_free_id(stored: DataFrame) -> int:
+    """The id after the highest, or the start of an unused range if there is no room above that."""
+    highest = stored.agg(F.max("id")).first()[0] or 0
+    if highest >> _ID_RANGE_BITS < _ID_RANGES - 1:
+        return highest + 1
+    used = stored.select(F.shiftright("id", _ID_RANGE_BITS)).distinct().collect()
+    free = set(range(_ID_RANGES)) - {row[0] for row in used}
+    if not free:
+        raise ValueError("the stored ids leave no room for new ones")
+    return min(free) << _ID_RANGE_BITS
+
+
 def _longer_than(column: str, length: int) -> Column:
     return F.coalesce(F.length(column) > length, F.lit(False))
 

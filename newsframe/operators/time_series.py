@@ -9,11 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsframe.functions.dates import week_start
+from newsframe.functions.dates import WEEK, week_start
 from newsframe.scale.scratch import materialize
 
-WEEK = 7
-
 # Days from which an entity's usual level is taken.
 BASELINE_DAYS = 28
 

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsframe.functions.dates import utc_day
+from newsframe.functions.dates import WEEK, utc_day
 from newsframe.scale.scratch import materialize
 
-WEEK = 7
-
 
 def rolling_source_count(articles: DataFrame, rows: int = WEEK) -> DataFrame:
     """Add `rolling_7d_count`: the article and up to `rows - 1` before it from the same source.

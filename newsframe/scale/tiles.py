@@ -14,6 +14,7 @@ from newsframe.scale.settings import TILE_ROWS
 # Block numbers lie below this, which bounds the table of block sizes that is broadcast.
 MOST_BLOCKS = 2**18
 
+# The longest list of blocks that is put into a filter.
 _MOST_LISTED_BLOCKS = 4096
 
 _GRID = pa.schema([("block", pa.int32()), ("slices", pa.int32()), ("shards", pa.int32())])

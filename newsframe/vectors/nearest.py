@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from newsframe.scale.scratch import materialize
 from newsframe.scale.settings import TILE_ROWS, task_count
-from newsframe.scale.sizes import fits_broadcast
+from newsframe.scale.sizes import fits_broadcast, source_bytes
 from newsframe.scale.tiles import meet_in_tiles, only_blocks
 from newsframe.schemas import DOUBLE, INT, record
 from newsframe.vectors.arrays import COSINE_DECIMALS, groups_of, in_blocks
@@ -35,6 +35,12 @@ _BYTES_PER_HIT = 64
 # A query that wants more hits than this takes the room of several in a tile.
 _HITS_PER_PROBE = 8
 
+# A scan by many tasks first looks at one entry in this many, to learn how good a hit must be.
+_SAMPLE_ONE_IN = 64
+
+# With the default tile, this makes the 128 MiB that Spark gives a task.
+_SPLIT_BYTES_PER_TILE_ROW = 4096
+
 
 def nearest(queries: DataFrame, entries: DataFrame, width: int) -> DataFrame:
     """The exact hits. Queries without an embedding have none.
@@ -44,7 +50,10 @@ def nearest(queries: DataFrame, entries: DataFrame, width: int) -> DataFrame:
     the cells that can hold one of its hits.
     """
     if fits_broadcast(queries, _query_bytes(F.lit(width))):
-        return _ranked(_scan(queries.dropna(subset="embedding"), entries))
+        queries = queries.dropna(subset="embedding")
+        if _takes_many_tasks(entries):
+            queries = _with_sampled_floors(materialize(queries), entries)
+        return _ranked(_scan(queries, entries))
     size = entries.count()
     cells = Cells.train(entries, size, math.ceil(size / TILE_ROWS.get(entries.sparkSession)))
     placed = materialize(entries.withColumn("cell", cells.home("embedding")))
@@ -91,6 +100,24 @@ def with_floors(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFra
     )
 
 
+def _takes_many_tasks(entries: DataFrame) -> bool:
+    """Whether a task's share of the entries is far smaller than the sample that gives floors."""
+    spark = entries.sparkSession
+    splits = source_bytes(entries) / (TILE_ROWS.get(spark) * _SPLIT_BYTES_PER_TILE_ROW)
+    return min(splits, task_count(spark)) > 4 * _SAMPLE_ONE_IN
+
+
+def _with_sampled_floors(queries: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add `floor`: the k-th best cosine in a sample, which the true k-th best cannot be below.
+
+    Tasks then list only what reaches it, so a query's shortlists no longer grow with the cluster.
+    """
+    sample = entries.select("url", "embedding", "day").sample(1 / _SAMPLE_ONE_IN, seed=1)
+    last_hits = _ranked(_scan(queries, sample.hint("rebalance"))).where(F.col("rank") == F.col("k"))
+    floors = last_hits.select("search", (F.col("cosine") - 10**-COSINE_DECIMALS).alias("floor"))
+    return queries.join(floors, "search", "left").fillna({"floor": -math.inf})
+
+
 def _scan(queries: DataFrame, entries: DataFrame) -> DataFrame:
     spark = entries.sparkSession
     shared, tile_rows = spark.sparkContext.broadcast(queries.toArrow()), TILE_ROWS.get(spark)

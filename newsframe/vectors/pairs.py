@@ -25,8 +25,11 @@ from newsframe.vectors.arrays import (
 # Probe rows, member rows and their cosines.
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# Smaller bunches rule out more members, and larger matrix products run faster.
 _PROBES_PER_PIVOT = 256
 _PROBES_PER_PRODUCT = 64
+
+# Steps of k-means that place the pivots.
 _PIVOT_STEPS = 3
 
 # Members nearest to a pivot that give its probes a first idea of their k-th best.

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from newsframe.vectors.arrays import COSINE_DECIMALS, groups_of, places_in_runs
 from newsframe.vectors.pairs import Pairs, Probes, Vectors
 
+# Near-ties can let through far more pairs than k. More than this are cut at once, to bound memory.
 _MANY_CONTENDERS = 1024
 
 
@@ -70,7 +71,6 @@ class Shortlists:
             for probe, member, _ in probes.candidates(members, self.floors[asking], k):
                 cosines = probes.vectors.cosines(probe, members, member)
                 pairs = asking[probe], eligible[start + member], cosines
-                # Near-ties can let through far more than k. Cut those at once, to bound memory.
                 if len(probe) > _MANY_CONTENDERS:
                     kept = _ranks(probe, cosines, urls.take(pairs[1])) <= k[probe]
                     pairs = tuple(values[kept] for values in pairs)

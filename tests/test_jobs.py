@@ -96,6 +96,14 @@ def test_a_strict_load_refuses_stored_urls(spark, work, records):
     assert tuples(article_table(spark, articles).read(), "url", "seq") == [("u1", 0)]
 
 
+def test_new_ids_are_found_when_the_highest_one_is_taken(spark, work, records):
+    table = article_table(spark, work.location("fresh"))
+    table.append(frame(spark, [{"id": taken} for taken in (-(2**63), 0, 2**63 - 1)], table.schema))
+    ingest.ingest_articles(records.where("seq < 5"), table.location)
+    ingest.ingest_articles(records, table.location)
+    assert len(set(tuples(table.read(), "id"))) == table.read().count() == 9
+
+
 def test_an_empty_load_reports_zeros(work, records):
     figures = ingest.ingest_articles(records.limit(0), work.articles.location).figures
     assert figures["initial_count"] == figures["final_count"] == figures["appended"] == 0

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsframe import schemas
-from newsframe.plans import ingestion_sql
+from newsframe.plans import ingestion_sql, search_sql
 from newsframe.plans.catalog import all_queries
 from newsframe.scale.components import connected_components
 from newsframe.scale.joins import in_segments, skew_join
 from newsframe.scale.scratch import materialize, scratch_folder, scratch_scope
+from newsframe.scale.settings import TILE_ROWS
 from newsframe.scale.tiles import meet_in_tiles
+from newsframe.vectors import nearest
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.stories import story_threads
 from tests.support import assert_matches_sql, frame, physical_plan, rows_of, tuples
@@ -70,6 +72,16 @@ def test_cells_within_full_reach_hold_every_close_vector(spark):
     assert np.mean([len(row[2]) for row in placed]) < 10
 
 
+def test_floors_from_a_sample_lose_no_hit(spark, configure, data_root, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 300, TILE_ROWS.key: 1})
+    sampling = MagicMock(wraps=nearest._with_sampled_floors)
+    monkeypatch.setattr(nearest, "_with_sampled_floors", sampling)
+    sample = str(data_root / "sf0.1")
+    result = all_queries()["semantic_search_since"](spark, sample)
+    assert_matches_sql(result, sample, search_sql.SEMANTIC_SEARCH_SINCE)
+    sampling.assert_called_once()
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark, either_scale):
     nodes = random.Random(1).sample(range(10_000), 900)
     groups = [nodes[:500], nodes[500:800], *zip(nodes[800::2], nodes[801::2])]
