@@ -84,9 +84,9 @@ def benchmark_overlaps(
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     seeds = materialize(
-        _seeds(items, family, filler=1).select(
-            "seed", "item_id", *(F.col(c).alias(f"item_{c}") for c in ("at", "words", "context"))
-        )
+        _seeds(items, family, filler=1)
+        .where(F.col("words") >= family.min_item_words)
+        .withColumnsRenamed({name: f"item_{name}" for name in ("at", "words", "context")})
     )
     hits = _seeds(docs.select(*identity(), "text"), family, filler=0, wanted=_bitmap(seeds))
     if fits_broadcast(seeds, F.lit(64 + 4 * len(family.context))):
