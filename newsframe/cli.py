@@ -15,6 +15,7 @@ from newsframe.jobs import answers, collect, daily, indexing, ingest, trends, wa
 from newsframe.lexicons import TRACKED_ENTITIES
 from newsframe.plans.catalog import all_queries
 from newsframe.questions.hosted import chat_generator
+from newsframe.scale.scratch import scratch_scope
 from newsframe.session import build_session
 from newsframe.sources.article_files import read_articles_json_lines
 from newsframe.sources.database import Database
@@ -53,6 +54,9 @@ OPTIONS = {
         "help": "a hosted model and the environment variable with its key; repeat for failover",
     },
     "search-index": {"required": True, "help": "the location of the approximate index"},
+    "with-index": {"help": "the location of an approximate index to keep up to date as well"},
+    "probes": {"type": int, "help": "the cells to look in; more give better recall for more work"},
+    "hits": {"required": True, "help": "the location of the table of hits"},
     "labels": {"required": True, "help": "a Parquet table of the questions' intents"},
     "hold-out-from": {"required": True, "type": date.fromisoformat, "help": "the first test day"},
     "intent-model": {"help": "a trained model to use before the keyword rules"},
@@ -115,10 +119,15 @@ def refresh_trends(spark: SparkSession, args: Arguments) -> dict:
 @command("input", "jdbc-url", "password-variable", "entities")
 def refresh_warehouse(spark: SparkSession, args: Arguments) -> dict:
     """Load raw records into a relational database and rebuild the trends there."""
-    login = {"password": os.environ[args.password_variable]} if args.password_variable else {}
-    database = Database(spark, args.jdbc_url, login)
     records = _read(spark, args, schemas.RAW_ARTICLES)
-    return warehouse.refresh_warehouse(records, database, args.entities).figures
+    return warehouse.refresh_warehouse(records, _database(spark, args), args.entities).figures
+
+
+@command("input", "jdbc-url", "password-variable", "entities", "output")
+def look_up_warehouse(spark: SparkSession, args: Arguments) -> dict:
+    """Answer a table of trend requests from the trends in a relational database."""
+    requests, database = _read(spark, args, schemas.TREND_REQUESTS), _database(spark, args)
+    return _write(warehouse.answer_trend_requests(requests, database, args.entities), args)
 
 
 @command("input", "collection", "encoder")
@@ -156,7 +165,10 @@ def compact(spark: SparkSession, args: Arguments) -> dict:
     return {"superseded": [folder for table in tables for folder in table.superseded()]}
 
 
-@command("raw-folder", "checkpoint", "articles", "trends", "collection", "encoder", "entities")
+@command(
+    *("raw-folder", "checkpoint", "articles", "trends", "collection"),
+    *("with-index", "encoder", "entities"),
+)
 def daily_refresh(spark: SparkSession, args: Arguments) -> dict:
     """Load newly landed raw records, then update the trends and the vector collection."""
     return daily.daily_refresh(
@@ -167,6 +179,7 @@ def daily_refresh(spark: SparkSession, args: Arguments) -> dict:
         trends=args.trends,
         collection=args.collection,
         encoder=_encoder(spark, args),
+        search_index=args.with_index,
         entities=args.entities,
     )
 
@@ -199,6 +212,14 @@ def search(spark: SparkSession, args: Arguments) -> dict:
     return _write(answers.answer_search_requests(requests, args.collection, encoder), args)
 
 
+@command("input", "search-index", "encoder", "probes", "hits")
+def store_hits(spark: SparkSession, args: Arguments) -> dict:
+    """Store the hits of a table of search requests, each with its own count and date floor."""
+    requests, encoder = _read(spark, args, schemas.SEARCH_REQUESTS), _encoder(spark, args)
+    stored = answers.store_search_hits(requests, args.search_index, args.hits, encoder, args.probes)
+    return stored.figures
+
+
 @command("input", "trends", "entities", "output")
 def look_up_trends(spark: SparkSession, args: Arguments) -> dict:
     """Answer a table of trend requests."""
@@ -233,7 +254,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("newsframe").setLevel(logging.INFO)
-    print(json.dumps(args.run(SparkSession.getActiveSession() or build_session(), args)))
+    with scratch_scope():
+        print(json.dumps(args.run(SparkSession.getActiveSession() or build_session(), args)))
 
 
 def _read(spark: SparkSession, args: Arguments, schema: StructType) -> DataFrame:
@@ -245,6 +267,11 @@ def _write(result: DataFrame, args: Arguments) -> dict:
     return {"rows": result.sparkSession.read.schema(result.schema).parquet(args.output).count()}
 
 
+def _database(spark: SparkSession, args: Arguments) -> Database:
+    login = {"password": os.environ[args.password_variable]} if args.password_variable else {}
+    return Database(spark, args.jdbc_url, login)
+
+
 def _encoder(spark: SparkSession, args: Arguments) -> Encoder:
     if args.encoder.startswith("onnx:"):
         return onnx_encoder(args.encoder.removeprefix("onnx:"))

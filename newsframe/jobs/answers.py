@@ -9,21 +9,33 @@ from newsframe.functions.dates import utc_day
 from newsframe.functions.wording import QUESTION_FIRST_PROMPT
 from newsframe.jobs.report import Report, finished
 from newsframe.lexicons import TRACKED_ENTITIES
-from newsframe.operators.trends import trend_context
+from newsframe.operators.trends import trend_answers
 from newsframe.questions import intent_model
 from newsframe.questions.contexts import search_context
 from newsframe.questions.generation import Generator, ask
+from newsframe.schemas import DOUBLE, INT, LONG, TEXT, record
 from newsframe.sources.stores import trends_table, vector_collection
+from newsframe.sources.table import Table
 from newsframe.vectors.encoders import Encoder
 from newsframe.vectors.index import IndexSearcher, VectorIndex
-from newsframe.vectors.search import Searcher
+from newsframe.vectors.search import Searcher, semantic_search_since
 
+HITS = record(
+    request_id=LONG,
+    rank=INT,
+    **dict.fromkeys(("url", "title", "source", "date"), TEXT),
+    relevance_score=DOUBLE,
+    snippet=TEXT,
+)
 
-def open_searcher(spark: SparkSession, location: str, encoder: Encoder) -> Searcher:
+
+def open_searcher(
+    spark: SparkSession, location: str, encoder: Encoder, probes: int | None = None
+) -> Searcher:
     """Exact search of the collection at `location`, or approximate search if an index is there."""
     index = VectorIndex(spark, location)
-    if index.entries.commits():
-        return IndexSearcher(index, encoder)
+    if index.exists():
+        return IndexSearcher(index, encoder, probes)
     return Searcher(vector_collection(spark, location).read(), encoder)
 
 
@@ -49,13 +61,32 @@ def answer_search_requests(requests: DataFrame, collection: str, encoder: Encode
     return search_context(requests, searcher).select("request_id", "query_text", "results")
 
 
+def hit_table(spark: SparkSession, location: str) -> Table:
+    """One row per hit of each search request that has been answered."""
+    return Table(spark, location, HITS, key=("request_id", "rank"), lookup="request_id")
+
+
+def store_search_hits(
+    requests: DataFrame, index: str, hits: str, encoder: Encoder, probes: int | None = None
+) -> Report:
+    """Add to the `hit_table` each request's `n_results` hits from its `date_filter` on.
+
+    `index` is an approximate index, searched with so many `probes`, or a collection, searched
+    exactly. Requests that have hits already are skipped, so a rerun stores none twice.
+    """
+    spark = requests.sparkSession
+    table, searcher = hit_table(spark, hits), open_searcher(spark, index, encoder, probes)
+    unanswered = requests.join(table.read_for(requests), "request_id", "left_anti")
+    added = table.append(semantic_search_since(unanswered, searcher))
+    return finished("search", added, hits=added.count())
+
+
 def answer_trend_requests(
     requests: DataFrame, trends: str, entities: Sequence[str] = TRACKED_ENTITIES
 ) -> DataFrame:
     """Each distinct trend request with its figures from the stored trends, also as a sentence."""
     daily = trends_table(requests.sparkSession, trends, entities).read()
-    distinct = requests.select("request_id", "entity", "days", "requested_at").distinct()
-    return trend_context(distinct, daily, entities).drop("requested_at")
+    return trend_answers(requests, daily, entities).drop("days_covered")
 
 
 def store_intent_model(questions: DataFrame, labels: DataFrame, location: str) -> bool:

@@ -1,17 +1,21 @@
 """Turn landed payloads into deliveries in a raw article folder, for a load to pick up."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.jobs.report import Report, finished, report_unreadable
+from newsframe.scale.joins import running_total
 from newsframe.scale.scratch import cached
+from newsframe.schemas import INT, LONG, TEXT, record
 from newsframe.sources.api_replies import parse_api_replies
 from newsframe.sources.combine import from_origin
 from newsframe.sources.feeds import ENTRIES_PER_POLL, parse_feeds
 from newsframe.sources.records import explode_records, land_records
+from newsframe.sources.table import Table
 
-# The records of one body that get a `seq`.
-_POSITIONS = 2**20
+# The bodies that a raw folder has been given, each with the last of its run of `seq` numbers.
+_BODIES = record(origin_id=LONG, origin=TEXT, places=INT, last_seq=LONG)
+_BODY = ["origin_id", "origin", "places"]
 
 
 def collect_feed_articles(
@@ -29,18 +33,24 @@ def collect_api_articles(replies: DataFrame, raw_folder: str, rejects: str | Non
 
 
 def _collect(parsed: DataFrame, raw_folder: str, rejects: str | None) -> Report:
-    with cached(parsed):
-        unreadable = report_unreadable(parsed, rejects)
-        records = explode_records(parsed, "origin", "origin_id", "fetched_at")
-        landed = land_records(records.withColumn("seq", _seq()), raw_folder)
+    with cached(parsed.withColumn("places", F.array_size("records"))) as bodies:
+        unreadable = report_unreadable(bodies, rejects)
+        numbered = bodies.join(_seq_runs(bodies, raw_folder), _BODY)
+        numbered = numbered.withColumn("seq", F.col("last_seq") - F.col("places"))
+        records = explode_records(numbered, "origin", "origin_id", "fetched_at", "seq")
+        landed = land_records(records.withColumn("seq", F.expr("seq + position")), raw_folder)
     return finished("collect", landed, records=landed.count(), unreadable=unreadable)
 
 
-def _seq() -> Column:
-    """Input order: by body, then feeds before replies, then position; null if that overflows.
+def _seq_runs(bodies: DataFrame, raw_folder: str) -> DataFrame:
+    """Number the records of new bodies, in order of their ids, after all that the folder has had.
 
-    A body that is collected twice gives the same numbers again, which marks its rows as copies.
+    A body that is collected again gets its old numbers, which marks its rows as copies. The ledger
+    has a name that readers of the raw folder pass over.
     """
-    within_body = (F.col("origin") == "api").cast("long") * _POSITIONS + F.col("position")
-    seq = F.try_add(F.try_multiply("origin_id", F.lit(2 * _POSITIONS)), within_body)
-    return F.when(F.col("position") < _POSITIONS, seq)
+    ledger = Table(bodies.sparkSession, f"{raw_folder}/_bodies", _BODIES, lookup="origin_id")
+    offered = bodies.where(F.col("places") > 0).select(_BODY).distinct()
+    known = ledger.read_for(offered)
+    new = running_total(offered.join(known, _BODY, "left_anti"), _BODY, F.col("places"))
+    last_seq = F.col("total") + ledger.highest("last_seq")
+    return known.union(ledger.append(new.withColumn("last_seq", last_seq)))

@@ -1,4 +1,4 @@
-"""The scheduled run: load what has landed, then update the trends, then the vectors."""
+"""The scheduled run: load what has landed, then update the trends, the vectors and their index."""
 
 import logging
 import time
@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsframe.jobs.indexing import update_index
+from newsframe.jobs.indexing import build_search_index, update_index
 from newsframe.jobs.ingest import ingest_articles
 from newsframe.jobs.trends import update_trends
 from newsframe.lexicons import TRACKED_ENTITIES
+from newsframe.scale.scratch import scratch_scope
 from newsframe.schemas import RAW_ARTICLES
 from newsframe.sources.dataset import read_stream
 from newsframe.sources.micro_batches import for_each_batch
@@ -31,10 +32,11 @@ def daily_refresh(
     trends: str,
     collection: str,
     encoder: Encoder,
+    search_index: str | None = None,
     entities: Sequence[str] = TRACKED_ENTITIES,
     retry_delay: float = RETRY_DELAY,
 ) -> dict[str, dict]:
-    """Bring all three stores up to date, and return each stage's figures.
+    """Bring the three stores and any `search_index` up to date, and return each stage's figures.
 
     A stage that fails twice ends the run. Each stage finds its own work from what is stored, not
     from the stage before, so the next run picks up wherever this one stopped.
@@ -44,7 +46,10 @@ def daily_refresh(
         "trends": lambda: update_trends(spark, articles, trends, entities).figures,
         "index": lambda: update_index(spark, articles, collection, encoder).figures,
     }
-    return {name: _with_one_retry(name, stage, retry_delay) for name, stage in stages.items()}
+    if search_index:
+        stages["search_index"] = lambda: build_search_index(spark, collection, search_index).figures
+    with scratch_scope():
+        return {name: _with_one_retry(name, stage, retry_delay) for name, stage in stages.items()}
 
 
 def load_landed_files(spark: SparkSession, raw_folder: str, checkpoint: str, articles: str) -> dict:

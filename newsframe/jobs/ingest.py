@@ -10,9 +10,10 @@ from newsframe.operators import cleaning
 from newsframe.scale.scratch import cached, materialize
 from newsframe.schemas import ARTICLE_FIELDS
 from newsframe.sources.article_files import read_articles_json
-from newsframe.sources.combine import parse_live_sources
+from newsframe.sources.combine import ORIGINS, parse_all_sources, parse_live_sources
 from newsframe.sources.records import conform_articles, explode_records
 from newsframe.sources.stores import article_table
+from newsframe.sources.table import Table
 
 
 def ingest_articles(records: DataFrame, articles: str, fail_on_stored: bool = False) -> Report:
@@ -24,7 +25,7 @@ def ingest_articles(records: DataFrame, articles: str, fail_on_stored: bool = Fa
     """
     records = conform_articles(records)
     if fail_on_stored:
-        stored = article_table(records.sparkSession, articles).read_for(records, "url")
+        stored = article_table(records.sparkSession, articles).read_for(records)
         outcomes = cleaning.assess_records(records, stored)
         if clash := outcomes.where(F.col("outcome") == "already_stored").first():
             raise ValueError(f"the article {clash.url!r} is already stored")
@@ -33,7 +34,7 @@ def ingest_articles(records: DataFrame, articles: str, fail_on_stored: bool = Fa
 
 def read_article_files(spark: SparkSession, folder: str, rejects: str | None = None) -> Report:
     """Parse a folder of JSON files, opening each once. Bad files are listed at `rejects`."""
-    files = materialize(read_articles_json(spark, folder))
+    files = read_articles_json(spark, folder)
     named = files.withColumns({"origin": F.lit("file"), "origin_id": F.col("path")})
     return finished("read", files, unreadable=report_unreadable(named, rejects))
 
@@ -53,30 +54,49 @@ def ingest_live_sources(
 ) -> Report:
     """`ingest_articles` straight from feeds and service replies, in order of fetching."""
     with cached(parse_live_sources(payloads, replies)) as parsed:
-        unreadable = report_unreadable(parsed, rejects)
-        order = ["fetched_at", "is_reply", "origin_id"]
-        records = explode_records(parsed.withColumn("is_reply", F.col("origin") == "api"), *order)
-        return _load(records, articles, [*order, "position"], unreadable=unreadable)
+        return _load_bodies(parsed, articles, rejects)
+
+
+def ingest_all_sources(
+    payloads: DataFrame,
+    replies: DataFrame,
+    files: DataFrame,
+    articles: str,
+    rejects: str | None = None,
+) -> Report:
+    """`ingest_live_sources`, with the landed files standing in on days when those give nothing."""
+    return _load_bodies(parse_all_sources(payloads, replies, files), articles, rejects)
 
 
 def upsert_articles(records: DataFrame, articles: str) -> Report:
     """Insert new urls, and give stored ones their latest title and summary, in one commit."""
     table = article_table(records.sparkSession, articles)
     latest = materialize(cleaning.latest_records(conform_articles(records)))
-    known = table.read_for(latest, "url")
-    changes = table.merge(cleaning.article_changes(latest, table.read(), known))
+    changes = table.merge(cleaning.article_changes(latest, table.read_for(latest), _next_id(table)))
     return merged("upsert", changes)
 
 
+def _load_bodies(parsed: DataFrame, articles: str, rejects: str | None) -> Report:
+    unreadable = report_unreadable(parsed, rejects)
+    ranked = parsed.withColumn("precedence", F.array_position(F.lit(ORIGINS), F.col("origin")))
+    order = ["fetched_at", "precedence", "origin_id"]
+    records = explode_records(ranked, *order)
+    return _load(records, articles, [*order, "position"], unreadable=unreadable)
+
+
 def _load(records: DataFrame, articles: str, order: Sequence[str], **figures: int) -> Report:
     table = article_table(records.sparkSession, articles)
     numbered = records if "seq" in records.columns else records.withColumn("seq", F.lit(None))
     batch = numbered.select(*dict.fromkeys([*order, "seq"]), *ARTICLE_FIELDS)
     counts = Observation()
-    assessed = cleaning.assess_records(batch, table.read_for(batch, "url"), order).observe(
+    assessed = cleaning.assess_records(batch, table.read_for(batch), order).observe(
         counts,
         *cleaning.load_counts(rejected=cleaning.defect().isNotNull()),
         F.count_if(F.col("outcome") == "new").alias("appended"),
     )
-    new = cleaning.project_fact_articles(cleaning.new_articles(assessed), table.read())
+    new = cleaning.project_fact_articles(cleaning.new_articles(assessed), _next_id(table))
     return finished("ingest", table.append(new), **counts.get, **figures)
+
+
+def _next_id(table: Table) -> int:
+    return cleaning.first_free_id(table.highest("id"), table.read())

@@ -62,8 +62,15 @@ BAD_WORDS = ("memburuk", "lesu", "rapuh", "tertekan", "tertahan", "rugi", "krisi
 RISING_WORDS = ("naik", "menguat", "melonjak", "menanjak", "melaju", "meningkat")
 FALLING_WORDS = ("turun", "melemah", "merosot", "menyusut", "terkoreksi", "tergelincir", "anjlok")
 
-# Words that cancel the next word.
-NEGATIONS = ("tidak", "tak", "belum", "bukan")
+# Words that turn what follows into its opposite.
+NEGATIONS = ("tidak", "tak", "belum", "bukan", "gagal")
+
+# Words that begin a new clause: of addition and contrast, of time, and of cause.
+CONJUNCTIONS = (
+    *("dan", "tetapi", "tapi", "namun", "sedangkan", "sementara", "meski", "meskipun", "walau"),
+    *("saat", "ketika", "selagi", "setelah", "sesudah", "usai", "sebelum", "begitu", "seiring"),
+    *("karena", "akibat", "sehingga"),
+)
 
 # Entities for which a rise is bad news.
 BAD_WHEN_RISING = ("BI rate", "inflasi")

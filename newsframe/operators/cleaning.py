@@ -96,13 +96,12 @@ def new_articles(assessed: DataFrame) -> DataFrame:
     return normalize_published_date(new).select(*ARTICLE_COLUMNS, "seq")
 
 
-def project_fact_articles(articles: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give new articles a load time and ids that no stored one has.
+def project_fact_articles(articles: DataFrame, first: int) -> DataFrame:
+    """Give new articles a load time, and ids from `first` on; see `first_free_id`.
 
     With n tasks, each numbers its rows in steps of n from its own start, so ids stay small and
     unique without a shuffle. They are fixed only once they are written.
     """
-    first = _first_free_id(stored)
     tasks = task_count(articles.sparkSession)
     place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
     return articles.coalesce(tasks).withColumns(
@@ -156,14 +155,14 @@ def latest_records(records: DataFrame) -> DataFrame:
     return normalize_published_date(latest).select(*ARTICLE_COLUMNS, "seq")
 
 
-def article_changes(latest: DataFrame, stored: DataFrame, known: DataFrame) -> DataFrame:
-    """The changes that bring the `stored` articles up to `latest_records`.
+def article_changes(latest: DataFrame, known: DataFrame, first_id: int) -> DataFrame:
+    """The changes that bring the stored articles up to `latest_records`.
 
     Unknown urls are `inserted`. Stored rows whose title or summary differs are `updated` in those
-    two columns. `known` is any part of `stored` that has all rows with the urls of `latest`.
+    two columns. `known` holds at least the stored rows with the urls of `latest`.
     """
     unknown = latest.join(known.select("url").distinct(), "url", "left_anti")
-    inserted = project_fact_articles(unknown, stored).withColumn("action", F.lit("inserted"))
+    inserted = project_fact_articles(unknown, first_id).withColumn("action", F.lit("inserted"))
 
     texts = latest.select("url", F.struct("title", "summary").alias("text"))
     updated = (
@@ -176,9 +175,8 @@ def article_changes(latest: DataFrame, stored: DataFrame, known: DataFrame) -> D
     return inserted.unionByName(updated)
 
 
-def _first_free_id(stored: DataFrame) -> int:
-    """The id after the highest, or the start of an unused range if there is no room above that."""
-    highest = stored.agg(F.max("id")).first()[0] or 0
+def first_free_id(highest: int, stored: DataFrame) -> int:
+    """The id after the highest. Only if there is no room above it is `stored` read, for a gap."""
     if highest >> _ID_RANGE_BITS < _ID_RANGES - 1:
         return highest + 1
     used = stored.select(F.shiftright("id", _ID_RANGE_BITS)).distinct().collect()

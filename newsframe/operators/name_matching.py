@@ -4,7 +4,6 @@ A join on "contains" would try every name on every text. Here the names form an
 automaton, whose cost per text does not depend on their number.
 """
 
-import math
 from collections import defaultdict
 
 import ahocorasick
@@ -15,13 +14,15 @@ from pyspark.sql.types import ArrayType
 
 from newsframe.functions.text import text_digest
 from newsframe.scale.joins import skew_join
-from newsframe.scale.settings import BROADCAST_BYTES
-from newsframe.scale.tiles import MOST_BLOCKS, meet_in_tiles
-from newsframe.schemas import BYTES, record
+from newsframe.scale.scratch import materialize
+from newsframe.scale.sizes import fits_broadcast
 
 # Memory that an automaton takes for one character of a name.
 _BYTES_PER_CHARACTER = 48
 
+# A name is joined on the longest of these n-grams that it has.
+_GRAM_WIDTHS = [0, 1, 3, 6]
+
 
 def match_names(
     rows: DataFrame, text: str, names: DataFrame, *, name: str, name_id: str, row_id: str
@@ -29,14 +30,12 @@ def match_names(
     """Add `matches`: the `name_id` of every name that is a substring of the text, ignoring case.
 
     Each id is listed once, in no particular order; a null text has none. Names that fit a
-    broadcast need no shuffle. More are cut into blocks of that size, which meet the texts in tiles.
+    broadcast need no shuffle. More are joined to the distinct texts on an n-gram.
     """
     names = names.select(F.col(name_id).alias("id"), F.lower(name).alias("name")).dropna()
-    characters = names.agg(F.sum(F.length("name") + 1)).first()[0] or 0
-    blocks = math.ceil(characters * _BYTES_PER_CHARACTER / BROADCAST_BYTES.get(rows.sparkSession))
-    if blocks <= 1:
+    if fits_broadcast(names, (F.length("name").cast("long") + 1) * _BYTES_PER_CHARACTER):
         return rows.withColumn("matches", _match_by_broadcast(F.lower(text), names))
-    return _match_in_blocks(rows, F.lower(text), row_id, names, min(blocks, MOST_BLOCKS))
+    return _match_by_join(rows, F.lower(text), row_id, names)
 
 
 def _match_by_broadcast(text: Column, names: DataFrame) -> Column:
@@ -50,27 +49,28 @@ def _match_by_broadcast(text: Column, names: DataFrame) -> Column:
     return names_in.asNondeterministic()(text)
 
 
-def _match_in_blocks(
-    rows: DataFrame, text: Column, row_id: str, names: DataFrame, blocks: int
-) -> DataFrame:
-    def compare(texts: pa.Table, some_names: pa.Table) -> pa.Table:
-        matches = _find(texts["text"], *_compile(some_names))
-        return pa.table({"text_key": texts["text_key"], "matches": matches})
-
+def _match_by_join(rows: DataFrame, text: Column, row_id: str, names: DataFrame) -> DataFrame:
+    """Join each name to the texts that hold its rarest n-gram, then look for the whole name."""
     texts = rows.select(text.alias("text")).dropna().distinct()
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    found = meet_in_tiles(
-        texts.withColumn("text_key", text_digest("text")).withColumn("block", every_block),
-        names.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")),
-        compare,
-        record(text_key=BYTES, matches=ArrayType(names.schema["id"].dataType)),
-        probe_id="text_key",
-        member_id="id",
+    texts = materialize(texts.withColumn("text_key", text_digest("text")))
+    width = F.array_max(F.filter(F.lit(_GRAM_WIDTHS), lambda n: n <= F.length("name")))
+    names = materialize(names.withColumn("width", width))
+
+    widths = F.lit([n for (n,) in names.select("width").distinct().collect()])
+    postings = texts.withColumn("width", F.explode(widths)).select("text_key", _grams("text"))
+    postings = materialize(postings)
+    offered = names.select("id", "name", _grams("name"))
+    anchors = materialize(
+        skew_join(offered, postings.groupBy("gram").count(), ["gram"], spread_by="id")
+        .groupBy("id", "name")
+        .agg(F.min_by("gram", F.zeroifnull("count")).alias("gram"))
     )
+    candidates = materialize(skew_join(postings, anchors, ["gram"], "text_key", "inner"))
     per_text = (
-        found.where(F.size("matches") > 0)
+        skew_join(candidates, texts, ["text_key"], "id", "inner")
+        .where(F.contains("text", "name"))
         .groupBy("text_key")
-        .agg(F.flatten(F.collect_list("matches")).alias("matches"))
+        .agg(F.collect_set("id").alias("matches"))
     )
     keyed = rows.withColumn("text_key", text_digest(text))
     return (
@@ -80,6 +80,12 @@ def _match_in_blocks(
     )
 
 
+def _grams(text: str) -> Column:
+    """A generator of the hash of each distinct run of `width` characters in a text."""
+    runs = F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d}))", "width"), 1)
+    return F.explode(F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))).alias("gram")
+
+
 def _compile(names: pa.Table) -> tuple[ahocorasick.Automaton | None, list[int], pa.Array]:
     """An automaton from name to row numbers, the row numbers of empty names, and the ids."""
     places = defaultdict(list)

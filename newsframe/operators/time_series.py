@@ -6,7 +6,7 @@ the calendar bounds every window here. A day without a row counts as 0.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsframe.functions.dates import WEEK, week_start
@@ -15,8 +15,8 @@ from newsframe.scale.scratch import materialize
 # Days from which an entity's usual level is taken.
 BASELINE_DAYS = 28
 
-# Days from which the weekly rhythm of all coverage is taken.
-RHYTHM_DAYS = 84
+# In a forecast, a week counts half as much as one that is this many weeks younger.
+HALF_LIFE_WEEKS = 4
 
 # A dozen weeks give a noisy rhythm, so only this share of it goes into a forecast.
 RHYTHM_WEIGHT = 0.7
@@ -66,39 +66,39 @@ def entity_mention_spikes(
     )
 
 
-def forecast_period(start: date, days: int = WEEK) -> Column:
-    """Whether `published_date` is among the days that a forecast from `start` looks at."""
-    first, last = start - timedelta(RHYTHM_DAYS), start + timedelta(days - 1)
-    return F.col("published_date").between(first, last)
-
-
 def forecast_entity_mentions(
     daily: DataFrame, watchlist: DataFrame, start: date, days: int = WEEK
 ) -> DataFrame:
-    """Forecast each entity's mentions for `days` from `start`, using earlier days only.
+    """Forecast each entity's mentions for `days` from `start`, from all earlier days and no others.
 
     Most entities are too rare to show a rhythm of their own. So the `forecast` is the entity's
-    `baseline`, its mean over four weeks, times a weekday factor learned from all entities together.
-    `actual` holds what has been observed for the day so far.
+    share of all mentions, times their recent daily total, times a weekday factor learned from all
+    entities together. Share and factor come from the whole history, weighted by age. `baseline` is
+    the entity's plain mean over four weeks, and `actual` what has been observed so far.
     """
     day, offset = F.col("published_date"), F.datediff("published_date", F.lit(start))
-    daily = materialize(daily.where(forecast_period(start, days)))
-    levels = (
-        daily.where(offset.between(-BASELINE_DAYS, -1))
-        .groupBy("entity_id")
-        .agg((F.sum("mentions") / BASELINE_DAYS).alias("baseline"))
-    )
+    daily = materialize(daily.where(offset < days))
+    weight = F.pow(0.5, F.floor((-1 - offset) / WEEK) / HALF_LIFE_WEEKS)
+    past = daily.where(offset < 0).withColumn("weight", weight)
+    recent = F.when(offset >= -BASELINE_DAYS, F.col("mentions"))
+    sums = [
+        F.sum(F.col("weight") * F.col("mentions")).alias("weighted"),
+        (F.sum(recent) / BASELINE_DAYS).alias("baseline"),
+    ]
+    all_weighted, daily_total = past.agg(*sums).fillna(0).first()
+    level = F.try_divide("weighted", F.lit(all_weighted)) * daily_total
+    levels = past.groupBy("entity_id").agg(*sums).withColumn("level", level)
     observed = daily.where(offset >= 0).select(
         "entity_id", day.alias("forecast_date"), F.col("mentions").alias("actual")
     )
-    factor = F.lit(_weekday_factors(daily.where(offset < 0)))[F.weekday("forecast_date")]
+    factor = F.lit(_weekday_factors(past))[F.weekday("forecast_date")]
     dates = F.lit([start + timedelta(ahead) for ahead in range(days)])
     return (
         watchlist.join(levels, "entity_id", "left")
         .withColumn("forecast_date", F.explode(dates))
         .join(observed, ["entity_id", "forecast_date"], "left")
-        .fillna(0, ["actual", "baseline"])
-        .withColumn("forecast", F.col("baseline") * factor)
+        .fillna(0, ["actual", "baseline", "level"])
+        .withColumn("forecast", F.col("level") * factor)
         .select("entity_id", "forecast_date", "actual", "baseline", "forecast")
     )
 
@@ -106,10 +106,10 @@ def forecast_entity_mentions(
 def _weekday_factors(daily: DataFrame) -> list[float]:
     """Each weekday's volume relative to the mean, from Monday. Medians ignore one-off events."""
     medians = dict(
-        daily.groupBy("published_date")
+        daily.groupBy("published_date", "weight")
         .agg(F.sum("mentions").alias("total"))
         .groupBy(F.weekday("published_date"))
-        .agg(F.median("total"))
+        .agg(F.percentile("total", 0.5, F.floor(F.col("weight") * 2**30) + 1))
         .collect()
     )
     if not medians:

@@ -1,4 +1,4 @@
-"""The tone of headlines about the tracked entities, judged by word lists."""
+"""The tone of headlines about the tracked entities, judged clause by clause with word lists."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,9 @@ from newsframe.functions.dates import week_start
 from newsframe.functions.entities import entities_in
 from newsframe.functions.text import tokens
 
+# A clause ends at a conjunction or at punctuation, but not at the mark inside a number like 4,85.
+CLAUSE_END = rf"[,.] |[;:!?—–|\n]| (?:-|{'|'.join(lexicons.CONJUNCTIONS)}) "
+
 
 def headline_tones(
     articles: DataFrame,
@@ -18,20 +21,32 @@ def headline_tones(
 ) -> DataFrame:
     """Each article once per `entity` in its title, with a `tone` of 1, 0 or -1.
 
-    Good and bad words count as they are. Words of movement count by the entity: a rising currency
-    is good news and rising inflation is bad. A negated word does not count. The whole title is
-    judged, so one that reports opposite moves of two figures comes out neutral.
+    Only the clauses that name the entity are judged; one that is just the name, as in "IHSG dan
+    rupiah menguat", shares the next. Good and bad words count as they are. Words of movement count
+    by the entity: a rising currency is good news and rising inflation is bad. A negation up to two
+    words before a word turns it round.
     """
-    negated = rf" (?:{'|'.join(lexicons.NEGATIONS)}) [^ ]+"
-    spaced = F.concat(F.lit(" "), F.array_join(tokens("title"), " "))
+    name, clauses = F.lower("entity"), F.col("clauses")
+
+    def is_about_entity(clause: Column, place: Column) -> Column:
+        return clause.contains(name) | F.trim(F.get(clauses, place - 1)).eqNullSafe(name)
+
     rise_is_good = F.when(F.col("entity").isin(*bad_when_rising), -1).otherwise(1)
-    mood = _count(lexicons.GOOD_WORDS) - _count(lexicons.BAD_WORDS)
-    movement = _count(lexicons.RISING_WORDS) - _count(lexicons.FALLING_WORDS)
+
+    def worth(word: Column, place: Column) -> Column:
+        before = F.array(*(F.get("words", place - back) for back in (1, 2)))
+        negated = F.arrays_overlap(before, F.lit(list(lexicons.NEGATIONS)))
+        mood = _either(word, lexicons.GOOD_WORDS, lexicons.BAD_WORDS)
+        movement = _either(word, lexicons.RISING_WORDS, lexicons.FALLING_WORDS)
+        return (mood + rise_is_good * movement) * F.when(negated, -1).otherwise(1)
+
+    total = F.reduce(F.transform("words", worth), F.lit(0), lambda so_far, one: so_far + one)
     return (
         articles.withColumn("entity", F.explode(entities_in("title", entities)))
-        .withColumn("words", F.split(F.regexp_replace(spaced, negated, ""), " "))
-        .withColumn("tone", F.signum(mood + rise_is_good * movement).cast("int"))
-        .drop("words")
+        .withColumn("clauses", F.split(F.lower("title"), CLAUSE_END))
+        .withColumn("words", tokens(F.array_join(F.filter(clauses, is_about_entity), " ")))
+        .withColumn("tone", F.signum(total).cast("int"))
+        .drop("clauses", "words")
     )
 
 
@@ -60,5 +75,5 @@ def entity_sentiment_trend(
     )
 
 
-def _count(words: Sequence[str]) -> Column:
-    return F.size(F.array_intersect("words", F.lit(list(words))))
+def _either(word: Column, positive: Sequence[str], negative: Sequence[str]) -> Column:
+    return word.isin(*positive).cast("int") - word.isin(*negative).cast("int")

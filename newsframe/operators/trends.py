@@ -114,11 +114,12 @@ def entity_trend(
     entities: Sequence[str] = TRACKED_ENTITIES,
     rising_above: int = RISING_ABOVE,
 ) -> DataFrame:
-    """Add `tracked`, `total` and `direction` to (`request_id`, `entity`, `days`, `requested_at`).
+    """Add figures to lookups of (`request_id`, `entity`, `days`, `requested_at`).
 
     `total` sums the entity's mentions from `days` before the request's UTC date onwards, with no
-    upper limit. `direction` is 1 or -1 as that exceeds `rising_above` or not. An untracked entity
-    gets 0 for both; its text is only ever compared as data.
+    upper limit, and `days_covered` counts the rows of the trends in that period. `direction` is 1
+    or -1 as the total exceeds `rising_above` or not. An entity that is not `tracked` gets 0 for all
+    three; its text is only ever compared as data.
     """
     counter = mention_column_of("entity")
     lookups = requests.withColumn("days", F.coalesce("days", F.lit(DEFAULT_DAYS))).withColumns(
@@ -135,7 +136,8 @@ def entity_trend(
     return (
         skew_join(lookups, totals, ["counter", "day"], spread_by="request_id")
         .withColumns({"tracked": tracked, "total": total, "direction": direction})
-        .select(*requests.columns, "tracked", "total", "direction")
+        .fillna({"days_covered": 0})
+        .select(*requests.columns, "tracked", "total", "days_covered", "direction")
     )
 
 
@@ -147,6 +149,14 @@ def trend_context(
     return entity_trend(requests, trends, entities).withColumn("summary", trend_text(*figures))
 
 
+def trend_answers(
+    requests: DataFrame, trends: DataFrame, entities: Sequence[str] = TRACKED_ENTITIES
+) -> DataFrame:
+    """`trend_context` for each distinct trend request, however often it was delivered."""
+    distinct = requests.select("request_id", "entity", "days", "requested_at").distinct()
+    return trend_context(distinct, trends, entities).drop("requested_at")
+
+
 def _totals_from(starts: DataFrame, trends: DataFrame, entities: Sequence[str]) -> DataFrame:
     """Mentions on and after each start day: a running sum over days, in place of a range join."""
     daily = (
@@ -163,7 +173,9 @@ def _totals_from(starts: DataFrame, trends: DataFrame, entities: Sequence[str])
         daily.unionByName(starts, allowMissingColumns=True)
         .groupBy("counter", "day")
         .agg(F.sum("mentions").alias("mentions"))
-        .select("counter", "day", F.sum("mentions").over(backwards).alias("total"))
+        .withColumn("total", F.sum("mentions").over(backwards))
+        .withColumn("days_covered", F.count("mentions").over(backwards))
+        .drop("mentions")
     )
 
 

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsframe.functions.dates import utc_day
 from newsframe.functions.text import or_empty
-from newsframe.jobs import collect, daily, ingest, warehouse
+from newsframe.jobs import collect, daily, indexing, ingest, warehouse
 from newsframe.jobs.trends import update_trends
 from newsframe.operators import cleaning, polls, revisions
 from newsframe.operators.trends import with_daily_figures
@@ -21,6 +21,8 @@ from newsframe.sources.database import Database, in_process_database
 from newsframe.sources.dataset import Dataset
 from newsframe.sources.feeds import parse_feeds
 from newsframe.sources.records import explode_records, land_records
+from newsframe.vectors.index import IndexSearcher, VectorIndex
+from newsframe.vectors.search import Search
 
 
 def collect_feed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,19 +143,8 @@ def daily_refresh(
     """
     work = Workspace(spark, data_dir)
     articles, collection = work.articles.snapshot(), work.collection.snapshot()
-    is_later = utc_day("fetched_at") >= second_run_from
-    for has_landed in (~is_later, is_later):
-        land_records(work.read("raw_articles").where(has_landed), work.location("raw"))
-        daily.daily_refresh(
-            spark,
-            raw_folder=work.location("raw"),
-            checkpoint=work.location("checkpoint"),
-            articles=articles.location,
-            trends=work.trends.location,
-            collection=collection.location,
-            encoder=work.encoder,
-            retry_delay=0,
-        )
+    for has_landed in _two_deliveries(second_run_from):
+        _scheduled_run(work, has_landed)
     new_urls = work.collection.appended_since(collection.version).select("url")
     embedded = skew_join(work.articles.read(), new_urls, ["url"], spread_by="id", how="inner")
     loaded = work.articles.appended_since(articles.version)
@@ -161,6 +152,29 @@ def daily_refresh(
     return with_daily_figures(trends, embedded, added_vectors=F.count("*"))
 
 
+def daily_refresh_then_search(
+    spark: SparkSession, data_dir: str, second_run_from: date = date(2024, 3, 1)
+) -> DataFrame:
+    """Each request's five hits in the approximate index after either `run` of `daily_refresh`.
+
+    `added_in` is the run that put the hit into the collection, or 0 if it was there before.
+    """
+    work = Workspace(spark, data_dir)
+    index, search = VectorIndex(spark, work.location("index")), Search("request_id", "query_text")
+    indexing.build_search_index(spark, work.collection.location, index.location)
+    hits, additions = [], []
+    for run, has_landed in enumerate(_two_deliveries(second_run_from), 1):
+        before = work.collection.snapshot().version
+        _scheduled_run(work, has_landed, index.location)
+        found = IndexSearcher(index, work.encoder).hits(work.read("search_requests"), search)
+        hits.append(found.select(F.lit(run).alias("run"), "request_id", "rank", "url", "cosine"))
+        added = work.collection.appended_since(before)
+        additions.append(added.select("url", F.lit(run).alias("added_in")))
+    hits, additions = (first.union(second) for first, second in (hits, additions))
+    marked = skew_join(hits, additions, ["url"], "request_id").fillna({"added_in": 0})
+    return marked.select(*hits.columns, "added_in")
+
+
 def refresh_warehouse_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
@@ -180,3 +194,23 @@ def refresh_warehouse_database(
     length = F.length(or_empty("title")) + F.length(or_empty("summary"))
     articles = warehouse.read_warehouse_table(database)
     return with_daily_figures(trends, articles, text_length=F.sum(length))
+
+
+def _two_deliveries(second_from: date) -> tuple[Column, Column]:
+    is_later = utc_day("fetched_at") >= second_from
+    return ~is_later, is_later
+
+
+def _scheduled_run(work: Workspace, has_landed: Column, search_index: str | None = None) -> None:
+    land_records(work.read("raw_articles").where(has_landed), work.location("raw"))
+    daily.daily_refresh(
+        work.spark,
+        raw_folder=work.location("raw"),
+        checkpoint=work.location("checkpoint"),
+        articles=work.articles.location,
+        trends=work.trends.location,
+        collection=work.collection.location,
+        encoder=work.encoder,
+        search_index=search_index,
+        retry_delay=0,
+    )

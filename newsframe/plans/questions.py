@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsframe.functions.wording import CONTEXT_FIRST_PROMPT, QUESTION_FIRST_PROMPT
-from newsframe.jobs import answers
+from newsframe.jobs import answers, cold_start
 from newsframe.plans.workspace import Workspace
 from newsframe.questions import contexts, intents
 from newsframe.questions.generation import Generator, dry_run_generator
@@ -94,6 +94,15 @@ def answer_questions_from_index(spark: SparkSession, data_dir: str) -> DataFrame
     return answered.select("question_id", "intent", "context", "answer", "context_length")
 
 
+def feeds_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`answer_questions` from stores that are filled from landed feeds, replies and files."""
+    work = Workspace(spark, data_dir)
+    tables = map(work.read, ("feed_payloads", "api_responses", "article_files", "questions"))
+    stores = {name: work.location(name) for name in ("articles", "trends", "collection", "rejects")}
+    answered = cold_start.feeds_to_answers(*tables, **stores, encoder=work.encoder).rows
+    return answered.select("question_id", "intent", "context", "answer", "context_length")
+
+
 def build_prompts(
     spark: SparkSession, data_dir: str, template: str = QUESTION_FIRST_PROMPT
 ) -> DataFrame:

@@ -21,7 +21,7 @@ def stream_ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     before = work.articles.snapshot()
     articles.stream_ingest_articles(
-        work.stream("raw_articles", at_once=True), before.location, work.location("checkpoint")
+        spark, work.path("raw_articles"), before.location, work.location("checkpoint")
     ).awaitTermination()
     added = work.articles.appended_since(before.version)
     return added.select("url", "seq", "source", "title", "summary", "published_date", "language")
@@ -62,16 +62,16 @@ def stream_stale_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     mentions.stream_stale_answers(
         work.stream("questions"), work.stream("raw_articles"), freshness, ledger, checkpoint
     ).awaitTermination()
-    return mentions.freshness_table(spark, freshness).read().drop("asked_at")
+    return mentions.freshness_table(spark, freshness).read().drop("asked_at", "slot")
 
 
 def stream_index_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that streaming the stored articles adds to the collection."""
     work = Workspace(spark, data_dir)
     before = work.collection.snapshot()
-    arriving = work.stream("fact_articles", at_once=True)
+    arriving, checkpoint = work.path("fact_articles"), work.location("checkpoint")
     search.stream_index_articles(
-        arriving, before.location, work.encoder, work.location("checkpoint")
+        spark, arriving, before.location, work.encoder, checkpoint
     ).awaitTermination()
     return work.collection.appended_since(before.version)
 

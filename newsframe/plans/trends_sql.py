@@ -1,6 +1,7 @@
 """What the queries of `trends` return, in DuckDB SQL."""
 
 from newsframe import lexicons
+from newsframe.operators.tone import CLAUSE_END
 from newsframe.plans.shared_sql import (
     ENTITIES,
     cleaned,
@@ -50,6 +51,15 @@ FROM ({RANK_ENTITIES}) WHERE rank = 1
 
 ANSWER_TREND_REQUESTS = trend_answers("SELECT DISTINCT * FROM trend_requests")
 
+ANSWER_TRENDS_FROM_DATABASE = f"""
+SELECT request_id, entity, days, tracked, total,
+    (SELECT count(DISTINCT published_date) FROM fact_articles
+     WHERE tracked AND {utc_day("requested_at")} - published_date <= days) AS days_covered,
+    direction, summary
+FROM ({ANSWER_TREND_REQUESTS})
+JOIN (SELECT DISTINCT request_id, requested_at FROM trend_requests) USING (request_id)
+"""
+
 SOURCE_ENTITY_SHARE = f"""
 SELECT *, mentions / articles AS focus,
     mentions / nullif(sum(mentions) OVER (PARTITION BY entity), 0) AS voice,
@@ -65,17 +75,20 @@ ENTITY_SENTIMENT_TREND = f"""
 WITH titles AS (
     SELECT title, date_trunc('week', published_date)::DATE AS week_start,
         unnest({list(lexicons.TRACKED_ENTITIES)}) AS entity,
-        string_split(regexp_replace(' ' || array_to_string({tokens("title")}, ' '),
-            ' ({"|".join(lexicons.NEGATIONS)}) [^ ]+', '', 'g'), ' ') AS words
+        string_split_regex(lower(title), '{CLAUSE_END}') AS clauses
     FROM fact_articles WHERE published_date IS NOT NULL
-), judged AS (
-    SELECT entity, week_start, sign(
-        len(list_intersect(words, {list(lexicons.GOOD_WORDS)}))
-        - len(list_intersect(words, {list(lexicons.BAD_WORDS)}))
-        + if(entity IN {lexicons.BAD_WHEN_RISING}, -1, 1) * (
-            len(list_intersect(words, {list(lexicons.RISING_WORDS)}))
-            - len(list_intersect(words, {list(lexicons.FALLING_WORDS)})))) AS verdict
+), about AS (
+    SELECT entity, week_start, array_to_string(list_filter(clauses, lambda clause, i:
+        contains(clause, lower(entity)) OR trim(clauses[i - 1], ' ') = lower(entity)), ' ') AS said
     FROM titles WHERE contains(lower(title), lower(entity))
+), judged AS (
+    SELECT entity, week_start, sign(coalesce(list_sum(list_transform(words, lambda word, i:
+        ((word IN {lexicons.GOOD_WORDS})::INT - (word IN {lexicons.BAD_WORDS})::INT
+            + if(entity IN {lexicons.BAD_WHEN_RISING}, -1, 1)
+            * ((word IN {lexicons.RISING_WORDS})::INT - (word IN {lexicons.FALLING_WORDS})::INT))
+        * if(list_has_any(words[greatest(i - 2, 1):i], {list(lexicons.NEGATIONS)}), -1, 1))), 0))
+        AS verdict
+    FROM (SELECT *, {tokens("said")} AS words FROM about)
 ), weekly AS (
     SELECT entity, week_start, count(*) AS articles, count(*) FILTER (verdict > 0) AS positive,
         count(*) FILTER (verdict < 0) AS negative, (positive - negative) / articles AS tone

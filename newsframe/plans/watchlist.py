@@ -44,7 +44,7 @@ def forecast_entity_mentions(
 ) -> DataFrame:
     """Each watched entity's expected and actual mentions in the week from `start`."""
     articles, watched = _articles_and_watchlist(spark, data_dir)
-    daily = watchlist.daily_mentions(articles.where(time_series.forecast_period(start)), watched)
+    daily = watchlist.daily_mentions(articles, watched)
     return time_series.forecast_entity_mentions(daily, watched, start)
 
 

@@ -45,13 +45,23 @@ class SharedPath:
         finally:
             stream.close()
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def create(self, text: str = "") -> None:
-        """Write a new file. An existing one is an error and stays as it is."""
-        stream = self._system.create(self._path, False)
+        """Write a file that appears whole or not at all. An existing one stays as it is."""
+        if not text:
+            self._system.createNewFile(self._path)
+            return
+        draft = self._path.suffix(f".{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        if self.exists() or not self._system.rename(draft, self._path):
+            self._system.delete(draft, False)
 
     def _java(self, name: str) -> JavaClass:
         return getattr(self._spark._jvm, name)

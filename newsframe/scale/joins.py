@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsframe.functions.text import quoted
 from newsframe.scale.scratch import materialize
-from newsframe.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
+from newsframe.scale.settings import HOT_KEY_ROWS, task_count
 from newsframe.scale.sizes import is_broadcast_by_spark, source_bytes
 
 # A key outside the thousand most frequent holds at most a thousandth of the rows.
@@ -22,10 +21,6 @@ _SAMPLED_PER_HOT_KEY = 100
 # Input of at most this many bytes per row of a hot key is too small to be worth checking for one.
 _BYTES_PER_STORED_ROW = 64
 
-# Memory that one word of a Bloom filter takes in a broadcast, and the values it can usefully hold.
-_BYTES_PER_WORD = 32
-_VALUES_PER_WORD = 16
-
 
 def same_key(key: Sequence[str], left: str, right: str) -> Column:
     """Whether the tables aliased `left` and `right` agree on the key, null matching null."""
@@ -59,29 +54,6 @@ def skew_join(
     return salted.join(copied, [*on, "salt"], how).drop("salt")
 
 
-def narrow_to(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Drop, without a shuffle, stored rows that cannot share a `column` value with the batch.
-
-    The batch's range of values is pushed down to the scan. A Bloom filter of the values then
-    removes most other rows. The broadcast limit fixes its size; a batch that would flood it goes
-    without.
-    """
-    value = F.col(column)
-    count, low, high = batch.agg(F.count("*"), F.min(value), F.max(value)).first()
-    stored = stored.where(value.between(low, high) | value.isNull())
-    words = max(BROADCAST_BYTES.get(batch.sparkSession) // _BYTES_PER_WORD, 1)
-    if count > words * _VALUES_PER_WORD:
-        return stored
-
-    # A value's hash picks one 64-bit word of the filter and three bits in it.
-    digest = f"xxhash64({quoted(column)})"
-    word = F.expr(f"pmod({digest} >> 18, {words})")
-    bits = F.expr(" | ".join(f"(1L << int(({digest} >> {at}) & 63))" for at in (0, 6, 12)))
-    bloom = batch.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
-    maybe_in_batch = (word == F.col("word")) & (bits.bitwiseAND(F.col("set_bits")) == bits)
-    return stored.join(F.broadcast(bloom), maybe_in_batch, "left_semi")
-
-
 def pick_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], last: bool = False
 ) -> DataFrame:
@@ -109,6 +81,20 @@ def in_segments(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(in_ranges.withColumn("segment", F.spark_partition_id()))
 
 
+def running_total(rows: DataFrame, order: Sequence[str], amount: Column) -> DataFrame:
+    """Add `total`: the sum of `amount` up to each row, by an `order` in which no two rows tie."""
+    segments = in_segments(rows, order)
+    # This window has one row per partition.
+    earlier = F.sum("own").over(Window.orderBy("segment")) - F.col("own")
+    carry = segments.groupBy("segment").agg(F.sum(amount).alias("own"))
+    within = F.sum(amount).over(Window.partitionBy("segment").orderBy(*order))
+    return (
+        segments.join(F.broadcast(carry.select("segment", earlier.alias("earlier"))), "segment")
+        .withColumn("total", F.col("earlier") + within)
+        .drop("segment", "earlier")
+    )
+
+
 def fold_into(
     stored: DataFrame, partial: DataFrame, key: Sequence[str], totals: Sequence[Column]
 ) -> DataFrame:

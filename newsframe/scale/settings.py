@@ -31,6 +31,9 @@ HOT_KEY_ROWS = Setting("spark.newsframe.hotKeyRows", 50_000)
 # A stream takes in at most this much per batch, so that a long backlog is committed in steps.
 BATCH_BYTES = Setting("spark.newsframe.batchBytes", 256 * 2**30)
 
+# A store is partitioned for lookups into buckets of about this size.
+BUCKET_BYTES = Setting("spark.newsframe.bucketBytes", 64 * 2**20)
+
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that keeps the cluster busy."""

@@ -1,6 +1,5 @@
 """Bring two tables together block by block, in pieces that fit a task."""
 
-import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -9,16 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsframe.scale.joins import skew_join
+from newsframe.scale.scratch import materialize
 from newsframe.scale.settings import TILE_ROWS
 
-# Block numbers lie below this, which bounds the table of block sizes that is broadcast.
-MOST_BLOCKS = 2**18
-
 # The longest list of blocks that is put into a filter.
 _MOST_LISTED_BLOCKS = 4096
 
-_GRID = pa.schema([("block", pa.int32()), ("slices", pa.int32()), ("shards", pa.int32())])
-
 
 def meet_in_tiles(
     probes: DataFrame,
@@ -38,42 +34,33 @@ def meet_in_tiles(
     every probe still meets every member of its block exactly once. A probe that gives much output
     can count as several through `probe_weight`. With `first_shard_only`, a probe meets one tile.
     """
-    spark = probes.sparkSession
-    tile_rows = TILE_ROWS.get(spark)
+    tile_rows = TILE_ROWS.get(probes.sparkSession)
     weight = F.lit(1) if probe_weight is None else probe_weight
-    sizes = (
+    grid = materialize(
         probes.select("block", weight.alias("probes"), F.lit(0).alias("members"))
         .union(members.select("block", F.lit(0), F.lit(1)))
         .groupBy("block")
-        .agg(F.sum("probes").alias("probes"), F.sum("members").alias("members"))
-        .collect()
-    )
-    cuts = [
-        {
-            "block": block,
-            "slices": math.ceil(probing / tile_rows),
-            "shards": max(math.ceil(held / tile_rows), 1),
-        }
-        for block, probing, held in sizes
-        if probing
-    ]
-    if len(cuts) < len(sizes):
-        members = only_blocks(members, "block", [cut["block"] for cut in cuts])
-
-    if any(max(cut["slices"], cut["shards"]) > 1 for cut in cuts):
-        grid = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(cuts, _GRID)))
-        shards_met = F.lit(1) if first_shard_only else F.col("shards")
-        probes = (
-            probes.join(grid, "block")
-            .withColumn("slice", _one_of(F.col("slices"), probe_id))
-            .withColumn("shard", _each_of(shards_met))
-        )
-        members = (
-            members.join(grid, "block")
-            .withColumn("shard", _one_of(F.col("shards"), member_id))
-            .where(F.col("shard") < shards_met)
-            .withColumn("slice", _each_of(F.col("slices")))
+        .agg(
+            F.ceil(F.sum("probes") / tile_rows).alias("slices"),
+            F.greatest(F.ceil(F.sum("members") / tile_rows), F.lit(1)).alias("shards"),
         )
+        .where(F.col("slices") > 0)
+    )
+    probed = [block for (block,) in grid.select("block").take(_MOST_LISTED_BLOCKS + 1)]
+    members = only_blocks(members, "block", probed)
+
+    shards_met = F.lit(1).cast("long") if first_shard_only else F.col("shards")
+    probes = (
+        skew_join(probes, grid, ["block"], probe_id, "inner")
+        .withColumn("slice", _one_of(F.col("slices"), probe_id))
+        .withColumn("shard", _each_of(shards_met))
+    )
+    members = (
+        skew_join(members, grid, ["block"], member_id, "inner")
+        .withColumn("shard", _one_of(F.col("shards"), member_id))
+        .where(F.col("shard") < shards_met)
+        .withColumn("slice", _each_of(F.col("slices")))
+    )
     nothing = to_arrow_schema(schema).empty_table()
 
     def compare_tile(some_probes: pa.Table, some_members: pa.Table) -> pa.Table:
@@ -90,7 +77,7 @@ def only_blocks(rows: DataFrame, column: str, blocks: Sequence[int]) -> DataFram
 
 
 def _one_of(parts: Column, row_id: str) -> Column:
-    return F.pmod(F.xxhash64("block", row_id), parts).cast("int")
+    return F.pmod(F.xxhash64("block", row_id), parts)
 
 
 def _each_of(parts: Column) -> Column:
@@ -100,5 +87,4 @@ def _each_of(parts: Column) -> Column:
 def _by_tile(rows: DataFrame) -> GroupedData:
     # Fresh aliases keep the two sides apart when both come from one table.
     columns = [F.col(name).alias(name) for name in rows.columns if name not in ("slices", "shards")]
-    tile = [name for name in ("block", "slice", "shard") if name in rows.columns]
-    return rows.select(columns).groupBy(tile)
+    return rows.select(columns).groupBy("block", "slice", "shard")

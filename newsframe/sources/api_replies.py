@@ -16,16 +16,27 @@ DEFAULT_SOURCE = "gdelt"
 REPLY_SCHEMA = record(articles=ArrayType(TEXT))
 MEMBER_SCHEMA = record(url=TEXT, title=TEXT, seendate=TEXT, domain=TEXT)
 
+# Read as text, a string that holds JSON looks just like an object. So in a body that may have one,
+# every string that is an element of an array gets a first character that no JSON starts with.
+_MAYBE_QUOTED_JSON = r'[\[,]\s*+"[\s\\{\[\x{FEFF}]'
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_ELEMENT = (
+    rf'(?s)\G((?:[^":]++|:\s*+(?:"{_REST_OF_STRING})?+|"{_REST_OF_STRING}(?=\s*+:))*+")'
+    rf"({_REST_OF_STRING})"
+)
+
 
 def parse_api_replies(replies: DataFrame) -> DataFrame:
     """Replace each reply's `body` by `records` and `problem`.
 
-    Members without a title are left out. A reply without `articles` is the service's way to say
-    that it found nothing: it has no records and no problem.
+    Members that are not objects or have no title are left out. A reply without `articles` is the
+    service's way to say that it found nothing: it has no records and no problem.
     """
+    body = F.col("body")
+    marked = F.when(body.rlike(_MAYBE_QUOTED_JSON), F.regexp_replace(body, _NEXT_ELEMENT, "$1?$2"))
     members = F.transform("content.articles", lambda text: F.from_json(text, MEMBER_SCHEMA))
     return (
-        parse_json_bodies(replies, REPLY_SCHEMA)
+        parse_json_bodies(replies.withColumn("body", marked.otherwise(body)), REPLY_SCHEMA)
         .withColumn("records", F.transform(members, _member_record))
         .drop("content")
     )

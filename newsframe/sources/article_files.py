@@ -1,15 +1,11 @@
 """JSON files of articles to raw article records."""
 
-import uuid
-from collections.abc import Iterator
-from pathlib import Path
-
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from newsframe.scale.filesystem import SharedPath
+from newsframe.scale.scratch import materialize
 from newsframe.scale.settings import task_count
 from newsframe.schemas import ARTICLE_FIELDS, RAW_ARTICLES, TEXT, record
 from newsframe.sources.strict_json import parse_json_bodies
@@ -36,16 +32,17 @@ def parse_article_files(files: DataFrame) -> DataFrame:
 def read_articles_json(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file at or below `folder`: its `path`, `file_id`, `records` and `problem`.
 
-    `file_id` is null unless the file or its folder is named `file_id=<number>`. Spark passes over
-    files of zero bytes, so they give no row.
+    `file_id` is null unless the file or its folder is named `file_id=<number>`. Each file is opened
+    once. One of zero bytes, which Spark lists but does not read, has the problem `empty`.
     """
-    path = F.col("_metadata.file_path")
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        path.alias("path"),
-        F.regexp_extract(path, _FILE_ID, 1).try_cast("long").alias("file_id"),
-        F.col("value").alias("body"),
-    )
-    return parse_article_files(files)
+    listed = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    bodies = listed.select(_plain("_metadata.file_path"), F.col("value").alias("body"))
+    files = materialize(parse_article_files(bodies))
+    if files.count() < len(paths := listed.inputFiles()):
+        named = spark.createDataFrame(pa.table({"path": paths})).select(_plain("path"))
+        unread = named.join(files, "path", "left_anti").withColumn("problem", F.lit("empty"))
+        files = files.unionByName(unread, allowMissingColumns=True)
+    return files.withColumn("file_id", F.regexp_extract("path", _FILE_ID, 1).try_cast("long"))
 
 
 def read_articles_json_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,27 +54,15 @@ def read_articles_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_article_files(files: DataFrame, folder: str) -> None:
-    """Unpack an archive table of (`file_id`, `body`) into a new folder, one file per body."""
-    spark = files.sparkSession
-    target = SharedPath(spark, folder)
-    if target.exists():
-        raise FileExistsError(folder)
-    bodies = files.select("file_id", "body")
-    if not str(target).startswith("file:"):
-        bodies.repartition(task_count(spark), "file_id").write.partitionBy("file_id").text(folder)
-        return
-
-    # Spark's writer spends a folder and several renames on each file. On a mounted file system
-    # tasks can write them directly; one that runs twice puts the same files in place again.
-    mount = Path(str(target).removeprefix("file:"))
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = mount / f"_{uuid.uuid4().hex}"
-        for batch in batches:
-            for file in batch.to_pylist():
-                unfinished.write_bytes(f"{file['body'] or ''}\n".encode())
-                unfinished.rename(mount / f"file_id={file['file_id']}.json")
-            yield batch.select(["file_id"])
-
-    mount.mkdir(parents=True)
-    bodies.mapInArrow(write_files, "file_id long").count()
+    """Unpack an archive table of (`file_id`, `body`) into a new folder, one file per body.
+
+    Spark's own writer does it, so any file system will do and a lost task leaves nothing behind.
+    It ends each file with a line feed, which JSON ignores.
+    """
+    bodies = files.select("file_id", "body").repartition(task_count(files.sparkSession), "file_id")
+    bodies.write.partitionBy("file_id").text(folder)
+
+
+def _plain(path: str) -> Column:
+    """A path without the empty authority that some listings have, as in `file:///a`."""
+    return F.regexp_replace(path, "^([^/]+)///", "$1/").alias("path")

@@ -11,6 +11,9 @@ from newsframe.sources.article_files import parse_article_files
 from newsframe.sources.feeds import parse_feeds
 from newsframe.sources.records import explode_records
 
+# Of bodies fetched at the same instant, those of the earlier origin come first.
+ORIGINS = ["feed", "api", "file"]
+
 
 def from_origin(parsed: DataFrame, origin: str, id_column: str) -> DataFrame:
     """Parsed bodies of any source in one shape, marked with `origin` and `origin_id`."""
@@ -29,20 +32,22 @@ def parse_live_sources(payloads: DataFrame, replies: DataFrame) -> DataFrame:
     return feeds.unionByName(from_origin(parse_api_replies(replies), "api", "response_id"))
 
 
-def combine_sources(payloads: DataFrame, replies: DataFrame, files: DataFrame) -> DataFrame:
-    """Each fetch day's live records, repeats kept, or its files' records if it has none.
+def parse_all_sources(payloads: DataFrame, replies: DataFrame, files: DataFrame) -> DataFrame:
+    """The parsed live bodies, and the files (`file`) of the fetch days without a live record.
 
-    Live bodies are parsed once, and files only on the days that need them.
+    Each body is parsed once, and files only on the days that need them.
     """
-    live = materialize(_dated_records(parse_live_sources(payloads, replies)))
+    live = materialize(parse_live_sources(payloads, replies))
+    fruitful = live.where(F.exists("records.language", F.isnotnull))
     # One row per day, so the calendar bounds this broadcast.
-    live_days = F.broadcast(live.select("run_date").distinct())
+    live_days = F.broadcast(fruitful.select(utc_day("fetched_at").alias("run_date")).distinct())
     needed = files.join(live_days, utc_day("fetched_at") == F.col("run_date"), "left_anti")
-    fallback = from_origin(parse_article_files(needed), "file", "file_id")
-    return live.unionByName(_dated_records(fallback))
+    return live.union(materialize(from_origin(parse_article_files(needed), "file", "file_id")))
 
 
-def _dated_records(parsed: DataFrame) -> DataFrame:
+def combine_sources(payloads: DataFrame, replies: DataFrame, files: DataFrame) -> DataFrame:
+    """Each fetch day's live records, repeats kept, or its files' records if it has none."""
+    parsed = parse_all_sources(payloads, replies, files)
     dated = parsed.withColumn("run_date", utc_day("fetched_at"))
     records = explode_records(dated, "origin", "origin_id", "run_date")
     return records.select("origin", "origin_id", "position", "run_date", *ARTICLE_FIELDS)

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from newsframe.functions.text import or_empty
 from newsframe.scale.sizes import spread_costly_rows
 from newsframe.schemas import TEXT, record
+from newsframe.sources.rare_feeds import ENTRY_FIELDS, second_look
 from newsframe.sources.records import DEFAULT_LANGUAGE, article_record, is_blank
 
 # Entries that are taken from one poll of a feed.
@@ -22,7 +23,7 @@ ATOM_SCHEMA = record(entry=ArrayType(_ATOM_ENTRY), _malformed=TEXT)
 
 _XML_OPTIONS = {"columnNameOfCorruptRecord": "_malformed", "ignoreSurroundingSpaces": "false"}
 
-# `from_xml` accepts any root and stops at its end tag, so both ends of a body are checked here.
+# `from_xml` accepts any root and stops at its end tag, so it is trusted only with such bodies.
 _FILLER = r"\s++|(?><!--.*?-->)|(?><\?.*?\?>)"
 _DOCTYPE = r"(?><!DOCTYPE[^\[>]*+(?:\[.*?\]\s*+)?>)"
 _PROLOG = rf"(?s)\A\x{{FEFF}}?(?:{_FILLER}|{_DOCTYPE})*+"
@@ -43,6 +44,9 @@ def parse_feeds(payloads: DataFrame, limit: int = ENTRIES_PER_POLL) -> DataFrame
     `records` are the first `limit` entries in document order, trimmed, with '' for missing fields
     and the payload's `source`; `lost_entries` counts the others. A body that is empty, malformed
     or not a feed has that `problem` and no records, even if it begins with whole entries.
+
+    Spark parses the bulk. It refuses a few well-formed feeds, such as those that declare entities,
+    so whatever it refuses gets a `second_look` by a complete XML parser, whose word is final.
     """
     body, root = F.col("body"), F.col("root")
     parsed = (
@@ -51,23 +55,20 @@ def parse_feeds(payloads: DataFrame, limit: int = ENTRIES_PER_POLL) -> DataFrame
         .withColumn("rss", _parse_root("rss", RSS_SCHEMA))
         .withColumn("atom", _parse_root("feed", ATOM_SCHEMA))
     )
-    malformed = F.coalesce("rss._malformed", "atom._malformed").isNotNull()
-    problem = (
-        F.when(is_blank(body), "empty")
-        .when(~root.isin("rss", "feed"), "not_a_feed")
-        .when(malformed | ~body.rlike(_ONE_FEED), "malformed")
-    )
+    accepted = F.coalesce("rss._malformed", "atom._malformed").isNull() & body.rlike(_ONE_FEED)
+    judged = parsed.withColumn("verdict", second_look(F.when(~accepted & ~is_blank(body), body)))
     entries = F.coalesce(
+        F.transform("verdict.entries", lambda e: _feed_record(**{f: e[f] for f in ENTRY_FIELDS})),
         F.transform(F.flatten(F.array_compact("rss.channel.item")), _rss_record),
         F.transform("atom.entry", _atom_record),
     )
     sound = F.coalesce(F.when(F.col("problem").isNull(), entries), F.array())
     return (
-        parsed.withColumn("problem", problem)
+        judged.withColumn("problem", F.coalesce(F.when(is_blank(body), "empty"), "verdict.problem"))
         .withColumn("entries", sound)
         .withColumn("records", F.slice("entries", 1, limit))
         .withColumn("lost_entries", F.greatest(F.size("entries") - limit, F.lit(0)))
-        .drop("body", "root", "rss", "atom", "entries")
+        .drop("body", "root", "rss", "atom", "verdict", "entries")
     )
 
 
@@ -78,27 +79,23 @@ def _parse_root(name: str, schema: StructType) -> Column:
 
 def _rss_record(item: Column) -> Column:
     return _feed_record(
-        title=item["title"],
-        url=item["link"],
-        summary=item["description"],
-        published_at=item["pubDate"],
+        title=F.get(item["title"], 0),
+        url=F.get(item["link"], 0),
+        summary=F.get(item["description"], 0),
+        published_at=F.get(item["pubDate"], 0),
     )
 
 
 def _atom_record(entry: Column) -> Column:
     pages = F.filter(entry["link"], lambda to: to["_rel"].isNull() | (to["_rel"] == "alternate"))
     return _feed_record(
-        title=entry["title"],
-        url=pages["_href"],
-        summary=entry["summary"],
-        published_at=entry["published"],
+        title=F.get(entry["title"], 0),
+        url=F.get(pages["_href"], 0),
+        summary=F.get(entry["summary"], 0),
+        published_at=F.get(entry["published"], 0),
     )
 
 
-def _feed_record(**repeats: Column) -> Column:
-    """A record from the first value of each field."""
-    fields = {
-        name: F.btrim(or_empty(F.get(values, 0)), F.lit(" \t\r\n"))
-        for name, values in repeats.items()
-    }
+def _feed_record(**written: Column) -> Column:
+    fields = {name: F.btrim(or_empty(text), F.lit(" \t\r\n")) for name, text in written.items()}
     return article_record(source=F.col("source"), language=F.lit(DEFAULT_LANGUAGE), **fields)

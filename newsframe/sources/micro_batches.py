@@ -40,4 +40,5 @@ def first_deliveries(batch: DataFrame, ledger: Table, label: str) -> DataFrame:
     A replayed batch gets the same rows again, although the ledger has them by then.
     """
     rows = batch.select(ledger.schema.names).distinct()
-    return ledger.append(rows.join(ledger.read_for(batch, "seq"), "seq", "left_anti"), label)
+    known = ledger.prepare_lookups().read_for(batch)
+    return ledger.append(rows.join(known, "seq", "left_anti"), label)

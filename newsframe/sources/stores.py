@@ -17,7 +17,7 @@ def article_table(spark: SparkSession, location: str) -> Table:
     Files are sorted by date and source, so that filters on them skip data.
     """
     schema = StructType([*FACT_ARTICLES, *record(seq=LONG)])
-    return Table(spark, location, schema, key=("id",), sort_by=("published_date", "source"))
+    return Table(spark, location, schema, ("id",), ("published_date", "source"), lookup="url")
 
 
 def trends_schema(entities: Sequence[str] = TRACKED_ENTITIES) -> StructType:
@@ -35,4 +35,4 @@ def trends_table(
 
 def vector_collection(spark: SparkSession, location: str) -> Table:
     """The embedded articles: one row per url, with its passage and metadata."""
-    return Table(spark, location, ARTICLE_VECTORS, key=("url",))
+    return Table(spark, location, ARTICLE_VECTORS, ("url",), ("published_date",), lookup="url")

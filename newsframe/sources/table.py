@@ -1,59 +1,40 @@
-"""Parquet tables whose writes either count whole or not at all.
+"""Folders of Parquet writes that a job can add to, and safely add to again after a stop.
 
-Each write goes to a folder of its own and counts once an empty marker file names it::
-
-    <location>/data/write=00000002-5f1c09ab/part-*.parquet
-    <location>/commits/00000002-5f1c09ab.append.<label>
-
-A job that stops half way leaves a folder without a marker, which no reader sees. A write whose
-label is already there is skipped, which makes replays harmless. Nothing is ever overwritten or
-deleted, so a job may read the table that it changes. A table has one writer at a time.
+Each write goes to a folder of its own and counts once the `CommitLog` names it. A job that stops
+half way leaves a folder that no reader sees. A write whose label is already there is skipped, which
+makes replays harmless. Nothing is ever overwritten or deleted, so a job may read the table that it
+changes. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import uuid
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsframe.functions.text import quoted
 from newsframe.scale.filesystem import SharedPath
-from newsframe.scale.joins import narrow_to, same_key
-from newsframe.scale.settings import BROADCAST_BYTES
-from newsframe.scale.sizes import source_bytes
+from newsframe.scale.joins import same_key
+from newsframe.scale.settings import BUCKET_BYTES
 from newsframe.schemas import TEXT, record
+from newsframe.sources.commits import Commit, CommitLog, live_commits
 from newsframe.sources.dataset import conform, no_rows
 
-# Every merge makes reading a little dearer, so after this many the table is compacted.
-MOST_MERGES = 50
-
-# A table this many times the broadcast limit is worth narrowing before it is shuffled.
-_LARGE_TABLE_FACTOR = 16
-
-
-class Commit(NamedTuple):
-    """One finished write: `adopt`, `replace`, `compact`, `append` or `merge`."""
-
-    write: str
-    kind: str
-    label: str
-
-    @property
-    def version(self) -> int:
-        return int(self.write.partition("-")[0])
+# Fewer writes than this are not worth compacting.
+FEWEST_TO_COMPACT = 8
 
 
 @dataclasses.dataclass(frozen=True)
 class Table:
     """A table at `location`. `merge` matches rows by `key`; files are sorted by `sort_by`.
 
-    A missing table reads as empty. Plain Parquet files at `location` can be read as they are; to
-    change them, `adopt` them into a table at a new location.
+    Compaction partitions the rows by the hash of their `lookup` column, for `read_for`. A missing
+    table reads as empty. Plain Parquet files at `location` can be read as they are; to change
+    them, `adopt` them into a table at a new location.
     """
 
     spark: SparkSession
@@ -61,8 +42,13 @@ class Table:
     schema: StructType
     key: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    lookup: str | None = None
     version: int | None = None
 
+    def commits(self) -> list[Commit]:
+        """The finished writes, oldest first."""
+        return CommitLog(self.spark, self.location).read()[: self.version]
+
     def snapshot(self) -> Table:
         """The table as it is now, for reading several times while another job writes to it."""
         return dataclasses.replace(self, version=len(self.commits()))
@@ -73,51 +59,35 @@ class Table:
 
     def read_with_actions(self) -> DataFrame:
         """The rows, each with the `action` of the latest write if that was a merge, else `kept`."""
-        live = self._live_commits()
-        merges = [commit for commit in live if commit.kind == "merge"]
-        if not merges:
-            rows = self._scan(self._live_paths(live), self.schema)
-            return rows.withColumn("action", F.lit("kept"))
-
-        latest_action = F.when(F.col("write") == live[-1].write, F.col("action"))
-        edits = (
-            self._scan_by_write(merges)
-            .where(F.col("action").isin("updated", "deleted"))
-            .groupBy(*self.key)
-            .agg(F.max("write").alias("edited_in"))
-        )
-        outdated = same_key(self.key, "row", "edit") & (F.col("write") < F.col("edited_in"))
-        return (
-            self._scan_by_write(live)
-            .where(~F.col("action").eqNullSafe("deleted"))
-            .alias("row")
-            .join(edits.alias("edit"), outdated, "left_anti")
-            .withColumn("action", F.coalesce(latest_action, F.lit("kept")))
-            .drop("write")
-        )
-
-    def read_for(self, batch: DataFrame, column: str) -> DataFrame:
-        """At least the rows that share a value of `column` with the batch.
-
-        Joining a small batch to this, not to `read()`, spares the shuffle of a large table.
-        """
-        rows = self.read()
-        if source_bytes(rows) <= _LARGE_TABLE_FACTOR * BROADCAST_BYTES.get(self.spark):
-            return rows
-        return narrow_to(rows, batch, column)
+        return self._rows(live_commits(self.commits()))
+
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """At least the rows that share a `lookup` value with the batch, from its buckets."""
+        return self._rows(live_commits(self.commits()), batch).drop("action")
 
     def appended_since(self, version: int) -> DataFrame | None:
-        """The rows added after `version`; None if those were compacted, or other rows changed."""
+        """The rows added after `version`; None if other rows changed, or those writes are gone."""
         later = [commit for commit in self.commits()[version:] if commit.kind != "compact"]
-        appends = {commit for commit in self._live_commits() if commit.kind == "append"}
-        if not appends.issuperset(later):
+        folders = set(SharedPath(self.spark, f"{self.location}/data").names())
+        if any(commit.kind != "append" or commit.folder not in folders for commit in later):
             return None
-        return self._scan([self._path(commit) for commit in later], self.schema)
+        return self._scan([self._folder(commit) for commit in later], self.schema)
+
+    def highest(self, column: str) -> int:
+        """The greatest value of an integer column, or 0. Each write is scanned for it only once."""
+        values = [0]
+        for commit in live_commits(self.commits()):
+            note = SharedPath(self.spark, f"{self._folder(commit)}/_highest_{column}")
+            if not note.exists():
+                rows = self._scan(self._paths(commit), self.schema)
+                note.create(str(rows.agg(F.max(column)).first()[0] or 0))
+            values.append(int(note.read_text()))
+        return max(values)
 
     def adopt(self, path: str) -> Table:
         """Start an empty table from existing Parquet files, which are not copied or changed."""
         if not self.commits():
-            commit = self._next_commit([], "adopt", "")
+            commit = self._next_commit("adopt")
             source = str(SharedPath(self.spark, path))
             SharedPath(self.spark, f"{self._folder(commit)}/_source").create(source)
             self._finish(commit)
@@ -125,11 +95,11 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add the rows, and return them as stored."""
-        return self._write(rows, "append", label, self.schema)
+        return self._write_once(rows, "append", label, self.schema)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
-        return self._write(rows, "replace", label, self.schema)
+        return self._write_once(rows, "replace", label, self.schema)
 
     def merge(self, changes: DataFrame, label: str = "") -> DataFrame:
         """Apply changes, and return them as stored. Untouched rows are not written again.
@@ -137,38 +107,60 @@ class Table:
         Each change is a row with an `action`: `inserted` adds it, `updated` puts it in place of
         any rows with its key, and `deleted` removes those.
         """
-        if sum(commit.kind == "merge" for commit in self._live_commits()) >= MOST_MERGES:
-            self.compact()
-        return self._write(changes, "merge", label, self._schema_with("action"))
-
-    def compact(self) -> None:
-        """Rewrite many small writes and merges as one, each file holding a range of `sort_by`."""
-        order = [*self.sort_by, *self.key]
-        rows = self.read()
-        rows = rows.repartitionByRange(*order) if order else rows.hint("rebalance")
-        self._write(rows, "compact", "", self.schema)
+        return self._write_once(changes, "merge", label, self._changes)
+
+    def compact(self, since: int = 0) -> None:
+        """Rewrite as one all writes from the version `since` on."""
+        live = live_commits(self.commits())
+        if not (folded := [commit for commit in live if commit.version >= since]):
+            return
+        rows = self._rows(folded)
+        if folded != live and self.key:
+            # Rows of older writes that these have replaced must stay hidden.
+            gone = self._edits(folded).select(*self.key, F.lit("deleted").alias("action"))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+
+        size, order = sum(map(self._size, folded)), [*self.sort_by, *self.key]
+        buckets = max(math.ceil(size / BUCKET_BYTES.get(self.spark)), 1) if self.lookup else 0
+        if buckets:
+            rows = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+            writer = rows.sortWithinPartitions("bucket", *order).write.partitionBy("bucket")
+        else:
+            writer = (rows.orderBy(order) if order else rows.hint("rebalance")).write
+        hides = folded != live and any(commit.hides_rows for commit in folded)
+        commit = self._next_commit("compact", folded[0].version, buckets, hides)
+        writer.parquet(self._folder(commit))
+        self._finish(commit)
+
+    def prepare_lookups(self) -> Table:
+        """Partition any large write that `read_for` would have to scan whole, adopted files too.
+
+        That pays for a job that looks up many small batches, as a stream does.
+        """
+        loose = [commit for commit in live_commits(self.commits()) if not commit.buckets]
+        if large := [c.version for c in loose if self._size(c) > BUCKET_BYTES.get(self.spark)]:
+            self.compact(since=large[0])
+        return self
 
     def superseded(self) -> list[str]:
         """The folders of outdated and of failed writes, for a retention policy to remove."""
-        live = {f"write={commit.write}" for commit in self._live_commits()}
-        latest = max(live, default="")
+        live = {commit.folder for commit in live_commits(self.commits())}
         folders = SharedPath(self.spark, f"{self.location}/data").names()
-        unused = [name for name in folders if name < latest and name not in live]
+        unused = [name for name in folders if name < max(live, default="") and name not in live]
         return [f"{self.location}/data/{name}" for name in unused]
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        markers = SharedPath(self.spark, f"{self.location}/commits").names()
-        parts = (marker.split(".", 2) for marker in markers[: self.version])
-        return [Commit(write, kind, unquote("".join(label))) for write, kind, *label in parts]
+    @property
+    def _changes(self) -> StructType:
+        return StructType([*self.schema, *record(action=TEXT)])
 
-    def _write(self, rows: DataFrame, kind: str, label: str, schema: StructType) -> DataFrame:
-        commits = self.commits()
-        commit = next((done for done in commits if label and done.label == label), None)
+    def _write_once(self, rows: DataFrame, kind: str, label: str, schema: StructType) -> DataFrame:
+        commit = next((done for done in self.commits() if label and done.label == label), None)
         if commit is None:
-            commit = self._next_commit(commits, kind, label)
             if missing := set(schema.names) - set(rows.columns):
                 raise ValueError(f"rows for {self.location} lack the columns {sorted(missing)}")
+            if kind != "replace":
+                self._compact_if_due()
+            commit = self._next_commit(kind, hides_rows=kind == "merge", label=label)
             rows = conform(rows, schema)
             if self.sort_by:
                 rows = rows.sortWithinPartitions(*self.sort_by)
@@ -176,58 +168,77 @@ class Table:
             self._finish(commit)
         return self._scan([self._folder(commit)], schema)
 
-    def _next_commit(self, commits: list[Commit], kind: str, label: str) -> Commit:
-        if not commits and self._holds_plain_files():
+    def _compact_if_due(self) -> None:
+        """Fold a write into the later ones once these outweigh it, so a row is rewritten rarely."""
+        live = live_commits(self.commits())
+        sizes = list(map(self._size, live)) if len(live) >= FEWEST_TO_COMPACT else []
+        for place in range(len(sizes) - FEWEST_TO_COMPACT + 1):
+            if sizes[place] <= sum(sizes[place + 1 :]):
+                self.compact(since=live[place].version)
+                return
+
+    def _next_commit(self, *details, **named) -> Commit:
+        commits = self.commits()
+        if not commits and self._plain_files():
             raise ValueError(f"{self.location} holds plain files; adopt them at a new location")
-        return Commit(f"{len(commits) + 1:08d}-{uuid.uuid4().hex[:8]}", kind, label)
+        return Commit(Commit.name_for(len(commits) + 1), *details, **named)
 
     def _finish(self, commit: Commit) -> None:
-        markers = SharedPath(self.spark, f"{self.location}/commits")
-        if len(markers.names()) >= commit.version:
-            raise RuntimeError(f"another job wrote to {self.location} meanwhile; run again")
-        parts = [commit.write, commit.kind, quote(commit.label, safe="")]
-        (markers / ".".join(filter(None, parts))).create()
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[_first_live(commits) :]
+        CommitLog(self.spark, self.location).add(commit)
+
+    def _rows(self, commits: list[Commit], batch: DataFrame | None = None) -> DataFrame:
+        """What the writes add up to, or of their buckets those that hold the batch's values."""
+        if not commits:
+            return self._scan(self._plain_files(), self.schema).withColumn("action", F.lit("kept"))
+        rows = self._written(commits, batch)
+        if editing := [commit for commit in commits if commit.hides_rows]:
+            edits = self._edits(editing, batch).alias("edit")
+            outdated = same_key(self.key, "row", "edit") & (F.col("write") < F.col("edited_in"))
+            rows = rows.where(~F.col("action").eqNullSafe("deleted"))
+            rows = rows.alias("row").join(edits, outdated, "left_anti")
+        merged = commits[-1].version if commits[-1].kind == "merge" else 0
+        action = F.when(F.col("write") == merged, F.col("action")).otherwise("kept")
+        return rows.withColumn("action", action).drop("write")
+
+    def _edits(self, commits: list[Commit], batch: DataFrame | None = None) -> DataFrame:
+        edits = self._written(commits, batch).where(F.col("action").isin("updated", "deleted"))
+        return edits.groupBy(*self.key).agg(F.max("write").alias("edited_in"))
+
+    def _written(self, commits: list[Commit], batch: DataFrame | None) -> DataFrame:
+        """All that was written, with its `action`, if any, and the version of its `write`."""
+
+        def of_one(commit: Commit) -> DataFrame:
+            schema = self._changes if commit.hides_rows else self.schema
+            rows = conform(self._scan(self._paths(commit, batch), schema), self._changes)
+            return rows.withColumn("write", F.lit(commit.version))
+
+        return reduce(DataFrame.union, map(of_one, commits))
+
+    def _paths(self, commit: Commit, batch: DataFrame | None = None) -> list[str]:
+        folder = self._folder(commit)
+        if commit.kind == "adopt":
+            return [SharedPath(self.spark, f"{folder}/_source").read_text()]
+        if batch is None or commit.buckets <= 1:
+            return [folder]
+        wanted = batch.select(self._bucket(commit.buckets)).distinct().collect()
+        names = {f"bucket={bucket}" for (bucket,) in wanted}
+        return [f"{folder}/{n}" for n in SharedPath(self.spark, folder).names() if n in names]
 
-    def _live_paths(self, live: list[Commit]) -> list[str]:
-        if not live and self._holds_plain_files():
-            return [self.location]
-        return [self._path(commit) for commit in live]
+    def _bucket(self, buckets: int) -> Column:
+        value = F.col(self.lookup).cast(self.schema[self.lookup].dataType)
+        return F.pmod(F.xxhash64(value), buckets)
 
-    def _holds_plain_files(self) -> bool:
-        names = set(SharedPath(self.spark, self.location).names()) - {"data", "commits"}
-        return any(not name.startswith(("_", ".")) for name in names)
+    def _plain_files(self) -> list[str]:
+        names = set(SharedPath(self.spark, self.location).names()) - {"data", *CommitLog.FOLDERS}
+        return [self.location] if any(not name.startswith(("_", ".")) for name in names) else []
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self.location}/data/write={commit.write}"
-
-    def _path(self, commit: Commit) -> str:
-        if commit.kind == "adopt":
-            return SharedPath(self.spark, f"{self._folder(commit)}/_source").read_text()
-        return self._folder(commit)
+        return f"{self.location}/data/{commit.folder}"
 
-    def _schema_with(self, *names: str) -> StructType:
-        return StructType([*self.schema, *record(**dict.fromkeys(names, TEXT))])
+    def _size(self, commit: Commit) -> int:
+        return sum(SharedPath(self.spark, path).size() for path in self._paths(commit))
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names))
-
-    def _scan_by_write(self, commits: list[Commit]) -> DataFrame:
-        """The commits' rows with their `action`, if any, and a `write` that sorts by age."""
-        own = [self._path(commit) for commit in commits if commit.kind != "adopt"]
-        adopted = [self._path(commit) for commit in commits if commit.kind == "adopt"]
-        reader = self.spark.read.schema(self._schema_with("action", "write"))
-        written = reader.option("basePath", f"{self.location}/data").parquet(*own)
-        earliest = self._scan(adopted, self.schema).withColumn("write", F.lit(""))
-        return written.unionByName(earliest, allowMissingColumns=True)
-
-
-def _first_live(commits: list[Commit]) -> int:
-    """The place of the last write that set the whole table."""
-    whole = ("adopt", "replace", "compact")
-    return max((place for place, commit in enumerate(commits) if commit.kind in whole), default=0)

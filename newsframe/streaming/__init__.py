@@ -2,8 +2,10 @@
 
 Each takes streaming DataFrames, the locations of its tables and a checkpoint, and returns the
 started query. It works off what has arrived and stops, or runs on if `every` names an interval.
+A job whose result depends on the order of rows takes a folder instead, and reads it itself.
 
 No job drops a row for being late, so none has a watermark. What must be remembered for ever, such
 as urls, lives in tables and not in the state store, and each batch changes a table in one labelled
-commit. So a job that is stopped at any point resumes without loss or doubles.
+commit. So a job that is stopped at any point resumes without loss or doubles. Those
+tables are partitioned by the hash of what is looked up, so a batch reads only its own buckets.
 """

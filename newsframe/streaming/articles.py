@@ -11,10 +11,12 @@ from newsframe.operators.polls import register_totals, url_sightings
 from newsframe.operators.volumes import sliding_source_volume
 from newsframe.scale.joins import fold_into
 from newsframe.scale.scratch import cached
-from newsframe.schemas import DATE, FLAG, INSTANT, LONG, TEXT, record
+from newsframe.schemas import DATE, FLAG, INSTANT, LONG, RAW_ARTICLES, TEXT, record
 from newsframe.sources.combine import from_origin
+from newsframe.sources.dataset import read_stream
 from newsframe.sources.feeds import parse_feeds
 from newsframe.sources.micro_batches import first_deliveries, for_each_batch
+from newsframe.sources.stores import article_table
 from newsframe.sources.table import Table
 
 FEED_REGISTER = record(
@@ -32,12 +34,12 @@ _DELIVERIES = record(seq=LONG, source=TEXT, fetched_at=INSTANT, bad_title=FLAG)
 
 def feed_register(spark: SparkSession, location: str) -> Table:
     """When each feed first and last carried each url, under what title and in how many polls."""
-    return Table(spark, location, FEED_REGISTER, key=("source", "url"))
+    return Table(spark, location, FEED_REGISTER, key=("source", "url"), lookup="url")
 
 
 def source_volume_table(spark: SparkSession, location: str) -> Table:
     """Each source's records in the seven UTC days that end on `last_day`."""
-    return Table(spark, location, SOURCE_VOLUME, key=("source", "last_day"), sort_by=("last_day",))
+    return Table(spark, location, SOURCE_VOLUME, key=("source", "last_day"), lookup="last_day")
 
 
 def stream_feed_entries(
@@ -54,24 +56,26 @@ def stream_feed_entries(
         with cached(parse_feeds(batch)) as parsed:
             report_unreadable(from_origin(parsed, "feed", "payload_id"), rejects, label)
             seen = url_sightings(parsed).groupBy(*table.key).agg(*register_totals())
-            stored = table.read_for(seen, "url")
+            stored = table.prepare_lookups().read_for(seen)
             table.merge(fold_into(stored, seen, table.key, register_totals()), label)
 
     return for_each_batch(payloads, enter, checkpoint, every)
 
 
 def stream_ingest_articles(
-    records: DataFrame, articles: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, raw_folder: str, articles: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Store the first acceptable record of each url, however often and however late it comes.
 
-    The checks come before the choice of the first copy, so that batch boundaries do not matter as
-    long as records arrive in `seq` order.
+    A batch takes all files that have landed, so the lowest `seq` wins whatever their age or size.
+    The checks come before the choice of the first copy, so a bad copy shuts out nothing.
     """
 
     def load(batch: DataFrame, label: str) -> None:
+        article_table(batch.sparkSession, articles).prepare_lookups()
         ingest_articles(batch, articles)
 
+    records = read_stream(spark, raw_folder, RAW_ARTICLES, at_once=True)
     return for_each_batch(filter_title_quality(records), load, checkpoint, every)
 
 
@@ -83,9 +87,11 @@ def stream_source_volume(
     def count(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
         table = source_volume_table(spark, volume)
-        new = first_deliveries(batch, Table(spark, ledger, _DELIVERIES), label)
+        new = first_deliveries(batch, Table(spark, ledger, _DELIVERIES, lookup="seq"), label)
         totals = [F.sum(name).alias(name) for name in ("records", "bad_titles")]
-        table.merge(fold_into(table.read(), sliding_source_volume(new), table.key, totals), label)
+        added = sliding_source_volume(new)
+        stored = table.prepare_lookups().read_for(added)
+        table.merge(fold_into(stored, added, table.key, totals), label)
 
     deliveries = records.select("seq", "source", "fetched_at", bad_title().alias("bad_title"))
     return for_each_batch(deliveries, count, checkpoint, every)

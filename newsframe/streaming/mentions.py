@@ -12,7 +12,7 @@ from newsframe.lexicons import QUESTION_ENTITIES, TRACKED_ENTITIES
 from newsframe.operators.arrivals import burst_changes, fresh_coverage, mention_spans
 from newsframe.operators.trends import daily_entity_trends
 from newsframe.operators.watchlist import watchlist_mentions
-from newsframe.scale.scratch import cached
+from newsframe.scale.scratch import cached, materialize
 from newsframe.schemas import INSTANT, LONG, TEXT, record
 from newsframe.sources.micro_batches import first_deliveries, for_each_batch
 from newsframe.sources.stores import trends_table
@@ -24,22 +24,30 @@ QUIET_GAP = timedelta(hours=1)
 # Coverage within this time after a question makes its answer stale.
 STALE_WITHIN = timedelta(hours=6)
 
+# Questions and mentions are filed by stretches of time of this length.
+SLOT = timedelta(hours=6)
+
 BURSTS = record(entity_id=LONG, first_seen=INSTANT, last_seen=INSTANT, records=LONG)
 FRESHNESS = record(
-    question_id=LONG, entity=TEXT, asked_at=INSTANT, fresh_records=LONG, first_fresh_at=INSTANT
+    question_id=LONG,
+    entity=TEXT,
+    asked_at=INSTANT,
+    slot=LONG,
+    fresh_records=LONG,
+    first_fresh_at=INSTANT,
 )
 _WATCHED_MENTIONS = record(seq=LONG, entity_id=LONG, fetched_at=INSTANT)
-_TRACKED_MENTIONS = record(seq=LONG, entity=TEXT, fetched_at=INSTANT)
+_TRACKED_MENTIONS = record(seq=LONG, entity=TEXT, fetched_at=INSTANT, slot=LONG)
 
 
 def burst_table(spark: SparkSession, location: str) -> Table:
     """Each entity's stretches of coverage without a long silence."""
-    return Table(spark, location, BURSTS, key=("entity_id", "first_seen"))
+    return Table(spark, location, BURSTS, key=("entity_id", "first_seen"), sort_by=("last_seen",))
 
 
 def freshness_table(spark: SparkSession, location: str) -> Table:
     """Each question about a tracked entity with the coverage that followed it."""
-    return Table(spark, location, FRESHNESS, key=("question_id",), sort_by=("asked_at",))
+    return Table(spark, location, FRESHNESS, key=("question_id",), lookup="slot")
 
 
 def stream_daily_trends(
@@ -78,7 +86,8 @@ def stream_entity_bursts(
         spark = batch.sparkSession
         table = burst_table(spark, bursts)
         mentions = watchlist_mentions(batch, watchlist, row_id="seq")
-        new = first_deliveries(mentions, Table(spark, ledger, _WATCHED_MENTIONS), label)
+        delivered = Table(spark, ledger, _WATCHED_MENTIONS, lookup="seq")
+        new = first_deliveries(mentions, delivered, label)
         start, end = _period(new, "fetched_at", before=gap, after=gap)
         near = table.read().where((F.col("last_seen") >= start) & (F.col("first_seen") <= end))
         table.merge(burst_changes(near, mention_spans(new, gap), gap), label)
@@ -104,13 +113,13 @@ def stream_stale_answers(
 
     def recount(batch: DataFrame, label: str) -> None:
         spark = batch.sparkSession
-        table = freshness_table(spark, freshness)
-        mentions = Table(spark, ledger, _TRACKED_MENTIONS, sort_by=("fetched_at",))
+        table = freshness_table(spark, freshness).prepare_lookups()
+        mentions = Table(spark, ledger, _TRACKED_MENTIONS, lookup="slot")
         with cached(batch):
             new_mentions = first_deliveries(batch.dropna(subset="seq"), mentions, label)
-            due = _questions_to_count(batch, new_mentions, table, horizon)
-            relevant = F.col("fetched_at").between(*_period(due, "asked_at", after=horizon))
-            counted = fresh_coverage(due, mentions.read().where(relevant), horizon)
+            due = materialize(questions_to_count(batch, new_mentions, table, horizon))
+            relevant = _in_slots(mentions, due, "asked_at", after=horizon)
+            counted = fresh_coverage(due, relevant, horizon)
             changed = counted.where(~F.col("stored_count").eqNullSafe(F.col("fresh_records")))
             action = F.when(F.col("stored_count").isNull(), "inserted").otherwise("updated")
             table.merge(changed.withColumn("action", action), label)
@@ -122,19 +131,43 @@ def stream_stale_answers(
         "seq", F.explode(entities_in("title", entities)).alias("entity"), "fetched_at"
     )
     both = asked.unionByName(mentioned, allowMissingColumns=True)
-    return for_each_batch(both, recount, checkpoint, every)
+    slotted = both.withColumn("slot", slot_of(F.coalesce("asked_at", "fetched_at")))
+    return for_each_batch(slotted, recount, checkpoint, every)
+
+
+def slot_of(instant: Column | str, shift: timedelta = timedelta()) -> Column:
+    """The number of the `SLOT` in which an instant, moved by `shift`, lies."""
+    tick = timedelta(microseconds=1)
+    return F.floor((F.unix_micros(instant) + shift // tick) / (SLOT // tick))
 
 
-def _questions_to_count(
+def questions_to_count(
     batch: DataFrame, new_mentions: DataFrame, table: Table, horizon: timedelta
 ) -> DataFrame:
-    """The batch's new questions, and those that a new mention may follow, with `stored_count`."""
-    columns = ["question_id", "entity", "asked_at"]
+    """The batch's new questions, and those in the slots that a new mention of their entity follows.
+
+    The latter have a `stored_count`.
+    """
+    columns = ["question_id", "entity", "asked_at", "slot"]
     arrived = batch.select(columns).dropna().distinct()
-    new = arrived.join(table.read_for(arrived, "question_id"), "question_id", "left_anti")
-    followed = F.col("asked_at").between(*_period(new_mentions, "fetched_at", before=horizon))
-    known = table.read().where(followed).withColumnRenamed("fresh_records", "stored_count")
-    return known.select(*columns, "stored_count").unionByName(new, allowMissingColumns=True)
+    new = arrived.join(table.read_for(arrived), "question_id", "left_anti")
+    followed = _in_slots(table, new_mentions, "fetched_at", before=horizon)
+    known = followed.select(*columns, F.col("fresh_records").alias("stored_count"))
+    return known.unionByName(new, allowMissingColumns=True)
+
+
+def _in_slots(
+    table: Table,
+    rows: DataFrame,
+    instant: str,
+    before: timedelta = timedelta(),
+    after: timedelta = timedelta(),
+) -> DataFrame:
+    """The table's rows of the same entity as one of `rows`, in a slot around that row's instant."""
+    slots = F.sequence(slot_of(instant, -before), slot_of(instant, after))
+    touched = materialize(rows.select("entity", F.explode(slots).alias("slot")).distinct())
+    # A few tracked entities times the slots of the calendar bound this broadcast.
+    return table.read_for(touched).join(F.broadcast(touched), ["entity", "slot"], "left_semi")
 
 
 def _period(

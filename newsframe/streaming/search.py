@@ -10,7 +10,8 @@ from newsframe.jobs.answers import answer_questions
 from newsframe.jobs.indexing import append_vectors
 from newsframe.lexicons import TRACKED_ENTITIES
 from newsframe.questions.generation import Generator
-from newsframe.schemas import INT, LONG, TEXT, record
+from newsframe.schemas import FACT_ARTICLES, INT, LONG, TEXT, record
+from newsframe.sources.dataset import read_stream
 from newsframe.sources.micro_batches import for_each_batch
 from newsframe.sources.stores import vector_collection
 from newsframe.sources.table import Table
@@ -29,7 +30,7 @@ ANSWERS = record(
 
 def answer_table(spark: SparkSession, location: str) -> Table:
     """One answer per question."""
-    return Table(spark, location, ANSWERS, key=("question_id",))
+    return Table(spark, location, ANSWERS, key=("question_id",), lookup="question_id")
 
 
 def alert_table(spark: SparkSession, location: str) -> Table:
@@ -38,17 +39,23 @@ def alert_table(spark: SparkSession, location: str) -> Table:
 
 
 def stream_index_articles(
-    articles: DataFrame,
+    spark: SparkSession,
+    article_folder: str,
     collection: str,
     encoder: Encoder,
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Embed arriving articles whose url the collection lacks, so they can be found at once."""
+    """Embed arriving articles whose url the collection lacks, so they can be found at once.
+
+    A batch takes all files that have arrived, so the lowest `id` wins whatever their age or size.
+    """
 
     def embed(batch: DataFrame, label: str) -> None:
-        append_vectors(batch, vector_collection(batch.sparkSession, collection), encoder, label)
+        table = vector_collection(batch.sparkSession, collection).prepare_lookups()
+        append_vectors(batch, table, encoder, label)
 
+    articles = read_stream(spark, article_folder, FACT_ARTICLES, at_once=True)
     return for_each_batch(articles, embed, checkpoint, every)
 
 
@@ -66,8 +73,8 @@ def stream_answer_questions(
     """Add each arriving question's answer to the `answer_table`, from the stores of that time."""
 
     def answer(batch: DataFrame, label: str) -> None:
-        table = answer_table(batch.sparkSession, answers)
-        unanswered = batch.join(table.read_for(batch, "question_id"), "question_id", "left_anti")
+        table = answer_table(batch.sparkSession, answers).prepare_lookups()
+        unanswered = batch.join(table.read_for(batch), "question_id", "left_anti")
         answered = answer_questions(
             unanswered, trends, collection, encoder, generators, entities=entities
         )

@@ -1,4 +1,7 @@
-"""A split of the vector space into cells, each holding the vectors nearest to its centre."""
+"""A split of the vector space into cells, each holding the vectors nearest to its centre.
+
+These cells spread the work of exact operators. How they fall never changes a result.
+"""
 
 from __future__ import annotations
 
@@ -17,12 +20,6 @@ from newsframe.vectors.arrays import nearest_centres, row_chunks, to_matrix, uni
 # The centres are broadcast, so their number is bounded whatever the size of the data.
 MOST_CELLS = 2**16
 
-# The reach that misses nothing.
-EXACT = math.inf
-
-# Reach is measured in distances from a centre to its third-nearest other centre.
-_NEAR_NEIGHBOUR = 3
-
 _SEED = 7
 
 # Distances that are worth a task of their own in one step of k-means.
@@ -75,42 +72,33 @@ class Cells:
 
         return home_cell.asNondeterministic()(embedding)
 
-    def within_reach(self, embedding: str, floor: Column, reach: Column | float = EXACT) -> Column:
+    def within_reach(self, embedding: str, floor: Column) -> Column:
         """The cells to look in for vectors whose cosine to this one is at least `floor`.
 
         Another cell lies beyond the plane halfway between its centre and the home centre. If the
         vector is at distance d from that plane, nothing beyond has a cosine above sqrt(1 - d^2).
-        `EXACT` lists every cell that this does not rule out, and so misses nothing.
-
-        A finite `reach` computes d as if no centre were further from home than `reach` times its
-        near neighbours are. That drops the cells least likely to matter; 0 keeps home alone.
+        Every cell that this does not rule out is listed, so nothing is missed.
         """
         if len(self) < 2:
             return F.array(F.lit(0))
         shared = self._shared
 
         @F.arrow_udf("array<int>")
-        def cells_within_reach(vectors: pa.Array, floors: pa.Array, reaches: pa.Array) -> pa.Array:
-            units = unit_rows(to_matrix(vectors))
-            return _cells_within(units, floors.to_numpy(), reaches.to_numpy(), shared.value)
+        def cells_within_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            return _cells_within(unit_rows(to_matrix(vectors)), floors.to_numpy(), shared.value)
 
-        reaches = F.lit(reach).cast("double")
-        return cells_within_reach.asNondeterministic()(embedding, floor, reaches)
+        return cells_within_reach.asNondeterministic()(embedding, floor)
 
 
-def _cells_within(
-    vectors: np.ndarray, floors: np.ndarray, reaches: np.ndarray, centres: np.ndarray
-) -> pa.Array:
+def _cells_within(vectors: np.ndarray, floors: np.ndarray, centres: np.ndarray) -> pa.Array:
     lowest = floors[:, None] - _TOLERANCE
     radii = np.sqrt(1 - np.clip(lowest, 0, 1) ** 2)
-    neighbour = min(_NEAR_NEIGHBOUR, len(centres) - 1)
     counts, cells = [[0]], []
     for chunk in row_chunks(len(vectors), len(centres)):
         cosines = vectors[chunk] @ centres.T
         lead = cosines.max(axis=1, keepdims=True) - cosines
         apart = np.sqrt(2 + _TOLERANCE - 2 * centres[cosines.argmax(axis=1)] @ centres.T)
-        furthest = reaches[chunk, None] * np.partition(apart, neighbour, axis=1)[:, [neighbour]]
-        reached = lead <= radii[chunk] * np.minimum(apart, furthest) + _TOLERANCE
+        reached = lead <= radii[chunk] * apart + _TOLERANCE
         # A floor of 0 or less rules nothing out.
         reached |= lowest[chunk] <= 0
         counts.append(reached.sum(axis=1))

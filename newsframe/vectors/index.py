@@ -1,74 +1,86 @@
 """Approximate search through a stored inverted-file index: the collection, split into cells."""
 
+import dataclasses
 import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from newsframe.functions.wording import SNIPPET_LENGTH
+from newsframe.scale.joins import skew_join
 from newsframe.scale.scratch import materialize
-from newsframe.schemas import ARTICLE_VECTORS, DOUBLE, INT, record
+from newsframe.schemas import ARTICLE_VECTORS, LONG, record
 from newsframe.sources.table import Table
-from newsframe.vectors.arrays import fingerprint, to_matrix
-from newsframe.vectors.cells import Cells
+from newsframe.vectors.arrays import fingerprint
 from newsframe.vectors.encoders import Encoder
-from newsframe.vectors.nearest import nearest, nearest_in_index, with_floors
-from newsframe.vectors.search import Search, Searcher, with_fields
+from newsframe.vectors.nearest import nearest_in_visits
+from newsframe.vectors.search import Search, Searcher, day_number, with_fields
+from newsframe.vectors.tree import LEAF_ROWS, MOST_CHILDREN, NODES, CellTree, as_nodes, fit_centres
 
-# How far a search looks beyond its home cell; see `Cells.within_reach`.
-DEFAULT_REACH = 0.5
+# So many probes that every cell is visited, which makes a search exact.
+ALL_CELLS = 2**31 - 1
 
-CENTRES = record(cell=INT, centre=ArrayType(DOUBLE))
-ENTRIES = StructType([*record(cell=INT), *ARTICLE_VECTORS])
+ENTRIES = StructType([*record(cell=LONG), *ARTICLE_VECTORS])
 
 
-def store_centres(spark: SparkSession, location: str, centres: np.ndarray) -> None:
-    """Replace the table of (`cell`, `centre`) at `location`."""
-    rows = pa.table({"cell": np.arange(len(centres)), "centre": centres.tolist()})
-    Table(spark, location, CENTRES).replace(spark.createDataFrame(rows, CENTRES).coalesce(1))
-
-
-def load_centres(spark: SparkSession, location: str) -> np.ndarray:
-    """The stored centres, one row per cell. There are at most `MOST_CELLS`."""
-    rows = Table(spark, location, CENTRES).read().toArrow().sort_by("cell")
-    return to_matrix(rows["centre"]) if len(rows) else np.zeros((0, 0))
-
-
-def cell_count(vectors: int) -> int:
-    """Cells for an index. Their number and size grow alike, which balances routing and search."""
-    return math.ceil(math.sqrt(vectors) / 4)
+def default_probes(cells: int) -> int:
+    """16 cells in a small index, and 8 more each time that it doubles."""
+    return 16 + 8 * math.ceil(math.log2(max(cells / 128, 1)))
 
 
+@dataclasses.dataclass(frozen=True)
 class VectorIndex:
-    """The index at `location`: a table of centres and a table of entries, sorted by cell.
+    """The index at `location`: a table of entries, sorted by cell, and the `CellTree` over them.
 
     The first vectors decide the cells. Later ones join those and leave earlier entries as they
-    are; once the index has grown many times over, build a new one to get finer cells.
+    are; once the index has grown many times over, build a new one to get finer cells. Every change
+    ends by storing the tree, and searches see only the entries that the stored tree has counted.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location
-        self.entries = Table(spark, f"{location}/entries", ENTRIES, ("url",), sort_by=("cell",))
-        self._centres = f"{location}/centres"
+    spark: SparkSession
+    location: str
+    leaf_rows: int = LEAF_ROWS
+    fan_out: int = MOST_CHILDREN
 
-    def cells(self) -> Cells:
-        return Cells(self.spark, load_centres(self.spark, self._centres))
+    @property
+    def entries(self) -> Table:
+        return Table(self.spark, f"{self.location}/entries", ENTRIES, ("url",), sort_by=("cell",))
+
+    def exists(self) -> bool:
+        return bool(self._nodes.commits())
+
+    def open(self) -> tuple[CellTree, DataFrame]:
+        """The stored tree, and the entries as they were when it was stored."""
+        nodes = self._nodes.snapshot()
+        version = int(nodes.commits()[-1].label) if nodes.version else 0
+        return CellTree(nodes.read()), dataclasses.replace(self.entries, version=version).read()
 
     def add(self, collection: DataFrame) -> DataFrame:
         """Add the collection's rows whose url the index lacks, and return their entries."""
-        offered = _as_indexed(collection)
-        new = offered.join(self.entries.read_for(offered, "url"), "url", "left_anti")
-        return self.entries.append(self._placed(new))
-
-    def sync(self, collection: DataFrame) -> DataFrame:
+        return self.append(collection.join(self.entries.read(), "url", "left_anti"))
+
+    def append(self, new: DataFrame, label: str = "") -> DataFrame:
+        """`add` for rows that are known to be new, which spares a look at the entries."""
+        new, tree = new.dropna(subset="embedding"), CellTree(self._nodes.read())
+        if tree.depth:
+            added = self.entries.append(_by_cell(tree.place(new)), label)
+        else:
+            # Entries without a tree are those of a first build that stopped half way.
+            rows = self.entries.read().drop("cell").unionByName(new.select(ARTICLE_VECTORS.names))
+            tree = CellTree(as_nodes(fit_centres(rows, self.leaf_rows, self.fan_out)))
+            added = self.entries.replace(_by_cell(tree.place(rows)), label)
+        self._store(tree)
+        return added
+
+    def sync(self, collection: DataFrame, label: str = "") -> DataFrame:
         """Make the index hold just the collection's rows, and return the changes."""
-        offered, content = _as_indexed(collection), fingerprint(*ARTICLE_VECTORS.names)
-        held, wanted = F.col("held"), F.col("wanted")
+        offered, tree = collection.dropna(subset="embedding"), CellTree(self._nodes.read())
+        if not tree.depth:
+            self.entries.replace(self.entries.read().limit(0))
+            return self.append(offered, label).withColumn("action", F.lit("inserted"))
+
+        content, held, wanted = fingerprint(*ARTICLE_VECTORS.names), F.col("held"), F.col("wanted")
         action = F.when(held.isNull(), "inserted").when(wanted.isNull(), "deleted")
         drift = materialize(
             offered.select("url", content.alias("wanted"))
@@ -76,83 +88,90 @@ class VectorIndex:
             .where(~held.eqNullSafe(wanted))
             .select("url", action.otherwise("updated").alias("action"))
         )
-        changed, gone = self._placed(offered.join(drift, "url")), drift.where("action = 'deleted'")
-        return self.entries.merge(changed.unionByName(gone, allowMissingColumns=True))
+        changed = _by_cell(tree.place(offered.join(drift, "url")))
+        gone = drift.where("action = 'deleted'")
+        changes = self.entries.merge(changed.unionByName(gone, allowMissingColumns=True), label)
+        self._store(tree)
+        return changes
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """The rows with their `cell`, gathered by it. Rebalancing splits a crowded cell."""
-        cells = self.cells()
-        if not cells:
-            size = rows.count()
-            cells = Cells.train(rows, size, cell_count(size))
-            store_centres(self.spark, self._centres, cells.centres)
-        return rows.withColumn("cell", cells.home("embedding")).hint("rebalance", "cell")
+    @property
+    def _nodes(self) -> Table:
+        return Table(self.spark, f"{self.location}/tree", NODES, sort_by=("cell",))
+
+    def _store(self, tree: CellTree) -> None:
+        entries = self.entries.snapshot()
+        dated = entries.read().select("cell", day_number().alias("day"))
+        self._nodes.replace(tree.counted(dated), label=str(entries.version))
 
 
 class IndexSearcher(Searcher):
-    """A `Searcher` that answers from an index. A higher `reach` buys recall with work.
+    """A `Searcher` that answers from an index. More `probes` buy recall with work.
 
+    A search is compared with about as many entries as that many cells hold; see `CellTree.route`.
     Cosines are always true, and lists are always filled, whatever days a search admits.
     """
 
-    def __init__(self, index: VectorIndex, encoder: Encoder, reach: float = DEFAULT_REACH):
-        super().__init__(index.entries.read(), encoder)
-        self.cells = index.cells()
-        self.reach = reach
+    def __init__(self, index: VectorIndex, encoder: Encoder, probes: int | None = None):
+        if probes is not None and probes < 1:
+            raise ValueError("a search needs at least one probe")
+        self.tree, entries = index.open()
+        super().__init__(entries, encoder)
+        self.probes = probes or default_probes(self.tree.leaves)
 
     def nearest(self, queries: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-        reaching = queries.withColumn("reach", _reach_of_query(F.lit(self.reach))).drop("askers")
-        return nearest_in_index(reaching, with_fields(self.entries, [*fields, "cell"]), self.cells)
+        routed = self._route(queries.drop("askers").withColumn("probes", F.lit(self.probes)))
+        return nearest_in_visits(routed, with_fields(self.entries, [*fields, "cell"]))
 
-    def recall_report(self, rows: DataFrame, search: Search, reaches: Sequence[float]) -> DataFrame:
-        """One row per reach: the share of the exact hits that it finds, and the work it takes.
+    def recall_report(self, rows: DataFrame, search: Search, probes: Sequence[int]) -> DataFrame:
+        """Per number of probes: the share of the exact hits that it finds, and the work it takes.
 
         A search finds an exact hit if and only if it visits the hit's cell. So one exact search
-        and the cells visited at each reach give every figure. `recall` counts each row that asks;
+        and the cells visited at each setting give every figure. `recall` counts each row that asks;
         `cells_visited` and `share_compared` of the entries are means over the distinct searches.
         """
-        queries = materialize(with_floors(self.queries(rows, search), self.entries, self.cells))
-        exact = nearest(queries.drop("floor"), self._entries_with_home(), self.encoder.width)
-        homes = exact.groupBy("search").agg(F.collect_list("home").alias("homes"))
-        reach = _reach_of_query(F.col("reach"))
-        found = F.size(F.filter("homes", lambda home: F.array_contains("visits", home)))
-        trials = materialize(
-            queries.join(homes, "search")
-            .withColumn("reach", F.explode(F.lit([float(value) for value in reaches])))
-            .withColumn("visits", self.cells.within_reach("embedding", F.col("floor"), reach))
-            .select("reach", "askers", "visits", found.alias("found"), F.size("homes").alias("due"))
-        )
-        # One row per cell, which `MOST_CELLS` bounds.
-        sizes = F.broadcast(self.entries.groupBy("cell").count())
-        work = (
-            trials.select("reach", F.explode("visits").alias("cell"))
-            .join(sizes, "cell")
-            .groupBy("reach")
-            .agg(F.sum("count").alias("comparisons"))
+        queries = materialize(self.queries(rows, search))
+        exact = Searcher(self.entries.withColumnRenamed("cell", "home"), self.encoder)
+        homes = exact.nearest(queries, ["home"]).groupBy(F.col("search").alias("asked"))
+        homes = homes.agg(F.collect_list("home").alias("homes"))
+
+        trials = queries.withColumn("setting", F.explode(F.lit(list(probes)))).withColumns(
+            {
+                "asked": F.col("search"),
+                "search": F.concat("search", F.col("setting").cast("string").cast("binary")),
+                "probes": F.col("setting"),
+            }
         )
+        trials = materialize(self._route(trials).select("setting", "asked", "askers", "visits"))
+        visits = trials.select("setting", "asked", F.explode("visits").alias("cell"))
+        sized = skew_join(visits, self.entries.groupBy("cell").count(), ["cell"], "asked", "inner")
+        work = sized.groupBy("setting").agg(F.sum("count").alias("comparisons"))
+
         askers = F.col("askers")
-        quality = trials.groupBy("reach").agg(
-            F.lit(len(self.cells)).alias("cells"),
-            F.sum(askers).alias("requests"),
-            F.count("*").alias("searches"),
-            (F.sum(askers * F.col("found")) / F.sum(askers * F.col("due"))).alias("recall"),
-            F.avg(F.size("visits")).alias("cells_visited"),
+        found = F.size(F.filter("homes", lambda home: F.array_contains("visits", home)))
+        quality = (
+            trials.join(homes, "asked")
+            .groupBy("setting")
+            .agg(
+                F.lit(self.tree.leaves).alias("cells"),
+                F.sum(askers).alias("requests"),
+                F.count("*").alias("searches"),
+                (F.sum(askers * found) / F.sum(askers * F.size("homes"))).alias("recall"),
+                F.avg(F.size("visits")).alias("cells_visited"),
+            )
         )
-        all_pairs = F.col("searches").cast("double") * self.entries.agg(F.count("*")).scalar()
-        return quality.join(work, "reach").withColumn(
-            "share_compared", F.col("comparisons") / all_pairs
+        all_pairs = F.col("searches") * float(self.tree.size)
+        return (
+            quality.join(work, "setting")
+            .withColumn("share_compared", F.col("comparisons") / all_pairs)
+            .withColumnRenamed("setting", "probes")
         )
 
-    def _entries_with_home(self) -> DataFrame:
-        return with_fields(self.entries.withColumnRenamed("cell", "home"), ["home"])
-
-
-def _as_indexed(collection: DataFrame) -> DataFrame:
-    """The rows that can be hits. A hit shows a snippet only, so no more of a document is kept."""
-    snippet = F.substring("document", 1, SNIPPET_LENGTH)
-    return collection.dropna(subset="embedding").withColumn("document", snippet)
+    def _route(self, queries: DataFrame) -> DataFrame:
+        most = F.lit(max(self.tree.size, 1))
+        bounded = {name: F.least(name, most).cast("int") for name in ("k", "probes")}
+        return self.tree.route(queries.dropna(subset="embedding").withColumns(bounded))
 
 
-def _reach_of_query(reach: Column) -> Column:
-    """A search that many rows ask for looks further: a miss would repeat, and the work does not."""
-    return reach * F.sqrt("askers")
+def _by_cell(entries: DataFrame) -> DataFrame:
+    """Gather entries by their cell for writing. Rebalancing splits a crowded one."""
+    return entries.hint("rebalance", "cell")

@@ -6,29 +6,35 @@ number lies between its two. Hits are (`search`, `rank`, `cosine`, `url`, carrie
 by rounded cosine and then by url.
 """
 
+from __future__ import annotations
+
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsframe.scale.scratch import materialize
-from newsframe.scale.settings import TILE_ROWS, task_count
-from newsframe.scale.sizes import fits_broadcast, source_bytes
+from newsframe.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS, task_count
+from newsframe.scale.sizes import source_bytes
 from newsframe.scale.tiles import meet_in_tiles, only_blocks
-from newsframe.schemas import DOUBLE, INT, record
+from newsframe.schemas import BYTES, DOUBLE, INT, record
 from newsframe.vectors.arrays import COSINE_DECIMALS, groups_of, in_blocks
-from newsframe.vectors.cells import EXACT, Cells
-from newsframe.vectors.shortlists import Shortlists
+from newsframe.vectors.cells import Cells
+from newsframe.vectors.shortlists import CellShortlists, Shortlists
 
 # The day number of undated entries, and one after all days. Together they admit everything.
 NO_DAY = -(2**31)
 LAST_DAY = 2**31 - 1
 
+# Queries that admit at most this many days meet the entries by date.
+_SHORT_PERIOD = 32
+
 # What one place on a query's list counts towards the broadcast limit.
 _BYTES_PER_HIT = 64
 
@@ -42,42 +48,84 @@ _SAMPLE_ONE_IN = 64
 _SPLIT_BYTES_PER_TILE_ROW = 4096
 
 
-def nearest(queries: DataFrame, entries: DataFrame, width: int) -> DataFrame:
+class Demand(NamedTuple):
+    """What a batch of queries asks for, as far as that decides the plan.
+
+    `periods` are pairs of day numbers that cover all admitted days, and `longest` is the most days
+    that one query admits.
+    """
+
+    fits_broadcast: bool
+    most_hits: int
+    longest: int
+    periods: list[tuple[int, int]]
+
+    @classmethod
+    def of(cls, queries: DataFrame, vector_bytes: Column) -> Demand:
+        first, last = F.col("first_day").cast("long"), F.col("last_day").cast("long")
+        size = F.sum(vector_bytes + _BYTES_PER_HIT * F.col("k").cast("long"))
+        figures = F.min(first), F.max(last), size, F.max("k"), F.max(last - first)
+        # The calendar bounds these groups.
+        rows = queries.groupBy(F.floor(first / _SHORT_PERIOD)).agg(*figures).collect()
+        _, firsts, lasts, sizes, hits, lengths = zip(*sorted(rows) or [(0, 0, 0, 0, 1, 0)])
+        periods = []
+        for start, end in zip(firsts, lasts):
+            if periods and start <= periods[-1][1] + 1:
+                start, end = periods[-1][0], max(end, periods.pop()[1])
+            periods.append((start, end))
+        fits = sum(sizes) <= BROADCAST_BYTES.get(queries.sparkSession)
+        return cls(fits, max(hits), max(lengths) + 1, periods)
+
+
+def nearest(queries: DataFrame, entries: DataFrame, demand: Demand) -> DataFrame:
     """The exact hits. Queries without an embedding have none.
 
     Queries that fit a broadcast meet the entries where these are stored: one scan, and only
-    shortlists are shuffled. For more, the entries are split into cells, and each query goes to
-    the cells that can hold one of its hits.
+    shortlists are shuffled. More queries meet the entries by date if each admits few days. Else
+    the entries are split into cells, and each query goes to those that can hold one of its hits.
     """
-    if fits_broadcast(queries, _query_bytes(F.lit(width))):
-        queries = queries.dropna(subset="embedding")
+    queries = queries.dropna(subset="embedding")
+    if demand.fits_broadcast:
         if _takes_many_tasks(entries):
-            queries = _with_sampled_floors(materialize(queries), entries)
-        return _ranked(_scan(queries, entries))
+            queries = _with_sampled_floors(materialize(queries), entries, demand)
+        return _ranked(_scan(queries.toArrow(), entries, Shortlists), demand)
+    if demand.longest <= _SHORT_PERIOD:
+        days = "first_day", "last_day", "day"
+        first, last, own = (F.floor(F.col(day) / demand.longest) for day in days)
+        probes = materialize(queries).withColumn("block", F.explode(F.sequence(first, last)))
+        return _ranked(_in_tiles(probes, entries.withColumn("cell", own), Shortlists), demand)
+
     size = entries.count()
     cells = Cells.train(entries, size, math.ceil(size / TILE_ROWS.get(entries.sparkSession)))
     placed = materialize(entries.withColumn("cell", cells.home("embedding")))
-    return nearest_in_cells(queries.withColumn("reach", F.lit(EXACT)), placed, cells)
+    visits = cells.within_reach("embedding", F.col("floor"))
+    routed = materialize(_with_floors(queries, placed, cells).withColumn("visits", visits))
+    # One row per cell, which `MOST_CELLS` bounds.
+    spans = placed.groupBy("cell").agg(F.min("day").alias("oldest"), F.max("day").alias("newest"))
+    has_admitted_day = F.expr("block = cell AND first_day <= newest AND oldest <= last_day")
+    probes = _once_per_visit(routed).join(F.broadcast(spans), has_admitted_day, "left_semi")
+    return _ranked(_in_tiles(probes, placed, Shortlists), demand)
 
 
-def nearest_in_cells(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFrame:
-    """The hits among entries that have a `cell`, looking as far as each query's `reach`.
+def nearest_in_visits(queries: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each query's hits among the entries whose `cell` is one of its `visits`.
 
-    See `Cells.within_reach`. At any reach, a query gets all `k` hits if it admits that many
-    entries, because one that finds too few at home looks everywhere. Both sides may be large.
+    If the queries fit a broadcast, the wanted cells are scanned once, where they are stored.
     """
-    return _ranked(_visit_in_tiles(_routed(queries, entries, cells), entries))
-
-
-def nearest_in_index(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFrame:
-    """`nearest_in_cells` for entries that are stored by cell, and stay there if the queries fit."""
-    routed = _routed(queries, entries, cells)
-    if fits_broadcast(routed, _query_bytes(F.size("embedding")) + 4 * F.size("visits")):
-        return _ranked(_visit_in_place(routed, entries))
-    return _ranked(_visit_in_tiles(routed, entries))
+    queries = materialize(queries)
+    demand = Demand.of(queries, 8 * (F.size("embedding") + F.size("visits")))
+    if not demand.fits_broadcast:
+        return _ranked(_in_tiles(_once_per_visit(queries), entries, _all_visiting), demand)
+
+    asking = queries.toArrow()
+    visitor = pc.list_parent_indices(asking["visits"]).to_numpy().astype(np.int32)
+    visited = pc.list_flatten(asking["visits"]).to_numpy()
+    visitors = {int(visited[places[0]]): visitor[places] for places in groups_of(visited)}
+    wanted = only_blocks(entries, "cell", list(visitors))
+    return _ranked(_scan(asking.drop_columns("visits"), wanted, CellShortlists, visitors), demand)
 
 
-def with_floors(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFrame:
+def _with_floors(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFrame:
     """Add `floor`: the k-th best cosine in one tile of the query's home cell.
 
     The true k-th best is at least as high. With fewer than k admitted entries it is -infinity.
@@ -87,7 +135,7 @@ def with_floors(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFra
     def compare(probes: pa.Table, tile: pa.Table) -> pa.Table:
         return probes.select(columns).append_column("floor", [Shortlists(probes).show(tile).floors])
 
-    at_home = queries.dropna(subset="embedding").withColumn("block", cells.home("embedding"))
+    at_home = queries.withColumn("block", cells.home("embedding"))
     return meet_in_tiles(
         materialize(at_home),
         entries.select(F.col("cell").alias("block"), "url", "embedding", "day"),
@@ -107,81 +155,66 @@ def _takes_many_tasks(entries: DataFrame) -> bool:
     return min(splits, task_count(spark)) > 4 * _SAMPLE_ONE_IN
 
 
-def _with_sampled_floors(queries: DataFrame, entries: DataFrame) -> DataFrame:
+def _with_sampled_floors(queries: DataFrame, entries: DataFrame, demand: Demand) -> DataFrame:
     """Add `floor`: the k-th best cosine in a sample, which the true k-th best cannot be below.
 
     Tasks then list only what reaches it, so a query's shortlists no longer grow with the cluster.
     """
     sample = entries.select("url", "embedding", "day").sample(1 / _SAMPLE_ONE_IN, seed=1)
-    last_hits = _ranked(_scan(queries, sample.hint("rebalance"))).where(F.col("rank") == F.col("k"))
+    hits = _ranked(_scan(queries.toArrow(), sample.hint("rebalance"), Shortlists), demand)
+    last_hits = hits.where(F.col("rank") == F.col("k"))
     floors = last_hits.select("search", (F.col("cosine") - 10**-COSINE_DECIMALS).alias("floor"))
     return queries.join(floors, "search", "left").fillna({"floor": -math.inf})
 
 
-def _scan(queries: DataFrame, entries: DataFrame) -> DataFrame:
+def _scan(
+    queries: pa.Table, entries: DataFrame, start: Callable[..., Shortlists], *details: object
+) -> DataFrame:
+    """Broadcast the queries, and give each task's entries to `start(queries, *details)`."""
     spark = entries.sparkSession
-    shared, tile_rows = spark.sparkContext.broadcast(queries.toArrow()), TILE_ROWS.get(spark)
+    shared, tile_rows = spark.sparkContext.broadcast((queries, *details)), TILE_ROWS.get(spark)
 
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = None
         for block in in_blocks(batches, tile_rows):
-            if len(shared.value):
-                lists = (lists or Shortlists(shared.value)).show(block)
+            lists = (lists or start(*shared.value)).show(block)
         if lists:
             yield from lists.hits().to_batches()
 
     # Every task gives one shortlist per query, so a few long tasks are better than many short ones.
-    return entries.coalesce(4 * task_count(spark)).mapInArrow(
-        shortlist, _candidate_schema(queries, entries)
-    )
+    tasks = entries.coalesce(_most_tasks(spark)) if len(queries) else entries.limit(0)
+    return tasks.mapInArrow(shortlist, _candidate_schema(entries))
 
 
-def _routed(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFrame:
-    visits = cells.within_reach("embedding", F.col("floor"), F.col("reach"))
-    with_visits = with_floors(queries, entries, cells).withColumn("visits", visits)
-    return materialize(with_visits.drop("reach"))
+def _in_tiles(
+    probes: DataFrame, entries: DataFrame, start: Callable[[pa.Table], Shortlists]
+) -> DataFrame:
+    """Shuffle each probe to the entries whose `cell` is its `block`."""
 
-
-def _visit_in_place(routed: DataFrame, entries: DataFrame) -> DataFrame:
-    spark, queries = entries.sparkSession, routed.toArrow()
-    visitor = pc.list_parent_indices(queries["visits"]).to_numpy().astype(np.int32)
-    visited = pc.list_flatten(queries["visits"]).to_numpy()
-    visitors = {int(visited[places[0]]): visitor[places] for places in groups_of(visited)}
-    queries = queries.drop_columns("visits").combine_chunks()
-    shared, tile_rows = spark.sparkContext.broadcast((queries, visitors)), TILE_ROWS.get(spark)
-
-    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_queries, by_cell = shared.value
-        for block in in_blocks(batches, tile_rows):
-            homes, members = block["cell"].to_numpy(), block.drop_columns("cell").combine_chunks()
-            for rows in groups_of(homes):
-                if (asking := by_cell.get(homes[rows[0]])) is not None:
-                    lists = Shortlists(all_queries.take(asking)).show(members.take(rows))
-                    yield from lists.hits().to_batches()
-
-    wanted = only_blocks(entries, "cell", list(visitors))
-    return wanted.mapInArrow(shortlist, _candidate_schema(routed, entries))
-
-
-def _visit_in_tiles(routed: DataFrame, entries: DataFrame) -> DataFrame:
-    carried = entries.drop("cell").columns
-
-    def shortlist(probes: pa.Table, tile: pa.Table) -> pa.Table:
-        return Shortlists(probes).show(tile.select(carried)).hits()
+    def shortlist(some_probes: pa.Table, tile: pa.Table) -> pa.Table:
+        return start(some_probes).show(tile.drop_columns(["block", "slice", "shard"])).hits()
 
     return meet_in_tiles(
-        routed.withColumn("block", F.explode("visits")).drop("visits"),
-        entries.withColumnRenamed("cell", "block"),
+        probes,
+        entries.withColumn("block", F.col("cell")),
         shortlist,
-        _candidate_schema(routed, entries),
+        _candidate_schema(entries),
         probe_id="search",
         member_id="url",
-        probe_weight=_room_needed(routed),
+        probe_weight=_room_needed(probes),
     )
 
 
-def _query_bytes(width: Column) -> Column:
-    return 8 * width + _BYTES_PER_HIT * F.col("k").cast("long")
+def _once_per_visit(queries: DataFrame) -> DataFrame:
+    return queries.withColumn("block", F.explode("visits")).drop("visits")
+
+
+def _all_visiting(probes: pa.Table) -> Shortlists:
+    return CellShortlists(probes, {probes["block"][0].as_py(): np.arange(len(probes))})
+
+
+def _most_tasks(spark: SparkSession) -> int:
+    return 4 * task_count(spark)
 
 
 def _room_needed(queries: DataFrame) -> Column:
@@ -189,13 +222,22 @@ def _room_needed(queries: DataFrame) -> Column:
     return F.ceil(most_hits / _HITS_PER_PROBE)
 
 
-def _candidate_schema(queries: DataFrame, entries: DataFrame) -> StructType:
-    added = record(cosine=DOUBLE, search=queries.schema["search"].dataType, k=INT)
+def _candidate_schema(entries: DataFrame) -> StructType:
+    added = record(cosine=DOUBLE, search=BYTES, k=INT)
     return StructType([*entries.drop("embedding", "day", "cell").schema, *added]).toNullable()
 
 
-def _ranked(candidates: DataFrame) -> DataFrame:
+def _ranked(candidates: DataFrame, demand: Demand) -> DataFrame:
+    """Each search's best candidates. If one can have very many, they are first cut in groups."""
     rounded = F.rint(F.col("cosine") * 10**COSINE_DECIMALS)
-    best_first = Window.partitionBy("search").orderBy(rounded.desc(), "url")
-    ranked = candidates.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= F.col("k")).drop("k")
+
+    def best(rows: DataFrame, *group: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("search", *group).orderBy(-rounded, "url"))
+        # The literal limit lets Spark drop the others before the shuffle.
+        within_limit = rows.withColumn("rank", rank).where(F.col("rank") <= demand.most_hits)
+        return within_limit.where(F.col("rank") <= F.col("k"))
+
+    tasks = _most_tasks(candidates.sparkSession)
+    if demand.most_hits * tasks > HOT_KEY_ROWS.get(candidates.sparkSession):
+        candidates = best(candidates, F.pmod(F.xxhash64("url"), math.isqrt(tasks)))
+    return best(candidates).drop("k")

@@ -100,7 +100,7 @@ class Probes:
                 bars = floors[rows]
                 if k is not None and np.isinf(bars).any() and len(members) > _FIRST_LOOK:
                     first = members.rough[np.argpartition(-nearness, _FIRST_LOOK)[:_FIRST_LOOK]]
-                    bars = np.maximum(bars, _kth_best(self.vectors.rough[rows] @ first.T, k[rows]))
+                    bars = np.maximum(bars, kth_best(self.vectors.rough[rows] @ first.T, k[rows]))
                 yield from self._score_bunch(rows, bars - members.margin, k, members, nearness)
 
     def _score_bunch(
@@ -125,7 +125,7 @@ class Probes:
             scores = self.vectors.rough[probes] @ outwards[:depth].T
             passed = scores >= bars[alike, None].astype(np.float32)
             if k is not None and np.count_nonzero(passed) > 3 * k[probes].sum():
-                passed &= scores >= _kth_best(scores, k[probes])[:, None] - members.margin
+                passed &= scores >= kth_best(scores, k[probes])[:, None] - members.margin
             # Few members pass for any probe, and finding those first is much the quicker way.
             useful = np.flatnonzero(passed.any(axis=0))
             row, column = np.nonzero(passed.take(useful, axis=1))
@@ -136,7 +136,7 @@ def _angle(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
 
 
-def _kth_best(scores: np.ndarray, k: np.ndarray) -> np.ndarray:
+def kth_best(scores: np.ndarray, k: np.ndarray) -> np.ndarray:
     """A close lower bound of each row's k-th highest score, from the maxima of column groups."""
     groups = max(128, 4 * int(k.max()))
     depth = scores.shape[1] // groups

@@ -6,41 +6,39 @@ from pyspark.sql import functions as F
 from newsframe.scale.joins import skew_join
 from newsframe.scale.scratch import materialize
 from newsframe.vectors.arrays import fingerprint
-from newsframe.vectors.cells import Cells
-from newsframe.vectors.index import cell_count
-from newsframe.vectors.nearest import NO_DAY, nearest_in_cells
+from newsframe.vectors.nearest import NO_DAY, nearest_in_visits
 from newsframe.vectors.search import as_lists
+from newsframe.vectors.tree import CellTree, as_nodes, fit_centres
 
-# Articles lie among their neighbours, so they need less reach than questions do.
-RELATED_REACH = 0.4
+# Articles lie among their neighbours, so a fixed number of cells serves any collection.
+RELATED_PROBES = 24
 
 
-def related_articles(collection: DataFrame, k: int = 5, reach: float = RELATED_REACH) -> DataFrame:
+def related_articles(collection: DataFrame, k: int = 5, probes: int = RELATED_PROBES) -> DataFrame:
     """For each `url`, the `k` nearest `related_url` with `rank` and true `cosine`.
 
-    The choice is approximate at any finite `reach`. Copies of an embedding search once, and only
-    the first k + 1 can be on any list, so a widely copied article costs no more than another.
+    The choice is approximate: an article looks in about `probes` leaves of a `CellTree`, so its
+    work does not grow with the collection. Copies of an embedding search once, and only the first
+    k + 1 can be on any list, so a widely copied article costs no more than another.
     """
     vectors = collection.dropna(subset="embedding").select(
         "url", "embedding", fingerprint("embedding").alias("search")
     )
-    size = vectors.count()
-    cells = Cells.train(vectors, size, cell_count(size))
-    contenders = materialize(
-        vectors.withColumn("copy", F.row_number().over(Window.partitionBy("search").orderBy("url")))
-        .where(F.col("copy") <= k + 1)
-        .withColumn("cell", cells.home("embedding"))
-    )
-    any_day = F.lit(NO_DAY)
+    copy = F.row_number().over(Window.partitionBy("search").orderBy("url"))
+    contenders = materialize(vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1))
+
+    any_day, tree = F.lit(NO_DAY), CellTree(as_nodes(fit_centres(contenders)))
+    entries = tree.place(contenders.select("url", "embedding", any_day.alias("day")))
+    entries = materialize(entries.repartition("cell").sortWithinPartitions("cell"))
     queries = (
         contenders.where(F.col("copy") == 1)
         .select("search", "embedding")
         .withColumns(
-            {"k": F.lit(k + 1), "first_day": any_day, "last_day": any_day, "reach": F.lit(reach)}
+            {"k": F.lit(k + 1), "first_day": any_day, "last_day": any_day, "probes": F.lit(probes)}
         )
     )
-    entries = contenders.select("url", "embedding", any_day.alias("day"), "cell")
-    lists = as_lists(nearest_in_cells(queries, entries, cells))
+    routed = CellTree(materialize(tree.counted(entries))).route(queries)
+    lists = as_lists(nearest_in_visits(routed, entries))
 
     others = F.slice(F.filter("hits", lambda hit: hit["url"] != F.col("url")), 1, k)
     return (

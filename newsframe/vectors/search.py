@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +14,14 @@ from newsframe.functions.text import fill_template, or_empty, text_digest
 from newsframe.functions.wording import QUERY, SNIPPET_LENGTH, relevance_score
 from newsframe.scale.joins import skew_join
 from newsframe.vectors.encoders import Encoder
-from newsframe.vectors.nearest import LAST_DAY, NO_DAY, nearest
+from newsframe.vectors.nearest import LAST_DAY, NO_DAY, Demand, nearest
 
 # Hits of a search that does not say how many it wants.
 DEFAULT_HITS = 5
 
+# More date ranges than this are not worth naming one by one in a scan's filter.
+_MOST_PERIODS = 16
+
 _SHOWN = ("title", "source", "date", "snippet")
 
 
@@ -77,8 +83,14 @@ class Searcher:
         )
 
     def nearest(self, queries: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-        """The hits of each query, by `search`."""
-        return nearest(queries, with_fields(self.entries, fields), self.encoder.width)
+        """The hits of each query, by `search`. Only the days that some query admits are read."""
+        vector_bytes = F.lit(8 * self.encoder.width)
+        demand = Demand.of(queries, vector_bytes)
+        if not demand.fits_broadcast and demand.most_hits > (size := self.entries.count()):
+            queries = queries.withColumn("k", F.least("k", F.lit(max(size, 1))))
+            demand = Demand.of(queries, vector_bytes)
+        entries = self.entries.where(_published_within(demand.periods))
+        return nearest(queries, with_fields(entries, fields), demand)
 
 
 def embed_queries(rows: DataFrame, text: str, row_id: str, encoder: Encoder) -> DataFrame:
@@ -86,12 +98,16 @@ def embed_queries(rows: DataFrame, text: str, row_id: str, encoder: Encoder) ->
     return encoder.encode(rows, fill_template(QUERY, text=F.col(text)), row_id)
 
 
+def day_number() -> Column:
+    """The day of a collection row's `published_date`, or `NO_DAY`."""
+    return F.coalesce(F.unix_date(exact_day(F.col("published_date"))), F.lit(NO_DAY))
+
+
 def as_entries(collection: DataFrame) -> DataFrame:
     """The collection's rows that have an embedding, with a `day` number and the fields of a hit."""
-    day = F.unix_date(exact_day(F.col("published_date")))
     return collection.dropna(subset="embedding").withColumns(
         {
-            "day": F.coalesce(day, F.lit(NO_DAY)),
+            "day": day_number(),
             "date": F.col("published_date"),
             "snippet": F.substring("document", 1, SNIPPET_LENGTH),
         }
@@ -156,5 +172,19 @@ def search_as_of_question(questions: DataFrame, searcher: Searcher, days: int =
     )
 
 
+def _published_within(periods: list[tuple[int, int]]) -> Column:
+    """A filter on the stored text of the date, which sorts as days do, so that scans can use it."""
+    if periods[0][0] == NO_DAY:
+        return F.lit(True)
+    if len(periods) > _MOST_PERIODS:
+        periods = [(periods[0][0], periods[-1][1])]
+
+    def written(day: int) -> str:
+        ordinal = date(1970, 1, 1).toordinal() + day
+        return date.fromordinal(min(max(ordinal, 1), date.max.toordinal())).isoformat()
+
+    return reduce(or_, (F.col("published_date").between(*map(written, ends)) for ends in periods))
+
+
 def _search_key(terms: Sequence[Column]) -> Column:
     return text_digest(F.concat_ws(" ", *[or_empty(term.cast("string")) for term in terms]))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from newsframe.vectors.arrays import COSINE_DECIMALS, groups_of, places_in_runs
-from newsframe.vectors.pairs import Pairs, Probes, Vectors
+from newsframe.vectors.arrays import COSINE_DECIMALS, groups_of, places_in_runs, row_chunks
+from newsframe.vectors.pairs import Pairs, Probes, Vectors, kth_best
 
 # Near-ties can let through far more pairs than k. More than this are cut at once, to bound memory.
 _MANY_CONTENDERS = 1024
@@ -29,20 +30,16 @@ class Shortlists:
         self.floors = np.full(len(queries), -np.inf)
         if "floor" in queries.column_names:
             self.floors[:] = queries["floor"].to_numpy()
-
-        vectors = Vectors.of(queries)
-        first, last = queries["first_day"].to_numpy(), queries["last_day"].to_numpy()
-        self._by_period = [
-            (first[rows[0]], last[rows[0]], rows, Probes(vectors[rows]))
-            for rows in groups_of(first, last)
-        ]
+        self._vectors = Vectors.of(queries)
+        self._first, self._last = queries["first_day"].to_numpy(), queries["last_day"].to_numpy()
 
     def show(self, entries: pa.Table) -> Shortlists:
         """Let a block of entries compete for the lists."""
         nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         pairs = self._contenders(entries) if len(entries) else []
         queries, rows, cosines = map(np.concatenate, zip(nothing, *pairs))
-        found = entries.drop_columns(["embedding", "day"]).take(rows)
+        carried = [c for c in entries.column_names if c not in ("embedding", "day", "cell")]
+        found = entries.select(carried).take(rows)
         found = found.append_column("query", [queries]).append_column("cosine", [cosines])
         if self._best is not None:
             found = pa.concat_tables([self._best, found])
@@ -60,6 +57,13 @@ class Shortlists:
         hits = self._best.drop_columns("query")
         return hits.append_column("search", asked["search"]).append_column("k", asked["k"])
 
+    @cached_property
+    def _by_period(self) -> list[tuple[int, int, np.ndarray, Probes]]:
+        return [
+            (self._first[rows[0]], self._last[rows[0]], rows, Probes(self._vectors[rows]))
+            for rows in groups_of(self._first, self._last)
+        ]
+
     def _contenders(self, entries: pa.Table) -> Iterator[Pairs]:
         vectors, urls = Vectors.of(entries), entries["url"].combine_chunks()
         days = entries["day"].to_numpy()
@@ -77,6 +81,37 @@ class Shortlists:
                 yield pairs
 
 
+class CellShortlists(Shortlists):
+    """Shortlists for which an entry competes only among the `visitors` of its `cell`.
+
+    Cells are small, so each is scored against its visitors in one plain product.
+    """
+
+    def __init__(self, queries: pa.Table, visitors: Mapping[int, np.ndarray]):
+        super().__init__(queries)
+        self._visitors = visitors
+
+    def _contenders(self, entries: pa.Table) -> Iterator[Pairs]:
+        vectors, urls = Vectors.of(entries), entries["url"].combine_chunks()
+        days, cells = entries["day"].to_numpy(), entries["cell"].to_numpy()
+        bars = np.maximum(self.floors - vectors.margin, -2)
+        for members in groups_of(cells):
+            visitors = self._visitors.get(cells[members[0]], [])
+            for asking in (visitors[chunk] for chunk in row_chunks(len(visitors), len(members))):
+                scores = self._vectors.rough[asking] @ vectors.rough[members].T
+                first, last = self._first[asking, None], self._last[asking, None]
+                scores[(days[members] < first) | (last < days[members])] = -np.inf
+                k = self._k[asking]
+                bars[asking] = np.maximum(bars[asking], kth_best(scores, k) - vectors.margin)
+                probe, member = np.nonzero(scores >= bars[asking, None])
+                queries, rows = asking[probe], members[member]
+                pairs = queries, rows, self._vectors.cosines(queries, vectors, rows)
+                if len(rows) > _MANY_CONTENDERS + 2 * k.sum():
+                    kept = _ranks(queries, pairs[2], urls.take(rows)) <= k[probe]
+                    pairs = tuple(values[kept] for values in pairs)
+                yield pairs
+
+
 def _eligible_by_day(vectors: np.ndarray, days: np.ndarray, urls: pa.Array, k: int) -> np.ndarray:
     """The rows in day order, keeping of one day's copies of a vector the k smallest urls."""
     signatures = np.einsum("ij,j->i", vectors, np.linspace(1, 2, vectors.shape[1]))

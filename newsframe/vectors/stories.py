@@ -13,7 +13,7 @@ from newsframe.scale.components import connected_components, unite
 from newsframe.scale.joins import skew_join
 from newsframe.scale.scratch import materialize
 from newsframe.scale.settings import TILE_ROWS
-from newsframe.scale.tiles import MOST_BLOCKS, meet_in_tiles
+from newsframe.scale.tiles import meet_in_tiles
 from newsframe.schemas import BYTES, record
 from newsframe.vectors.arrays import fingerprint
 from newsframe.vectors.cells import Cells
@@ -87,7 +87,7 @@ def _links(nodes: DataFrame, least_cosine: float) -> DataFrame:
         edges = pa.table({"a": both["node"], "b": both["node"].take(roots)})
         return edges.filter(pc.not_equal(edges["a"], edges["b"]))
 
-    block = F.pmod(F.xxhash64("day", "cell"), F.lit(MOST_BLOCKS)).cast("int").alias("block")
+    block = F.xxhash64("day", "cell").alias("block")
     return meet_in_tiles(
         visitors.select(block, "node", "day", "embedding"),
         placed.select(block, "node", "day", "embedding"),

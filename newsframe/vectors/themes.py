@@ -1,18 +1,20 @@
 """Split a collection into a few topical cells by spherical k-means."""
 
-import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from newsframe.schemas import DOUBLE, INT, record
+from newsframe.sources.table import Table
 from newsframe.vectors.arrays import nearest_centres, to_matrix, unit_rows
 from newsframe.vectors.cells import Cells
 
-log = logging.getLogger(__name__)
+CENTRES = record(cell=INT, centre=ArrayType(DOUBLE))
 
 _TALLY = "cell long, size long, moved long, total array<double>, fit double, outlier array<double>"
 
@@ -28,13 +30,12 @@ class Themes(NamedTuple):
     sizes: np.ndarray
 
 
-def fit_themes(
-    collection: DataFrame, count: int = 16, restless: float = 0.015, most_steps: int = 100
-) -> Themes:
+def fit_themes(collection: DataFrame, count: int = 16, restless: float = 0.015) -> Themes:
     """Find `count` cells in which at most the share `restless` of rows prefer another centre.
 
     A fit to a sample does most of the work. Each further step is one scan of the whole collection
-    that gives one row per cell. Unused cells start again from the worst-fitting vectors.
+    that gives one row per cell. Unused cells start again from the worst-fitting vectors. Every
+    step that moves a row improves the fit, so the cells always settle.
     """
     vectors = collection.select("embedding").dropna()
     size = vectors.count()
@@ -43,7 +44,7 @@ def fit_themes(
 
     seeds = Cells.train(vectors, size, count, rows_per_cell=2000, steps=15).centres
     settled = None
-    for _ in range(most_steps):
+    while True:
         cells = _tally(vectors, seeds, seeds if settled is None else settled.seeds)
         if settled is not None and sum(cell.moved for cell in cells) <= restless * size:
             return settled
@@ -54,8 +55,12 @@ def fit_themes(
         founders = [misfit.outlier for misfit in misfits[: count - len(cells)]]
         seeds = unit_rows(np.array([*means, *founders]))
         settled = None if founders else themes
-    log.warning("the cells have not settled after %d steps", most_steps)
-    return themes
+
+
+def store_centres(spark: SparkSession, location: str, themes: Themes) -> None:
+    """Replace the table of (`cell`, `centre`) at `location`."""
+    rows = pa.table({"cell": np.arange(len(themes.centres)), "centre": themes.centres.tolist()})
+    Table(spark, location, CENTRES).replace(spark.createDataFrame(rows, CENTRES).coalesce(1))
 
 
 def assign_themes(collection: DataFrame, themes: Themes) -> DataFrame:

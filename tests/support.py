@@ -17,6 +17,7 @@ LOWEST_LIMITS = {
     settings.BROADCAST_BYTES.key: "600",
     settings.TILE_ROWS.key: "16",
     settings.HOT_KEY_ROWS.key: "4",
+    settings.BUCKET_BYTES.key: "4000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

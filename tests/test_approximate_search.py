@@ -5,21 +5,33 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newsframe.jobs.indexing import build_search_index, sync_index
-from newsframe.plans import questions, similarity
+from newsframe.plans import collection_sql, ingestion, ingestion_sql, questions, similarity
 from newsframe.plans.workspace import Workspace
-from newsframe.vectors.cells import EXACT
-from newsframe.vectors.index import IndexSearcher
+from newsframe.scale.scratch import materialize
+from newsframe.vectors.index import ALL_CELLS, IndexSearcher, VectorIndex
+from newsframe.vectors.nearest import NO_DAY
+from newsframe.vectors.related import RELATED_PROBES
 from newsframe.vectors.search import Search, Searcher, semantic_search_since
+from newsframe.vectors.tree import LEAF_ROWS, CellTree, as_nodes, fit_centres
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, rows_of, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    physical_plan,
+    read_rows,
+    rows_of,
+    run_sql,
+    tuples,
+    write_dataset,
+)
 
 
-def collection_of(dataset):
-    return brute_force.Collection(
-        read_rows(dataset, "article_vectors"), read_rows(dataset, "token_vectors")
-    )
+def collection_of(dataset, rows=None):
+    embedded = [row for row in rows or read_rows(dataset, "article_vectors") if row["embedding"]]
+    return brute_force.Collection(embedded, read_rows(dataset, "token_vectors"))
 
 
 def lists_by(result, column):
@@ -74,6 +86,57 @@ def test_ann_index_append(spark, dataset):
     assert np.mean(good) >= 0.95
 
 
+def test_ann_index_sync(spark, dataset):
+    synced = {row["url"]: row for row in run_sql(dataset, collection_sql.SYNC_INDEX).to_pylist()}
+    collection = collection_of(dataset, synced.values())
+    lists = lists_by(similarity.ann_index_sync(spark, dataset), "request_id")
+    good = []
+    for request in read_rows(dataset, "search_requests"):
+        hits = lists[request["request_id"]]
+        good += good_hits(hits, collection.cosines(request["query_text"]), collection)
+        assert all(hit[c] == synced[hit["url"]][c] for hit in hits for c in ("title", "action"))
+    assert np.mean(good) >= 0.95
+
+
+def test_daily_refresh_then_search(spark, data_root, tmp_path):
+    sample = str(data_root / "sf0.01")
+    result = materialize(ingestion.daily_refresh_then_search(spark, sample))
+    tables = {name: read_rows(sample, name) for name in ("fact_articles", "token_vectors")}
+    entries = {row["url"]: row | {"run": 0} for row in read_rows(sample, "article_vectors")}
+    for run in (1, 2):
+        raw = read_rows(sample, "raw_articles")
+        raw = [row for row in raw if (row["fetched_at"] >= at("2024-03-01")) == (run == 2)]
+        write_dataset(tmp_path, **tables, raw_articles=raw)
+        loaded = run_sql(tmp_path, ingestion_sql.INGEST_ARTICLES).sort_by("stored_id").to_pylist()
+        tables["fact_articles"] = [row | {"id": number} for number, row in enumerate(loaded)]
+        embedded = run_sql(write_dataset(tmp_path, **tables), collection_sql.REBUILD_COLLECTION)
+        entries = {row["url"]: row | {"run": run} for row in embedded.to_pylist()} | entries
+
+        collection, good = collection_of(sample, entries.values()), []
+        lists = lists_by(result.where(F.col("run") == run), "request_id")
+        for request in read_rows(sample, "search_requests"):
+            hits = lists[request["request_id"]]
+            good += good_hits(hits, collection.cosines(request["query_text"]), collection)
+            assert all(hit["added_in"] == entries[hit["url"]]["run"] for hit in hits)
+        assert np.mean(good) >= 0.95
+
+
+def test_store_search_hits(spark, data_root):
+    sample = str(data_root / "sf0.1")
+    collection, recalls = collection_of(sample), defaultdict(list)
+    lists = lists_by(similarity.store_search_hits(spark, sample), "request_id")
+    for request in read_rows(sample, "search_requests"):
+        hits, wanted = lists[request["request_id"]], request["n_results"]
+        cosines = collection.cosines(request["query_text"], request["date_filter"])
+        best = brute_force.best_places(cosines, 5 if wanted is None else max(wanted, 0))
+        true = cosines[[collection.places[hit["url"]] for hit in hits]]
+        assert len({hit["url"] for hit in hits}) == len(hits) == len(best)
+        assert [hit["relevance_score"] for hit in hits] == pytest.approx(list(true), abs=5.01e-4)
+        if best:
+            recalls[bool(request["date_filter"])].append(np.mean(true >= cosines[best[-1]] - 1e-6))
+    assert min(np.mean(recalls[True]), np.mean(recalls[False])) >= 0.95
+
+
 def test_related_articles(spark, dataset):
     collection = collection_of(dataset)
     lists = lists_by(similarity.related_articles(spark, dataset), "url")
@@ -101,10 +164,10 @@ def indexed(spark, data_root):
 
 def test_adding_the_same_vectors_again_changes_nothing(indexed):
     work, index = indexed
-    entries, centres = tuples(index.entries.read(), "url", "cell"), index.cells().centres
+    before = tuples(index.entries.read(), "url", "cell")
     assert index.add(work.read("article_vectors")).count() == 0
-    assert tuples(index.entries.read(), "url", "cell") == entries
-    assert np.array_equal(index.cells().centres, centres)
+    tree, entries = index.open()
+    assert tuples(entries, "url", "cell") == tuples(tree.place(entries), "url", "cell") == before
 
 
 def test_an_index_follows_edits_and_deletions(spark, odd_dataset):
@@ -115,23 +178,67 @@ def test_an_index_follows_edits_and_deletions(spark, odd_dataset):
         report = build_search_index(spark, work.collection.location, index.location)
         assert report.figures == expected
     assert_same_rows(
-        rows_of(semantic_search_since(requests, IndexSearcher(index, work.encoder, EXACT))),
+        rows_of(semantic_search_since(requests, IndexSearcher(index, work.encoder, ALL_CELLS))),
         rows_of(semantic_search_since(requests, Searcher(work.collection.read(), work.encoder))),
     )
 
 
-def test_full_reach_is_exact(indexed):
-    work, index = indexed
+def test_probing_all_cells_of_a_deep_tree_is_exact(spark, indexed):
+    work, _ = indexed
+    index = VectorIndex(spark, work.location("deep"), leaf_rows=12, fan_out=5)
+    index.add(work.read("article_vectors"))
     requests = work.read("search_requests")
-    from_index = semantic_search_since(requests, IndexSearcher(index, work.encoder, EXACT))
-    assert_same_rows(rows_of(from_index), rows_of(semantic_search_since(requests, work.searcher)))
+    exact = materialize(semantic_search_since(requests, work.searcher))
+    thorough, hasty = (IndexSearcher(index, work.encoder, probes) for probes in (ALL_CELLS, 1))
+    assert thorough.tree.depth == 3
+    assert_same_rows(rows_of(semantic_search_since(requests, thorough)), rows_of(exact))
+    places = "request_id", "rank"
+    assert tuples(semantic_search_since(requests, hasty), *places) == tuples(exact, *places)
+
+
+def test_a_request_gets_the_same_hits_alone_and_among_others(indexed):
+    work, index = indexed
+    requests, search = work.read("search_requests"), Search("request_id", "query_text")
+    most_asked = requests.groupBy("query_text").count().sort("count").tail(1)[0].query_text
+    same_text, searcher = requests.query_text == most_asked, IndexSearcher(index, work.encoder, 1)
+    alone = searcher.hits(materialize(requests.where(same_text).limit(1)), search)
+    among_others = searcher.hits(requests, search).where(same_text)
+    assert set(tuples(alone, "rank", "url")) == set(tuples(among_others, "rank", "url"))
+
+
+def test_a_search_scans_the_entries_once_where_they_are_and_gives_whole_documents(indexed):
+    work, index = indexed
+    requests, search = work.read("search_requests"), Search("request_id", "query_text")
+    hits = IndexSearcher(index, work.encoder).hits(requests, search, ["document"])
+    plan = physical_plan(hits)
+    down_to_the_scan, _, scan = plan.partition("MapInArrow")[2].partition("FileScan")
+    assert "Exchange" not in down_to_the_scan and "In(cell" in scan.splitlines()[0]
+    assert plan.count("FileScan") == 1 + len(index.entries.commits()) and "CoGroup" not in plan
+    stored = set(tuples(work.read("article_vectors"), "url", "document"))
+    assert set(tuples(hits, "url", "document")) <= stored
+
+
+def test_comparisons_per_article_stay_level_as_the_collection_grows(spark):
+    def comparisons(size: int) -> float:
+        embedding = F.array(*(F.randn(seed * 100).cast("float") for seed in range(8)))
+        rows = spark.range(size).select(F.col("id").alias("url"), embedding.alias("embedding"))
+        rows = materialize(rows.withColumn("day", F.lit(NO_DAY)))
+        tree = CellTree(as_nodes(fit_centres(rows)))
+        entries = materialize(tree.place(rows))
+        terms = "url AS search", "day AS first_day", "day AS last_day", "5 AS k", "embedding"
+        queries = rows.where("url < 100").selectExpr(*terms, f"{RELATED_PROBES} AS probes")
+        routed = CellTree(tree.counted(entries)).route(queries)
+        return routed.select(F.explode("visits").alias("cell")).join(entries, "cell").count() / 100
+
+    for size in (8000, 80_000):
+        assert comparisons(size) == pytest.approx(RELATED_PROBES * LEAF_ROWS, rel=0.1)
 
 
 def test_recall_report_agrees_with_real_searches(indexed):
     work, index = indexed
     requests, search = work.read("search_requests"), Search("request_id", "query_text")
-    searcher, reaches = IndexSearcher(index, work.encoder, reach=0.1), [0, 0.1, EXACT]
-    home, near, full = rows_of(searcher.recall_report(requests, search, reaches).sort("reach"))
+    searcher, probes = IndexSearcher(index, work.encoder, probes=2), [1, 2, ALL_CELLS]
+    home, near, full = rows_of(searcher.recall_report(requests, search, probes).sort("probes"))
 
     exact = set(tuples(work.searcher.hits(requests, search), "request_id", "url"))
     found = set(tuples(searcher.hits(requests, search), "request_id", "url"))

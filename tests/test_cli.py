@@ -26,10 +26,15 @@ def test_from_payloads_to_answers(run):
     replies = run("collect-replies --input DATA/api_responses.parquet --raw-folder HERE/raw")
     day = run(
         f"daily-refresh --raw-folder HERE/raw --checkpoint HERE/seen --articles HERE/articles"
-        f" {trends} {vectors}"
+        f" {trends} {vectors} --with-index HERE/index"
     )
     assert day["load"]["initial_count"] == feeds["records"] + replies["records"]
     assert run("health --collection HERE/news")["total_documents"] == day["index"]["added"] > 0
+    store = (
+        "store-hits --input DATA/search_requests.parquet --search-index HERE/index --probes 4"
+        " --encoder DATA/token_vectors.parquet --hits HERE/hits"
+    )
+    assert day["search_index"] and run(store)["hits"] > 0 == run(store)["hits"]
 
     # The address is made up for the test. Its key is not set, so it is never called.
     model = "--model small https://models.example/chat NEWSFRAME_UNSET_KEY"
@@ -59,6 +64,8 @@ def test_maintaining_the_stores(spark, run):
 
     with in_process_database(spark) as database:
         assert run(f"refresh-warehouse {raw} --jdbc-url {database.url}")["days_written"] > 0
+        lookups = f"--input DATA/trend_requests.parquet --jdbc-url {database.url} --output HERE/t"
+        assert run(f"look-up-warehouse {lookups}") == {"rows": 90}
 
 
 @pytest.mark.parametrize("kind, layout", [("json", "[{},{}]"), ("json-lines", "{}\n{}")])

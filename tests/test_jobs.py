@@ -7,15 +7,27 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from newsframe import schemas
-from newsframe.jobs import collect, daily, indexing, ingest, trends, warehouse
+from newsframe.jobs import answers, cold_start, collect, daily, indexing, ingest, trends, warehouse
 from newsframe.jobs.report import UNREADABLE
 from newsframe.operators.trends import daily_entity_trends
+from newsframe.plans import collection_sql, ingestion, ingestion_sql, questions_sql
 from newsframe.plans.workspace import Workspace
 from newsframe.sources.database import Database, in_process_database
 from newsframe.sources.records import land_records
 from newsframe.sources.stores import article_table, trends_table
 from newsframe.sources.table import Table
-from tests.support import assert_same_rows, frame, rows_of, tuples
+from newsframe.vectors.index import VectorIndex
+from newsframe.vectors.search import Search
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    read_rows,
+    rows_of,
+    run_sql,
+    tuples,
+    write_dataset,
+)
 
 # Made-up records: a repeat, titles of 10 and 11 characters, near misses and every date form.
 RECORDS = [
@@ -174,7 +186,7 @@ def test_a_synced_collection_has_no_drift_left(spark, work):
     assert_same_rows(rows_of(work.collection.read()), synced)
 
 
-def refresh(work):
+def refresh(work, **more):
     return daily.daily_refresh(
         work.spark,
         raw_folder=work.location("raw"),
@@ -184,6 +196,7 @@ def refresh(work):
         collection=work.location("news"),
         encoder=work.encoder,
         retry_delay=0,
+        **more,
     )
 
 
@@ -232,6 +245,59 @@ def test_the_daily_run_picks_up_what_the_collectors_land(work):
     assert refresh(work)["load"]["initial_count"] == landed
 
 
+def test_the_daily_run_makes_new_articles_findable_through_the_index(spark, work, monkeypatch):
+    index = work.location("index")
+    for run in range(3):
+        batch = raw_rows([(f"IHSG dan rupiah, hari {run}", f"u{run}", "2024-01-01")])
+        land_records(frame(spark, batch, schemas.RAW_ARTICLES), work.location("raw"))
+        with monkeypatch.context() as patch:
+            # The first two runs stop once between writing the entries and writing the tree.
+            fail_at_first(patch, VectorIndex, "_store", times=run < 2)
+            refresh(work, search_index=index)
+        asked = spark.sql("SELECT 1 AS id, 'ihsg' AS text")
+        hits = answers.open_searcher(spark, index, work.encoder).hits(asked, Search("id", "text"))
+        assert tuples(hits, "url") == [(f"u{earlier}",) for earlier in range(run + 1)]
+    assert refresh(work, search_index=index)["search_index"] == {}
+
+
+def test_a_cold_start_answers_from_all_sources_and_can_be_repeated(spark, work, tmp_path):
+    tables = {"feed": "feed_payloads", "api": "api_responses", "file": "article_files"}
+    order = {
+        (origin, body_id): (body["fetched_at"], precedence, body_id)
+        for precedence, (origin, table) in enumerate(tables.items())
+        for body in read_rows(work.folder, table)
+        for body_id in [next(iter(body.values()))]
+    }
+    records = rows_of(ingestion.combine_sources(spark, work.folder))
+    records.sort(key=lambda row: (order[row["origin"], row["origin_id"]], row["position"]))
+    stores = {name: read_rows(work.folder, name) for name in ("questions", "token_vectors")}
+    stores["raw_articles"] = [row | {"seq": seq} for seq, row in enumerate(records)]
+    for name, statement in [
+        ("fact_articles", ingestion_sql.CLEAN_ARTICLES),
+        ("article_vectors", collection_sql.REBUILD_COLLECTION),
+    ]:
+        made = run_sql(write_dataset(tmp_path, **stores), statement).to_pylist()
+        stores[name] = [row | {"id": n} for n, row in enumerate(made) if row.get("embedding", True)]
+
+    inputs = [work.read(name) for name in (*tables.values(), "questions")]
+    places = {name: work.location(f"new {name}") for name in ("articles", "trends", "collection")}
+    for appended in (len(stores["fact_articles"]), 0):
+        answered, figures = cold_start.feeds_to_answers(*inputs, **places, encoder=work.encoder)
+        assert figures["load"]["appended"] == appended and figures["load"]["unreadable"] > 0
+        shown = answered.select("question_id", "intent", "context", "answer", "context_length")
+        assert_matches_sql(shown, write_dataset(tmp_path, **stores), questions_sql.ANSWER_QUESTIONS)
+
+
+@pytest.mark.parametrize("dialect, declared", [("postgresql", "TEXT UNIQUE"), ("derby", "CLOB")])
+def test_urls_are_declared_unique_where_the_database_can(spark, monkeypatch, dialect, declared):
+    statements = []
+    monkeypatch.setattr(Database, "_exists", lambda database, table: False)
+    monkeypatch.setattr(Database, "_execute", lambda database, sql: statements.append(sql))
+    # The address is made up for the test, and never opened.
+    warehouse.create_warehouse(Database(spark, f"jdbc:{dialect}://db.example/news"))
+    assert f'"url" {declared},' in statements[0]
+
+
 def test_a_database_keeps_every_value_and_stores_no_url_twice(spark):
     long_text = " panjang 股市 😀 " * 5000
     rows = [

@@ -14,8 +14,8 @@ from newsframe.plans import questions, similarity, watchlist
 from newsframe.plans.watchlist_sql import DAILY_MENTIONS
 from newsframe.questions.intent_model import classify_intent_gated
 from newsframe.sources.dataset import Dataset
-from newsframe.vectors.index import load_centres, store_centres
-from newsframe.vectors.themes import assign_themes, fit_themes
+from newsframe.sources.table import Table
+from newsframe.vectors.themes import CENTRES, assign_themes, fit_themes, store_centres
 from tests import brute_force
 from tests.support import at, frame, read_rows, rows_of, run_sql, tuples, write_dataset
 
@@ -141,8 +141,9 @@ def test_fewer_distinct_vectors_than_cells(spark, tmp_path):
     collection = frame(spark, rows, schemas.ARTICLE_VECTORS)
     themes = fit_themes(collection)
     assert_settled(assign_themes(collection, themes), rows, cells_used=3)
-    store_centres(spark, str(tmp_path), themes.centres)
-    assert sorted(load_centres(spark, str(tmp_path)).tolist()) == sorted(corners)
+    store_centres(spark, str(tmp_path), themes)
+    stored = tuples(Table(spark, str(tmp_path), CENTRES).read(), "centre")
+    assert [centre for (centre,) in stored] == sorted(corners)
 
 
 def test_embeddings_tell_which_later_articles_name_an_entity(spark, large_sample):

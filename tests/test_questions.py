@@ -150,8 +150,23 @@ def test_a_hosted_model_gets_the_prompt_and_the_token_limit(monkeypatch):
     }
 
 
-def test_tone_depends_on_what_rises(spark):
-    titles = ["Rupiah naik", "Inflasi naik", "IHSG belum pulih", "OJK: pasar lesu", "Emas naik"]
-    articles = frame(spark, [{"title": title} for title in titles], schemas.FACT_ARTICLES)
-    tones = dict(tuples(headline_tones(articles), "entity", "tone"))
-    assert tones == {"rupiah": 1, "inflasi": -1, "IHSG": 0, "OJK": -1}
+# Made-up headlines, with the tone that a reader gives each entity in them.
+TONES = {
+    "Rupiah naik": {"rupiah": 1},
+    "Inflasi naik": {"inflasi": -1},
+    "OJK: pasar lesu": {"OJK": -1},
+    "Emas naik": {},
+    "Rupiah menguat, inflasi turun": {"rupiah": 1, "inflasi": 1},
+    "IHSG naik 1,5 persen tetapi rupiah melemah": {"IHSG": 1, "rupiah": -1},
+    "OJK memangkas polis asuransi saat inflasi melaju 4,85 persen": {"OJK": 0, "inflasi": -1},
+    "IHSG dan rupiah anjlok": {"IHSG": -1, "rupiah": -1},
+    "Rupiah tidak stabil": {"rupiah": -1},
+    "IHSG belum juga pulih": {"IHSG": -1},
+    "Emas merosot — BI rate tak naik": {"BI rate": 1},
+}
+
+
+def test_each_entity_gets_the_tone_of_its_own_clause(spark):
+    articles = frame(spark, [{"title": title} for title in TONES], schemas.FACT_ARTICLES)
+    expected = sorted((title, *judged) for title in TONES for judged in TONES[title].items())
+    assert tuples(headline_tones(articles), "title", "entity", "tone") == expected

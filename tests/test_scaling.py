@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsframe import schemas
+from newsframe.operators.name_matching import match_names
 from newsframe.plans import ingestion_sql, search_sql
 from newsframe.plans.catalog import all_queries
+from newsframe.plans.workspace import Workspace
 from newsframe.scale.components import connected_components
 from newsframe.scale.joins import in_segments, skew_join
 from newsframe.scale.scratch import materialize, scratch_folder, scratch_scope
@@ -18,6 +20,7 @@ from newsframe.scale.settings import TILE_ROWS
 from newsframe.scale.tiles import meet_in_tiles
 from newsframe.vectors import nearest
 from newsframe.vectors.cells import Cells
+from newsframe.vectors.search import Search
 from newsframe.vectors.stories import story_threads
 from tests.support import assert_matches_sql, frame, physical_plan, rows_of, tuples
 
@@ -129,6 +132,29 @@ def test_plans_stay_in_the_jvm_and_read_what_they_need(spark, odd_dataset, name,
     assert not any(f"{unread}#" in scan for scan in scans)
 
 
+def test_exact_search_reads_only_wanted_days_and_limits_its_ranking(spark, data_root):
+    plan = physical_plan(all_queries()["search_as_of_question"](spark, str(data_root / "sf0.01")))
+    assert "GreaterThanOrEqual(published_date" in plan and "WindowGroupLimit" in plan
+
+
+def test_a_huge_hit_count_does_not_shuffle_the_collection(spark, odd_dataset):
+    work, asked = Workspace(spark, odd_dataset), spark.sql("SELECT 1 AS id, 'ihsg' AS text")
+    hits = work.searcher.hits(asked, Search("id", "text", k=2**31 - 1))
+    assert "CoGroup" not in physical_plan(hits)
+    assert hits.count() == work.searcher.entries.count()
+
+
+def test_many_names_are_joined_to_texts_without_copying_the_texts(spark, as_if_large):
+    rng = random.Random(2)
+    texts, names = (["".join(rng.choices("aB\n😀", k=n % 12)) for n in range(150)] for _ in "ab")
+    rows = spark.createDataFrame([*enumerate(texts), (-1, None)], "id long, text string")
+    named = spark.createDataFrame(list(enumerate(names)), "name_id long, name string")
+    matched = match_names(rows, "text", named, name="name", name_id="name_id", row_id="id")
+    expected = [[at for at, name in enumerate(names) if name in text] for text in texts]
+    assert tuples(matched.select("id", F.sort_array("matches"))) == [(-1, []), *enumerate(expected)]
+    assert not any(node in physical_plan(matched) for node in ("CoGroup", "NestedLoop", "Generate"))
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": tmp_path})

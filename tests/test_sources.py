@@ -55,6 +55,11 @@ FEEDS = [
     atom('<link href="first">text</link><source><title>inner</title></source>'),
     "<feed><entry><title>no namespace</title></entry></feed>",
     "<feed/>",
+    atom("<title>t</title><source><feed>z</feed></source>"),
+    rss("<title>t</title><extra><rss/><rss>inner</rss></extra>"),
+    '<!DOCTYPE rss [<!ENTITY co "Bank">]>' + rss("<title>&co; &amp; co</title>"),
+    '<!DOCTYPE feed [<!ENTITY e "]>">]>' + atom('<link href="&e;"/><summary> &e; </summary>'),
+    '<!DOCTYPE rss [<!ENTITY far SYSTEM "file:///etc/hostname">]>' + rss("<title>&far;</title>"),
     None,
     "",
     " \n",
@@ -83,6 +88,8 @@ ARRAYS = [
     json.dumps([{"title": 'a"' * 50_000, "url": 0.5}] * 3 + [{"title": "t"}] * 5000),
     '[{"title": "a"}, null, {"title": "b"}]',
     '[{"title": "a"}, 1, "text", [], {"title": "b"}]',
+    json.dumps([json.dumps({"title": "ghost"}), {"title": "{", "tags": ["{"]}, ' {"title": "b"}']),
+    '[{"url": "a,", "title": "{x}"}, "\\u007b\\"title\\": \\"ghost\\"}", "[{\\"title\\": 1}]"]',
     "[]",
     "null",
     '{"title": "not an array"}',
@@ -129,13 +136,18 @@ def test_only_unreadable_feeds_have_a_problem(spark):
 
 
 def test_a_folder_of_json_files_is_read_with_its_bad_files_marked(spark, tmp_path):
-    (tmp_path / "deeper").mkdir()
-    (tmp_path / "deeper" / "a.json").write_text(json.dumps([{"title": "é"}], indent=2))
+    (tmp_path / "more é").mkdir()
+    (tmp_path / "more é" / "a.json").write_text(json.dumps([{"title": "é"}], indent=2))
     (tmp_path / "b.json").write_text(SOUND_ARRAY[:-1])
     (tmp_path / "c.json").write_text("\n")
+    (tmp_path / "more é" / "zero.json").touch()
     files = read_articles_json(spark, str(tmp_path))
-    problems = {path.rpartition("/")[2]: why for path, why in tuples(files, "path", "problem")}
-    assert problems == {"a.json": None, "b.json": "malformed", "c.json": "empty"}
+    assert [(path.rpartition("/")[2], why) for path, why in tuples(files, "path", "problem")] == [
+        ("b.json", "malformed"),
+        ("c.json", "empty"),
+        ("a.json", None),
+        ("zero.json", "empty"),
+    ]
     assert tuples(explode_records(files), "position", "title") == [(1, "é")]
 
 

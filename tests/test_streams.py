@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from newsframe import schemas
+from newsframe.jobs.collect import collect_feed_articles
 from newsframe.plans import streams, streams_sql
 from newsframe.plans.workspace import Workspace
 from newsframe.scale.settings import BATCH_BYTES
@@ -124,8 +125,8 @@ def test_ingest_articles(replay, either_scale):
     table = replay.work.articles
 
     def start(checkpoint):
-        records = replay.stream("raw_articles")
-        return articles.stream_ingest_articles(records, table.location, checkpoint)
+        folder = replay.location("raw_articles")
+        return articles.stream_ingest_articles(replay.spark, folder, table.location, checkpoint)
 
     replay.run(start, "raw_articles", order="seq")
     added = table.appended_since(1).select(
@@ -147,6 +148,36 @@ def test_source_volume(spark, replay, either_scale):
     assert_matches_sql(result, replay.dataset, streams_sql.STREAM_SOURCE_VOLUME)
 
 
+def test_the_lowest_seq_and_id_win_under_any_batch_size(spark, replay, configure):
+    configure({BATCH_BYTES.key: 1})
+    for number in (2, 1, 3):
+        record = {"seq": number, "id": number, "url": "u", "title": f"Judul salinan {number}"}
+        replay.land("raw_articles", [record])
+        replay.land("fact_articles", [record])
+    raw, stored, table, news = map(replay.location, ("raw_articles", "fact_articles", "a", "n"))
+    articles.stream_ingest_articles(spark, raw, table, replay.location("c1")).awaitTermination()
+    encoder, checkpoint = replay.work.encoder, replay.location("c2")
+    search.stream_index_articles(spark, stored, news, encoder, checkpoint).awaitTermination()
+    for location in (table, news):
+        titles = Table(spark, location, schemas.record(title=schemas.TEXT)).read()
+        assert tuples(titles) == [("Judul salinan 1",)]
+
+
+def test_collected_records_count_once_under_any_payload_id(spark, replay):
+    ids, body = (7, 2**62, 2**63 - 1, -(2**63)), f"<rss><channel>{'<item/>' * 5}</channel></rss>"
+    raw, volume, ledger, checkpoint = map(replay.location, ("raw_articles", "v", "l", "c"))
+    for delivered in (ids[:2], ids):
+        polls = [
+            {"payload_id": n, "source": str(n), "fetched_at": at("2024-02-01T12:00"), "body": body}
+            for n in delivered
+        ]
+        collect_feed_articles(frame(spark, polls, schemas.FEED_PAYLOADS), raw)
+    records = replay.stream("raw_articles")
+    articles.stream_source_volume(records, volume, ledger, checkpoint).awaitTermination()
+    counted = tuples(articles.source_volume_table(spark, volume).read(), "source", "records")
+    assert set(counted) == {(str(n), 5) for n in ids}
+
+
 def test_daily_trends(replay):
     trends = replay.work.trends
 
@@ -202,16 +233,31 @@ def test_stale_answers(spark, replay, either_scale):
         return mentions.stream_stale_answers(questions, records, *stores, checkpoint)
 
     replay.run(start, "questions", "raw_articles")
-    result = mentions.freshness_table(spark, stores[0]).read().drop("asked_at")
+    result = mentions.freshness_table(spark, stores[0]).read().drop("asked_at", "slot")
     assert_matches_sql(result, replay.dataset, streams_sql.STREAM_STALE_ANSWERS)
 
 
+def test_a_late_record_recounts_only_the_questions_that_it_can_follow(spark, replay):
+    first, day = at("2024-02-01T11:00"), timedelta(days=1)
+    asked = [
+        {"question_id": n, "entity": ["OJK", "IHSG"][n % 2], "asked_at": first + n // 2 * day}
+        for n in range(60)
+    ]
+    table = mentions.freshness_table(spark, replay.location("freshness"))
+    stored = frame(spark, asked, table.schema).withColumn("slot", mentions.slot_of("asked_at"))
+    arrived = [("OJK", first + days * day + timedelta(hours=6)) for days in (0, 29)]
+    new = spark.createDataFrame(arrived, "entity string, fetched_at timestamp")
+    nothing = table.append(stored).limit(0)
+    due = mentions.questions_to_count(nothing, new, table, mentions.STALE_WITHIN)
+    assert tuples(due, "question_id") == [(0,), (58,)]
+
+
 def test_index_articles(replay):
     collection, encoder = replay.work.collection, replay.work.encoder
 
     def start(checkpoint):
-        arriving = replay.stream("fact_articles")
-        return search.stream_index_articles(arriving, collection.location, encoder, checkpoint)
+        folders = replay.location("fact_articles"), collection.location
+        return search.stream_index_articles(replay.spark, *folders, encoder, checkpoint)
 
     replay.run(start, "fact_articles", order="id")
     added = collection.appended_since(1)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from newsframe.scale.filesystem import SharedPath
+from newsframe.scale.settings import BUCKET_BYTES
 from newsframe.schemas import LONG, TEXT, record
 from newsframe.sources.table import Table
 from tests.support import frame, physical_plan, tuples
@@ -16,7 +18,7 @@ CHANGES = record(key=TEXT, value=LONG, action=TEXT)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table"), SCHEMA, key=("key",))
+    return Table(spark, str(tmp_path / "a table"), SCHEMA, key=("key",), lookup="key")
 
 
 @pytest.fixture
@@ -56,7 +58,7 @@ def test_merges_apply_in_order_and_match_null_keys(table, rows):
 
 
 def test_many_merges_compact_the_table(table, rows, monkeypatch):
-    monkeypatch.setattr("newsframe.sources.table.MOST_MERGES", 3)
+    monkeypatch.setattr("newsframe.sources.table.FEWEST_TO_COMPACT", 3)
     for value in range(4):
         table.merge(rows(("a", value, "updated")), label=f"batch {value}")
     table.merge(rows(("a", 0, "updated")), label="batch 0")
@@ -64,6 +66,18 @@ def test_many_merges_compact_the_table(table, rows, monkeypatch):
     assert tuples(table.read()) == [("a", 3)]
 
 
+def test_small_writes_are_compacted_without_rewriting_a_large_one(spark, table, rows, monkeypatch):
+    monkeypatch.setattr("newsframe.sources.table.FEWEST_TO_COMPACT", 3)
+    large = table.append(spark.range(50_000).selectExpr("id AS key", "id AS value"))
+    table.merge(rows(("1", None, "deleted"), ("2", -2, "updated")))
+    for number in range(6):
+        table.append(rows((f"new {number}", -1)))
+    folders = {path.partition("write=")[2][:8] for path in table.read().inputFiles()}
+    assert set(large.inputFiles()) < set(table.read().inputFiles()) and len(folders) <= 4
+    changed = [("0", 0), ("2", -2), *[(f"new {number}", -1) for number in range(6)]]
+    assert tuples(table.read().where("value < 3")) == changed
+
+
 def test_a_label_is_written_once(table, rows):
     label = "load 1/2: a.b"
     table.append(rows(("a", 1)), label)
@@ -108,18 +122,49 @@ def test_plain_files_are_read_in_place_and_changed_only_by_adoption(spark, table
 def test_appended_since_gives_up_after_other_changes(table, rows):
     table.append(rows(("a", 1)))
     table.append(rows(("b", 2)))
-    assert tuples(table.appended_since(1)) == [("b", 2)]
     table.compact()
-    assert table.appended_since(1) is None
+    assert tuples(table.appended_since(1)) == [("b", 2)]
     assert tuples(table.appended_since(2)) == []
     table.merge(rows(("a", 5, "updated")))
     assert table.appended_since(2) is None
 
 
-def test_a_large_table_is_narrowed_to_a_batch_without_a_shuffle(spark, table, rows, as_if_large):
-    many = spark.range(5000).select(F.col("id").alias("key"), F.col("id").alias("value"))
-    table.append(many)
-    table.append(rows((None, -1)))
-    narrowed = table.read_for(rows(("17",), ("4000",), (None,), ("missing",)), "key")
-    assert tuples(narrowed) == [(None, -1), ("17", 17), ("4000", 4000)]
-    assert "SortMergeJoin" not in physical_plan(narrowed)
+def test_a_small_batch_reads_little_of_a_large_table(spark, table, rows, configure, tmp_path):
+    configure({BUCKET_BYTES.key: 2000})
+    many = spark.range(9000).selectExpr("nullif(string(id), '0') AS key", "id AS value")
+    many.write.parquet(str(tmp_path / "plain"))
+    table.adopt(str(tmp_path / "plain")).prepare_lookups()
+    table.merge(rows(("17", -17, "updated"), ("18", None, "deleted")))
+
+    batch = rows(("17",), ("18",), ("4000",), (None,), ("missing",))
+    narrowed = table.read_for(batch)
+    found = narrowed.join(batch, narrowed.key.eqNullSafe(batch.key), "left_semi")
+    assert tuples(found) == [(None, 0), ("17", -17), ("4000", 4000)]
+    assert len(narrowed.inputFiles()) < len(table.read().inputFiles()) / 5
+
+
+def test_each_write_is_scanned_for_its_highest_value_once(table, rows, monkeypatch):
+    assert table.highest("value") == 0
+    table.append(rows(("a", 7), ("b", None)))
+    table.append(rows(("c", 3)))
+    assert table.highest("value") == 7
+    monkeypatch.delattr(Table, "_scan")
+    assert table.highest("value") == 7
+
+
+def test_a_version_goes_to_its_first_claim_even_if_that_writer_stopped(table, rows, monkeypatch):
+    create = SharedPath.create
+
+    def stop_before_the_marker(path, text=""):
+        if "/commits/" in str(path):
+            raise OSError("stopped by the test")
+        create(path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(SharedPath, "create", stop_before_the_marker)
+        table.append(rows(("a", 1)), "first")
+    with pytest.raises(RuntimeError, match="another job"):
+        table.append(rows(("b", 2)), "second")
+    table.append(rows(("b", 2)), "second")
+    assert [commit.label for commit in table.commits()] == ["first", "second"]
+    assert tuples(table.read()) == [("a", 1), ("b", 2)]
