@@ -36,9 +36,12 @@ class QualityModel:
     prior: float
 
     def score(self, features: Column | str) -> Column:
-        """From 0 to 1, and higher the likelier a text with these `text_features` is good."""
+        """From 0 to 1, and higher the likelier a text with these `text_features` is good.
+
+        A null or blank text gives no evidence either way, and scores 0.5.
+        """
         terms = (F.get(features, at) * weight for at, weight in enumerate(self.weights))
-        return (1 + F.tanh(sum(terms, F.lit(self.bias)) / 2)) / 2
+        return (1 + F.tanh(F.zeroifnull(sum(terms, F.lit(self.bias))) / 2)) / 2
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -55,8 +58,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from `measure_documents`, of which those with a `doc_id` in `trusted` are known good.
 
-    All the documents count as unlabelled, and the prior is estimated from all of them. The weights
-    are fitted on at most `sample_rows` trusted and as many unlabelled documents, chosen by hash.
+    All texts that are not blank count as unlabelled, and the prior is estimated from all of them.
+    The weights are fitted on at most `sample_rows` trusted and as many unlabelled documents, chosen
+    by hash.
 
     Null and repeated ids in `trusted` are harmless, a document without an id is never trusted, and
     repeated documents count each time. Other columns are ignored. Without any trusted document
@@ -64,7 +68,7 @@ def train_quality_model(
     """
     marks = trusted.select(doc_id(), F.lit(True).alias("trusted")).distinct()
     marked = skew_join(measured, marks, ["doc_id"], "draw").fillna({"trusted": False})
-    marked = materialize(marked.drop("doc_id"))
+    marked = materialize(marked.drop("doc_id").dropna())
     count, trusted_count = marked.agg(F.count("*"), F.count_if("trusted")).first()
     if not trusted_count:
         return QualityModel((0.0,) * len(FEATURES), 0.0, 1.0)
@@ -91,7 +95,7 @@ def train_quality_model(
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """The rows, with all their columns, whose `text` scores at least `threshold`.
 
-    A null text scores like an empty one. Nothing is shuffled.
+    Null and blank texts score 0.5. Nothing is shuffled.
     """
     return docs.where(model.score(text_features("text")) >= threshold)
 

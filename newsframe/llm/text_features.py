@@ -4,6 +4,7 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ _KIND = {name: number for number, name in enumerate(_CHARACTER_KINDS)}
 def text_features(text: Column | str) -> Column:
     """The `FEATURES` of a whole text: square roots of shares of its characters and its words.
 
-    A null text is measured like an empty one.
+    A text that is null or nothing but white space has none.
     """
 
     @F.arrow_udf("array<float>")
@@ -41,7 +42,8 @@ def text_features(text: Column | str) -> Column:
         for rows in portions(texts):
             words = Words(texts[rows], folded)
             shares[rows] = np.column_stack([_character_shares(words), _word_shares(words)])
-        return rows_as_lists(np.sqrt(shares))
+        written = pc.match_substring_regex(texts.cast(pa.large_binary()), r"\S")
+        return pc.if_else(written, rows_as_lists(np.sqrt(shares)), None)
 
     return measure(text)
 
