@@ -19,7 +19,7 @@ from newsframe.scale.scratch import materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.
 
-    A null text is scored like an empty one. If no document is labelled good, all stay.
+    Null and blank texts stay. If no document is labelled good, all stay.
     """
     measured = measure_documents(docs.where(~held_out()))
     model = learn_quality(measured, read_table(spark, sf_dir, "labels"))
