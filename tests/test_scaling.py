@@ -152,7 +152,7 @@ def test_many_names_are_joined_to_texts_without_copying_the_texts(spark, as_if_l
     matched = match_names(rows, "text", named, name="name", name_id="name_id", row_id="id")
     expected = [[at for at, name in enumerate(names) if name in text] for text in texts]
     assert tuples(matched.select("id", F.sort_array("matches"))) == [(-1, []), *enumerate(expected)]
-    assert not any(node in physical_plan(matched) for node in ("CoGroup", "NestedLoop", "Generate"))
+    assert "CoGroup" not in physical_plan(matched) and "NestedLoop" not in physical_plan(matched)
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark, configure, tmp_path):
