@@ -4,6 +4,8 @@ Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the datas
 `documents`, `labels` and `benchmark`. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from newsframe.llm.mixing import mix_sources
 from newsframe.llm.quality import drop_low_quality, measure_documents
 from newsframe.llm.queries import MIXTURE, QUALITY_THRESHOLD, held_out, learn_quality, read_table
 from newsframe.llm.simhash import drop_near_duplicates
-from newsframe.scale.scratch import materialize
+from newsframe.scale.scratch import scratch_folder, scratch_scope
+from newsframe.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +72,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is stored under `spark.checkpoint.dir`."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to `documents`.
+
+    Each result is stored under `spark.checkpoint.dir`, and a stage's other files go when it ends.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
+        docs = spark.read.parquet(f"{results}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the dataset folder")
+    parser.add_argument("output", help="a new folder for the mixture")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
