@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsframe.llm.documents import IDENTITY, attach, doc_id, identity
+from newsframe.llm.documents import IDENTITY, doc_id, identity, without
 from newsframe.llm.words import Words, folded, in_portions, rows_as_lists, scramble
 from newsframe.scale.joins import skew_join
 from newsframe.scale.scratch import materialize
@@ -142,8 +142,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
 ) -> DataFrame:
     """The rows, with all their columns, that `contamination_report` finds clean."""
-    leaks = benchmark_overlaps(docs, benchmark, family).select(IDENTITY).distinct()
-    return attach(docs, materialize(leaks), "left_anti").select("row.*")
+    return without(docs, benchmark_overlaps(docs, benchmark, family).select(IDENTITY).distinct())
 
 
 def _verified(pairs: DataFrame, family: SeedFamily) -> DataFrame:

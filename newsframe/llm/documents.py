@@ -8,11 +8,17 @@ are one document. A null `doc_id` counts as the highest id.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsframe.scale.scratch import materialize
+from newsframe.scale.sizes import fits_broadcast
+
 IDENTITY = ["doc_key", "text_key"]
 IDENTITY_SCHEMA = "doc_key long, text_key int"
 
 _HIGHEST_ID = 2**63 - 1
 
+# Memory that one identity takes in the hash table of a broadcast.
+_IDENTITY_BYTES = 64
+
 
 def doc_id() -> Column:
     """A document's id as a long, whichever integer type the table has."""
@@ -30,3 +36,14 @@ def identity() -> list[Column]:
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to findings by `IDENTITY`. Their own columns are in the struct `row`."""
     return docs.select(*identity(), F.struct("*").alias("row")).join(findings, IDENTITY, how)
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose `IDENTITY` is not among the `unwanted`.
+
+    If those fit a broadcast, no text is shuffled.
+    """
+    unwanted = materialize(unwanted.select(IDENTITY))
+    if fits_broadcast(unwanted, F.lit(_IDENTITY_BYTES)):
+        unwanted = F.broadcast(unwanted)
+    return attach(docs, unwanted, "left_anti").select("row.*")
