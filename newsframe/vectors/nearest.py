@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsframe.scale.scratch import materialize
+from newsframe.scale.scratch import cached, materialize
 from newsframe.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS, task_count
 from newsframe.scale.sizes import source_bytes
 from newsframe.scale.tiles import meet_in_tiles, only_blocks
@@ -112,12 +112,13 @@ def nearest_in_visits(queries: DataFrame, entries: DataFrame) -> DataFrame:
 
     If the queries fit a broadcast, the wanted cells are scanned once, where they are stored.
     """
-    queries = materialize(queries)
-    demand = Demand.of(queries, 8 * (F.size("embedding") + F.size("visits")))
-    if not demand.fits_broadcast:
-        return _ranked(_in_tiles(_once_per_visit(queries), entries, _all_visiting), demand)
+    with cached(queries):
+        demand = Demand.of(queries, 8 * (F.size("embedding") + F.size("visits")))
+        if not demand.fits_broadcast:
+            probes = _once_per_visit(materialize(queries))
+            return _ranked(_in_tiles(probes, entries, _all_visiting), demand)
+        asking = queries.toArrow()
 
-    asking = queries.toArrow()
     visitor = pc.list_parent_indices(asking["visits"]).to_numpy().astype(np.int32)
     visited = pc.list_flatten(asking["visits"]).to_numpy()
     visitors = {int(visited[places[0]]): visitor[places] for places in groups_of(visited)}

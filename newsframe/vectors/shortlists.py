@@ -94,16 +94,21 @@ class CellShortlists(Shortlists):
     def _contenders(self, entries: pa.Table) -> Iterator[Pairs]:
         vectors, urls = Vectors.of(entries), entries["url"].combine_chunks()
         days, cells = entries["day"].to_numpy(), entries["cell"].to_numpy()
-        bars = np.maximum(self.floors - vectors.margin, -2)
+        bars = np.maximum(self.floors - vectors.margin, -2).astype(np.float32)
+        choosy = (self._first > days.min()) | (self._last < days.max())
         for members in groups_of(cells):
             visitors = self._visitors.get(cells[members[0]], [])
             for asking in (visitors[chunk] for chunk in row_chunks(len(visitors), len(members))):
                 scores = self._vectors.rough[asking] @ vectors.rough[members].T
-                first, last = self._first[asking, None], self._last[asking, None]
-                scores[(days[members] < first) | (last < days[members])] = -np.inf
-                k = self._k[asking]
+                if choosy[asking].any():
+                    first, last = self._first[asking, None], self._last[asking, None]
+                    scores[(days[members] < first) | (last < days[members])] = -np.inf
+                improving = scores.max(axis=1) >= bars[asking]
+                if not improving.any():
+                    continue
+                asking, scores, k = asking[improving], scores[improving], self._k[asking][improving]
                 bars[asking] = np.maximum(bars[asking], kth_best(scores, k) - vectors.margin)
-                probe, member = np.nonzero(scores >= bars[asking, None])
+                probe, member = divmod(np.flatnonzero(scores >= bars[asking, None]), len(members))
                 queries, rows = asking[probe], members[member]
                 pairs = queries, rows, self._vectors.cosines(queries, vectors, rows)
                 if len(rows) > _MANY_CONTENDERS + 2 * k.sum():
