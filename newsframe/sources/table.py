@@ -105,7 +105,7 @@ class Table:
         """Apply changes, and return them as stored. Untouched rows are not written again.
 
         Each change is a row with an `action`: `inserted` adds it, `updated` puts it in place of
-        any rows with its key, and `deleted` removes those.
+        any rows with its key, and `deleted` removes those. It must have their `lookup` value.
         """
         return self._write_once(changes, "merge", label, self._changes)
 
@@ -115,10 +115,11 @@ class Table:
         if not (folded := [commit for commit in live if commit.version >= since]):
             return
         rows = self._rows(folded)
-        if folded != live and self.key:
-            # Rows of older writes that these have replaced must stay hidden.
-            gone = self._edits(folded).select(*self.key, F.lit("deleted").alias("action"))
-            rows = rows.unionByName(gone, allowMissingColumns=True)
+        if hides := folded != live and any(commit.hides_rows for commit in folded):
+            # Rows of older writes that these have replaced must stay hidden, from lookups too.
+            names = [name for name in self.schema.names if name in (*self.key, self.lookup)]
+            gone = self._edits(folded).select(*names, F.lit("deleted").alias("action"))
+            rows = rows.unionByName(gone.distinct(), allowMissingColumns=True)
 
         size, order = sum(map(self._size, folded)), [*self.sort_by, *self.key]
         buckets = max(math.ceil(size / BUCKET_BYTES.get(self.spark)), 1) if self.lookup else 0
@@ -127,7 +128,6 @@ class Table:
             writer = rows.sortWithinPartitions("bucket", *order).write.partitionBy("bucket")
         else:
             writer = (rows.orderBy(order) if order else rows.hint("rebalance")).write
-        hides = folded != live and any(commit.hides_rows for commit in folded)
         commit = self._next_commit("compact", folded[0].version, buckets, hides)
         writer.parquet(self._folder(commit))
         self._finish(commit)
@@ -192,7 +192,8 @@ class Table:
             return self._scan(self._plain_files(), self.schema).withColumn("action", F.lit("kept"))
         rows = self._written(commits, batch)
         if editing := [commit for commit in commits if commit.hides_rows]:
-            edits = self._edits(editing, batch).alias("edit")
+            latest = F.max("write").alias("edited_in")
+            edits = self._edits(editing, batch).groupBy(*self.key).agg(latest).alias("edit")
             outdated = same_key(self.key, "row", "edit") & (F.col("write") < F.col("edited_in"))
             rows = rows.where(~F.col("action").eqNullSafe("deleted"))
             rows = rows.alias("row").join(edits, outdated, "left_anti")
@@ -201,8 +202,7 @@ class Table:
         return rows.withColumn("action", action).drop("write")
 
     def _edits(self, commits: list[Commit], batch: DataFrame | None = None) -> DataFrame:
-        edits = self._written(commits, batch).where(F.col("action").isin("updated", "deleted"))
-        return edits.groupBy(*self.key).agg(F.max("write").alias("edited_in"))
+        return self._written(commits, batch).where(F.col("action").isin("updated", "deleted"))
 
     def _written(self, commits: list[Commit], batch: DataFrame | None) -> DataFrame:
         """All that was written, with its `action`, if any, and the version of its `write`."""

@@ -1,5 +1,6 @@
 """Tables change whole or not at all, and never lose a file."""
 
+import dataclasses
 from pathlib import Path
 
 import pytest
@@ -143,6 +144,17 @@ def test_a_small_batch_reads_little_of_a_large_table(spark, table, rows, configu
     assert len(narrowed.inputFiles()) < len(table.read().inputFiles()) / 5
 
 
+def test_a_replaced_row_stays_hidden_from_lookups_after_compaction(table, rows, configure):
+    configure({BUCKET_BYTES.key: 300})
+    table = dataclasses.replace(table, lookup="value")
+    table.append(rows(*[(str(number), number) for number in range(12)]))
+    table.merge(rows(*[(str(number), number, "updated") for number in range(12)]))
+    table.compact(since=2)
+    for number in range(3):
+        found = table.read_for(rows((None, number))).where(F.col("value") == number)
+        assert tuples(found) == [(str(number), number)]
+
+
 def test_each_write_is_scanned_for_its_highest_value_once(table, rows, monkeypatch):
     assert table.highest("value") == 0
     table.append(rows(("a", 7), ("b", None)))
