@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from newsframe.functions.text import join_key
 from newsframe.llm.documents import identity
 from newsframe.llm.words import WORD_PATTERN
-from newsframe.scale.joins import in_segments, skew_join
+from newsframe.scale.joins import running_total, skew_join
 from newsframe.scale.scratch import materialize
 
 # Rates are settled once they miss the target by less than half a word, or this share of it.
@@ -104,21 +104,13 @@ def _with_weights(sources: DataFrame, weights: DataFrame | Sequence[float]) -> D
         weighted = sources.join(given, "key", "left")
     else:
         in_turn = F.lit([float(weight) for weight in weights])
-        weighted = _numbered(sources).withColumn("weight", in_turn[F.col("number") % len(weights)])
+        null_last = sources.withColumn("unnamed", F.col("key") == "")
+        numbered = running_total(null_last, ["unnamed", "key"], F.lit(1))
+        weighted = numbered.withColumn("weight", in_turn[(F.col("total") - 1) % len(weights)])
     weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
     return weighted.select("key", "source_size", weight.alias("weight"))
 
 
-def _numbered(sources: DataFrame) -> DataFrame:
-    """Give the sources a `number` from 0 in order, null last, without sorting all in one task."""
-    order = ["unnamed", "key"]
-    segments = in_segments(sources.withColumn("unnamed", F.col("key") == ""), order)
-    earlier = F.sum("count").over(Window.orderBy("segment")) - F.col("count")
-    offsets = segments.groupBy("segment").count().select("segment", earlier.alias("earlier"))
-    place = F.row_number().over(Window.partitionBy("segment").orderBy(order))
-    return segments.join(offsets, "segment").withColumn("number", F.col("earlier") + place - 1)
-
-
 def _share_budget(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Add each source's `target`: raise the words per unit of weight until no more sources fill."""
     most = F.col("source_size") * max_copies
