@@ -23,8 +23,9 @@ from newsframe.scale.scratch import materialize
 # Rates are settled once they miss the target by less than half a word, or this share of it.
 _TOLERANCE = 1e-7
 
-# A document's lot has two digits to this base; the cut among them is found digit by digit.
-_LOT_BASE = 1024
+# A document's lot has three digits to this base; the cut among them is found digit by digit.
+_LOT_BASE = 128
+_LOTS = _LOT_BASE**3
 
 
 def word_count(text: Column | str) -> Column:
@@ -189,7 +190,7 @@ def _lot() -> Column:
     fraction = F.col("rate") - F.floor("rate")
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2**52
     against, in_favour = uniform * (1 - fraction), fraction * (1 - uniform)
-    return F.floor(against / (against + in_favour) * _LOT_BASE**2)
+    return F.floor(against / (against + in_favour) * _LOTS)
 
 
 def _find_cuts(sizes: DataFrame, tilts: DataFrame, rate: Column) -> DataFrame:
@@ -199,7 +200,7 @@ def _find_cuts(sizes: DataFrame, tilts: DataFrame, rate: Column) -> DataFrame:
     """
     sources = tilts.withColumn("cut", F.lit(0))
     running = Window.partitionBy("key").orderBy("digit")
-    for unit in (_LOT_BASE, 1):
+    for unit in (_LOT_BASE**2, _LOT_BASE, 1):
         docs = skew_join(sizes, sources, ["key"], "draw", "inner").withColumn("rate", rate)
         digit = F.floor((_lot() - F.col("cut")) / unit)
         digit = F.least(F.greatest(digit, F.lit(-1)), F.lit(_LOT_BASE))
@@ -211,7 +212,7 @@ def _find_cuts(sizes: DataFrame, tilts: DataFrame, rate: Column) -> DataFrame:
         slack = F.col("extra") / 2 if unit == 1 else 0
         too_much = (taken - slack > F.col("target")) & (F.col("digit") >= 0)
         digits = digits.withColumn("stop", F.when(too_much, F.col("digit")).otherwise(_LOT_BASE))
-        cut = F.least(F.col("cut") + F.min("stop") * unit, F.lit(_LOT_BASE**2))
+        cut = F.least(F.col("cut") + F.min("stop") * unit, F.lit(_LOTS))
         cuts = digits.groupBy(sources.columns).agg(cut.alias("next"))
         sources = materialize(cuts.withColumn("cut", F.col("next")).drop("next"))
     return sources
