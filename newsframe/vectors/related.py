@@ -10,7 +10,7 @@ from newsframe.vectors.nearest import NO_DAY, nearest_in_visits
 from newsframe.vectors.search import as_lists
 from newsframe.vectors.tree import CellTree, as_nodes, fit_centres
 
-# Articles lie among their neighbours, so a fixed number of cells serves any collection.
+# Articles lie among their neighbours, so few cells will do. A huge collection may need more.
 RELATED_PROBES = 24
 
 
