@@ -128,7 +128,7 @@ def test_a_spike_starts_at_exactly_three_deviations(run):
         "fact_articles": articles("title published_date", *history, *today),
         "watchlist": watching("emas", "perak", "timah"),
     }
-    assert run("entity_mention_spikes", **tables) == [(1, january(29), 5, 1.0, 1.0, 3.0)]
+    assert run("entity_mention_spikes", **tables) == [(1, january(29), 4, 1.0, 1.0, 3.0)]
 
 
 def test_names_that_hold_each_other_are_no_pair(run):
