@@ -5,7 +5,7 @@ shuffles and the caller's other columns never meet their own. Rows that agree in
 are one document. A null `doc_id` counts as the highest id.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsframe.scale.scratch import materialize
@@ -43,7 +43,20 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
     If those fit a broadcast, no text is shuffled.
     """
-    unwanted = materialize(unwanted.select(IDENTITY))
-    if fits_broadcast(unwanted, F.lit(_IDENTITY_BYTES)):
-        unwanted = F.broadcast(unwanted)
-    return attach(docs, unwanted, "left_anti").select("row.*")
+    return attach(docs, _identities(unwanted), "left_anti").select("row.*")
+
+
+def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row for each `IDENTITY` among the `wanted`, chosen by its other columns.
+
+    If those fit a broadcast, each task shuffles one row of each and no other text.
+    """
+    repeats = Window.partitionBy(IDENTITY).orderBy(F.col("row").cast("string"))
+    rows = attach(docs, _identities(wanted), "left_semi")
+    return rows.withColumn("copy", F.row_number().over(repeats)).where("copy = 1").select("row.*")
+
+
+def _identities(findings: DataFrame) -> DataFrame:
+    """The `IDENTITY` columns, stored, and marked for broadcast if they are few enough."""
+    stored = materialize(findings.select(IDENTITY))
+    return F.broadcast(stored) if fits_broadcast(stored, F.lit(_IDENTITY_BYTES)) else stored

@@ -13,11 +13,11 @@ from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from newsframe.llm.documents import IDENTITY, doc_id, identity, without
+from newsframe.llm.documents import IDENTITY, doc_id, identity, once_each, without
 from newsframe.llm.words import pieces, portions, strings
 from newsframe.scale.components import connected_components, unite
 from newsframe.scale.joins import skew_join
@@ -79,13 +79,11 @@ def drop_near_duplicates(
     first = F.min(F.struct(*IDENTITY, "rows")).alias("first")
     classes = _in_components(documents, [first], max_distance, bucket_rows)
     keepers = classes.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
-    kept = without(docs, prints.join(keepers, IDENTITY, "left_anti"))
+    repeated = F.col("rows") > 1
+    kept = without(docs, prints.join(keepers.where(~repeated), IDENTITY, "left_anti"))
     if classes.where("first.rows > 1").isEmpty():
         return kept
-
-    repeats = Window.partitionBy(IDENTITY).orderBy(F.col("row").cast("string"))
-    rows = kept.select(*identity(), F.struct("*").alias("row"))
-    return rows.withColumn("copy", F.row_number().over(repeats)).where("copy = 1").select("row.*")
+    return kept.union(once_each(docs, keepers.where(repeated)))
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:

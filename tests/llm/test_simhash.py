@@ -1,6 +1,7 @@
 """SimHash groups are those that comparing all pairs gives."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,8 +9,9 @@ from xxhash import xxh64_intdigest
 
 from newsframe.llm import queries
 from newsframe.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from newsframe.scale.settings import BROADCAST_BYTES
 from tests.llm.corpus import documents, numbered, odd_rows, prose, with_words
-from tests.support import assert_same_rows, read_rows, rows_of, tuples
+from tests.support import assert_same_rows, physical_plan, read_rows, rows_of, tuples
 
 
 def fingerprint(text: str | None) -> int:
@@ -71,13 +73,20 @@ def test_a_dense_cloud_is_linked_exactly(spark, configure, distance, bucket_rows
     assert bucket_rows < len(prints) / 2 or len(links) < (distance + 1) * len(prints)
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_one_row_of_each_group_stays(spark, configure, broadcast):
+    if not broadcast:
+        configure({BROADCAST_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
     copies = [{"doc_id": doc_id, "text": prose(2, 50)} for doc_id in (7, None, 3, 3, 5)]
     docs = documents(spark, copies + odd_rows())
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [None, -(2**63), 3, 9001, 9004, 9005, 9006, 9007, 9008, 9008]
     assert tuples(kept, "doc_id", "row") == [(doc_id, "mine") for doc_id in ids]
+    if broadcast:
+        # The only shuffle takes the repeated rows alone, after each task has cut them to one.
+        _, shuffled = physical_plan(kept).split("Exchange hashpartitioning")
+        assert re.search("WindowGroupLimit.*Partial.*LeftSemi", shuffled, re.DOTALL)
 
 
 def test_an_empty_table(spark):
