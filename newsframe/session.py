@@ -1,5 +1,6 @@
 """A Spark session with defaults that suit the jobs. Any other session works as well."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,13 +11,29 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Jobs repeat the same steps for every batch, and need not compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and a class loader for each slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Further defaults for when all of Spark runs in one process on Linux.
+LOCAL_DEFAULTS = {
+    # Spares each Python task the delays of TCP. A cluster's temporary paths may be too long for it.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Listing many folders would otherwise take a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # Throughput counts for more than short pauses, and Hadoop starts `chmod` for each local file.
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+    ),
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, that of `spark-submit` applies."""
-    builder = SparkSession.builder.appName("newsframe").config(map={**DEFAULTS, **(conf or {})})
+    local = sys.platform == "linux" and (master or "").partition("[")[0] == "local"
+    options = {**DEFAULTS, **(LOCAL_DEFAULTS if local else {}), **(conf or {})}
+    builder = SparkSession.builder.appName("newsframe").config(map=options)
     return (builder.master(master) if master else builder).getOrCreate()
