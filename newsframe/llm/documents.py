@@ -2,7 +2,8 @@
 
 Operators work on narrow tables that name a document by its `IDENTITY`, so texts stay out of their
 shuffles and the caller's other columns never meet their own. Rows that agree in `doc_id` and `text`
-are one document. A null `doc_id` counts as the highest id.
+are one document; texts under one id are told apart by a 64-bit hash. A null `doc_id` counts as the
+highest id.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from newsframe.scale.scratch import materialize
 from newsframe.scale.sizes import fits_broadcast
 
 IDENTITY = ["doc_key", "text_key"]
-IDENTITY_SCHEMA = "doc_key long, text_key int"
+IDENTITY_SCHEMA = "doc_key long, text_key long"
 
 _HIGHEST_ID = 2**63 - 1
 
@@ -29,7 +30,7 @@ def identity() -> list[Column]:
     """The `IDENTITY` columns of a table of documents. They are never null, and sort by id."""
     return [
         F.coalesce(doc_id(), F.lit(_HIGHEST_ID)).alias("doc_key"),
-        F.hash("text", F.isnull("doc_id")).alias("text_key"),
+        F.xxhash64("text", F.isnull("doc_id")).alias("text_key"),
     ]
 
 
