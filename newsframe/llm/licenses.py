@@ -10,7 +10,7 @@ Windows and templates that share a band are then verified by exact shingle conta
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from newsframe.llm.documents import IDENTITY, IDENTITY_SCHEMA, doc_id, identity
 from newsframe.llm.license_notices import TEMPLATES
 from newsframe.llm.words import RollingHash, Words, folded, in_portions, rows_as_lists, scramble
+from newsframe.scale.joins import skew_join
+from newsframe.scale.scratch import materialize
 from newsframe.scale.settings import BROADCAST_BYTES
 
 _ROWS_PER_BAND = 2
@@ -40,13 +42,14 @@ class WindowScale:
     """How windows are cut and hashed for templates of about one size.
 
     A window has `2 * stride` shingles of `shingle_words` words. `known` holds the sorted shingles
-    of those templates, of which a window needs `fewest` to contain any.
+    of those templates, of which a window needs `fewest` to contain any. Without them, every shingle
+    counts as known.
     """
 
     shingle_words: int
     stride: int
     bands: int
-    known: np.ndarray
+    known: np.ndarray | None
     fewest: int
 
     def band_keys(self, shingles: np.ndarray) -> np.ndarray:
@@ -84,20 +87,14 @@ def scan_licenses(
         raise ValueError("a shingle needs a word, and both shares must lie between 0 and 1")
     scales, indexed = _index_templates(templates, shingle_words, min_containment, miss_probability)
     # Each band becomes a row of about five times its eight bytes.
-    if 5 * indexed.nbytes > BROADCAST_BYTES.get(docs.sparkSession):
-        raise ValueError(f"the templates need more than {BROADCAST_BYTES.key}; scan them in parts")
-    known = docs.sparkSession.createDataFrame(indexed)
-    bands = known.select("template", F.explode("bands").alias("band"))
+    if 5 * indexed.nbytes <= BROADCAST_BYTES.get(docs.sparkSession):
+        meet = _meet_by_broadcast
+    else:
+        meet, scales = _meet_by_shuffle, [replace(scale, known=None) for scale in scales]
 
     texts = docs.select(*identity(), "text")
     windows = texts.mapInArrow(partial(_hash_windows, scales=scales), _WINDOWS)
-    candidates = (
-        windows.withColumn("band", F.explode("bands"))
-        .join(F.broadcast(bands), "band")
-        .select(*IDENTITY, "start", "shingles", "template")
-        .distinct()
-        .join(F.broadcast(known.drop("bands")), "template")
-    )
+    candidates = meet(windows, docs.sparkSession.createDataFrame(indexed))
     found = (
         _verified(candidates, min_containment)
         .groupBy(*IDENTITY, "template")
@@ -111,6 +108,35 @@ def scan_licenses(
     return scanned.select("doc_id", licenses.alias("licenses"), "notices")
 
 
+def _meet_by_broadcast(windows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each window with each template that shares a band with it."""
+    return (
+        _per_band(windows, *IDENTITY, "start", "shingles")
+        .join(F.broadcast(_per_band(templates, "template")), "band")
+        .drop("band")
+        .distinct()
+        .join(F.broadcast(templates.drop("bands")), "template")
+    )
+
+
+def _meet_by_shuffle(windows: DataFrame, templates: DataFrame) -> DataFrame:
+    """`_meet_by_broadcast` for any number of templates.
+
+    Equal signatures are looked up once, and no shingles travel with their bands.
+    """
+    windows = materialize(windows.withColumn("signature", F.xxhash64("bands")))
+    templates = materialize(templates)
+    signatures = _per_band(windows.select("signature", "bands").distinct(), "signature")
+    pairs = skew_join(signatures, _per_band(templates, "template"), ["band"], "signature", "inner")
+    pairs = materialize(pairs.select("signature", "template").distinct())
+    paired = skew_join(windows.drop("bands"), pairs, ["signature"], "doc_key", "inner")
+    return skew_join(paired, templates.drop("bands"), ["template"], "doc_key", "inner")
+
+
+def _per_band(rows: DataFrame, *keep: str) -> DataFrame:
+    return rows.select(*keep, F.explode("bands").alias("band"))
+
+
 def _verified(candidates: DataFrame, min_containment: float) -> DataFrame:
     """The candidates that hold enough of their template, as a `notice` that sorts by merit."""
     held = F.array_intersect("shingles", "wanted")
@@ -204,8 +230,10 @@ def _promising_windows(words: Words, shingles: np.ndarray, scale: WindowScale) -
     A window with too few of the templates' shingles would fail verification whatever bands it
     shared, so leaving it unhashed loses nothing.
     """
-    is_known = pc.is_in(shingles, pa.array(scale.known)).to_numpy(zero_copy_only=False)
-    places = np.flatnonzero(is_known & words.fits(scale.shingle_words))
+    is_known = words.fits(scale.shingle_words)
+    if scale.known is not None:
+        is_known &= pc.is_in(shingles, pa.array(scale.known)).to_numpy(zero_copy_only=False)
+    places = np.flatnonzero(is_known)
     text_starts = words.first[words.rows[places]]
     later = places - (places - text_starts) % scale.stride
     earlier = (later - scale.stride)[later > text_starts]

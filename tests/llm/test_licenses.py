@@ -9,7 +9,7 @@ from newsframe.llm import queries
 from newsframe.llm.license_notices import TEMPLATES
 from newsframe.llm.licenses import WindowScale, bands_needed, scan_licenses
 from tests.llm.corpus import documents, numbered, odd_rows, prose, with_words
-from tests.support import read_rows, rows_of, tuples
+from tests.support import LOWEST_LIMITS, physical_plan, read_rows, rows_of, tuples
 
 SAMPLE_NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -34,7 +34,7 @@ def test_the_sample_agrees_with_a_plain_search(spark, data_root):
     assert dict(tuples(scanned, "doc_id", "licenses")) == expected
 
 
-def test_every_template_gives_its_own_license_alone(spark):
+def test_every_template_gives_its_own_license_alone(spark, either_scale):
     texts = [
         f"{prose(n, n % 70)}\n{text.upper().replace(' ', ' \n# ')} {prose(-n, n % 3)}"
         for n, (_, text) in enumerate(TEMPLATES)
@@ -65,6 +65,17 @@ def test_edited_notices_count_exactly_from_the_threshold_on(spark):
     assert 100 < len(expected) < 350
 
 
+def test_templates_beyond_the_broadcast_limit_give_the_same_notices(spark, configure):
+    texts = [f"{prose(n % 7, 40)} {TEMPLATES[n % 5][1]}" for n in range(60)]
+    docs = documents(spark, numbered([*texts, prose(1, 90), "", None]) + [{"text": texts[0]}] * 2)
+    expected = sorted(rows_of(scan_licenses(docs)), key=repr)
+    configure(LOWEST_LIMITS)
+    scanned = scan_licenses(docs)
+    assert sorted(rows_of(scanned), key=repr) == expected
+    assert sum(bool(row["licenses"]) for row in expected) == 62
+    assert "Broadcast" not in physical_plan(scanned)
+
+
 def test_scattered_pieces_are_no_notice(spark):
     words = prose(1, 20).split()
     scattered = f" {prose(2, 200)} ".join(" ".join(words[at : at + 8]) for at in range(0, 16, 4))
@@ -90,7 +101,7 @@ def test_odd_rows(spark):
     assert len(scanned) == len(rows)
 
 
-def test_no_documents_or_no_templates(spark):
+def test_no_documents_or_no_templates(spark, either_scale):
     assert tuples(scan_licenses(documents(spark, []))) == []
     docs = documents(spark, numbered(["All rights reserved."]))
     assert tuples(scan_licenses(docs, [("blank", " . ")])) == [(0, [], [])]
