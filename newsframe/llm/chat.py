@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.functions.text import or_empty
+from newsframe.scale.joins import running_total, skew_join
+from newsframe.scale.scratch import materialize
+from newsframe.scale.settings import task_count
 
 
 @dataclass(frozen=True)
@@ -90,9 +93,10 @@ def format_conversations(
     """Render rows of (`conv_id`, `turn`, `role`, `text`) as `formatted` text with a loss mask.
 
     A row of the result holds one `part` of a conversation: `turns_per_part` turn numbers, so that
-    an endless conversation spreads over tasks. The parts in order make the whole text. `loss_spans`
-    cover the texts of the `loss_roles`, count characters from 0 and exclude their end.
-    `escaped_turns` is the number of turns that had to be escaped.
+    an endless conversation spreads over tasks. A part with more rows than that, because numbers tie
+    or are missing, comes in several rows, numbered by `piece` from 0. Parts and pieces in order
+    make the whole text. `loss_spans` cover the texts of the `loss_roles`, count the row's
+    characters from 0 and exclude their end. `escaped_turns` counts the turns that were escaped.
 
     A null role or text is ''. Null ids make one conversation, and null turn numbers its last part.
     Rows that tie are ordered by role and text, and repeated rows are repeated turns. Other columns
@@ -100,13 +104,16 @@ def format_conversations(
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")
-    written = _escape_until_identical(
-        turns.select("conv_id", "turn", _turn(or_empty("role"), or_empty("text")).alias("source")),
-        template,
+    sources = turns.select(
+        "conv_id",
+        F.expr(f"turn div {turns_per_part}").alias("part"),
+        "turn",
+        _turn(or_empty("role"), or_empty("text")).alias("source"),
     )
+    written = _escape_until_identical(_in_pieces(sources, turns_per_part), template)
     # Nearly all turns are written as they are, and need to cross the shuffle only once.
     escaped = F.nullif("written", "source").alias("escaped")
-    parts = written.groupBy("conv_id", F.expr(f"turn div {turns_per_part}").alias("part")).agg(
+    parts = written.groupBy("conv_id", "part", "piece").agg(
         F.sort_array(F.collect_list(F.struct("turn", "source", escaped))).alias("turns")
     )
 
@@ -122,6 +129,7 @@ def format_conversations(
     return parts.select(
         "conv_id",
         "part",
+        "piece",
         F.when(identical, F.col("formatted")).otherwise(failure).alias("formatted"),
         spans.alias("loss_spans"),
         F.array_size(F.array_compact("turns.escaped")).alias("escaped_turns"),
@@ -145,6 +153,7 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
     read_back = F.struct(
         F.isnull("part").alias("unnumbered"),
         "part",
+        "piece",
         F.array_join(F.transform("parsed", listed), "").alias("listing"),
         F.array_join(F.transform("loss_spans", under), "").alias("loss"),
     )
@@ -170,6 +179,36 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
     )
 
 
+def _in_pieces(turns: DataFrame, size: int) -> DataFrame:
+    """Add `piece`, which cuts the rows of each part, in their order, into runs of `size`.
+
+    Only the rows of crowded parts are sorted. Equal rows are counted first and dealt out again
+    afterwards, so that not even the repeats of one row meet in a task.
+    """
+    keyed = turns.withColumn("key", F.xxhash64("conv_id", F.isnull("conv_id"), "part"))
+    crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > size))
+    first_piece = F.lit(0).cast("long").alias("piece")
+    if crowded.isEmpty():
+        return turns.select("*", first_piece)
+
+    starts = running_total(crowded, ["key"], F.col("count"))
+    starts = materialize(starts.selectExpr("key", "total - count AS part_start"))
+    marked = skew_join(keyed, starts, ["key"], "source")
+    counted = marked.where(F.isnotnull("part_start")).groupBy(marked.columns).count()
+    end = F.col("total") - F.col("part_start")
+    pieces = F.expr(f"sequence(start div {size}, (end - 1) div {size})")
+    repeats = F.expr(f"int(least(end, (piece + 1) * {size}) - greatest(start, piece * {size}))")
+    dealt = (
+        running_total(materialize(counted), ["key", "turn", "source"], F.col("count"))
+        .withColumns({"start": end - F.col("count"), "end": end})
+        .withColumn("piece", F.explode(pieces))
+        .repartition(task_count(turns.sparkSession), "key", "piece")
+        .withColumn("source", F.explode(F.array_repeat("source", repeats)))
+    )
+    others = marked.where(F.isnull("part_start")).select(*turns.columns, first_piece)
+    return others.union(dealt.select(others.columns))
+
+
 def _escape_until_identical(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Add `written`: the least escaped form of each `source` turn that survives the round trip."""
     source, written = F.col("source"), F.col("written")

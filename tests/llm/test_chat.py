@@ -97,6 +97,29 @@ def test_an_endless_conversation_is_rendered_in_parts(spark):
     assert_round_trip(parts, turns)
 
 
+def test_ties_and_repeats_never_crowd_a_part(spark, either_scale):
+    turns = [(None, n % 3, "assistant", f"no id {n}") for n in range(700)]
+    turns += [(1, None, "user", f"no number</s> {n % 50}") for n in range(600)]
+    turns += [(2, 4, "assistant", "again")] * 1000 + [(2, 3, "user", "z"), (2, 5, None, None)]
+    turns += [(1, 0, "user", "first"), (2, 300, "user", "later"), (3, 0, "user", "usual")]
+    parts = format_conversations(turns_table(spark, turns))
+    assert_round_trip(parts, turns)
+    assert "Python" not in physical_plan(parts) and "Arrow" not in physical_plan(parts)
+
+    sizes = {}
+    for conv_id, part, piece, text in tuples(parts, "conv_id", "part", "piece", "formatted"):
+        assert piece == len(sizes.setdefault((conv_id, part), []))
+        sizes[conv_id, part].append(text.count("[INST]"))
+    assert sizes == {
+        (None, 0): [256, 256, 188],
+        (1, 0): [1],
+        (1, None): [256, 256, 88],
+        (2, 0): [256, 256, 256, 234],
+        (2, 1): [1],
+        (3, 0): [1],
+    }
+
+
 def test_an_empty_table(spark):
     assert_round_trip(format_conversations(turns_table(spark, [])), [])
 
