@@ -32,6 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that have nothing else.
 
+    Copies of a text count as one source, so they stay for the next stage to keep one of them.
     A shortened text gets a new `n_chars`. Texts that came in null or blank stay as they are.
     """
     wrapped = docs.select("doc_id", "source", "text", F.struct("*").alias("original"))

@@ -1,7 +1,7 @@
 """Line deduplication: remove the lines that many different sites share.
 
-A line that one site repeats may be its content; a line that many sites carry is boilerplate. Only
-DataFrame functions are used.
+A line that one site repeats may be its content; a line that many sites carry is boilerplate, unless
+they only carry copies of one text. Only DataFrame functions are used.
 """
 
 import math
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.llm.documents import IDENTITY, attach, identity
-from newsframe.scale.joins import skew_join
+from newsframe.scale.joins import pick_per_key, skew_join
 from newsframe.scale.scratch import materialize
 
 _PADDING = " \t\r\f\v"
@@ -28,9 +28,14 @@ def remove_boilerplate(
     always stay. All rows and columns come back, plus `lines_removed`, which replaces any column of
     that name. A null text stays null, and a text of nothing but boilerplate becomes ''. Null sites
     count as one site, so repeated rows and null ids change no count. An empty table gives no rows.
+
+    Texts with the same lines in the same order, blank ones aside, are copies. Together they count
+    only for the site of the lowest id, so reprints do not turn an article into boilerplate.
     """
     lines = materialize(hashed_lines(docs, site))
-    shared = widespread_lines(lines, min_sites, sketch_bits).select("line")
+    originals = pick_per_key(lines.drop("text_key", "position"), ["body", "line"], ["doc_key"])
+    originals = materialize(originals.select("doc_key", "site", "line"))
+    shared = widespread_lines(originals, min_sites, sketch_bits).select("line")
     doomed = (
         skew_join(lines, materialize(shared), ["line"], "doc_key", "inner")
         .groupBy(IDENTITY)
@@ -51,12 +56,17 @@ def remove_boilerplate(
 
 
 def hashed_lines(docs: DataFrame, site: Column | str = "source") -> DataFrame:
-    """Each line that is not blank: its document, `position`, and the hashes `line` and `site`."""
-    lines = docs.select(*identity(), F.xxhash64(site).alias("site"), "text").select(
-        *IDENTITY, "site", F.posexplode(F.split("text", "\n")).alias("position", "written")
+    """Each line that is not blank: its document, `position`, and the hashes `line` and `site`.
+
+    The hash `body` is of all such lines of the document, so its copies have the same.
+    """
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
+    lines = (
+        docs.select(*identity(), F.xxhash64(site).alias("site"), trimmed.alias("lines"))
+        .withColumn("body", F.xxhash64(F.array_remove("lines", "")))
+        .select(*IDENTITY, "site", "body", F.posexplode_outer("lines").alias("position", "line"))
     )
-    content = F.btrim("written", F.lit(_PADDING))
-    return lines.where(content != "").withColumn("line", F.xxhash64(content)).drop("written")
+    return lines.where(F.col("line") != "").withColumn("line", F.xxhash64("line"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:

@@ -49,7 +49,7 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that five or more sources share."""
+    """Each document without the lines that five or more sources share, copies counting once."""
     docs = read_table(spark, data_dir, "documents")
     return remove_boilerplate(docs.select("doc_id", "source", "text"))
 

@@ -6,9 +6,15 @@ WITH lines AS (
         SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line,
             generate_subscripts(string_split(text, chr(10)), 1) AS position
         FROM documents)
+), bodies AS (
+    SELECT doc_id, string_agg(content, chr(10) ORDER BY position) AS body
+    FROM lines WHERE content <> '' GROUP BY doc_id
+), originals AS (
+    SELECT min(doc_id) AS doc_id FROM bodies GROUP BY body
 ), shared AS (
     SELECT content, true AS doomed
-    FROM (SELECT DISTINCT content, source FROM lines WHERE content <> '')
+    FROM (SELECT DISTINCT content, source FROM lines JOIN originals USING (doc_id))
+    WHERE content <> ''
     GROUP BY content HAVING count(*) >= 5
 ), cleaned AS (
     SELECT doc_id, count(doomed) AS lines_removed,

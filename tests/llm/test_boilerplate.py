@@ -24,6 +24,19 @@ def test_only_lines_on_enough_sites_go(spark, either_scale):
     assert "Python" not in physical_plan(cleaned) and "Arrow" not in physical_plan(cleaned)
 
 
+def test_copies_of_a_text_count_as_one_site(spark, either_scale):
+    copies = [(1, "c"), (2, "a"), (2, "b"), (3, "d"), (None, "e"), (None, None)]
+    pages = [(*copy, "head\nbody\nmenu", "head\nbody") for copy in copies] + [
+        (4, "f", "head\r\nbody\r\nmenu", "head\r\nbody\r"),
+        (5, "g", "head\n\n body\nmenu\n", "head\n\n body\n"),
+        (6, "a", "head\nours\nmenu", "head\nours"),
+        (7, "b", "theirs\nmenu", "theirs"),
+    ]
+    docs = documents(spark, [dict(zip(("doc_id", "source", "text"), page)) for page in pages])
+    found = tuples(remove_boilerplate(docs, min_sites=3), "doc_id", "source", "text")
+    assert sorted(found, key=repr) == sorted(((*page[:2], page[3]) for page in pages), key=repr)
+
+
 def test_sketches_settle_clear_cases_and_counts_settle_close_ones(spark):
     spreads = [10, 1999, 2000, 2001, 9000]
     lines = spark.range(1).select(F.explode(F.lit(spreads)).alias("line"))

@@ -68,6 +68,18 @@ def test_the_mixture_repeats_and_leaves_out_documents(stages):
     assert set(tuples(stages[5], "row", "`a.b`")) == {("mine", "mine")}
 
 
+def test_an_article_copied_to_many_sources_stays_once_and_whole(spark, tmp_path):
+    article = "\n".join(prose(seed, 50) for seed in (100, 101, 102))
+    texts = [prose(n, 120) for n in range(6)] + [article] * 12
+    rows = [
+        {"doc_id": n, "text": f"{text}\nsubscribe today", "source": f"s{n % 9}"}
+        for n, text in enumerate(texts)
+    ]
+    stripped = corpus_pipeline.strip_boilerplate(spark, documents(spark, rows), str(tmp_path))
+    kept = corpus_pipeline.remove_near_duplicates(spark, materialize(stripped), str(tmp_path))
+    assert tuples(kept, "doc_id", "text") == list(enumerate(texts[:7]))
+
+
 def test_the_sample_runs_through(spark, data_root):
     mixed = corpus_pipeline.run(spark, str(data_root / "sf0.01"))
     firsts = tuples(mixed.where("copy = 1"), "text")
