@@ -1,8 +1,9 @@
 """Language identification by interpolated Kneser-Ney character models (Chen and Goodman, 1999).
 
 Spark counts the character n-grams of all labelled documents and derives the Kneser-Ney statistics
-from them. Each language's model is stored as sorted arrays of n-gram hashes. A text gets the
-language under which its cross-entropy per character is lowest.
+from them. Models that fit a broadcast are gathered as sorted arrays of n-gram hashes; larger ones
+stay a table, to which the texts' n-grams are joined. Either way, a text gets the language under
+which its cross-entropy per character is lowest.
 
 A word is a run of letters, in lower case, followed by an end symbol; its contexts stop at its
 start. A symbol has 16 bits, so an n-gram is one long whose lower bits are its shorter suffixes.
@@ -10,7 +11,7 @@ start. A symbol has 16 bits, so an n-gram is one long whose lower bits are its s
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -19,14 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsframe.llm.words import Joined, encode, pieces, portions, scramble
+from newsframe.llm.documents import IDENTITY, IDENTITY_SCHEMA, attach, identity
+from newsframe.llm.words import Joined, encode, in_portions, pieces, portions, scramble
+from newsframe.scale.joins import skew_join
 from newsframe.scale.scratch import materialize
-from newsframe.scale.settings import BROADCAST_BYTES
+from newsframe.scale.sizes import fits_broadcast
 
 UNDETERMINED = "und"
 
 _SYMBOL_BITS = 16
 _HIGHEST_ORDER = 64 // _SYMBOL_BITS
+_UNIFORM = 2.0**-_SYMBOL_BITS
 
 # Letters beyond 16 bits share the 2,048 surrogate codes, which no text uses.
 _SURROGATES = range(0xD800, 0xE000)
@@ -43,6 +47,65 @@ _ENTROPY_STEP = 1 / 64
 _VERDICT = "lang string, score double, cross_entropy double, typicality double, rejected boolean"
 
 
+@dataclass(frozen=True)
+class StoredGrams:
+    """Models of any size, as `rows` of (`lang`, `length`, `gram`, `share`) that stay on Spark."""
+
+    rows: DataFrame
+    languages: list[str]
+    order: int
+
+    def measure(self, docs: DataFrame) -> DataFrame:
+        """For each `IDENTITY` with a letter, its `symbols` and their `bits` in each language."""
+        texts = docs.select(*identity(), "text").distinct()
+        schema = f"{IDENTITY_SCHEMA}, gram long, seen long"
+        counts = materialize(texts.mapInArrow(partial(_count_per_text, order=self.order), schema))
+        surprisals = materialize(self._surprisals(materialize(counts.select("gram").distinct())))
+        bits = [F.sum(F.col("seen") * F.col("bits")[at]) for at in range(len(self.languages))]
+        return (
+            skew_join(counts, surprisals, ["gram"], "doc_key", "inner")
+            .groupBy(IDENTITY)
+            .agg(F.sum("seen").alias("symbols"), F.array(*bits).alias("bits"))
+        )
+
+    def _surprisals(self, wanted: DataFrame) -> DataFrame:
+        """What `_surprisal` gives for each wanted `gram`, as an array of `bits` by language.
+
+        Each length builds on the one below, so a join key has at most one row for each symbol.
+        """
+        context = F.shiftrightunsigned("gram", _SYMBOL_BITS).alias("context")
+        # Shares are added in the same order as in `_tables`, so that they round alike.
+        in_order = F.sort_array(F.collect_list(F.struct("gram", "share")))["share"]
+        weight = 1 - F.aggregate(in_order, F.lit(0.0), lambda total, share: total + share)
+        lent = F.coalesce("weight", F.lit(1.0)) * F.col("probability")
+        probability = (F.coalesce("share", F.lit(0.0)) + lent).alias("probability")
+        uniform = {"lang": F.explode(F.lit(self.languages)), "probability": F.lit(_UNIFORM)}
+
+        level = None
+        for length in range(1, self.order + 1):
+            grams = wanted.select(_suffix(length).alias("gram")).distinct()
+            grams = grams.select("gram", context, _suffix(length - 1).alias("suffix"))
+            if level is None:
+                grams = grams.withColumns(uniform)
+            else:
+                grams = grams.join(level.withColumnRenamed("gram", "suffix"), "suffix")
+            shares = self.rows.where(F.col("length") == length)
+            weights = shares.groupBy("lang", context).agg(weight.alias("weight"))
+            level = (
+                grams.join(weights, ["lang", "context"], "left")
+                .join(shares, ["lang", "gram"], "left")
+                .select("lang", "gram", probability)
+            )
+
+        @F.arrow_udf("double")
+        def bits(probabilities: pa.Array) -> pa.Array:
+            return pa.array(_bits(probabilities.to_numpy()))
+
+        by_language = F.sort_array(F.collect_list(F.struct("lang", "bits")))["bits"]
+        level = level.withColumn("bits", bits("probability"))
+        return level.groupBy("gram").agg(by_language.alias("bits"))
+
+
 @dataclass(frozen=True)
 class LanguageModels:
     """One model for each language, and how surprising its own unseen texts tend to be.
@@ -50,10 +113,31 @@ class LanguageModels:
     `tables[language][n - 1]` holds the sorted hashes of the n-grams, their discounted shares, the
     sorted hashes of their contexts, and the weight that each context leaves to the shorter one.
     `held_out[language]` holds rising cross-entropies, and how many held-out texts reach each.
+
+    Models beyond `spark.newsframe.broadcastBytes` have no `tables`, and are `stored` instead.
     """
 
     tables: dict[str, list[tuple[np.ndarray, ...]]]
     held_out: dict[str, tuple[np.ndarray, np.ndarray]]
+    stored: StoredGrams | None = None
+
+    def judge(self, docs: DataFrame, false_rejections: float = 0.01) -> DataFrame:
+        """All rows of (`doc_id`, `text`), with the `verdict` that `identify` describes.
+
+        The models may have any size. Other columns come back too, except one named `verdict`.
+        """
+        if self.stored is None:
+            return docs.withColumn("verdict", self.identify("text", false_rejections))
+        languages, held_out = self.stored.languages, self.held_out
+
+        @F.arrow_udf(_VERDICT)
+        def verdicts(bits: pa.Array, symbols: pa.Array) -> pa.Array:
+            by_language = bits.flatten().to_numpy().reshape(-1, len(languages)).T
+            return _decide(by_language, symbols.to_numpy(), languages, held_out, false_rejections)
+
+        bits = F.coalesce("bits", F.lit([0.0] * len(languages)))
+        row = F.col("row").withField("verdict", verdicts(bits, F.zeroifnull("symbols")))
+        return attach(docs, self.stored.measure(docs)).select(row.alias("row")).select("row.*")
 
     def identify(self, text: Column | str, false_rejections: float = 0.01) -> Column:
         """A struct of the `lang` with the lowest `cross_entropy`, in bits per symbol.
@@ -64,8 +148,10 @@ class LanguageModels:
         most `false_rejections`; a language needs `1 / false_rejections` held-out texts to reject.
 
         A text that is null or has no letter is `und` and rejected, with score 0. So is every text
-        if no language was learned.
+        if no language was learned. A column cannot join, so `stored` models need `judge`.
         """
+        if self.stored is not None:
+            raise ValueError("these models are too large to broadcast; use judge(docs)")
         shared = SparkSession.active().sparkContext.broadcast((self.tables, self.held_out))
 
         @F.arrow_udf(_VERDICT)
@@ -81,9 +167,8 @@ def train_language_models(
     """Learn from all rows of (`text`, `lang`) that have a language and a letter.
 
     Rejection is calibrated on `calibration_share` of the texts, chosen by their hash, under twin
-    models that have not seen them. The models that are returned have seen every text. They stay
-    within `spark.newsframe.broadcastBytes`: if need be, the rarest n-grams leave their probability
-    to shorter ones. Repeated rows count each time, and other columns are ignored.
+    models that have not seen them. The models that are returned have seen every text, and keep
+    every n-gram. Repeated rows count each time, and other columns are ignored.
     """
     if not 1 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"the order must be between 1 and {_HIGHEST_ORDER}")
@@ -100,11 +185,10 @@ def train_language_models(
     )
     per_model = "stack(2, false, in_all, true, in_twin) AS (twin, seen)"
     counts = materialize(counts.selectExpr("lang", "gram", per_model).dropna())
-    grams = _within_limit(materialize(kneser_ney_shares(counts, order)))
+    grams = materialize(kneser_ney_shares(counts, order))
 
-    twins = LanguageModels(_tables(grams.where("twin"), order), {})
-    held_out = _calibrate(twins, labelled.where("calibrating"))
-    return LanguageModels(_tables(grams.where("NOT twin"), order), held_out)
+    held_out = _calibrate(_models(grams.where("twin"), order), labelled.where("calibrating"))
+    return replace(_models(grams.where("NOT twin"), order), held_out=held_out)
 
 
 def kneser_ney_shares(counts: DataFrame, order: int) -> DataFrame:
@@ -112,21 +196,17 @@ def kneser_ney_shares(counts: DataFrame, order: int) -> DataFrame:
 
     Below the highest order, an n-gram's count is the number of different symbols seen before it.
     The discount of each length is `n1 / (n1 + 2 * n2)`, from the numbers of n-grams with counts 1
-    and 2. `frequency` is the n-gram's share of the language's text.
+    and 2.
     """
     model = ["twin", "lang"]
-    levels = [counts.withColumns({"length": F.lit(order), "count": F.col("seen")})]
+    levels = [counts.withColumnRenamed("seen", "count").withColumn("length", F.lit(order))]
     for length in range(order - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(_mask(length)).alias("gram")
-        shorter = levels[-1].groupBy(*model, suffix)
-        shorter = shorter.agg(F.sum("seen").alias("seen"), F.count("*").alias("count"))
+        shorter = levels[-1].groupBy(*model, _suffix(length).alias("gram")).count()
         levels.append(shorter.withColumn("length", F.lit(length)))
     grams = materialize(reduce(DataFrame.unionByName, levels))
 
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
-    per_length = grams.groupBy(*model, "length").agg(
-        (once / (once + 2 * twice)).alias("discount"), F.sum("seen").alias("symbols")
-    )
+    per_length = grams.groupBy(*model, "length").agg((once / (once + 2 * twice)).alias("discount"))
     # A context has one row for each symbol that follows it, so 65,536 at the most.
     context = Window.partitionBy(*model, "length", F.shiftrightunsigned("gram", _SYMBOL_BITS))
     return grams.join(materialize(per_length), [*model, "length"]).select(
@@ -134,19 +214,15 @@ def kneser_ney_shares(counts: DataFrame, order: int) -> DataFrame:
         "length",
         "gram",
         ((F.col("count") - F.col("discount")) / F.sum("count").over(context)).alias("share"),
-        (F.col("seen") / F.col("symbols")).alias("frequency"),
     )
 
 
-def _within_limit(grams: DataFrame) -> DataFrame:
-    """Drop the rarest n-grams, by halvings of their frequency, until the rest can be broadcast."""
-    rarity = F.floor(-F.log2("frequency")).alias("rarity")
-    room = BROADCAST_BYTES.get(grams.sparkSession) // _BYTES_PER_GRAM
-    for halvings, count in sorted(grams.where("NOT twin").groupBy(rarity).count().collect()):
-        room -= count
-        if room < 0:
-            return grams.where(rarity < halvings)
-    return grams
+def _models(grams: DataFrame, order: int) -> LanguageModels:
+    """The models of these n-grams, not yet calibrated, and gathered if they fit a broadcast."""
+    if fits_broadcast(grams, F.lit(_BYTES_PER_GRAM)):
+        return LanguageModels(_tables(grams, order), {})
+    languages = sorted(name for (name,) in grams.select("lang").distinct().collect())
+    return LanguageModels({}, {}, StoredGrams(grams.drop("twin"), languages, order))
 
 
 def _tables(grams: DataFrame, order: int) -> dict[str, list[tuple[np.ndarray, ...]]]:
@@ -165,11 +241,11 @@ def _tables(grams: DataFrame, order: int) -> dict[str, list[tuple[np.ndarray, ..
 
 def _calibrate(models: LanguageModels, docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """The `held_out` figures of these texts: a histogram of bounded size for each language."""
-    judged = docs.select("lang", models.identify("text").alias("verdict"))
+    judged = models.judge(docs.select(F.xxhash64("text").alias("doc_id"), "lang", "text"))
     entropy = F.ceil(F.col("verdict.cross_entropy") / _ENTROPY_STEP) * _ENTROPY_STEP
     histogram = judged.groupBy("lang", entropy.alias("entropy")).count().toArrow().drop_null()
     held_out = {}
-    for language in models.tables:
+    for language in models.stored.languages if models.stored else models.tables:
         own = histogram.filter(pc.field("lang") == language).sort_by("entropy")
         reaching = np.cumsum(np.append(own["count"].to_numpy(), 0)[::-1])[::-1]
         held_out[language] = own["entropy"].to_numpy(), reaching
@@ -189,6 +265,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch(labels | {"gram": grams.view(pa.int64()), "seen": seen})
 
 
+def _count_per_text(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    for docs in in_portions(batches):
+        for counts, grams in _grams(docs["text"], order):
+            owners = np.repeat(np.arange(len(counts)), counts)
+            found = pa.table({"row": owners, "gram": grams.view(np.int64)})
+            counted = found.group_by(["row", "gram"]).aggregate([([], "count_all")])
+            for part in counted.to_batches():
+                keys = {name: docs[name].take(part["row"]) for name in IDENTITY}
+                yield pa.record_batch(keys | {"gram": part["gram"], "seen": part["count_all"]})
+
+
 def _verdicts(texts: pa.Array, tables: dict, held_out: dict, false_rejections: float) -> pa.Array:
     bits, symbols = np.zeros((max(len(tables), 1), len(texts))), np.zeros(len(texts))
     order = max(map(len, tables.values()), default=0)
@@ -201,18 +288,24 @@ def _verdicts(texts: pa.Array, tables: dict, held_out: dict, false_rejections: f
             for own_bits, model in zip(bits, tables.values()):
                 surprisal = _surprisal(model, distinct)[places]
                 own_bits[rows] += np.bincount(owners, surprisal, len(counts))
+    return _decide(bits, symbols, list(tables), held_out, false_rejections)
+
 
+def _decide(
+    bits: np.ndarray, symbols: np.ndarray, languages: list, held_out: dict, false_rejections: float
+) -> pa.Array:
+    """The verdicts on texts of so many `symbols`, from one row of `bits` for each language."""
     known, best, least = symbols > 0, bits.argmin(axis=0), bits.min(axis=0)
     entropy = least / np.maximum(symbols, 1)
     typicality = known.astype(float)
-    for number, language in enumerate(tables):
+    for number, language in enumerate(languages):
         if language in held_out:
             (steps, reaching), own = held_out[language], known & (best == number)
             as_surprising = reaching[np.searchsorted(steps, entropy[own])]
             typicality[own] = (1 + as_surprising) / (1 + reaching[0])
     fields = {
-        "lang": pa.array([*tables, UNDETERMINED]).take(np.where(known, best, len(tables))),
-        "score": known / np.exp2(least - bits).sum(axis=0),
+        "lang": pa.array([*languages, UNDETERMINED]).take(np.where(known, best, len(languages))),
+        "score": known / sum(np.exp2(least - bits)),
         "cross_entropy": pa.array(entropy, mask=~known),
         "typicality": typicality,
         "rejected": typicality <= false_rejections,
@@ -221,15 +314,17 @@ def _verdicts(texts: pa.Array, tables: dict, held_out: dict, false_rejections: f
 
 
 def _surprisal(model: list[tuple[np.ndarray, ...]], grams: np.ndarray) -> np.ndarray:
-    """Bits of each n-gram's last symbol, interpolating from the uniform distribution upward.
-
-    They are multiples of a millionth or so, which add up exactly in any order.
-    """
-    probability = np.full(len(grams), 2.0**-_SYMBOL_BITS)
+    """Bits of each n-gram's last symbol, interpolating from the uniform distribution upward."""
+    probability = np.full(len(grams), _UNIFORM)
     for length, (hashes, shares, contexts, weights) in enumerate(model, 1):
         suffixes = grams & _mask(length)
         weight = _look_up(contexts, weights, suffixes >> _SYMBOL_BITS, 1.0)
         probability = _look_up(hashes, shares, suffixes, 0.0) + weight * probability
+    return _bits(probability)
+
+
+def _bits(probability: np.ndarray) -> np.ndarray:
+    """Surprisals in multiples of a millionth or so, which add up exactly in any order."""
     return np.round(-np.log2(probability) * 2**20) / 2**20
 
 
@@ -261,5 +356,10 @@ def _symbol(character: str) -> int:
     return point if point < 2**_SYMBOL_BITS else _SURROGATES[point % len(_SURROGATES)]
 
 
+def _suffix(length: int) -> Column:
+    """The last `length` symbols of `gram`."""
+    return F.col("gram").bitwiseAND(_mask(length) if length < _HIGHEST_ORDER else -1)
+
+
 def _mask(length: int) -> int:
     return 2 ** (_SYMBOL_BITS * length) - 1

@@ -71,9 +71,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by models learned from those that are not held out."""
     docs = read_table(spark, data_dir, "documents")
-    verdict = train_language_models(docs.where(~held_out())).identify("text")
-    judged = docs.select("doc_id", held_out(), verdict.alias("verdict"))
-    return judged.select("doc_id", "held_out", "verdict.*").withColumnRenamed("lang", "lang_pred")
+    judged = train_language_models(docs.where(~held_out())).judge(docs.select("doc_id", "text"))
+    return judged.select("doc_id", held_out(), "verdict.*").withColumnRenamed("lang", "lang_pred")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
