@@ -6,9 +6,10 @@ documents, and the words around each hit are compared one by one. The masks are
 overlap with few enough substitutions is hit by at least one, so the search loses nothing.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import combinations
 
 import numpy as np
@@ -30,14 +31,19 @@ _BITS_PER_SEED = 256
 # Hits are handed to Spark this many at a time, since each brings its surrounding words.
 _HITS_PER_BATCH = 2**15
 
+# For each mask, and whether it must cover whole lines, the lengths of the items that it looks for.
+Probes = dict[tuple[str, bool], list[int]]
+
 
 @dataclass(frozen=True)
 class SeedFamily:
     """What counts as an overlap, and masks that cannot miss one.
 
     A document overlaps an item if, in some `window` of aligned words, at most `substitutions`
-    differ. An item too short for that must occur whole. Items of fewer than `min_item_words` words
-    would occur by chance, and are not looked for.
+    differ. In an item shorter than the window, the same share of its words may differ, rounded
+    down; where `masks` could miss that, `short_masks` are used. Items of fewer than
+    `min_item_words` words would occur inside sentences by chance, so they count only with all their
+    words, from the start of a line to the end of that or a later one.
     """
 
     window: int = 16
@@ -50,28 +56,64 @@ class SeedFamily:
         "1100100001011",
         "1111000010001",
     )
+    short_masks: tuple[str, ...] = (
+        "11111",
+        "101111",
+        "110111",
+        "111011",
+        "1100111",
+        "1110101",
+        "11010011",
+    )
 
     def __post_init__(self):
         if not 0 <= self.substitutions < self.window <= 31:
             raise ValueError("the window must be longer than its substitutions, and 31 at most")
-        if not self.masks or any(mask[0] + mask[-1] != "11" for mask in self.masks):
+        masks = self.masks + self.short_masks
+        if not self.masks or any(mask[0] + mask[-1] != "11" for mask in masks):
             raise ValueError("each mask must begin and end with 1")
-        if min(map(len, self.masks)) > self.min_item_words:
+        if min(map(len, masks)) > self.min_item_words:
             raise ValueError("no mask fits the shortest items")
-        placed = [
-            int(mask, 2) << shift
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for places in combinations(range(self.window), self.substitutions):
-            replaced = sum(1 << place for place in places)
-            if all(mask & replaced for mask in placed):
-                raise ValueError(f"all masks miss substitutions at {replaced:0{self.window}b}")
+        for words in (self.window, *range(self.min_item_words, self.window)):
+            if missed := _missed(self._masks_for(words), words, self._allowed(words)):
+                raise ValueError(f"all masks miss substitutions at {missed}")
 
     @property
     def context(self) -> range:
         """The places, counted from a hit's first word, of all windows that can hold the hit."""
-        return range(min(map(len, self.masks)) - self.window, self.window)
+        return range(min(map(len, self.masks + self.short_masks)) - self.window, self.window)
+
+    @property
+    def full_length(self) -> int:
+        """Items of this many words and all longer ones are looked for in the same way."""
+        return max(self.window, self.min_item_words)
+
+    def probes(self, lengths: Iterable[int]) -> Probes:
+        """What finds the items of these lengths, each of them `full_length` at most."""
+        probes = {}
+        for words in lengths:
+            whole_lines = words < self.min_item_words
+            for mask in ["1" * words] if whole_lines else self._masks_for(words):
+                probes.setdefault((mask, whole_lines), []).append(words)
+        return probes
+
+    def _allowed(self, words: int) -> int:
+        return words * self.substitutions // self.window
+
+    def _masks_for(self, words: int) -> tuple[str, ...]:
+        short = words < self.window and _missed(self.masks, words, self._allowed(words))
+        return self.short_masks if short else self.masks
+
+
+@cache
+def _missed(masks: tuple[str, ...], words: int, substitutions: int) -> str | None:
+    """Places of substitutions among so many words, as ones, that no mask avoids; None if none."""
+    placed = [int(mask, 2) << shift for mask in masks for shift in range(words - len(mask) + 1)]
+    for places in combinations(range(words), substitutions):
+        replaced = sum(1 << place for place in places)
+        if all(mask & replaced for mask in placed):
+            return f"{replaced:0{words}b}"
+    return None
 
 
 def benchmark_overlaps(
@@ -84,11 +126,13 @@ def benchmark_overlaps(
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     seeds = materialize(
-        _seeds(items, family, filler=1)
-        .where(F.col("words") >= family.min_item_words)
-        .withColumnsRenamed({name: f"item_{name}" for name in ("at", "words", "context")})
+        _seeds(items, family, range(1, family.full_length + 1), filler=1).withColumnsRenamed(
+            {name: f"item_{name}" for name in ("at", "words", "context")}
+        )
     )
-    hits = _seeds(docs.select(*identity(), "text"), family, filler=0, wanted=_bitmap(seeds))
+    lengths = seeds.agg(F.collect_set(F.least("item_words", F.lit(family.full_length)))).first()[0]
+    texts = docs.select(*identity(), "text")
+    hits = _seeds(texts, family, lengths, filler=0, wanted=_bitmap(seeds))
     if fits_broadcast(seeds, F.lit(64 + 4 * len(family.context))):
         pairs = hits.join(F.broadcast(seeds), "seed")
     else:
@@ -149,7 +193,8 @@ def _verified(pairs: DataFrame, family: SeedFamily) -> DataFrame:
     """Keep the hits that lie in a good enough window. The bits of `overlap` are its equal words."""
     places = range(len(family.context))
     equal = " | ".join(f"if(context[{at}] = item_context[{at}], {1 << at}L, 0L)" for at in places)
-    needed = F.least("item_words", F.lit(family.window - family.substitutions))
+    compared = F.least("item_words", F.lit(family.window))
+    needed = compared - F.floor(compared * family.substitutions / family.window)
     whole = (1 << family.window) - 1
     windows = [F.col("equal").bitwiseAND(whole << at) for at in range(1 - family.context.start)]
     good = [F.when(F.bit_count(window) >= needed, window).otherwise(0) for window in windows]
@@ -160,26 +205,37 @@ def _verified(pairs: DataFrame, family: SeedFamily) -> DataFrame:
 
 
 def _seeds(
-    texts: DataFrame, family: SeedFamily, filler: int, wanted: Broadcast | None = None
+    texts: DataFrame,
+    family: SeedFamily,
+    lengths: Iterable[int],
+    filler: int,
+    wanted: Broadcast | None = None,
 ) -> DataFrame:
     """In place of `text`: each `seed`, where it is `at`, the text's `words`, and its `context`.
 
     A context holds hashes of the words around the seed, and `filler` beyond the ends of the text.
+    Documents give the `wanted` seeds for items of all these `lengths`. Without `wanted`, the texts
+    are items, and each gives the seeds for its own length.
     """
     keys = texts.drop("text").schema.toDDL()
     schema = f"{keys}, seed long, at int, words int, context array<int>"
-    hash_seeds = partial(_hash_seeds, family=family, filler=filler, wanted=wanted)
+    probes = family.probes(lengths)
+    hash_seeds = partial(_hash_seeds, family=family, probes=probes, filler=filler, wanted=wanted)
     return texts.mapInArrow(hash_seeds, schema)
 
 
 def _hash_seeds(
-    batches: Iterator[pa.RecordBatch], family: SeedFamily, filler: int, wanted: Broadcast | None
+    batches: Iterator[pa.RecordBatch],
+    family: SeedFamily,
+    probes: Probes,
+    filler: int,
+    wanted: Broadcast | None,
 ) -> Iterator[pa.RecordBatch]:
     around = np.array(family.context)
     for texts in in_portions(batches):
         words = Words(texts["text"], folded)
         short_hashes = words.hashes.astype(np.int32) | 2
-        for starts, seeds in _masked_hashes(words, family.masks, wanted):
+        for starts, seeds in _masked_hashes(words, family, probes, wanted):
             rows, places = words.rows[starts], starts[:, None] + around
             inside = (places >= words.first[rows, None]) & (places < words.first[rows + 1, None])
             context = np.where(inside, short_hashes.take(places, mode="clip"), filler)
@@ -194,13 +250,22 @@ def _hash_seeds(
 
 
 def _masked_hashes(
-    words: Words, masks: tuple[str, ...], wanted: Broadcast | None
+    words: Words, family: SeedFamily, probes: Probes, wanted: Broadcast | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The start and hash of every mask at every place, except those that are not `wanted`."""
+    if not probes:
+        return
+    breaks = _line_breaks(words) if any(whole_lines for _, whole_lines in probes) else None
     all_starts, all_seeds = [], []
-    for mask in masks:
+    for (mask, whole_lines), lengths in probes.items():
         chosen = words.fits(len(mask))
-        factors = scramble(np.arange(len(mask), dtype=np.uint64) + (int(mask, 2) << 8)) | 1
+        if whole_lines:
+            chosen &= breaks[: len(chosen)] & breaks[len(mask) :]
+        if wanted is None:
+            suited = np.isin(np.minimum(words.counts, family.full_length), lengths)
+            chosen &= suited[words.rows[: len(chosen)]]
+        kind = (int(mask, 2) << 8) | (whole_lines << 7)
+        factors = scramble(np.arange(len(mask), dtype=np.uint64) + kind) | 1
         seeds = np.zeros(len(chosen), np.uint64)
         for place, sign in enumerate(mask):
             if sign == "1":
@@ -215,10 +280,18 @@ def _masked_hashes(
         yield starts[at : at + _HITS_PER_BATCH], seeds[at : at + _HITS_PER_BATCH]
 
 
+def _line_breaks(words: Words) -> np.ndarray:
+    """Whether a line begins or ends just before each word, and after the last."""
+    feeds = [found.start() for found in re.finditer("\n", words.joined.text)]
+    breaks = np.zeros(len(words.starts) + 1, bool)
+    breaks[np.searchsorted(words.starts, [0, *feeds])] = True
+    return breaks
+
+
 def _bitmap(seeds: DataFrame) -> Broadcast:
     """A bitmap, within the broadcast limit, in which every benchmark seed has set its two bits.
 
-    Documents give five seeds per word. The bitmap keeps nearly all that have no partner from ever
+    Documents give several seeds per word. The bitmap keeps nearly all that have no partner from
     leaving their task, and never one that has. A huge benchmark only makes it let more through.
     """
     spark = seeds.sparkSession

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -31,11 +32,14 @@ def benchmark(spark, items):
 
 def by_all_alignments(text: str, item: str) -> list[tuple[int, int]]:
     words, wanted, overlaps = text.split(), item.split(), []
-    for shift in range(-len(wanted), len(words)) if len(wanted) >= 8 else ():
+    if len(wanted) < 8:
+        return [(0, len(words))] if words == wanted else []
+    needed = min(12, len(wanted) - len(wanted) // 4)
+    for shift in range(-len(wanted), len(words)):
         places = range(max(shift, 0), min(shift + len(wanted), len(words)))
         equal = [at for at in places if words[at] == wanted[at - shift]]
         windows = ([at for at in equal if first <= at < first + 16] for first in equal)
-        if held := [at for run in windows if len(run) >= min(12, len(wanted)) for at in run]:
+        if held := [at for run in windows if len(run) >= needed for at in run]:
             overlaps.append((min(held), max(held) + 1 - min(held)))
     return overlaps
 
@@ -60,6 +64,38 @@ def test_overlaps_with_substitutions(spark, either_scale):
     assert 100 < len(expected) < 400
 
 
+def test_the_shortest_items_are_found_as_whole_lines(spark, either_scale):
+    # Made-up benchmark questions.
+    items = [(1, "Who wrote Kato Miren?"), (2, "Sulo"), (3, "Name a river.\nThe Banes")]
+    texts = [
+        "Who wrote Kato Miren?",
+        "a quiz\r\n  WHO wrote kato miren\r\nsulo!\nthe end",
+        "first\nName a river.\nThe Banes\nlast",
+        "name a river: the Banes",
+        "nobody knows who wrote Kato Miren",
+        "Who wrote Kato Miren first?",
+        "Who wrote Kato Dior?",
+        "Name a river.\nThe Banes is none",
+    ]
+    found = benchmark_overlaps(documents(spark, numbered(texts)), benchmark(spark, items))
+    expected = [(0, 1, 0, 4), (1, 1, 2, 4), (1, 2, 6, 1), (2, 3, 1, 5), (3, 3, 0, 5)]
+    assert tuples(found, "doc_key", "item_id", "first_word", "words") == expected
+
+
+def test_a_quarter_of_a_short_item_may_differ_anywhere(spark):
+    items = {size: " ".join(f"w{size}n{at}" for at in range(size)) for size in range(8, 16)}
+    edits = [
+        (size, places)
+        for size in items
+        for replaced in range(size // 4 + 2)
+        for places in combinations(range(size), replaced)
+    ]
+    texts = [with_words(items[size], dict.fromkeys(places, "x")) for size, places in edits]
+    found = benchmark_overlaps(documents(spark, numbered(texts)), benchmark(spark, items.items()))
+    expected = [(n, size) for n, (size, places) in enumerate(edits) if len(places) <= size // 4]
+    assert tuples(found, "doc_key", "item_id") == expected
+
+
 def test_the_sample_agrees_with_a_search_for_twelve_equal_words(spark, data_root):
     def runs(text):
         words = re.findall(r"[^\W_]+", text.lower())
