@@ -26,6 +26,7 @@ def meet_in_tiles(
     member_id: str,
     probe_weight: Column | None = None,
     first_shard_only: bool = False,
+    stretch: tuple[int, int] = (1, 1),
 ) -> DataFrame:
     """Apply `compare` to the probes and members that have the same `block` number.
 
@@ -33,16 +34,17 @@ def meet_in_tiles(
     slice meets each shard as a tile of its own. So a crowded block spreads over many tasks, and
     every probe still meets every member of its block exactly once. A probe that gives much output
     can count as several through `probe_weight`. With `first_shard_only`, a probe meets one tile.
+    `stretch` multiplies the rows of a slice and of a shard, so the other side is copied less often.
     """
-    tile_rows = TILE_ROWS.get(probes.sparkSession)
+    slice_rows, shard_rows = (times * TILE_ROWS.get(probes.sparkSession) for times in stretch)
     weight = F.lit(1) if probe_weight is None else probe_weight
     grid = materialize(
         probes.select("block", weight.alias("probes"), F.lit(0).alias("members"))
         .union(members.select("block", F.lit(0), F.lit(1)))
         .groupBy("block")
         .agg(
-            F.ceil(F.sum("probes") / tile_rows).alias("slices"),
-            F.greatest(F.ceil(F.sum("members") / tile_rows), F.lit(1)).alias("shards"),
+            F.ceil(F.sum("probes") / slice_rows).alias("slices"),
+            F.greatest(F.ceil(F.sum("members") / shard_rows), F.lit(1)).alias("shards"),
         )
         .where(F.col("slices") > 0)
     )
@@ -69,6 +71,13 @@ def meet_in_tiles(
     return _by_tile(probes).cogroup(_by_tile(members)).applyInArrow(compare_tile, schema)
 
 
+def once_per_block(rows: DataFrame, block_of: Callable[[Column], Column]) -> DataFrame:
+    """Each row once for each `block` that its `visits` lie in, with just the visits there."""
+    blocks = F.array_distinct(F.transform("visits", block_of))
+    there = F.filter("visits", lambda visit: block_of(visit) == F.col("block"))
+    return rows.withColumn("block", F.explode(blocks)).withColumn("visits", there)
+
+
 def only_blocks(rows: DataFrame, column: str, blocks: Sequence[int]) -> DataFrame:
     """Let the scan skip all but these blocks. A long list is not worth it, and filters nothing."""
     if len(blocks) > _MOST_LISTED_BLOCKS:

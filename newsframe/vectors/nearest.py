@@ -22,11 +22,12 @@ from pyspark.sql.types import StructType
 from newsframe.scale.scratch import cached, materialize
 from newsframe.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS, task_count
 from newsframe.scale.sizes import source_bytes
-from newsframe.scale.tiles import meet_in_tiles, only_blocks
+from newsframe.scale.tiles import meet_in_tiles, once_per_block, only_blocks
 from newsframe.schemas import BYTES, DOUBLE, INT, record
 from newsframe.vectors.arrays import COSINE_DECIMALS, groups_of, in_blocks
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.shortlists import CellShortlists, Shortlists
+from newsframe.vectors.tree import parent_of
 
 # The day number of undated entries, and one after all days. Together they admit everything.
 NO_DAY = -(2**31)
@@ -47,6 +48,9 @@ _SAMPLE_ONE_IN = 64
 # With the default tile, this makes the 128 MiB that Spark gives a task.
 _SPLIT_BYTES_PER_TILE_ROW = 4096
 
+# With the default tile, this many hold all the entries under a node with the most leaves.
+_TILES_PER_NODE = 4
+
 
 class Demand(NamedTuple):
     """What a batch of queries asks for, as far as that decides the plan.
@@ -114,18 +118,36 @@ def nearest_in_visits(queries: DataFrame, entries: DataFrame) -> DataFrame:
     """
     with cached(queries):
         demand = Demand.of(queries, 8 * (F.size("embedding") + F.size("visits")))
-        if not demand.fits_broadcast:
-            probes = _once_per_visit(materialize(queries))
-            return _ranked(_in_tiles(probes, entries, _all_visiting), demand)
-        asking = queries.toArrow()
-
-    visitor = pc.list_parent_indices(asking["visits"]).to_numpy().astype(np.int32)
-    visited = pc.list_flatten(asking["visits"]).to_numpy()
-    visitors = {int(visited[places[0]]): visitor[places] for places in groups_of(visited)}
+        asking = queries.toArrow() if demand.fits_broadcast else materialize(queries)
+    if not demand.fits_broadcast:
+        return _ranked(_by_parent(asking, entries), demand)
+
+    visitors = _visitors(asking)
     wanted = only_blocks(entries, "cell", list(visitors))
     return _ranked(_scan(asking.drop_columns("visits"), wanted, CellShortlists, visitors), demand)
 
 
+def _by_parent(queries: DataFrame, entries: DataFrame) -> DataFrame:
+    """The candidates in the visited leaves. A query travels once to all leaves of one parent.
+
+    It goes to the parent of its first leaf before the others, which then list only what can beat
+    the hits found there.
+    """
+    block, home = parent_of(F.col("cell")), parent_of(F.get("visits", 0))
+
+    def visiting(at_home: bool) -> DataFrame:
+        visits = F.filter("visits", lambda cell: (parent_of(cell) == home) == at_home)
+        return queries.withColumn("visits", visits).where(F.size("visits") > 0)
+
+    probes = once_per_block(visiting(at_home=True), parent_of)
+    near = materialize(_in_tiles(probes, entries, _as_visiting, (1, _TILES_PER_NODE), block))
+    floor = F.when(F.count("*") >= F.max("k"), F.min("cosine") - 10**-COSINE_DECIMALS)
+    floors = materialize(near.groupBy("search").agg(floor.alias("floor")))
+    away = visiting(at_home=False).join(floors, "search", "left").fillna({"floor": -math.inf})
+    probes, stretch = once_per_block(away, parent_of), (_TILES_PER_NODE, _TILES_PER_NODE)
+    return near.union(_in_tiles(probes, entries, _as_visiting, stretch, block))
+
+
 def _with_floors(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFrame:
     """Add `floor`: the k-th best cosine in one tile of the query's home cell.
 
@@ -188,30 +210,52 @@ def _scan(
 
 
 def _in_tiles(
-    probes: DataFrame, entries: DataFrame, start: Callable[[pa.Table], Shortlists]
+    probes: DataFrame,
+    entries: DataFrame,
+    start: Callable[[pa.Table], Shortlists],
+    stretch: tuple[int, int] = (1, 1),
+    block: Column | None = None,
 ) -> DataFrame:
-    """Shuffle each probe to the entries whose `cell` is its `block`."""
+    """Shuffle each probe to the entries of its `block`, which by default is their `cell`."""
+    tile_rows = TILE_ROWS.get(entries.sparkSession)
 
     def shortlist(some_probes: pa.Table, tile: pa.Table) -> pa.Table:
-        return start(some_probes).show(tile.drop_columns(["block", "slice", "shard"])).hits()
+        tile = tile.drop_columns(["block", "slice", "shard"])
+        return _shown(start(some_probes), tile, "cell", tile_rows).hits()
 
     return meet_in_tiles(
         probes,
-        entries.withColumn("block", F.col("cell")),
+        entries.withColumn("block", F.col("cell") if block is None else block),
         shortlist,
         _candidate_schema(entries),
         probe_id="search",
         member_id="url",
         probe_weight=_room_needed(probes),
+        stretch=stretch,
     )
 
 
+def _shown(lists: Shortlists, entries: pa.Table, by: str, rows: int) -> Shortlists:
+    """Show the entries in the order of a column, so many rows at a time."""
+    order = pc.sort_indices(entries[by])
+    for start in range(0, max(len(entries), 1), rows):
+        lists.show(entries.take(order[start : start + rows]))
+    return lists
+
+
 def _once_per_visit(queries: DataFrame) -> DataFrame:
     return queries.withColumn("block", F.explode("visits")).drop("visits")
 
 
-def _all_visiting(probes: pa.Table) -> Shortlists:
-    return CellShortlists(probes, {probes["block"][0].as_py(): np.arange(len(probes))})
+def _visitors(queries: pa.Table) -> dict[int, np.ndarray]:
+    """For each cell, the rows of the queries whose `visits` name it."""
+    visitor = pc.list_parent_indices(queries["visits"]).to_numpy().astype(np.int32)
+    visited = pc.list_flatten(queries["visits"]).to_numpy()
+    return {int(visited[places[0]]): visitor[places] for places in groups_of(visited)}
+
+
+def _as_visiting(probes: pa.Table) -> Shortlists:
+    return CellShortlists(probes, _visitors(probes))
 
 
 def _most_tasks(spark: SparkSession) -> int:

@@ -24,6 +24,7 @@ from newsframe.vectors.arrays import (
 
 # Probe rows, member rows and their cosines.
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+NO_PAIRS: Pairs = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
 
 # Smaller bunches rule out more members, and larger matrix products run faster.
 _PROBES_PER_PIVOT = 256

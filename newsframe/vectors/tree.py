@@ -11,25 +11,19 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from newsframe.scale.joins import skew_join
 from newsframe.scale.scratch import materialize
 from newsframe.scale.settings import BROADCAST_BYTES
-from newsframe.scale.tiles import meet_in_tiles
+from newsframe.scale.tiles import meet_in_tiles, once_per_block
 from newsframe.schemas import DOUBLE, INT, LONG, VECTOR, record
 from newsframe.sources.dataset import no_rows
-from newsframe.vectors.arrays import (
-    COSINE_DECIMALS,
-    groups_of,
-    nearest_centres,
-    row_chunks,
-    to_matrix,
-    unit_rows,
-)
+from newsframe.vectors.arrays import groups_of, nearest_centres, to_matrix, unit_rows
+from newsframe.vectors.branches import Branches
 
 # Entries that a leaf holds on average when the tree is built.
 LEAF_ROWS = 128
@@ -49,8 +43,15 @@ NODES = record(cell=LONG, height=INT, size=LONG, children=ArrayType(_CHILD))
 
 _OFFERS = record(offers=ArrayType(record(cell=LONG, cosine=DOUBLE, entries=LONG)))
 
-# Adds columns to the rows that have reached a node, given the node's children.
-Step = Callable[[pa.Table, pa.StructArray], pa.Table]
+_NODE_BYTES = "reduce(children, 0L, (s, c) -> s + 4 * size(c.centre) + 12 * size(c.days))"
+
+# Replaces the `visits` of rows by other columns, given the nodes that they visit.
+Step = Callable[[Branches, pa.Table], pa.Table]
+
+
+def parent_of(cell: Column) -> Column:
+    """The node whose child a cell is."""
+    return F.shiftright(cell, _CHILD_BITS)
 
 
 def fit_centres(
@@ -98,7 +99,7 @@ def as_nodes(centres: DataFrame, days: DataFrame | None = None) -> DataFrame:
     else:
         cells = centres.join(days, "cell", "left").withColumn("days", F.coalesce("days", no_days))
     return (
-        cells.groupBy(F.shiftright("cell", _CHILD_BITS), F.col("height") + 1)
+        cells.groupBy(parent_of(F.col("cell")), F.col("height") + 1)
         .agg(
             F.sum(F.reduce("days.entries", F.lit(0).cast("long"), lambda a, b: a + b)),
             F.sort_array(F.collect_list(F.struct(*_CHILD.names))),
@@ -110,19 +111,20 @@ def as_nodes(centres: DataFrame, days: DataFrame | None = None) -> DataFrame:
 class CellTree:
     """Places vectors in the leaves of a table of `NODES`, and routes searches to them.
 
-    The root is broadcast if it fits. All other nodes meet the rows that reach them in a shuffle.
+    A level that fits is broadcast, so rows pass it where they are. A larger one is dealt into
+    blocks of that size, and a row is shuffled once to each block that holds any of its nodes.
     """
 
     def __init__(self, nodes: DataFrame):
         self._nodes = nodes
-        spark = nodes.sparkSession
-        size = F.expr("reduce(children, 0L, (s, c) -> s + 4 * size(c.centre) + 12 * size(c.days))")
-        if_small = F.when(size <= BROADCAST_BYTES.get(spark), F.col("children"))
-        figures = "height", "size", F.size("children"), if_small
-        root = nodes.where(F.col("cell") == _ROOT).select(*figures).toArrow().columns
-        self.depth, self.size, self._branching = (sum(column.to_pylist()) for column in root[:3])
-        children = root[3].combine_chunks().flatten()
-        self._root = spark.sparkContext.broadcast(children) if len(children) else None
+        self._limit = BROADCAST_BYTES.get(nodes.sparkSession)
+        if_small = F.when(F.expr(_NODE_BYTES) <= self._limit, F.col("children")).alias("children")
+        figures = "height", "size", F.size("children"), "cell", if_small
+        root = nodes.where(F.col("cell") == _ROOT).select(*figures).toArrow()
+        self.depth, self.size, self._branching = (sum(c.to_pylist()) for c in root.columns[:3])
+        self._shared: dict[int, Broadcast] = {}
+        if len(root) > root["children"].null_count:
+            self._share(self.depth, root)
 
     @property
     def leaves(self) -> int:
@@ -138,7 +140,8 @@ class CellTree:
 
     def descend(self, rows: DataFrame, height: int, row_id: str) -> DataFrame:
         """Move each row from its `cell`, a node of this height, to that node's nearest child."""
-        return self._at_nodes(rows, height, _nearest_child, record(cell=LONG), row_id)
+        rows = rows.withColumn("visits", F.array("cell")).drop("cell")
+        return self._at_nodes(rows, height, Branches.nearest_child, record(cell=LONG), row_id)
 
     def counted(self, entries: DataFrame) -> DataFrame:
         """The tree's `NODES`, with the sizes that these rows of (`cell`, `day`) give them."""
@@ -165,10 +168,9 @@ class CellTree:
         for level in range(self.depth):
             usual = math.ceil(self.size / self._branching ** (level + 1))
             wanted = F.col("probes").cast("long") * F.greatest("k", F.lit(usual))
-            asking = routed.select(*queries.columns, F.explode("visits").alias("cell"))
-            asking, step = asking.withColumn("wanted", wanted), partial(_offer, usual=usual)
+            asking, step = routed.withColumn("wanted", wanted), partial(Branches.offer, usual=usual)
             offered = self._at_nodes(asking, self.depth - level, step, _OFFERS, "search")
-            if level:
+            if level and self.depth - level not in self._shared:
                 routed = _best_offers(materialize(offered), queries.columns)
             else:
                 routed = offered.select(*queries.columns, F.col("offers.cell").alias("visits"))
@@ -177,27 +179,48 @@ class CellTree:
     def _at_nodes(
         self, rows: DataFrame, height: int, step: Step, added: StructType, row_id: str
     ) -> DataFrame:
-        """Apply a step to the rows at each node `cell`, whose place the `added` columns take."""
-        schema = StructType([*rows.drop("cell").schema, *added]).toNullable()
-        root, columns = self._root, rows.drop("cell").columns
-        if root is not None and height == self.depth:
-
-            def at_root(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    yield from step(pa.table(batch), root.value).to_batches()
+        """Apply a step to rows at the nodes that each `visits`, which gives way to `added`."""
+        schema = StructType([*rows.drop("visits").schema, *added]).toNullable()
+        nodes = self._nodes.where(F.col("height") == height).select("cell", "children")
+        if height not in self._shared:
+            size = nodes.agg(F.sum(F.expr(_NODE_BYTES))).first()[0] or 0
+            if not 0 < size <= self._limit:
+                blocks = size // max(self._limit, 1) + 1
+                return _in_blocks(rows, nodes, blocks, step, schema, row_id)
+            self._share(height, nodes.toArrow())
+        shared = self._shared[height]
+
+        def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            branches = Branches(shared.value)
+            for batch in batches:
+                yield from step(branches, pa.table(batch)).to_batches()
+
+        return rows.mapInArrow(in_place, schema)
+
+    def _share(self, height: int, nodes: pa.Table) -> None:
+        context = self._nodes.sparkSession.sparkContext
+        self._shared[height] = context.broadcast(nodes.select(["cell", "children"]))
+
+
+def _in_blocks(
+    rows: DataFrame, nodes: DataFrame, blocks: int, step: Step, schema: StructType, row_id: str
+) -> DataFrame:
+    """Deal the nodes into so many blocks, and apply the step to each block's visitors."""
+    columns = rows.columns
 
-            return rows.drop("cell").mapInArrow(at_root, schema)
+    def block_of(cell: Column) -> Column:
+        return F.pmod(F.xxhash64(cell), blocks)
 
-        def at_node(arrived: pa.Table, node: pa.Table) -> pa.Table:
-            return step(arrived.select(columns), node["children"].combine_chunks().flatten())
+    def at_block(arrived: pa.Table, some_nodes: pa.Table) -> pa.Table:
+        return step(Branches(some_nodes), arrived.select(columns))
 
-        nodes = self._nodes.where(F.col("height") == height).withColumn("block", F.col("cell"))
-        rows = materialize(rows.withColumnRenamed("cell", "block"))
-        return meet_in_tiles(rows, nodes, at_node, schema, probe_id=row_id, member_id="cell")
+    visitors = once_per_block(materialize(rows), block_of)
+    nodes = nodes.withColumn("block", block_of(F.col("cell")))
+    return meet_in_tiles(visitors, nodes, at_block, schema, probe_id=row_id, member_id="cell")
 
 
 def _best_offers(offered: DataFrame, columns: list[str]) -> DataFrame:
-    """Of all that several nodes offer a search, the nearest cells that hold what is `wanted`."""
+    """Of all that several blocks offer a search, the nearest cells that hold what is `wanted`."""
     nearest_first = Window.partitionBy("search").orderBy(F.desc("cosine"), "cell")
     visits = (
         offered.select("search", "wanted", F.inline("offers"))
@@ -218,40 +241,3 @@ def _split(sample: pa.Table) -> pa.Table:
         centres = unit_rows(np.array([vectors[rows].sum(axis=0) for rows in members]))
     cells = (sample["cell"][0].as_py() << _CHILD_BITS) + np.arange(len(centres))
     return pa.table({"cell": cells, "centre": list(centres)})
-
-
-def _nearest_child(rows: pa.Table, children: pa.StructArray) -> pa.Table:
-    centres = unit_rows(to_matrix(children.field("centre")))
-    nearest = nearest_centres(to_matrix(rows["embedding"]), centres)
-    return rows.append_column("cell", children.field("cell").take(nearest))
-
-
-def _offer(queries: pa.Table, children: pa.StructArray, usual: int) -> pa.Table:
-    """Add `offers`: the nearest children that hold the admitted entries `wanted`.
-
-    A crowded child counts as two usual ones, so that the copies of one story end no search early.
-    """
-    vectors, centres = map(to_matrix, (queries["embedding"], children.field("centre")))
-    centres, wanted = unit_rows(centres), queries["wanted"].to_numpy()
-    first, last = queries["first_day"].to_numpy(), queries["last_day"].to_numpy()
-    owners = pc.list_parent_indices(children.field("days")).to_numpy()
-    days, entries = (column.to_numpy() for column in children.field("days").flatten().flatten())
-
-    found = []
-    for alike in groups_of(first, last):
-        admitted = entries * ((first[alike[0]] <= days) & (days <= last[alike[0]]))
-        held = np.minimum(np.bincount(owners, admitted, len(centres)), 2 * usual).astype(np.int64)
-        for rows in (alike[chunk] for chunk in row_chunks(len(alike), len(centres))):
-            cosines = (vectors[rows] @ centres.T).round(COSINE_DECIMALS)
-            order = np.argsort(-cosines, axis=1)
-            sizes = held[order]
-            needed = sizes.cumsum(axis=1) - sizes < wanted[rows, None]
-            row, rank = np.nonzero(needed & (sizes > 0))
-            child = order[row, rank]
-            found.append((rows[row], child, cosines[row, child], held[child]))
-
-    rows, child, cosines, held = map(np.concatenate, zip(*found))
-    fields = {"cell": children.field("cell").take(child), "cosine": cosines, "entries": held}
-    offers = pa.StructArray.from_arrays(fields.values(), fields).take(np.argsort(rows, stable=True))
-    ends = np.bincount(rows + 1, minlength=len(queries) + 1).cumsum().astype(np.int32)
-    return queries.append_column("offers", pa.ListArray.from_arrays(ends, offers))
