@@ -10,11 +10,14 @@ from pyspark.sql.types import StructType
 
 from newsframe.scale.joins import skew_join
 from newsframe.scale.scratch import materialize
-from newsframe.scale.settings import TILE_ROWS
+from newsframe.scale.settings import TILE_ROWS, task_count
 
 # The longest list of blocks that is put into a filter.
 _MOST_LISTED_BLOCKS = 4096
 
+# A task sorts all rows of its tiles, copies included, so it gets about this many at most.
+_ROWS_PER_TASK = 2**18
+
 
 def meet_in_tiles(
     probes: DataFrame,
@@ -45,13 +48,18 @@ def meet_in_tiles(
         .agg(
             F.ceil(F.sum("probes") / slice_rows).alias("slices"),
             F.greatest(F.ceil(F.sum("members") / shard_rows), F.lit(1)).alias("shards"),
+            F.sum("probes").alias("probes"),
+            F.sum("members").alias("members"),
         )
         .where(F.col("slices") > 0)
     )
-    probed = [block for (block,) in grid.select("block").take(_MOST_LISTED_BLOCKS + 1)]
-    members = only_blocks(members, "block", probed)
-
     shards_met = F.lit(1).cast("long") if first_shard_only else F.col("shards")
+    load = F.col("probes") * shards_met + F.col("members") * F.col("slices")
+    loads = dict(grid.select("block", load).take(_MOST_LISTED_BLOCKS + 1))
+    all_listed = len(loads) <= _MOST_LISTED_BLOCKS
+    total = sum(loads.values()) if all_listed else grid.agg(F.sum(load)).first()[0]
+    members, grid = only_blocks(members, "block", list(loads)), grid.drop("probes", "members")
+
     probes = (
         skew_join(probes, grid, ["block"], probe_id, "inner")
         .withColumn("slice", _one_of(F.col("slices"), probe_id))
@@ -68,7 +76,8 @@ def meet_in_tiles(
     def compare_tile(some_probes: pa.Table, some_members: pa.Table) -> pa.Table:
         return compare(some_probes, some_members) if len(some_probes) else nothing
 
-    return _by_tile(probes).cogroup(_by_tile(members)).applyInArrow(compare_tile, schema)
+    probes, members = (_by_tile(side, total // _ROWS_PER_TASK) for side in (probes, members))
+    return probes.cogroup(members).applyInArrow(compare_tile, schema)
 
 
 def once_per_block(rows: DataFrame, block_of: Callable[[Column], Column]) -> DataFrame:
@@ -93,7 +102,10 @@ def _each_of(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
-def _by_tile(rows: DataFrame) -> GroupedData:
+def _by_tile(rows: DataFrame, tasks: int) -> GroupedData:
     # Fresh aliases keep the two sides apart when both come from one table.
     columns = [F.col(name).alias(name) for name in rows.columns if name not in ("slices", "shards")]
-    return rows.select(columns).groupBy("block", "slice", "shard")
+    rows, tile = rows.select(columns), ["block", "slice", "shard"]
+    if tasks > task_count(rows.sparkSession):
+        rows = rows.repartition(tasks, *tile)
+    return rows.groupBy(tile)

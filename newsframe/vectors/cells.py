@@ -53,8 +53,10 @@ class Cells:
             means = KMeans(k=count, initMode="random", maxIter=steps, seed=_SEED)
             features = array_to_vector(F.col("embedding")).alias("features")
             tasks = math.ceil(count * count * rows_per_cell / _DISTANCES_PER_TASK)
-            with cached(sample.select(features).coalesce(tasks)) as points:
-                found = means.fit(points).clusterCenters()
+            with cached(sample.select(features)) as points:
+                # Fill the cache first, or the few tasks that fit would do all the deduplication.
+                points.count()
+                found = means.fit(points.coalesce(tasks)).clusterCenters()
         return cls(spark, unit_rows(np.array(found)) if found else np.zeros((0, 0)))
 
     def __len__(self) -> int:

@@ -16,7 +16,7 @@ from newsframe.plans.workspace import Workspace
 from newsframe.scale.components import connected_components
 from newsframe.scale.joins import in_segments, skew_join
 from newsframe.scale.scratch import materialize, scratch_folder, scratch_scope
-from newsframe.scale.settings import TILE_ROWS
+from newsframe.scale.settings import TILE_ROWS, task_count
 from newsframe.scale.tiles import meet_in_tiles
 from newsframe.vectors import nearest
 from newsframe.vectors.cells import Cells
@@ -63,6 +63,19 @@ def test_tiles_are_bounded_and_meet_every_pair_once(spark, as_if_large):
     assert max(map(max, tiles)) <= 32
 
 
+def test_more_rows_in_tiles_get_more_tasks(spark, as_if_large, monkeypatch):
+    def pairs(probes, members):
+        return pa.table({"pairs": [len(probes) * len(members)]})
+
+    monkeypatch.setattr("newsframe.scale.tiles._ROWS_PER_TASK", 10, raising=False)
+    tasks = task_count(spark) + 2
+    rows = spark.range(5 * tasks).withColumn("block", F.col("id"))
+    schema = schemas.record(pairs=schemas.LONG)
+    tiles = meet_in_tiles(rows, rows, pairs, schema, probe_id="id", member_id="id")
+    assert tiles.rdd.getNumPartitions() == tasks
+    assert tuples(tiles) == [(1,)] * 5 * tasks
+
+
 def test_cells_within_full_reach_hold_every_close_vector(spark):
     vectors = np.random.default_rng(3).normal(size=(600, 4))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

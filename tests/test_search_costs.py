@@ -1,8 +1,11 @@
 """What vector operators move and hold stays in proportion to their input."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from newsframe.scale.scratch import materialize
@@ -10,7 +13,8 @@ from newsframe.scale.settings import BROADCAST_BYTES
 from newsframe.scale.tiles import meet_in_tiles
 from newsframe.vectors import nearest, tree
 from newsframe.vectors.arrays import to_vectors, unit_rows
-from tests.support import tuples
+from newsframe.vectors.cells import Cells
+from tests.support import physical_plan, tuples
 
 
 def random_vectors(count: int, width: int = 8, seed: int = 0) -> pa.Array:
@@ -73,3 +77,17 @@ def test_a_query_is_not_copied_for_each_leaf(two_levels, configure, shuffled_pro
     shuffled_probes.clear()
     assert tuples(nearest.nearest_in_visits(routed, entries)) == in_place
     assert 0 < sum(shuffled_probes) <= 10 * 100
+
+
+def test_the_sample_for_cells_is_not_deduplicated_by_the_one_task_that_fits_it(spark):
+    plans, fit = [], KMeans.fit
+
+    def recording(means, points):
+        plans.append(physical_plan(points))
+        assert points.rdd.getNumPartitions() == 1
+        return fit(means, points)
+
+    with patch.object(KMeans, "fit", recording):
+        assert len(Cells.train(random_entries(spark, 300), 300, 3)) == 3
+    cached_work = plans[0].partition("InMemoryRelation")[2]
+    assert "HashAggregate" in cached_work and "Coalesce" not in cached_work
