@@ -51,6 +51,9 @@ _SPLIT_BYTES_PER_TILE_ROW = 4096
 # With the default tile, this many hold all the entries under a node with the most leaves.
 _TILES_PER_NODE = 4
 
+# A cell of exact search holds at most this many tiles of entries on average.
+_MOST_TILES_PER_CELL = 8
+
 
 class Demand(NamedTuple):
     """What a batch of queries asks for, as far as that decides the plan.
@@ -99,16 +102,21 @@ def nearest(queries: DataFrame, entries: DataFrame, demand: Demand) -> DataFrame
         probes = materialize(queries).withColumn("block", F.explode(F.sequence(first, last)))
         return _ranked(_in_tiles(probes, entries.withColumn("cell", own), Shortlists), demand)
 
-    size = entries.count()
-    cells = Cells.train(entries, size, math.ceil(size / TILE_ROWS.get(entries.sparkSession)))
+    spark, size = entries.sparkSession, entries.count()
+    tiles = math.ceil(size / TILE_ROWS.get(spark))
+    # A query is copied to most cells, so these are as large as still leaves one for every core.
+    per_cell = min(max(tiles // spark.sparkContext.defaultParallelism, 1), _MOST_TILES_PER_CELL)
+    stretch = math.ceil(per_cell / 2), per_cell
+    cells = Cells.train(entries, size, math.ceil(tiles / per_cell))
     placed = materialize(entries.withColumn("cell", cells.home("embedding")))
     visits = cells.within_reach("embedding", F.col("floor"))
-    routed = materialize(_with_floors(queries, placed, cells).withColumn("visits", visits))
+    floored = _with_floors(queries, placed, cells, per_cell)
+    routed = materialize(floored.withColumn("visits", visits))
     # One row per cell, which `MOST_CELLS` bounds.
     spans = placed.groupBy("cell").agg(F.min("day").alias("oldest"), F.max("day").alias("newest"))
     has_admitted_day = F.expr("block = cell AND first_day <= newest AND oldest <= last_day")
     probes = _once_per_visit(routed).join(F.broadcast(spans), has_admitted_day, "left_semi")
-    return _ranked(_in_tiles(probes, placed, Shortlists), demand)
+    return _ranked(_in_tiles(probes, placed, Shortlists, stretch), demand)
 
 
 def nearest_in_visits(queries: DataFrame, entries: DataFrame) -> DataFrame:
@@ -148,15 +156,16 @@ def _by_parent(queries: DataFrame, entries: DataFrame) -> DataFrame:
     return near.union(_in_tiles(probes, entries, _as_visiting, stretch, block))
 
 
-def _with_floors(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFrame:
-    """Add `floor`: the k-th best cosine in one tile of the query's home cell.
+def _with_floors(queries: DataFrame, entries: DataFrame, cells: Cells, tiles: int) -> DataFrame:
+    """Add `floor`: the k-th best cosine in so many tiles of the query's home cell.
 
     The true k-th best is at least as high. With fewer than k admitted entries it is -infinity.
     """
-    columns = queries.columns
+    columns, tile_rows = queries.columns, TILE_ROWS.get(queries.sparkSession)
 
     def compare(probes: pa.Table, tile: pa.Table) -> pa.Table:
-        return probes.select(columns).append_column("floor", [Shortlists(probes).show(tile).floors])
+        lists = _shown(Shortlists(probes), tile, "block", tile_rows)
+        return probes.select(columns).append_column("floor", [lists.floors])
 
     at_home = queries.withColumn("block", cells.home("embedding"))
     return meet_in_tiles(
@@ -168,6 +177,7 @@ def _with_floors(queries: DataFrame, entries: DataFrame, cells: Cells) -> DataFr
         member_id="url",
         probe_weight=_room_needed(queries),
         first_shard_only=True,
+        stretch=(1, tiles),
     )
 
 

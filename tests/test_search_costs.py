@@ -9,7 +9,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from newsframe.scale.scratch import materialize
-from newsframe.scale.settings import BROADCAST_BYTES
+from newsframe.scale.settings import BROADCAST_BYTES, TILE_ROWS
 from newsframe.scale.tiles import meet_in_tiles
 from newsframe.vectors import nearest, tree
 from newsframe.vectors.arrays import to_vectors, unit_rows
@@ -91,3 +91,15 @@ def test_the_sample_for_cells_is_not_deduplicated_by_the_one_task_that_fits_it(s
         assert len(Cells.train(random_entries(spark, 300), 300, 3)) == 3
     cached_work = plans[0].partition("InMemoryRelation")[2]
     assert "HashAggregate" in cached_work and "Coalesce" not in cached_work
+
+
+def test_exact_search_does_not_copy_a_query_for_each_tile(spark, configure, shuffled_probes):
+    cores = spark.sparkContext.defaultParallelism
+    entries = random_entries(spark, 128 * cores)
+    queries = as_queries(entries)
+    demand = nearest.Demand.of(queries, F.lit(64))
+    in_place = tuples(nearest.nearest(queries, entries, demand))
+    configure({TILE_ROWS.key: 16})
+    shuffled = nearest.nearest(queries, entries, demand._replace(fits_broadcast=False))
+    assert tuples(shuffled) == in_place
+    assert shuffled_probes[-1] <= cores * 100
