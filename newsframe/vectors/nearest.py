@@ -212,7 +212,7 @@ def _scan(
         for block in in_blocks(batches, tile_rows):
             lists = (lists or start(*shared.value)).show(block)
         if lists:
-            yield from lists.hits().to_batches()
+            yield from lists.hit_batches()
 
     # Every task gives one shortlist per query, so a few long tasks are better than many short ones.
     tasks = entries.coalesce(_most_tasks(spark)) if len(queries) else entries.limit(0)

@@ -10,23 +10,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from newsframe.vectors.arrays import COSINE_DECIMALS, groups_of, places_in_runs, row_chunks
-from newsframe.vectors.pairs import Pairs, Probes, Vectors, kth_best
+from newsframe.vectors.pairs import NO_PAIRS, Pairs, Probes, Vectors, kth_best
 
 # Near-ties can let through far more pairs than k. More than this are cut at once, to bound memory.
 _MANY_CONTENDERS = 1024
 
+# Contenders wait to be ranked until they outnumber both this and the listed hits.
+_WAITING_CONTENDERS = 2**17
+
+# Hits that are spelled out at once, with all their columns.
+_HITS_PER_BATCH = 8192
+
 
 class Shortlists:
     """Each query's `k` nearest admitted entries among the blocks that it has been shown.
 
     Queries have `embedding`, `k`, `first_day` and `last_day`, and may have a known `floor` for
     their k-th cosine. Entries have `embedding`, `day`, `url` and any columns to carry along.
+    An entry is held once, however many lists it is on; a place on a list is three numbers.
     """
 
     def __init__(self, queries: pa.Table):
         self._queries = queries
         self._k = queries["k"].to_numpy()
-        self._best: pa.Table | None = None
+        self._listed: pa.Table | None = None
+        self._best = NO_PAIRS
         self.floors = np.full(len(queries), -np.inf)
         if "floor" in queries.column_names:
             self.floors[:] = queries["floor"].to_numpy()
@@ -35,28 +43,44 @@ class Shortlists:
 
     def show(self, entries: pa.Table) -> Shortlists:
         """Let a block of entries compete for the lists."""
-        nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        pairs = self._contenders(entries) if len(entries) else []
-        queries, rows, cosines = map(np.concatenate, zip(nothing, *pairs))
         carried = [c for c in entries.column_names if c not in ("embedding", "day", "cell")]
-        found = entries.select(carried).take(rows)
-        found = found.append_column("query", [queries]).append_column("cosine", [cosines])
-        if self._best is not None:
-            found = pa.concat_tables([self._best, found])
-
-        queries, cosines = found["query"].to_numpy(), found["cosine"].to_numpy()
-        ranks = _ranks(queries, cosines, found["url"])
-        last = ranks == self._k[queries]
-        self.floors[queries[last]] = cosines[last].round(COSINE_DECIMALS)
-        self._best = found.filter(ranks <= self._k[queries])
+        waiting, count = [], 0
+        for pairs in self._contenders(entries) if len(entries) else []:
+            waiting.append(pairs)
+            count += len(pairs[0])
+            if count > max(_WAITING_CONTENDERS, len(self._best[0])):
+                self._admit(entries.select(carried), waiting)
+                waiting, count = [], 0
+        self._admit(entries.select(carried), waiting)
         return self
 
-    def hits(self) -> pa.Table:
+    def hits(self, part: slice = slice(None)) -> pa.Table:
         """The listed entries, each with its `cosine` and its query's `search` and `k`."""
-        asked = self._queries.select(["search", "k"]).take(self._best["query"])
-        hits = self._best.drop_columns("query")
+        queries, rows, cosines = (values[part] for values in self._best)
+        asked = self._queries.select(["search", "k"]).take(queries)
+        hits = self._listed.take(rows).append_column("cosine", [cosines])
         return hits.append_column("search", asked["search"]).append_column("k", asked["k"])
 
+    def hit_batches(self) -> Iterator[pa.RecordBatch]:
+        """The `hits`, a few at a time."""
+        for start in range(0, len(self._best[0]), _HITS_PER_BATCH):
+            yield from self.hits(slice(start, start + _HITS_PER_BATCH)).to_batches()
+
+    def _admit(self, entries: pa.Table, contenders: list[Pairs]) -> None:
+        """Rank the contenders with the hits so far, and keep the entries that are still listed."""
+        queries, rows, cosines = map(np.concatenate, zip(NO_PAIRS, *contenders))
+        entries, rows = _only_rows(entries, rows)
+        if self._listed is not None:
+            new = queries, rows + len(self._listed), cosines
+            queries, rows, cosines = map(np.concatenate, zip(self._best, new))
+            entries = pa.concat_tables([self._listed, entries])
+
+        ranks = _ranks(queries, cosines, np.argsort(_sort_order(entries["url"]))[rows])
+        last, kept = ranks == self._k[queries], ranks <= self._k[queries]
+        self.floors[queries[last]] = cosines[last].round(COSINE_DECIMALS)
+        self._listed, rows = _only_rows(entries, rows[kept])
+        self._best = queries[kept], rows, cosines[kept]
+
     @cached_property
     def _by_period(self) -> list[tuple[int, int, np.ndarray, Probes]]:
         return [
@@ -126,7 +150,13 @@ def _eligible_by_day(vectors: np.ndarray, days: np.ndarray, urls: pa.Array, k: i
     return order[places_in_runs(np.r_[True, differs]) < k]
 
 
-def _ranks(queries: np.ndarray, cosines: np.ndarray, urls: pa.Array) -> np.ndarray:
+def _only_rows(table: pa.Table, rows: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The table cut to the rows that are named, and their numbers in it."""
+    named = np.bincount(rows, minlength=len(table)) > 0
+    return table.filter(named), (named.cumsum() - 1)[rows]
+
+
+def _ranks(queries: np.ndarray, cosines: np.ndarray, urls: pa.Array | np.ndarray) -> np.ndarray:
     """Each pair's rank, from 1, for its query: by rounded cosine, then by url."""
     order = _sort_order(queries, -cosines.round(COSINE_DECIMALS), urls)
     ranks = np.empty(len(order), np.int64)

@@ -14,6 +14,7 @@ from newsframe.scale.tiles import meet_in_tiles
 from newsframe.vectors import nearest, tree
 from newsframe.vectors.arrays import to_vectors, unit_rows
 from newsframe.vectors.cells import Cells
+from newsframe.vectors.shortlists import Shortlists
 from tests.support import physical_plan, tuples
 
 
@@ -103,3 +104,15 @@ def test_exact_search_does_not_copy_a_query_for_each_tile(spark, configure, shuf
     shuffled = nearest.nearest(queries, entries, demand._replace(fits_broadcast=False))
     assert tuples(shuffled) == in_place
     assert shuffled_probes[-1] <= cores * 100
+
+
+def test_an_entry_on_many_lists_is_held_once():
+    texts = {"url": list("abcdefgh"), "title": ["x" * 2000] * 8}
+    entries = pa.table({**texts, "embedding": random_vectors(8), "day": [0] * 8})
+    terms = {"k": [5] * 4000, "first_day": [0] * 4000, "last_day": [0] * 4000}
+    queries = pa.table({"search": range(4000), "embedding": random_vectors(4000, seed=1), **terms})
+    before = pa.total_allocated_bytes()
+    lists = Shortlists(queries).show(entries[:4]).show(entries[4:])
+    assert pa.total_allocated_bytes() - before < 10 * entries.nbytes
+    assert pa.Table.from_batches(lists.hit_batches()) == lists.hits()
+    assert len(lists.hits()) == 5 * 4000
