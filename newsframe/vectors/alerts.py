@@ -25,6 +25,11 @@ ALERT_COSINE = 0.8
 
 ALERTS = record(id=LONG, searches=LONG, best_request_id=LONG, best_cosine=DOUBLE)
 
+# Searches that a task unpacks and compares at once, however many are saved.
+_SEARCHES_AT_ONCE = 4096
+
+_NO_REQUEST = np.iinfo(np.int64).max
+
 
 class SavedSearches:
     """Search requests, encoded once, against which any number of article batches are matched.
@@ -93,18 +98,22 @@ class SavedSearches:
 def _match(articles: pa.Table, searches: pa.Table, least_cosine: float) -> pa.Table:
     """The alerts of these articles, given these searches. Pairs are summed up as they are found."""
     counts = np.zeros(len(articles), np.int64)
-    best_ids = np.full(len(articles), np.iinfo(np.int64).max)
-    best = np.full(len(articles), -np.inf)
-    if len(searches):
-        ids, requests = searches["request_id"].to_numpy(), searches["requests"].to_numpy()
-        vectors, members = Vectors.of(articles), Vectors.of(searches)
-        for rows, matched, rough in Probes(vectors).at_least(members, least_cosine):
+    best_ids = np.full(len(articles), _NO_REQUEST)
+    best, floors = np.full((2, len(articles)), -np.inf)
+    vectors = Vectors.of(articles)
+    probes = Probes(vectors)
+    for start in range(0, len(searches), _SEARCHES_AT_ONCE):
+        some = searches.slice(start, _SEARCHES_AT_ONCE)
+        ids, requests = some["request_id"].to_numpy(), some["requests"].to_numpy()
+        members = Vectors.of(some)
+        for rows, matched, rough in probes.at_least(members, least_cosine):
             np.add.at(counts, rows, requests[matched])
             # Floats give a floor for the best cosine; only the pairs that reach it need doubles.
-            np.maximum.at(best, rows, rough.astype(np.float64) - members.margin)
-            leading = rough >= best[rows]
+            np.maximum.at(floors, rows, rough.astype(np.float64) - members.margin)
+            leading = rough >= floors[rows]
             rows, matched = rows[leading], matched[leading]
             cosines = vectors.cosines(rows, members, matched).round(COSINE_DECIMALS)
+            best_ids[rows[cosines > best[rows]]] = _NO_REQUEST
             np.maximum.at(best, rows, cosines)
             is_best = cosines == best[rows]
             np.minimum.at(best_ids, rows[is_best], ids[matched[is_best]])

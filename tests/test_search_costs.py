@@ -1,5 +1,6 @@
 """What vector operators move and hold stays in proportion to their input."""
 
+import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from newsframe.scale.scratch import materialize
 from newsframe.scale.settings import BROADCAST_BYTES, TILE_ROWS
 from newsframe.scale.tiles import meet_in_tiles
-from newsframe.vectors import nearest, tree
-from newsframe.vectors.arrays import to_vectors, unit_rows
+from newsframe.vectors import alerts, nearest, tree
+from newsframe.vectors.arrays import to_matrix, to_vectors, unit_rows
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.shortlists import Shortlists
 from tests.support import physical_plan, tuples
@@ -116,3 +117,23 @@ def test_an_entry_on_many_lists_is_held_once():
     assert pa.total_allocated_bytes() - before < 10 * entries.nbytes
     assert pa.Table.from_batches(lists.hit_batches()) == lists.hits()
     assert len(lists.hits()) == 5 * 4000
+
+
+def test_matching_takes_no_more_memory_for_more_saved_searches():
+    articles = pa.table({"id": range(64), "embedding": random_vectors(64, width=3, seed=1)})
+
+    def peak_bytes(count: int) -> int:
+        # Each vector is saved twice, and the later copy has the lower id.
+        vectors = pa.concat_arrays([random_vectors(count // 2, width=3)] * 2)
+        ids = -np.arange(count)
+        searches = pa.table({"request_id": ids, "requests": [2] * count, "embedding": vectors})
+        tracemalloc.start()
+        found = alerts._match(articles, searches, 0.8)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        cosines = (to_matrix(articles["embedding"]) @ to_matrix(vectors).T).round(9)
+        assert found["searches"].to_pylist() == list(2 * (cosines >= 0.8).sum(axis=1))
+        assert found["best_request_id"].to_pylist() == [ids[c == c.max()].min() for c in cosines]
+        return peak
+
+    assert peak_bytes(100_000) < 1.5 * peak_bytes(10_000)
