@@ -98,7 +98,7 @@ def test_the_sample_for_cells_is_not_deduplicated_by_the_one_task_that_fits_it(s
 def test_exact_search_does_not_copy_a_query_for_each_tile(spark, configure, shuffled_probes):
     cores = spark.sparkContext.defaultParallelism
     entries = random_entries(spark, 128 * cores)
-    queries = as_queries(entries)
+    queries = as_queries(entries).withColumn("last_day", F.lit(nearest.LAST_DAY))
     demand = nearest.Demand.of(queries, F.lit(64))
     in_place = tuples(nearest.nearest(queries, entries, demand))
     configure({TILE_ROWS.key: 16})
