@@ -14,6 +14,9 @@ from newsframe.vectors.arrays import (
 )
 from newsframe.vectors.pairs import NO_PAIRS, Pairs
 
+# Regions grow along the closest pairs of children, of which this many per child are tried.
+_LINKS_PER_CHILD = 32
+
 
 class Branches:
     """The `children` of nodes of one height. A row's `visits` name the nodes it has reached.
@@ -73,6 +76,21 @@ class Branches:
         offers = pa.ListArray.from_arrays(ends, offers.take(np.argsort(rows, stable=True)))
         return queries.drop_columns("visits").append_column("offers", offers)
 
+    def regions(self, most_entries: int) -> dict[int, int]:
+        """A region for each child's cell. The closest join first, up to so many entries."""
+        owners = pc.list_parent_indices(self._days).to_numpy()
+        entries = self._days.flatten().field("entries").to_numpy()
+        regions = np.arange(len(self._cells))
+        sizes = np.bincount(owners, entries, len(regions))
+        pairs = np.triu_indices(len(regions), 1)
+        closest = np.argsort(-(self._centres @ self._centres.T)[pairs], stable=True)
+        for pair in np.transpose(pairs)[closest[: _LINKS_PER_CHILD * len(regions)]]:
+            one, other = regions[pair]
+            if one != other and sizes[one] + sizes[other] <= most_entries:
+                regions[regions == other] = one
+                sizes[one] += sizes[other]
+        return dict(zip(self._cells.to_pylist(), regions.tolist()))
+
     def _visited(self, rows: pa.Table) -> np.ndarray:
         """Per row, the places of its `visits` among these nodes, padded with -1."""
         visits = rows["visits"].combine_chunks()

@@ -120,7 +120,8 @@ class IndexSearcher(Searcher):
 
     def nearest(self, queries: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         routed = self._route(queries.drop("askers").withColumn("probes", F.lit(self.probes)))
-        return nearest_in_visits(routed, with_fields(self.entries, [*fields, "cell"]))
+        entries = with_fields(self.entries, [*fields, "cell"])
+        return nearest_in_visits(routed, entries, self.tree.regions())
 
     def recall_report(self, rows: DataFrame, search: Search, probes: Sequence[int]) -> DataFrame:
         """Per number of probes: the share of the exact hits that it finds, and the work it takes.

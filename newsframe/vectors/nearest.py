@@ -27,7 +27,7 @@ from newsframe.schemas import BYTES, DOUBLE, INT, record
 from newsframe.vectors.arrays import COSINE_DECIMALS, groups_of, in_blocks
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.shortlists import CellShortlists, Shortlists
-from newsframe.vectors.tree import parent_of
+from newsframe.vectors.tree import TILES_PER_REGION, Regions, parent_of
 
 # The day number of undated entries, and one after all days. Together they admit everything.
 NO_DAY = -(2**31)
@@ -48,8 +48,8 @@ _SAMPLE_ONE_IN = 64
 # With the default tile, this makes the 128 MiB that Spark gives a task.
 _SPLIT_BYTES_PER_TILE_ROW = 4096
 
-# With the default tile, this many hold all the entries under a node with the most leaves.
-_TILES_PER_NODE = 4
+# A candidate has no embedding, so about this many cost a shuffle as much as one entry does.
+_CANDIDATES_PER_ENTRY = 3
 
 # A cell of exact search holds at most this many tiles of entries on average.
 _MOST_TILES_PER_CELL = 8
@@ -119,41 +119,51 @@ def nearest(queries: DataFrame, entries: DataFrame, demand: Demand) -> DataFrame
     return _ranked(_in_tiles(probes, placed, Shortlists, stretch), demand)
 
 
-def nearest_in_visits(queries: DataFrame, entries: DataFrame) -> DataFrame:
+def nearest_in_visits(
+    queries: DataFrame, entries: DataFrame, region_of: Regions = parent_of
+) -> DataFrame:
     """Each query's hits among the entries whose `cell` is one of its `visits`.
 
     If the queries fit a broadcast, the wanted cells are scanned once, where they are stored.
+    Otherwise both sides meet by the cells' regions, which never change a result.
     """
     with cached(queries):
         demand = Demand.of(queries, 8 * (F.size("embedding") + F.size("visits")))
         asking = queries.toArrow() if demand.fits_broadcast else materialize(queries)
     if not demand.fits_broadcast:
-        return _ranked(_by_parent(asking, entries), demand)
+        return _ranked(_by_region(asking, entries, region_of), demand)
 
     visitors = _visitors(asking)
     wanted = only_blocks(entries, "cell", list(visitors))
     return _ranked(_scan(asking.drop_columns("visits"), wanted, CellShortlists, visitors), demand)
 
 
-def _by_parent(queries: DataFrame, entries: DataFrame) -> DataFrame:
-    """The candidates in the visited leaves. A query travels once to all leaves of one parent.
+def _by_region(queries: DataFrame, entries: DataFrame, region_of: Regions) -> DataFrame:
+    """The candidates in the visited leaves. A query travels once to all leaves of one region.
 
-    It goes to the parent of its first leaf before the others, which then list only what can beat
-    the hits found there.
+    If lists from all regions would outweigh a second shuffle of the entries, a query goes to the
+    region of its first leaf before the others, which then list only what can beat the hits there.
     """
-    block, home = parent_of(F.col("cell")), parent_of(F.get("visits", 0))
+
+    def listed(asking: DataFrame) -> DataFrame:
+        probes, stretch = once_per_block(asking, region_of), (TILES_PER_REGION, TILES_PER_REGION)
+        return _in_tiles(probes, entries, _as_visiting, stretch, region_of(F.col("cell")))
 
     def visiting(at_home: bool) -> DataFrame:
-        visits = F.filter("visits", lambda cell: (parent_of(cell) == home) == at_home)
+        home = region_of(F.get("visits", 0))
+        visits = F.filter("visits", lambda cell: (region_of(cell) == home) == at_home)
         return queries.withColumn("visits", visits).where(F.size("visits") > 0)
 
-    probes = once_per_block(visiting(at_home=True), parent_of)
-    near = materialize(_in_tiles(probes, entries, _as_visiting, (1, _TILES_PER_NODE), block))
+    further_lists = F.size(F.array_distinct(F.transform("visits", region_of))) - 1
+    surplus = queries.agg(F.sum(F.greatest(further_lists, F.lit(0)) * F.col("k").cast("double")))
+    if (surplus.first()[0] or 0) <= _CANDIDATES_PER_ENTRY * entries.count():
+        return listed(queries)
+
+    near = materialize(listed(visiting(at_home=True)))
     floor = F.when(F.count("*") >= F.max("k"), F.min("cosine") - 10**-COSINE_DECIMALS)
     floors = materialize(near.groupBy("search").agg(floor.alias("floor")))
     away = visiting(at_home=False).join(floors, "search", "left").fillna({"floor": -math.inf})
-    probes, stretch = once_per_block(away, parent_of), (_TILES_PER_NODE, _TILES_PER_NODE)
-    return near.union(_in_tiles(probes, entries, _as_visiting, stretch, block))
+    return near.union(listed(away))
 
 
 def _with_floors(queries: DataFrame, entries: DataFrame, cells: Cells, tiles: int) -> DataFrame:
@@ -283,7 +293,7 @@ def _candidate_schema(entries: DataFrame) -> StructType:
 
 
 def _ranked(candidates: DataFrame, demand: Demand) -> DataFrame:
-    """Each search's best candidates. If one can have very many, they are first cut in groups."""
+    """Each search's best candidates. A search that can have very many is first cut in groups."""
     rounded = F.rint(F.col("cosine") * 10**COSINE_DECIMALS)
 
     def best(rows: DataFrame, *group: Column) -> DataFrame:
@@ -293,6 +303,8 @@ def _ranked(candidates: DataFrame, demand: Demand) -> DataFrame:
         return within_limit.where(F.col("rank") <= F.col("k"))
 
     tasks = _most_tasks(candidates.sparkSession)
-    if demand.most_hits * tasks > HOT_KEY_ROWS.get(candidates.sparkSession):
-        candidates = best(candidates, F.pmod(F.xxhash64("url"), math.isqrt(tasks)))
+    many_hits = HOT_KEY_ROWS.get(candidates.sparkSession) // tasks
+    if demand.most_hits > many_hits:
+        group = F.pmod(F.xxhash64("url"), math.isqrt(tasks))
+        candidates = best(candidates, F.when(F.col("k") > many_hits, group))
     return best(candidates).drop("k")

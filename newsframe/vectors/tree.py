@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from newsframe.scale.joins import skew_join
 from newsframe.scale.scratch import materialize
-from newsframe.scale.settings import BROADCAST_BYTES
+from newsframe.scale.settings import BROADCAST_BYTES, TILE_ROWS
 from newsframe.scale.tiles import meet_in_tiles, once_per_block
 from newsframe.schemas import DOUBLE, INT, LONG, VECTOR, record
 from newsframe.sources.dataset import no_rows
@@ -33,6 +33,9 @@ _CHILD_BITS = 10
 MOST_CHILDREN = 2**_CHILD_BITS
 _ROOT = 1
 
+# With the default tile, this many hold all the entries under a node with the most leaves.
+TILES_PER_REGION = 4
+
 # A node's children start from k-means on this many of its vectors per child.
 _SAMPLE_PER_CHILD = 32
 _STEPS = 6
@@ -48,6 +51,9 @@ _NODE_BYTES = "reduce(children, 0L, (s, c) -> s + 4 * size(c.centre) + 12 * size
 # Replaces the `visits` of rows by other columns, given the nodes that they visit.
 Step = Callable[[Branches, pa.Table], pa.Table]
 
+# Gives a leaf the number that it shares with the leaves that are searched along with it.
+Regions = Callable[[Column], Column]
+
 
 def parent_of(cell: Column) -> Column:
     """The node whose child a cell is."""
@@ -74,6 +80,7 @@ def fit_centres(
     sized, levels = placed.withColumn("size", F.lit(size)), []
     draw = F.pmod(F.xxhash64("url", "cell"), 2**53) / 2**53
     mean = F.expr(f"array({', '.join(f'float(avg(embedding[{at}]))' for at in range(width))})")
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
     for height in reversed(range(depth)):
         children = F.least(
             F.ceil(F.col("size") / (leaf_rows * leaves ** (height / depth))), F.lit(MOST_CHILDREN)
@@ -82,12 +89,20 @@ def fit_centres(
         sample = sample.select("cell", "embedding", children.alias("children"))
         rough = sample.groupBy("cell").applyInArrow(_split, record(cell=LONG, centre=VECTOR))
         rough = materialize(as_nodes(rough.withColumn("height", F.lit(height))))
-        placed = CellTree(rough).descend(placed, height + 1, "url")
-        placed = materialize(placed) if height else placed
-        cells = placed.groupBy("cell").agg(mean.alias("centre"), F.count("*").alias("size"))
+        level = CellTree(rough)
+        placed = level.descend(placed, height + 1, "url")
+        # Passing a broadcast level again moves nothing, so it is not worth a copy of the vectors.
+        in_place = level.is_broadcast(height + 1)
+        placed = materialize(placed) if height and not in_place else placed
+        # Every task gives a sum for each cell, so there is one task for each core.
+        cells = placed.coalesce(cores).groupBy("cell")
+        cells = cells.agg(mean.alias("centre"), F.count("*").alias("size"))
         levels.append(materialize(cells.withColumn("height", F.lit(height))))
-        if height:
-            sized = skew_join(placed, levels[-1].select("cell", "size"), ["cell"], "url", "inner")
+        sizes = levels[-1].select("cell", "size")
+        if height and in_place:
+            sized = placed.join(F.broadcast(sizes), "cell")
+        elif height:
+            sized = skew_join(placed, sizes, ["cell"], "url", "inner")
     return reduce(DataFrame.union, levels).select(CENTRES.names)
 
 
@@ -131,6 +146,10 @@ class CellTree:
         """About how many leaves there are; all levels branch alike."""
         return self._branching**self.depth if self.depth else 0
 
+    def is_broadcast(self, height: int) -> bool:
+        """Whether the nodes of this height have been sent to all tasks."""
+        return height in self._shared
+
     def place(self, rows: DataFrame, row_id: str = "url") -> DataFrame:
         """Add the leaf `cell` of each row's `embedding`."""
         rows = rows.withColumn("cell", F.lit(_ROOT).cast("long"))
@@ -170,12 +189,28 @@ class CellTree:
             wanted = F.col("probes").cast("long") * F.greatest("k", F.lit(usual))
             asking, step = routed.withColumn("wanted", wanted), partial(Branches.offer, usual=usual)
             offered = self._at_nodes(asking, self.depth - level, step, _OFFERS, "search")
-            if level and self.depth - level not in self._shared:
+            if level and not self.is_broadcast(self.depth - level):
                 routed = _best_offers(materialize(offered), queries.columns)
             else:
                 routed = offered.select(*queries.columns, F.col("offers.cell").alias("visits"))
         return routed.drop("probes")
 
+    def regions(self) -> Regions:
+        """Gather the leaves so that those which one search visits lie in few regions.
+
+        The leaves of one parent stay together. In a tree of two levels, neighbouring parents are
+        joined as far as a task holds their entries and a region is left for every core.
+        """
+        if self.depth != 2 or not self.is_broadcast(self.depth):
+            return parent_of
+        spark = self._nodes.sparkSession
+        per_core = self.size // spark.sparkContext.defaultParallelism
+        most_entries = min(per_core, TILES_PER_REGION * TILE_ROWS.get(spark))
+        regions = Branches(self._shared[self.depth].value).regions(most_entries)
+        parents = range(min(regions), max(regions) + 1)
+        numbers = F.expr(f"array({', '.join(str(regions.get(cell, 0)) for cell in parents)})")
+        return lambda cell: F.get(numbers, (parent_of(cell) - parents.start).cast("int"))
+
     def _at_nodes(
         self, rows: DataFrame, height: int, step: Step, added: StructType, row_id: str
     ) -> DataFrame:

@@ -6,6 +6,7 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
@@ -58,6 +59,19 @@ def two_levels(spark):
     return materialize(fitted.counted(entries)), entries, queries
 
 
+def test_fitting_two_levels_stores_no_copy_of_the_vectors(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(tree, "materialize", recording)
+    centres = tree.fit_centres(random_entries(spark, 990), leaf_rows=10, fan_out=12)
+    assert set(tuples(centres, "height")) == {(0,), (1,)}
+    assert sum(rows.count() for rows in stored) < 2 * centres.count()
+
+
 def test_routing_does_not_copy_a_query_for_each_node(two_levels, configure, shuffled_probes):
     nodes, _, queries = two_levels
 
@@ -81,6 +95,33 @@ def test_a_query_is_not_copied_for_each_leaf(two_levels, configure, shuffled_pro
     assert 0 < sum(shuffled_probes) <= 10 * 100
 
 
+def test_entries_are_shuffled_once_if_the_lists_are_few(two_levels, configure, shuffled_probes):
+    nodes, entries, queries = two_levels
+    routed = materialize(tree.CellTree(nodes).route(queries.limit(20)))
+    in_place = tuples(nearest.nearest_in_visits(routed, entries))
+    configure({BROADCAST_BYTES.key: 3000})
+    assert tuples(nearest.nearest_in_visits(routed, entries)) == in_place
+    assert len(shuffled_probes) == 1
+
+
+def test_a_query_travels_once_to_neighbouring_parents(two_levels, configure, shuffled_probes):
+    nodes, entries, queries = two_levels
+    cells = tree.CellTree(nodes)
+    routed = materialize(cells.route(queries))
+    in_place = tuples(nearest.nearest_in_visits(routed, entries))
+    with patch.object(SparkContext, "defaultParallelism", 2):
+        regions = cells.regions()
+    configure({BROADCAST_BYTES.key: 3000})
+    assert tuples(nearest.nearest_in_visits(routed, entries, regions)) == in_place
+    assert 100 < sum(shuffled_probes) <= 3 * 100
+
+    long_lists = routed.withColumn("k", F.lit(200))
+    by_parent = tuples(nearest.nearest_in_visits(long_lists, entries))
+    shuffled_probes.clear()
+    assert tuples(nearest.nearest_in_visits(long_lists, entries, regions)) == by_parent
+    assert len(shuffled_probes) == 2
+
+
 def test_the_sample_for_cells_is_not_deduplicated_by_the_one_task_that_fits_it(spark):
     plans, fit = [], KMeans.fit
 
