@@ -224,8 +224,10 @@ def _scan(
         if lists:
             yield from lists.hit_batches()
 
-    # Every task gives one shortlist per query, so a few long tasks are better than many short ones.
-    tasks = entries.coalesce(_most_tasks(spark)) if len(queries) else entries.limit(0)
+    # Without floors every task fills a list per query, so more entries must not make more tasks.
+    floored = "floor" in queries.column_names
+    most = _most_tasks(spark) if floored else spark.sparkContext.defaultParallelism
+    tasks = entries.coalesce(most) if len(queries) else entries.limit(0)
     return tasks.mapInArrow(shortlist, _candidate_schema(entries))
 
 

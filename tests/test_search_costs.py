@@ -148,6 +148,27 @@ def test_exact_search_does_not_copy_a_query_for_each_tile(spark, configure, shuf
     assert shuffled_probes[-1] <= cores * 100
 
 
+@pytest.mark.parametrize("exact", [False, True])
+def test_more_files_of_entries_give_no_more_candidates(spark, configure, exact):
+    cores = spark.sparkContext.defaultParallelism
+    entries = random_entries(spark, 128 * cores).withColumn("cell", F.lit(0))
+    queries = as_queries(entries)
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+
+    def hits_and_candidates(files: int):
+        stored = materialize(entries.repartition(files))
+        with patch.object(nearest, "_ranked", wraps=nearest._ranked) as ranking:
+            if exact:
+                hits = nearest.nearest(queries, stored, nearest.Demand.of(queries, F.lit(64)))
+            else:
+                hits = nearest.nearest_in_visits(queries.withColumn("visits", F.lit([0])), stored)
+        return tuples(hits), ranking.call_args.args[0].count()
+
+    hits, candidates = hits_and_candidates(4 * cores)
+    assert hits == hits_and_candidates(1)[0]
+    assert candidates <= cores * len(hits)
+
+
 def test_an_entry_on_many_lists_is_held_once():
     texts = {"url": list("abcdefgh"), "title": ["x" * 2000] * 8}
     entries = pa.table({**texts, "embedding": random_vectors(8), "day": [0] * 8})
