@@ -1,7 +1,10 @@
 """Bring two tables together block by block, in pieces that fit a task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -18,11 +21,15 @@ _MOST_LISTED_BLOCKS = 4096
 # A task sorts all rows of its tiles, copies included, so it gets about this many at most.
 _ROWS_PER_TASK = 2**18
 
+_TILE = ("block", "slice", "shard")
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def meet_in_tiles(
     probes: DataFrame,
     members: DataFrame,
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    compare: Callable[[pa.Table, pa.Table], pa.Table] | Callable[[pa.Table, Batches], Batches],
     schema: StructType,
     *,
     probe_id: str,
@@ -30,6 +37,7 @@ def meet_in_tiles(
     probe_weight: Column | None = None,
     first_shard_only: bool = False,
     stretch: tuple[int, int] = (1, 1),
+    stream_by: str | None = None,
 ) -> DataFrame:
     """Apply `compare` to the probes and members that have the same `block` number.
 
@@ -38,6 +46,9 @@ def meet_in_tiles(
     every probe still meets every member of its block exactly once. A probe that gives much output
     can count as several through `probe_weight`. With `first_shard_only`, a probe meets one tile.
     `stretch` multiplies the rows of a slice and of a shard, so the other side is copied less often.
+
+    With `stream_by`, `compare` takes the members as batches in the order of that column and yields
+    batches, so that neither a shard nor its result is ever held whole.
     """
     slice_rows, shard_rows = (times * TILE_ROWS.get(probes.sparkSession) for times in stretch)
     weight = F.lit(1) if probe_weight is None else probe_weight
@@ -71,12 +82,16 @@ def meet_in_tiles(
         .where(F.col("shard") < shards_met)
         .withColumn("slice", _each_of(F.col("slices")))
     )
+    tasks = total // _ROWS_PER_TASK
+    if stream_by:
+        return _streamed(probes, members, compare, schema, stream_by, tasks)
+
     nothing = to_arrow_schema(schema).empty_table()
 
     def compare_tile(some_probes: pa.Table, some_members: pa.Table) -> pa.Table:
         return compare(some_probes, some_members) if len(some_probes) else nothing
 
-    probes, members = (_by_tile(side, total // _ROWS_PER_TASK) for side in (probes, members))
+    probes, members = (_by_tile(side, tasks) for side in (probes, members))
     return probes.cogroup(members).applyInArrow(compare_tile, schema)
 
 
@@ -105,7 +120,50 @@ def _each_of(parts: Column) -> Column:
 def _by_tile(rows: DataFrame, tasks: int) -> GroupedData:
     # Fresh aliases keep the two sides apart when both come from one table.
     columns = [F.col(name).alias(name) for name in rows.columns if name not in ("slices", "shards")]
-    rows, tile = rows.select(columns), ["block", "slice", "shard"]
+    rows = rows.select(columns)
     if tasks > task_count(rows.sparkSession):
-        rows = rows.repartition(tasks, *tile)
-    return rows.groupBy(tile)
+        rows = rows.repartition(tasks, *_TILE)
+    return rows.groupBy(*_TILE)
+
+
+def _streamed(
+    probes: DataFrame,
+    members: DataFrame,
+    compare: Callable[[pa.Table, Batches], Batches],
+    schema: StructType,
+    order: str,
+    tasks: int,
+) -> DataFrame:
+    """Sort each tile's probes before its members, which can then be compared as they arrive."""
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        own = rows.drop(*_TILE, "slices", "shards").columns
+        return rows.select(*_TILE, F.struct(*own).alias(side))
+
+    def compare_tiles(batches: Batches) -> Batches:
+        for _, pieces in groupby(_pieces(batches), key=itemgetter(0)):
+            sides = groupby(pieces, key=itemgetter(1))
+            side, first = next(sides)
+            if side == "probe":
+                some_probes = pa.Table.from_batches([rows for *_, rows in first]).combine_chunks()
+                yield from compare(some_probes, (rows for _, rest in sides for *_, rows in rest))
+
+    both = packed(probes, "probe").unionByName(packed(members, "member"), allowMissingColumns=True)
+    count = [tasks] if tasks > task_count(both.sparkSession) else []
+    return (
+        both.repartition(*count, *_TILE)
+        .sortWithinPartitions(*_TILE, F.isnotnull("member"), F.col("member")[order])
+        .mapInArrow(compare_tiles, schema)
+    )
+
+
+def _pieces(batches: Batches) -> Iterator[tuple[list[int], str, pa.RecordBatch]]:
+    """Cut sorted batches where the tile or the side changes, and name both for each piece."""
+    for batch in filter(len, batches):
+        is_member = batch["member"].is_valid().to_numpy(zero_copy_only=False)
+        keys = np.column_stack([*(batch[name].to_numpy() for name in _TILE), is_member])
+        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, stop in pairwise([0, *changes, len(batch)]):
+            side = "member" if is_member[start] else "probe"
+            rows = pa.RecordBatch.from_struct_array(batch[side][start:stop])
+            yield keys[start, :-1].tolist(), side, rows

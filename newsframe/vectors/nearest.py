@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from newsframe.scale.scratch import cached, materialize
 from newsframe.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS, task_count
 from newsframe.scale.sizes import source_bytes
-from newsframe.scale.tiles import meet_in_tiles, once_per_block, only_blocks
+from newsframe.scale.tiles import Batches, meet_in_tiles, once_per_block, only_blocks
 from newsframe.schemas import BYTES, DOUBLE, INT, record
 from newsframe.vectors.arrays import COSINE_DECIMALS, groups_of, in_blocks
 from newsframe.vectors.cells import Cells
@@ -110,7 +110,8 @@ def nearest(queries: DataFrame, entries: DataFrame, demand: Demand) -> DataFrame
     cells = Cells.train(entries, size, math.ceil(tiles / per_cell))
     placed = materialize(entries.withColumn("cell", cells.home("embedding")))
     visits = cells.within_reach("embedding", F.col("floor"))
-    floored = _with_floors(queries, placed, cells, per_cell)
+    # Two Python steps in one task would keep two workers alive for each core.
+    floored = materialize(_with_floors(queries, placed, cells, per_cell))
     routed = materialize(floored.withColumn("visits", visits))
     # One row per cell, which `MOST_CELLS` bounds.
     spans = placed.groupBy("cell").agg(F.min("day").alias("oldest"), F.max("day").alias("newest"))
@@ -173,14 +174,14 @@ def _with_floors(queries: DataFrame, entries: DataFrame, cells: Cells, tiles: in
     """
     columns, tile_rows = queries.columns, TILE_ROWS.get(queries.sparkSession)
 
-    def compare(probes: pa.Table, tile: pa.Table) -> pa.Table:
-        lists = _shown(Shortlists(probes), tile, "block", tile_rows)
-        return probes.select(columns).append_column("floor", [lists.floors])
+    def compare(probes: pa.Table, tile: Batches) -> Batches:
+        lists = _shown(Shortlists(probes), tile, tile_rows)
+        yield from probes.select(columns).append_column("floor", [lists.floors]).to_batches()
 
     at_home = queries.withColumn("block", cells.home("embedding"))
     return meet_in_tiles(
         materialize(at_home),
-        entries.select(F.col("cell").alias("block"), "url", "embedding", "day"),
+        entries.select(F.col("cell").alias("block"), "url", "embedding", "day", "cell"),
         compare,
         StructType([*queries.schema, *record(floor=DOUBLE)]).toNullable(),
         probe_id="search",
@@ -188,6 +189,7 @@ def _with_floors(queries: DataFrame, entries: DataFrame, cells: Cells, tiles: in
         probe_weight=_room_needed(queries),
         first_shard_only=True,
         stretch=(1, tiles),
+        stream_by="cell",
     )
 
 
@@ -241,9 +243,8 @@ def _in_tiles(
     """Shuffle each probe to the entries of its `block`, which by default is their `cell`."""
     tile_rows = TILE_ROWS.get(entries.sparkSession)
 
-    def shortlist(some_probes: pa.Table, tile: pa.Table) -> pa.Table:
-        tile = tile.drop_columns(["block", "slice", "shard"])
-        return _shown(start(some_probes), tile, "cell", tile_rows).hits()
+    def shortlist(some_probes: pa.Table, tile: Batches) -> Batches:
+        return _shown(start(some_probes), tile, tile_rows).hit_batches()
 
     return meet_in_tiles(
         probes,
@@ -254,14 +255,14 @@ def _in_tiles(
         member_id="url",
         probe_weight=_room_needed(probes),
         stretch=stretch,
+        stream_by="cell",
     )
 
 
-def _shown(lists: Shortlists, entries: pa.Table, by: str, rows: int) -> Shortlists:
-    """Show the entries in the order of a column, so many rows at a time."""
-    order = pc.sort_indices(entries[by])
-    for start in range(0, max(len(entries), 1), rows):
-        lists.show(entries.take(order[start : start + rows]))
+def _shown(lists: Shortlists, entries: Batches, rows: int) -> Shortlists:
+    """Show the entries as they arrive, about so many rows at a time."""
+    for block in in_blocks(entries, rows):
+        lists.show(block)
     return lists
 
 

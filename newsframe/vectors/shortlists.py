@@ -38,7 +38,6 @@ class Shortlists:
         self.floors = np.full(len(queries), -np.inf)
         if "floor" in queries.column_names:
             self.floors[:] = queries["floor"].to_numpy()
-        self._vectors = Vectors.of(queries)
         self._first, self._last = queries["first_day"].to_numpy(), queries["last_day"].to_numpy()
 
     def show(self, entries: pa.Table) -> Shortlists:
@@ -83,9 +82,10 @@ class Shortlists:
 
     @cached_property
     def _by_period(self) -> list[tuple[int, int, np.ndarray, Probes]]:
+        vectors = self._queries.select(["embedding"]).combine_chunks()
         return [
-            (self._first[rows[0]], self._last[rows[0]], rows, Probes(self._vectors[rows]))
-            for rows in groups_of(self._first, self._last)
+            (self._first[at[0]], self._last[at[0]], at, Probes(Vectors.of(vectors.take(at))))
+            for at in groups_of(self._first, self._last)
         ]
 
     def _contenders(self, entries: pa.Table) -> Iterator[Pairs]:
@@ -114,6 +114,7 @@ class CellShortlists(Shortlists):
     def __init__(self, queries: pa.Table, visitors: Mapping[int, np.ndarray]):
         super().__init__(queries)
         self._visitors = visitors
+        self._vectors = Vectors.of(queries)
 
     def _contenders(self, entries: pa.Table) -> Iterator[Pairs]:
         vectors, urls = Vectors.of(entries), entries["url"].combine_chunks()

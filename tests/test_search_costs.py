@@ -1,5 +1,7 @@
 """What vector operators move and hold stays in proportion to their input."""
 
+import inspect
+import traceback
 import tracemalloc
 from unittest.mock import patch
 
@@ -181,6 +183,38 @@ def test_an_entry_on_many_lists_is_held_once():
     assert len(lists.hits()) == 5 * 4000
 
 
+def test_a_task_holds_neither_all_its_entries_nor_all_its_hits(spark, configure):
+    entries = random_entries(spark, 4000).withColumns({"cell": F.lit(0), "title": F.lit("x" * 999)})
+    probes = as_queries(entries).withColumn("block", F.lit(0))
+    configure({TILE_ROWS.key: 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+
+    class Watched(Shortlists):
+        def show(self, block):
+            frames = (frame for frame, _ in traceback.walk_stack(inspect.currentframe()))
+            held = [value for frame in frames for value in frame.f_locals.values()]
+            assert max(len(value) for value in held if isinstance(value, pa.Table)) <= 200
+            return super().show(block)
+
+        def hits(self, part=slice(None)):
+            assert part.stop is not None
+            return super().hits(part)
+
+    assert nearest._in_tiles(probes, entries, Watched, (1, 40)).count() == 5 * 100
+
+
+def test_the_vectors_of_searches_are_held_once():
+    count, width = 10_000, 64
+    entries = pa.table({"url": ["a"], "embedding": random_vectors(1, width), "day": [9]})
+    terms = {"k": [1] * count, "first_day": np.arange(count) % 10, "last_day": [9] * count}
+    queries = pa.table({"search": range(count), "embedding": random_vectors(count, width), **terms})
+    tracemalloc.start()
+    lists = Shortlists(queries).show(entries)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(lists.hits()) == count
+    assert held < 1.5 * count * width * (8 + 4)
+
+
 def test_matching_takes_no_more_memory_for_more_saved_searches():
     articles = pa.table({"id": range(64), "embedding": random_vectors(64, width=3, seed=1)})
 
