@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,13 @@ from newsframe.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS, t
 from newsframe.scale.sizes import source_bytes
 from newsframe.scale.tiles import Batches, meet_in_tiles, once_per_block, only_blocks
 from newsframe.schemas import BYTES, DOUBLE, INT, record
-from newsframe.vectors.arrays import COSINE_DECIMALS, groups_of, in_blocks
+from newsframe.vectors.arrays import (
+    COSINE_DECIMALS,
+    groups_of,
+    in_blocks,
+    nearest_centres,
+    to_matrix,
+)
 from newsframe.vectors.cells import Cells
 from newsframe.vectors.shortlists import CellShortlists, Shortlists
 from newsframe.vectors.tree import TILES_PER_REGION, Regions, parent_of
@@ -39,6 +46,12 @@ _SHORT_PERIOD = 32
 # What one place on a query's list counts towards the broadcast limit.
 _BYTES_PER_HIT = 64
 
+# A task's lists take several times the room of its queries, so it gets only a part of a broadcast.
+_SLICES_PER_BROADCAST = 4
+
+# Similar queries rule out the same entries, so slices are made of this many groups of them.
+_GROUPS_PER_SLICE = 64
+
 # A query that wants more hits than this takes the room of several in a tile.
 _HITS_PER_PROBE = 8
 
@@ -87,7 +100,7 @@ class Demand(NamedTuple):
 def nearest(queries: DataFrame, entries: DataFrame, demand: Demand) -> DataFrame:
     """The exact hits. Queries without an embedding have none.
 
-    Queries that fit a broadcast meet the entries where these are stored: one scan, and only
+    Queries that fit a broadcast meet the entries where these are stored: a few scans, and only
     shortlists are shuffled. More queries meet the entries by date if each admits few days. Else
     the entries are split into cells, and each query goes to those that can hold one of its hits.
     """
@@ -95,7 +108,7 @@ def nearest(queries: DataFrame, entries: DataFrame, demand: Demand) -> DataFrame
     if demand.fits_broadcast:
         if _takes_many_tasks(entries):
             queries = _with_sampled_floors(materialize(queries), entries, demand)
-        return _ranked(_scan(queries.toArrow(), entries, Shortlists), demand)
+        return _ranked(_scan_in_slices(queries.toArrow(), entries), demand)
     if demand.longest <= _SHORT_PERIOD:
         days = "first_day", "last_day", "day"
         first, last, own = (F.floor(F.col(day) / demand.longest) for day in days)
@@ -206,16 +219,46 @@ def _with_sampled_floors(queries: DataFrame, entries: DataFrame, demand: Demand)
     Tasks then list only what reaches it, so a query's shortlists no longer grow with the cluster.
     """
     sample = entries.select("url", "embedding", "day").sample(1 / _SAMPLE_ONE_IN, seed=1)
-    hits = _ranked(_scan(queries.toArrow(), sample.hint("rebalance"), Shortlists), demand)
+    hits = _ranked(_scan_in_slices(queries.toArrow(), sample.hint("rebalance")), demand)
     last_hits = hits.where(F.col("rank") == F.col("k"))
     floors = last_hits.select("search", (F.col("cosine") - 10**-COSINE_DECIMALS).alias("floor"))
     return queries.join(floors, "search", "left").fillna({"floor": -math.inf})
 
 
+def _scan_in_slices(queries: pa.Table, entries: DataFrame) -> DataFrame:
+    """Share the cores among slices of the queries, each of which scans all entries.
+
+    A task then holds the lists of one slice only, and a query gets its lists from fewer tasks.
+    """
+    spark, cores = entries.sparkSession, entries.sparkSession.sparkContext.defaultParallelism
+    widths = pc.list_value_length(queries["embedding"]).to_numpy()
+    sizes = 8 * widths + _BYTES_PER_HIT * queries["k"].to_numpy().astype(np.int64)
+    share = min(sizes.sum() / max(BROADCAST_BYTES.get(spark), 1), 1)
+    fewest = min(math.ceil(share * _SLICES_PER_BROADCAST), len(queries))
+    if fewest < 2:
+        return _scan(queries, entries, Shortlists)
+
+    # Cores that would be left over get slices of their own.
+    count = max(cores // max(cores // fewest, 1), fewest)
+    vectors = to_matrix(queries["embedding"])
+    pivots = vectors[:: math.ceil(len(vectors) / (count * _GROUPS_PER_SLICE))]
+    order = np.argsort(nearest_centres(vectors, pivots), stable=True)
+    slices = groups_of((sizes[order].cumsum() - 1) * count // sizes.sum())
+    scans = [_scan(queries.take(order[s]), entries, Shortlists, scans=len(slices)) for s in slices]
+    return reduce(DataFrame.union, scans)
+
+
 def _scan(
-    queries: pa.Table, entries: DataFrame, start: Callable[..., Shortlists], *details: object
+    queries: pa.Table,
+    entries: DataFrame,
+    start: Callable[..., Shortlists],
+    *details: object,
+    scans: int = 1,
 ) -> DataFrame:
-    """Broadcast the queries, and give each task's entries to `start(queries, *details)`."""
+    """Broadcast the queries, and give each task's entries to `start(queries, *details)`.
+
+    So many `scans` share the cluster.
+    """
     spark = entries.sparkSession
     shared, tile_rows = spark.sparkContext.broadcast((queries, *details)), TILE_ROWS.get(spark)
 
@@ -229,7 +272,7 @@ def _scan(
     # Without floors every task fills a list per query, so more entries must not make more tasks.
     floored = "floor" in queries.column_names
     most = _most_tasks(spark) if floored else spark.sparkContext.defaultParallelism
-    tasks = entries.coalesce(most) if len(queries) else entries.limit(0)
+    tasks = entries.coalesce(max(most // scans, 1)) if len(queries) else entries.limit(0)
     return tasks.mapInArrow(shortlist, _candidate_schema(entries))
 
 

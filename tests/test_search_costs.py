@@ -171,6 +171,19 @@ def test_more_files_of_entries_give_no_more_candidates(spark, configure, exact):
     assert candidates <= cores * len(hits)
 
 
+def test_a_task_holds_only_a_slice_of_a_full_broadcast(spark, configure):
+    entries = random_entries(spark, 500)
+    queries = as_queries(entries)
+    demand = nearest.Demand.of(queries, F.lit(64))
+    at_once = tuples(nearest.nearest(queries, entries, demand))
+    configure({BROADCAST_BYTES.key: 40_000})
+    assert nearest.Demand.of(queries, F.lit(64)).fits_broadcast
+    with patch.object(nearest, "_scan", wraps=nearest._scan) as scan:
+        assert tuples(nearest.nearest(queries, entries, demand)) == at_once
+    held = [len(call.args[0]) for call in scan.call_args_list]
+    assert sum(held) == 100 and max(held) <= 25
+
+
 def test_an_entry_on_many_lists_is_held_once():
     texts = {"url": list("abcdefgh"), "title": ["x" * 2000] * 8}
     entries = pa.table({**texts, "embedding": random_vectors(8), "day": [0] * 8})
