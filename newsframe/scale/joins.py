@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsframe.scale.scratch import materialize
-from newsframe.scale.settings import HOT_KEY_ROWS, task_count
+from newsframe.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS, task_count
 from newsframe.scale.sizes import is_broadcast_by_spark, source_bytes
 
 # A key outside the thousand most frequent holds at most a thousandth of the rows.
@@ -21,6 +21,9 @@ _SAMPLED_PER_HOT_KEY = 100
 # Input of at most this many bytes per row of a hot key is too small to be worth checking for one.
 _BYTES_PER_STORED_ROW = 64
 
+# What the hash of one key takes in a broadcast join's table.
+_BYTES_PER_HASH = 48
+
 
 def same_key(key: Sequence[str], left: str, right: str) -> Column:
     """Whether the tables aliased `left` and `right` agree on the key, null matching null."""
@@ -41,7 +44,7 @@ def skew_join(
     only their partners are copied. Without frequent keys this is a plain `left` or `inner` join.
     They are looked for in a pass over `rows`, or over `keys_like` if that is cheaper to compute.
     """
-    digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    digest = _digest(rows, on)
     sampled = rows if keys_like is None else keys_like
     hot = _hot_keys(sampled.select(digest.alias("digest")), table)
     if not hot:
@@ -54,6 +57,21 @@ def skew_join(
     return salted.join(copied, [*on, "salt"], how).drop("salt")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the `keys`, and those that cannot, null matching null.
+
+    Only the first part needs to be shuffled for a join. It is found by a broadcast of the keys'
+    hashes, and is all rows if those do not fit, or if the join is cheap as it is.
+    """
+    spark = rows.sparkSession
+    cheap = _is_cheap_join(rows, keys)
+    if cheap or keys.count() * _BYTES_PER_HASH > BROADCAST_BYTES.get(spark):
+        return rows, rows.limit(0)
+    digest = _digest(rows, keys.columns)
+    hashes, listed = F.broadcast(keys.select(digest.alias("key_hash"))), digest == F.col("key_hash")
+    return rows.join(hashes, listed, "left_semi"), rows.join(hashes, listed, "left_anti")
+
+
 def pick_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], last: bool = False
 ) -> DataFrame:
@@ -110,11 +128,20 @@ def fold_into(
     return both.groupBy(*key).agg(*totals, action.alias("action"))
 
 
+def _digest(rows: DataFrame, key: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key])
+
+
+def _is_cheap_join(rows: DataFrame, table: DataFrame) -> bool:
+    small = HOT_KEY_ROWS.get(rows.sparkSession) * _BYTES_PER_STORED_ROW
+    return source_bytes(rows) <= small or is_broadcast_by_spark(table)
+
+
 def _hot_keys(digests: DataFrame, table: DataFrame) -> dict[int, int]:
     """The frequent values of `digest`, each with the tasks that joining it to `table` needs."""
     spark = digests.sparkSession
     limit = HOT_KEY_ROWS.get(spark)
-    if source_bytes(digests) <= limit * _BYTES_PER_STORED_ROW or is_broadcast_by_spark(table):
+    if _is_cheap_join(digests, table):
         return {}
     share = min(_SAMPLED_PER_HOT_KEY / limit, 1.0)
     counts = digests.sample(share, seed=1).groupBy("digest").count()

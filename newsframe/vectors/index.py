@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsframe.scale.joins import skew_join
+from newsframe.scale.joins import skew_join, split_by_keys
 from newsframe.scale.scratch import materialize
 from newsframe.schemas import ARTICLE_VECTORS, LONG, record
 from newsframe.sources.table import Table
@@ -58,7 +58,12 @@ class VectorIndex:
 
     def add(self, collection: DataFrame) -> DataFrame:
         """Add the collection's rows whose url the index lacks, and return their entries."""
-        return self.append(collection.join(self.entries.read(), "url", "left_anti"))
+        if not self.entries.commits():
+            return self.append(collection)
+        # The urls are compared alone, so that new vectors are shuffled only to their cells.
+        known = materialize(collection.select("url").join(self.entries.read(), "url", "left_semi"))
+        doubtful, new = split_by_keys(collection, known)
+        return self.append(new.unionByName(doubtful.join(known, "url", "left_anti")))
 
     def append(self, new: DataFrame, label: str = "") -> DataFrame:
         """`add` for rows that are known to be new, which spares a look at the entries."""
