@@ -12,7 +12,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -190,7 +190,7 @@ class CellTree:
             asking, step = routed.withColumn("wanted", wanted), partial(Branches.offer, usual=usual)
             offered = self._at_nodes(asking, self.depth - level, step, _OFFERS, "search")
             if level and not self.is_broadcast(self.depth - level):
-                routed = _best_offers(materialize(offered), queries.columns)
+                routed = _best_offers(offered, queries.columns)
             else:
                 routed = offered.select(*queries.columns, F.col("offers.cell").alias("visits"))
         return routed.drop("probes")
@@ -255,16 +255,25 @@ def _in_blocks(
 
 
 def _best_offers(offered: DataFrame, columns: list[str]) -> DataFrame:
-    """Of all that several blocks offer a search, the nearest cells that hold what is `wanted`."""
-    nearest_first = Window.partitionBy("search").orderBy(F.desc("cosine"), "cell")
-    visits = (
-        offered.select("search", "wanted", F.inline("offers"))
-        .withColumn("before", F.sum("entries").over(nearest_first) - F.col("entries"))
-        .where(F.col("before") < F.col("wanted"))
-        .groupBy("search")
-        .agg(F.collect_list("cell").alias("visits"))
-    )
-    return offered.select(columns).dropDuplicates(["search"]).join(visits, "search")
+    """Of all that several blocks offer a search, the nearest cells that hold what is `wanted`.
+
+    A narrow date range is offered thousands of cells, so a block's offers travel as one row.
+    """
+
+    def by_distance(offer: Column) -> Column:
+        cell, entries = (offer[name].alias(name) for name in ("cell", "entries"))
+        return F.struct((-offer["cosine"]).alias("distance"), cell, entries)
+
+    def take(taken: Column, entries: Column) -> Column:
+        return F.when(taken[1] > 0, F.array(taken[0] + 1, taken[1] - entries)).otherwise(taken)
+
+    terms = [F.first(name).alias(name) for name in (*columns, "wanted") if name != "search"]
+    offers = F.sort_array(F.transform(F.flatten(F.collect_list("offers")), by_distance))
+    gathered = offered.repartition("search").groupBy("search").agg(*terms, offers.alias("offers"))
+    # The cells that have been taken, and the entries that are still lacking.
+    start = F.array(F.lit(0).cast("long"), "wanted")
+    needed = F.reduce("offers.entries", start, take)[0].cast("int")
+    return gathered.select(*columns, F.slice("offers.cell", 1, needed).alias("visits"))
 
 
 def _split(sample: pa.Table) -> pa.Table:

@@ -68,3 +68,23 @@ def test_a_split_by_keys_loses_no_row(spark, configure):
     assert others == [url for url in tuples(rows, "url") if url not in matching]
     configure({BROADCAST_BYTES.key: 100})
     assert [part.count() for part in joins.split_by_keys(rows, keys)] == [100, 0]
+
+
+def test_a_date_floor_does_not_shuffle_a_row_for_each_leaf(spark, tmp_path, configure):
+    day = F.date_from_unix_date(F.col("url").cast("int") % 20).cast("string")
+    rows = collection_of(spark, 2000).withColumn("published_date", day)
+    index = VectorIndex(spark, str(tmp_path), leaf_rows=10, fan_out=16)
+    index.add(rows)
+    terms = "5 AS k", "int(url) % 21 AS first_day", "99 AS last_day", "8 AS probes"
+    queries = rows.where("url < '00200'").selectExpr("binary(url) AS search", "embedding", *terms)
+    routes = []
+
+    def route():
+        routed = index.open()[0].route(queries)
+        routes.append(tuples(routed.select("search", F.posexplode("visits"))))
+
+    route()
+    configure({BROADCAST_BYTES.key: 200 * VECTOR_BYTES})
+    count, _ = shuffled_by(spark, route)
+    assert 0 < count < 5 * 200
+    assert routes[0] == routes[1]
