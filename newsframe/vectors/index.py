@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsframe.scale.joins import skew_join, split_by_keys
+from newsframe.scale.joins import split_by_keys
 from newsframe.scale.scratch import materialize
 from newsframe.schemas import ARTICLE_VECTORS, LONG, record
 from newsframe.sources.table import Table
@@ -148,9 +148,14 @@ class IndexSearcher(Searcher):
             }
         )
         trials = materialize(self._route(trials).select("setting", "asked", "askers", "visits"))
-        visits = trials.select("setting", "asked", F.explode("visits").alias("cell"))
-        sized = skew_join(visits, self.entries.groupBy("cell").count(), ["cell"], "asked", "inner")
-        work = sized.groupBy("setting").agg(F.sum("count").alias("comparisons"))
+        work = (
+            trials.select("setting", F.explode("visits").alias("cell"))
+            .groupBy("setting", "cell")
+            .agg(F.count("*").alias("visitors"))
+            .join(self.entries.groupBy("cell").count(), "cell")
+            .groupBy("setting")
+            .agg(F.sum(F.col("visitors") * F.col("count")).alias("comparisons"))
+        )
 
         askers = F.col("askers")
         found = F.size(F.filter("homes", lambda home: F.array_contains("visits", home)))

@@ -12,7 +12,9 @@ from newsframe.scale.scratch import materialize
 from newsframe.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from newsframe.schemas import VECTOR
 from newsframe.vectors.arrays import to_vectors, unit_rows
-from newsframe.vectors.index import VectorIndex
+from newsframe.vectors.encoders import TokenEncoder
+from newsframe.vectors.index import IndexSearcher, VectorIndex
+from newsframe.vectors.search import Search
 from tests.support import tuples
 
 WIDTH = 128
@@ -88,3 +90,20 @@ def test_a_date_floor_does_not_shuffle_a_row_for_each_leaf(spark, tmp_path, conf
     count, _ = shuffled_by(spark, route)
     assert 0 < count < 5 * 200
     assert routes[0] == routes[1]
+
+
+@pytest.mark.usefixtures("shuffled_joins")
+def test_the_recall_report_does_not_shuffle_a_row_for_each_visit(spark, tmp_path):
+    rows, index = collection_of(spark, 1000), VectorIndex(spark, str(tmp_path), leaf_rows=5)
+    index.add(rows)
+    words = rows.withColumn("token", F.translate("url", "0123456789", "abcdefghij"))
+    searcher, figures = IndexSearcher(index, TokenEncoder(words)), []
+
+    def report():
+        found = searcher.recall_report(words.drop("embedding"), Search("url", "token", 1), [1000])
+        figures.extend(tuples(found, "recall", "comparisons", "cells_visited"))
+
+    count, _ = shuffled_by(spark, report)
+    [(recall, comparisons, cells_visited)] = figures
+    assert (recall, comparisons) == (1.0, 1000 * 1000)
+    assert 0 < count < 1000 * cells_visited / 2
