@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from newsframe.jobs import indexing
 from newsframe.scale import joins
 from newsframe.scale.scratch import materialize
 from newsframe.scale.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from newsframe.schemas import VECTOR
+from newsframe.sources.stores import vector_collection
 from newsframe.vectors.arrays import to_vectors, unit_rows
 from newsframe.vectors.encoders import TokenEncoder
 from newsframe.vectors.index import IndexSearcher, VectorIndex
@@ -107,3 +109,23 @@ def test_the_recall_report_does_not_shuffle_a_row_for_each_visit(spark, tmp_path
     [(recall, comparisons, cells_visited)] = figures
     assert (recall, comparisons) == (1.0, 1000 * 1000)
     assert 0 < count < 1000 * cells_visited / 2
+
+
+@pytest.mark.usefixtures("shuffled_joins")
+def test_a_sync_leaves_unchanged_vectors_where_they_are(spark, tmp_path):
+    rows, index = collection_of(spark, 2000), VectorIndex(spark, str(tmp_path / "index"))
+    collection = vector_collection(spark, str(tmp_path / "collection"))
+    index.add(collection.append(rows))
+    action = F.when(F.col("url") < "00010", "deleted").otherwise("updated")
+    edits = rows.where("url < '00020'").withColumns({"title": F.lit("edited"), "action": action})
+    collection.merge(edits)
+    entries = []
+
+    def sync_and_read():
+        indexing.build_search_index(spark, collection.location, index.location)
+        entries.extend(tuples(index.open()[1], *rows.columns))
+
+    _, size = shuffled_by(spark, sync_and_read)
+    kept = rows.where("url >= '00020'").union(edits.where("action = 'updated'").drop("action"))
+    assert entries == tuples(kept)
+    assert 0 < size < 2000 * VECTOR_BYTES / 2
